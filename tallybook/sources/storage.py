@@ -1,0 +1,114 @@
+"""Folders on the cluster's shared file system: listing, scratch space and all-or-nothing publishing."""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+DONE_MARKER = "_SUCCESS"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern, in name order."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless the path exists."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallybook-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder inside the cluster's checkpoint folder. It lasts until the application ends."""
+    path = f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute `df` once into a scratch table, so that later steps see the same rows even if executors are lost."""
+    path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors while a block uses it several times. Lost parts are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
+def marked_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that ends with the done marker even on clusters that have turned such markers off."""
+    return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a finished table lies at `path`."""
+    return exists(spark, f"{path}/{DONE_MARKER}")
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as read back. Whatever is at `path` is never replaced.
+
+    The rows go to a hidden sibling folder that is renamed when complete, so a stopped run leaves
+    nothing at `path`.
+    """
+    spark = df.sparkSession
+    file_system, target = _locate(spark, path)
+    if file_system.exists(target):
+        raise FileExistsError(f"{path} already exists")
+    parent = file_system.makeQualified(target).getParent().toString()
+    draft = f"{parent}/_drafts/{target.getName()}-{uuid.uuid4().hex}"
+    marked_writer(df).parquet(draft)
+    if file_system.exists(target) or not file_system.rename(_locate(spark, draft)[1], target):
+        raise OSError(f"could not publish {draft} as {path}")
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def publish_missing(
+    spark: SparkSession, folder: str, builders: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    """The named tables of a folder. Those that no earlier run finished are built and published, side by side."""
+
+    def table(name: str) -> DataFrame:
+        path = f"{folder}/{name}"
+        return spark.read.parquet(path) if is_published(spark, path) else publish(builders[name](), path)
+
+    with ThreadPoolExecutor(len(builders)) as pool:
+        pending = {name: pool.submit(inheritable_thread_target(spark)(table), name) for name in builders}
+    return {name: future.result() for name, future in pending.items()}

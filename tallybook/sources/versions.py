@@ -1,0 +1,111 @@
+"""Parquet tables that change by adding a folder, never by touching a stored file.
+
+Each change is written to `version=N/write=LABEL.ID` and counts once Spark has put its done marker there.
+A run that stops half-way leaves a folder that readers ignore, and a reader never sees a change in part.
+A table has one writer at a time.
+"""
+
+import re
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallybook.sources.storage import DONE_MARKER, cached, marked_writer, matching_paths
+
+_LABEL = r"[A-Za-z0-9_-]+"
+_FINISHED = re.compile(rf"(?P<path>.*/version=(?P<number>\d+)/write=(?P<label>{_LABEL})\.\w+)/{DONE_MARKER}")
+_COMPACTED = "_compacted"
+
+
+class Version(NamedTuple):
+    """One finished change of a table."""
+
+    number: int
+    label: str
+    path: str
+
+
+def list_versions(spark: SparkSession, root: str) -> list[Version]:
+    """The finished versions under `root`, oldest first."""
+    markers = map(_FINISHED.fullmatch, matching_paths(spark, f"{root}/version=*/write=*/{DONE_MARKER}"))
+    return sorted(Version(int(found["number"]), found["label"], found["path"]) for found in markers if found)
+
+
+def add_version(rows: DataFrame, root: str, label: str, partition_by: Sequence[str] = ()) -> None:
+    """Write `rows` as the next version under `root`."""
+    if not re.fullmatch(_LABEL, label):
+        raise ValueError(f"a label may hold only letters, digits, '_' and '-', not {label!r}")
+    number = max((version.number for version in list_versions(rows.sparkSession, root)), default=0) + 1
+    path = f"{root}/version={number}/write={label}.{uuid.uuid4().hex}"
+    marked_writer(rows).partitionBy(*partition_by).parquet(path)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so unions and joins with it cost nothing."""
+    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A stored table in which new rows replace all earlier rows with the same `keys`; null keys are equal.
+
+    An upsert writes only the changed rows, so its cost doesn't depend on the table's size. Reading
+    keeps each key's newest rows. After `compact_after` upserts the current rows are written out as
+    one version, which bounds the work of a read.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: StructType
+    keys: Sequence[str]
+    compact_after: int = 20
+
+    def has_applied(self, label: str) -> bool:
+        """Whether an upsert with this label has finished."""
+        return any(version.label == label for version in list_versions(self.spark, self.root))
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those whose keys occur in `matching`."""
+        versions = self._live_versions()
+        if not versions:
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*(v.path for v in versions))
+        rows = rows.withColumn("_key", F.struct(*self.keys))
+        if matching is not None:
+            wanted = matching.select(*self.keys).distinct().select(F.struct(*self.keys).alias("_key"))
+            rows = rows.join(wanted, "_key", "left_semi")
+        if len(versions) > 1:
+            newest = F.max("version").over(Window.partitionBy("_key"))
+            rows = rows.withColumn("_is_newest", F.col("version") == newest).where("_is_newest")
+        return rows.select(*self.schema.names)
+
+    def upsert(self, rows: DataFrame, label: str) -> None:
+        """Store `rows` in place of the earlier rows with their keys, all at once or not at all."""
+        add_version(rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)), self.root, label)
+        if len(self._live_versions()) > self.compact_after:
+            self.compact()
+
+    def merge(self, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
+        """Fold `rows` into the table, once per label, and tell whether this call did it.
+
+        `combine` receives `rows` together with the stored rows of their keys, and returns what to store.
+        """
+        if self.has_applied(label):
+            return False
+        with cached(rows):
+            self.upsert(combine(self.read(matching=rows).unionByName(rows)), label)
+        return True
+
+    def compact(self) -> None:
+        """Write the current rows as one version. Readers no longer open the data files of earlier ones."""
+        add_version(self.read(), self.root, _COMPACTED)
+
+    def _live_versions(self) -> list[Version]:
+        versions = list_versions(self.spark, self.root)
+        first = max((version.number for version in versions if version.label == _COMPACTED), default=0)
+        return [version for version in versions if version.number >= first]
