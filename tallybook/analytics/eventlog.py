@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.columns import has
 from tallybook.functions.dates import utc_day, wall_clock
 from tallybook.functions.params import float_param, has_param, int_param, string_param
+from tallybook.operators.joins import with_totals
 from tallybook.operators.nesting import nest, nest_in_pages
 from tallybook.operators.rows import with_empty_groups
 from tallybook.sources.events import PURCHASE, SESSION, USER, DayRange, count_named, item_count, named
@@ -117,15 +118,20 @@ def user_day_events(
     return nested.select(*keys, F.size("event_list").cast("long").alias("event_count"), "event_list")
 
 
-def with_report_clock(df: DataFrame, instant: str, zone: str, now: Column | None = None) -> DataFrame:
+def with_report_clock(df: DataFrame, instant: str, zone: str, as_of_latest_row: bool = False) -> DataFrame:
     """Add each row's local_ts in `zone`, and the report's UTC date, the day before and its local time.
 
-    `now` is the report instant and defaults to the current time.
+    The report is taken now, or, to make it repeatable, at the latest `instant` of any row.
     """
-    clock = {
-        "local_ts": wall_clock(instant, zone),
-        "report_date": utc_day("_now"),
-        "previous_date": F.date_sub(utc_day("_now"), 1),
-        "report_local_ts": wall_clock("_now", zone),
-    }
-    return df.withColumn("_now", F.current_timestamp() if now is None else now).withColumns(clock).drop("_now")
+
+    def stamps(now: Column) -> list[Column]:
+        return [
+            utc_day(now).alias("report_date"),
+            F.date_sub(utc_day(now), 1).alias("previous_date"),
+            wall_clock(now, zone).alias("report_local_ts"),
+        ]
+
+    localized = df.withColumn("local_ts", wall_clock(instant, zone))
+    if as_of_latest_row:
+        return with_totals(localized, df.agg(*stamps(F.max(instant))))
+    return localized.select("*", *stamps(F.current_timestamp()))

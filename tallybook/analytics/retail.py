@@ -31,7 +31,7 @@ def counted_lines(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     till = count_copies(transactions.where(has(CARD)).select(*TILL_COLUMNS), "line_copies")
     segments = count_copies(cards.where(has(CARD)).select(CARD, *SEGMENT_COLUMNS), "card_copies")
     copies = (F.col("line_copies") * F.col("card_copies")).alias(COPIES)
-    return lookup_join(till, segments, CARD).select(*TILL_COLUMNS, *SEGMENT_COLUMNS, copies)
+    return lookup_join(till, segments, CARD, raw_facts=transactions).select(*TILL_COLUMNS, *SEGMENT_COLUMNS, copies)
 
 
 def clean_lines(transactions: DataFrame, cards: DataFrame) -> DataFrame:
@@ -99,9 +99,14 @@ def rank_by_sales(lines: DataFrame, by: str, k: int, worst: bool = False) -> Dat
     return top_rows(sales_by(lines, by), direction("total_sales") + ascending(by), k)
 
 
-def top_customer_lines(lines: DataFrame) -> DataFrame:
-    """Every line of the card with the highest sales."""
-    return lines.where(F.col(CARD) == rank_by_sales(lines, CARD, 1).select(CARD).scalar())
+def top_customer_lines(transactions: DataFrame, cards: DataFrame, k: int = 1) -> DataFrame:
+    """Every cleaned line of the `k` cards with the highest sales.
+
+    The winners become a filter on both scans, so only their own lines are cleaned a second time.
+    """
+    winners = rank_by_sales(clean_lines(transactions, cards), CARD, k).agg(F.collect_list(CARD)).first()[0]
+    is_winner = F.col(CARD).isin(winners)
+    return clean_lines(transactions.where(is_winner), cards.where(is_winner))
 
 
 def product_rankings(lines: DataFrame, k: int = 15) -> DataFrame:

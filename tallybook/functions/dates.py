@@ -34,8 +34,8 @@ def utc_hour(instant: ColumnOrName) -> Column:
 
 def wall_clock(instant: ColumnOrName, zone: str) -> Column:
     """What a clock in `zone` shows at a timestamp, daylight saving included, as a timestamp_ntz."""
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+    local_micros = F.unix_micros(F.from_utc_timestamp(instant, zone))
+    return F.timestamp_add("MICROSECOND", local_micros, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def utc_time_of_day(instant: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallybook.functions.columns import has
 from tallybook.functions.dates import period_start, utc_day
-from tallybook.operators.sketches import distinct_sketch
+from tallybook.operators.sketches import distinct_estimate, distinct_sketch
 from tallybook.sources.events import USER
 from tallybook.sources.versions import UpsertTable
 
@@ -39,5 +39,5 @@ def read_active_users(spark: SparkSession, root: str) -> DataFrame:
         .read()
         .unpivot(["sketch"], [*starts, F.lit(None).cast("date").alias("all")], "grain", "period_start")
         .groupBy("grain", "period_start")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users"))
+        .agg(distinct_estimate("sketch").alias("users"))
     )

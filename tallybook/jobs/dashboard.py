@@ -10,8 +10,8 @@ from tallybook.analytics.channels import buyers_by_channel
 from tallybook.analytics.funnels import item_flags
 from tallybook.operators.cohorts import cohort_index
 from tallybook.sources.events import USER, DayRange, flatten, within_days
-from tallybook.sources.schemas import SCHEMAS, require_schema
 from tallybook.sources.storage import matching_paths, publish_missing, touch
+from tallybook.sources.tables import read_checked
 
 
 def refresh_dashboard(spark: SparkSession, log_path: str, folder: str, days: DayRange) -> DataFrame:
@@ -20,8 +20,7 @@ def refresh_dashboard(spark: SparkSession, log_path: str, folder: str, days: Day
     The item funnel and the buyers by channel cover `days`; the time lag and the cohorts use the whole log.
     A folder holds one refresh: running again completes the tables that are missing and leaves the others.
     """
-    log = spark.read.parquet(log_path)
-    require_schema(log.schema, SCHEMAS["web_events"])
+    log = read_checked(spark, log_path, "web_events")
     _claim(spark, folder, days)
     events, in_range = flatten(log), flatten(within_days(log, days))
     builders = {

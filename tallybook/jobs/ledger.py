@@ -14,19 +14,19 @@ def _table(spark: SparkSession, root: str) -> UpsertTable:
     return UpsertTable(spark, root, StructType.fromDDL(_STORED), SUBSCRIPTION)
 
 
-def apply_delivery(payments: DataFrame, root: str, delivery: str) -> bool:
-    """Merge payments into the ledger at `root`; False if a delivery of this name has been applied before.
+def apply_delivery(payments: DataFrame, root: str, delivery: str) -> None:
+    """Merge payments into the ledger at `root`, unless a delivery of this name has been merged before.
 
     Each subscription in the delivery is restated as a whole from its stored MRR rows and the new payments,
     so a late payment also takes away the churn or return that it makes untrue. Other subscriptions, and
     all earlier payments, are left alone.
     """
     paid_months = monthly_revenue(payments).withColumn("revenue_type", F.lit(MRR))
-    return _table(payments.sparkSession, root).merge(paid_months, delivery, _restate)
+    _table(payments.sparkSession, root).merge(paid_months, delivery, _restate)
 
 
 def _restate(rows: DataFrame) -> DataFrame:
-    paid_months = rows.where(F.col("revenue_type") == MRR).repartition(*SUBSCRIPTION)
+    paid_months = rows.where(F.col("revenue_type") == MRR)
     return movements(paid_months.groupBy(*SUBSCRIPTION, "revenue_month").agg(F.sum("amount").alias("amount")))
 
 

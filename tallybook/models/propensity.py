@@ -2,8 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +11,7 @@ from tallybook.functions.columns import has, total
 from tallybook.functions.dates import utc_day
 from tallybook.functions.params import ENGAGEMENT_TIME, int_param
 from tallybook.sources.events import PAGE_VIEW, PURCHASE, SESSION, VIEW_ITEM, count_named, named
-from tallybook.sources.storage import materialize
+from tallybook.sources.storage import cached, materialize
 
 # Just enough shrinkage to keep the weights finite when a feature separates the outcomes perfectly.
 REGULARIZATION = 1e-3
@@ -36,9 +36,13 @@ def session_browsing(events: DataFrame, test_from: date) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    # Doing a thing at all says more than doing more of it, so each figure gives a flag and a logarithm.
+    """Doing a thing at all says more than doing more of it, so each figure gives a flag and a logarithm.
+
+    The logarithms move in steps of 0.05, which lets any number of sessions merge into few training rows.
+    """
     figures = [F.col("page_views"), F.col("item_views"), F.greatest("browse_msec", F.lit(0)) / 1000]
-    return [*map(F.log1p, figures), *((figure > 0).cast("double") for figure in figures)]
+    logarithms = [F.rint(F.log1p(figure) * 20) / 20 for figure in figures]
+    return logarithms + [(figure > 0).cast("double") for figure in figures]
 
 
 def fit_score(training: DataFrame) -> Column:
@@ -46,14 +50,15 @@ def fit_score(training: DataFrame) -> Column:
 
     If the rows don't show both outcomes, the chance is their smoothed purchase rate.
     """
-    sessions, buying = training.agg(F.count("*"), F.count_if("purchased")).first()
-    if buying in (0, sessions):
-        return F.lit((buying + 1) / (sessions + 2))
-    features = _features()
-    examples = training.select(
-        array_to_vector(F.array(*features)).alias("features"), F.col("purchased").cast("double").alias("label")
-    )
-    model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(examples)
+    features, label = _features(), F.col("purchased").cast("double").alias("label")
+    merged = training.groupBy(F.array(*features).alias("features"), label).agg(F.count("*").alias("sessions"))
+    with cached(merged.withColumn("features", array_to_vector(F.col("features")))) as examples:
+        sessions, buying = examples.agg(total("sessions"), total(F.col("sessions") * F.col("label"))).first()
+        if buying in (0, sessions):
+            return F.lit((buying + 1) / (sessions + 2))
+        model = GeneralizedLinearRegression(
+            family="binomial", weightCol="sessions", regParam=REGULARIZATION, tol=1e-3
+        ).fit(examples)
     log_odds = sum((float(weight) * x for weight, x in zip(model.coefficients, features)), F.lit(model.intercept))
     return 1 / (1 + F.exp(-log_odds))
 

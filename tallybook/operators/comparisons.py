@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import descending, has
-from tallybook.functions.exact import cents, money
+from tallybook.functions.exact import cents, money, whole_quotient
 from tallybook.operators.joins import lookup_join, with_totals
 from tallybook.operators.ordering import top_rows_per_group
+from tallybook.sources.storage import materialize
 
 
 def with_speed_verdicts(runs: DataFrame, seconds: str, distance: float) -> DataFrame:
@@ -33,18 +34,18 @@ def top_above_mean(df: DataFrame, group: str, amount: str, k: int = 3) -> DataFr
     Amounts are compared in whole cents, so a row exactly at the mean always counts.
     """
     rows = df.where(has(group, amount)).select(group, cents(amount).alias("cents"))
-    amounts = rows.groupBy(group, "cents").agg(F.count("*").alias("copies"))
-    sums = amounts.groupBy(group).agg(
-        F.sum(F.col("cents") * F.col("copies")).alias("group_cents"), F.sum("copies").alias("group_rows")
-    )
-    qualifying = (
-        lookup_join(amounts, sums, group)
-        .where(F.col("cents").cast("decimal(38,0)") * F.col("group_rows") >= F.col("group_cents"))
-        .groupBy(group)
-        .agg(F.sum("copies").alias("qualifying_rows"))
-        .where(F.col("qualifying_rows") > k)
+    sums = rows.groupBy(group).agg(F.sum("cents").alias("cents"), F.count("*").alias("rows"))
+    # The fewest whole cents that reach the mean. Once stored, this table's true size decides how it is joined.
+    spare = F.pmod(-F.col("cents"), "rows")
+    floors = sums.select(group, whole_quotient(F.col("cents") + spare, F.col("rows")).alias("least"))
+    amounts = (
+        lookup_join(rows, materialize(floors, "group-means"), group)
+        .where(F.col("cents") >= F.col("least"))
+        .groupBy(group, "cents")
+        .agg(F.count("*").alias("copies"))
     )
+    crowded = amounts.groupBy(group).agg(F.sum("copies").alias("qualifying_rows")).where(F.col("qualifying_rows") > k)
     # Equal amounts take separate places, and no amount can take more than k.
-    places = F.array_repeat("cents", F.least("copies", F.lit(k)).cast("int"))
-    highest = top_rows_per_group(amounts.select(group, F.explode(places).alias("cents")), [group], descending("cents"), k)
-    return highest.join(qualifying, group).select(group, "place", money("cents").alias("amount"), "qualifying_rows")
+    places = F.explode(F.array_repeat("cents", F.least("copies", F.lit(k)).cast("int"))).alias("cents")
+    highest = top_rows_per_group(amounts.select(group, places), [group], descending("cents"), k)
+    return highest.join(crowded, group).select(group, "place", money("cents").alias("amount"), "qualifying_rows")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.columns import ascending, descending, has
+from tallybook.functions.columns import descending, has
 from tallybook.operators.rows import spread
 
 # Only this many of the heaviest keys are salted. Any other key holds less than 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
-ROWS_PER_SALT = 250_000
+ROWS_PER_SALT = 100_000
+# Key frequencies are estimated from about this many rows per salt. They decide the balance, never the result.
+SAMPLED_PER_SALT = 100
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -17,39 +19,51 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join facts to a lookup: by broadcast while the lookup is small enough, else by a salted shuffle."""
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", raw_facts: DataFrame | None = None
+) -> DataFrame:
+    """Join facts to a lookup: by broadcast while the lookup is small enough, else by a salted shuffle.
+
+    Where `facts` is costly to compute, `raw_facts` names the table it comes from, to find the hot keys in.
+    """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    return salted_join(facts, lookup, key, how)
+    return salted_join(facts, lookup, key, hot_keys(facts if raw_facts is None else raw_facts, key), how)
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
-    """An inner or left join that deals the facts of each hot key over as many tasks as they need.
+def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """The keys with too many rows for one task, each with the number of `salts` it needs.
 
-    Only the lookup rows of hot keys are replicated. The salt comes from a row's values and its input
-    partition, never from a random number, so a task that is run again sends its rows to the same place.
+    The short list is computed at once, so that both sides of a join are sure to see the same one.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    hot_keys = F.broadcast(
-        facts.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(has(key) & (F.col("_salts") > 1))
-        .orderBy(*descending("_salts"), *ascending(key))
+    fraction = min(1.0, SAMPLED_PER_SALT / rows_per_salt)
+    heaviest = (
+        df.select(key)
+        .where(has(key))
+        .sample(fraction, seed=0)
+        .groupBy(key)
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).cast("int").alias("salts"))
+        .where(F.col("salts") > 1)
+        .orderBy(*descending("salts"))
         .limit(MAX_HOT_KEYS)
     )
+    return df.sparkSession.createDataFrame(heaviest.toArrow())
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner or left join that deals the facts of each of the `hot_keys` over as many tasks as they need.
+
+    Only the lookup rows of hot keys are replicated. The salt comes from a row's input partition, never from
+    a random number, so a task that is run again sends its rows to the same place.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    hot = F.broadcast(hot.withColumnRenamed("salts", "_salts"))
     salts = F.coalesce("_salts", F.lit(1))
     # Facts without a key match nothing, so they may go to any task.
-    salt = F.when(has(key), F.pmod("_salt", salts)).otherwise(F.col("_salt"))
-    dealt = (
-        facts.withColumn("_salt", F.xxhash64(*facts.columns, F.spark_partition_id()))
-        .join(hot_keys, key, "left")
-        .withColumn("_salt", salt)
-    )
-    replicated = lookup.join(hot_keys, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salt = F.when(has(key), F.spark_partition_id() % salts).otherwise(F.spark_partition_id())
+    dealt = facts.join(hot, key, "left").withColumn("_salt", salt)
+    replicated = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts").join(replicated.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 

@@ -94,21 +94,28 @@ def accumulate(
     The result also holds the columns SEQUENCE and RANGE.
     """
     carries = carries or {}
-    # A slice is the part of a group that lies in one range. As a struct, it matches on null keys too.
-    rows = _sorted_ranges(df, [*by, *order]).withColumn("_slice", F.struct(*by, RANGE))
-    whole_slice = Window.partitionBy("_slice")
+    rows = _sorted_ranges(df, [*by, *order])
+    # A slice is the part of a group that lies in one range.
+    whole_slice = Window.partitionBy(*by, RANGE)
     earlier = whole_slice.orderBy(SEQUENCE).rowsBetween(Window.unboundedPreceding, -1)
+    everything = whole_slice.orderBy(SEQUENCE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    figures = []
+    in_slice, in_group = {}, {}
     for name in sums:
-        before = or_zero(f"_{name}_before") + or_zero(F.sum(name).over(earlier))
-        overall = F.coalesce(f"_{name}_total", F.sum(name).over(whole_slice), F.lit(0))
-        figures += [before.alias(f"{name}_before"), overall.alias(f"{name}_total")]
+        before, overall = f"{name}_before", f"{name}_total"
+        in_slice |= {before: F.sum(name).over(earlier), overall: F.sum(name).over(everything)}
+        in_group[before] = or_zero(f"_{before}") + or_zero(before)
+        in_group[overall] = F.coalesce(f"_{overall}", overall, F.lit(0))
     for name, source in carries.items():
-        figures.append(F.coalesce(F.last(source, ignorenulls=True).over(earlier), f"_{name}").alias(name))
-
-    offsets = _slice_offsets(rows, by, sums, carries)
-    return rows.join(F.broadcast(offsets), "_slice", "left").select(*df.columns, SEQUENCE, RANGE, *figures)
+        in_slice[name] = F.last(source, ignorenulls=True).over(earlier)
+        in_group[name] = F.coalesce(name, f"_{name}")
+
+    # As a struct, a slice's key also matches where a group key is null.
+    return (
+        rows.withColumns({**in_slice, "_slice": F.struct(*by, RANGE)})
+        .join(F.broadcast(_slice_offsets(rows, by, sums, carries)), "_slice", "left")
+        .select(*rows.columns, *(figure.alias(name) for name, figure in in_group.items()))
+    )
 
 
 def _slice_offsets(rows: DataFrame, by: Sequence[str], sums: Sequence[str], carries: Mapping[str, str]) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallybook.functions.columns import has, total
+from tallybook.operators import sketches
 from tallybook.operators.ordering import accumulate
 from tallybook.operators.quantiles import WEIGHT, WEIGHT_TOTAL, frequencies, quantile
 from tallybook.operators.rows import COPIES, count_copies, with_empty_groups
-from tallybook.operators.sketches import PERCENTILE_ACCURACY, distinct_sketch
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -20,6 +20,10 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
 
 
+def _per_column(df: DataFrame, columns: Sequence[str]) -> GroupedData:
+    return with_empty_groups(df, *({"column_name": name} for name in columns)).groupBy("column_name")
+
+
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per numeric column: count, mean, sample deviation, extremes and exact interpolated quartiles."""
     columns = columns or numeric_columns(df)
@@ -32,37 +36,40 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     rough_mean = F.col("mass_total") / F.col(WEIGHT_TOTAL)
     count, drift = F.sum(weight), F.sum((value - rough_mean) * weight)
     squares = F.sum((value - rough_mean) ** 2 * weight) - drift**2 / count
-    return (
-        with_empty_groups(ranked, *({"column_name": name} for name in columns))
-        .groupBy("column_name")
-        .agg(
-            total(weight).alias("value_count"),
-            (F.max(rough_mean) + drift / count).alias("mean"),
-            F.when(count > 1, F.sqrt(F.greatest(squares, F.lit(0)) / (count - 1))).alias("std_dev"),
-            F.min(value).alias("minimum"),
-            *(quantile("value", fraction).alias(name) for name, fraction in QUARTILES.items()),
-            F.max(value).alias("maximum"),
-        )
+    return _per_column(ranked, columns).agg(
+        total(weight).alias("value_count"),
+        (F.max(rough_mean) + drift / count).alias("mean"),
+        F.when(count > 1, F.sqrt(F.greatest(squares, F.lit(0)) / (count - 1))).alias("std_dev"),
+        F.min(value).alias("minimum"),
+        *(quantile("value", fraction).alias(name) for name, fraction in QUARTILES.items()),
+        F.max(value).alias("maximum"),
     )
 
 
 def describe_approximately(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per numeric column, in a single pass: exact count and extremes, sketched distinct count and quartiles."""
+    """One row per numeric column, in one pass: exact count and extremes, sketched distinct count and quartiles."""
 
-    def profile(name: str) -> Column:
-        value = F.col(name).cast("double")
-        quartiles = F.percentile_approx(value, list(QUARTILES.values()), PERCENTILE_ACCURACY)
+    def summary(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("value_count"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_values"),
-            F.min(value).alias("minimum"),
-            *(quartiles[index].alias(label) for index, label in enumerate(QUARTILES)),
-            F.max(value).alias("maximum"),
+            F.min(name).cast("double").alias("minimum"),
+            F.max(name).cast("double").alias("maximum"),
+            sketches.distinct_sketch(name).alias("distinct"),
+            sketches.quantile_sketch(name).alias("distribution"),
         )
 
-    profiles = F.array(*(profile(name) for name in columns or numeric_columns(df)))
-    return df.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    columns = columns or numeric_columns(df)
+    summaries = F.array(*map(summary, columns))
+    parts = sketches.merge_groups(df).agg(summaries.alias("summaries")).select(F.inline("summaries"))
+    quartiles = sketches.quantile_estimates("distribution", list(QUARTILES.values()))
+    return _per_column(parts, columns).agg(
+        total("value_count").alias("value_count"),
+        sketches.distinct_estimate("distinct").alias("distinct_values"),
+        F.min("minimum").alias("minimum"),
+        *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
+        F.max("maximum").alias("maximum"),
+    )
 
 
 def cardinality(df: DataFrame) -> DataFrame:

@@ -1,28 +1,57 @@
-"""Approximate answers from summaries of fixed size, which shuffle almost nothing."""
+"""Answers from summaries of fixed size, which shuffle almost nothing."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import has
 
-# 2**15 registers take 32 KB and have a standard error of about 0.6%.
-SKETCH_LOG_REGISTERS = 15
-# A sketched percentile is off by at most n / PERCENTILE_ACCURACY positions.
-PERCENTILE_ACCURACY = 10_000
+# HyperLogLog: 2**14 registers take 16 KB and have a standard error of 0.8%.
+DISTINCT_LOG_REGISTERS = 14
+# KLL: this size takes about 200 KB, and 99% of its quantiles are within 0.04% of their rank.
+QUANTILE_SKETCH_SIZE = 8_192
+# The number of tasks among which sketches are merged before the last merge.
+MERGE_GROUPS = 256
+HEAVY_HITTER_BUCKETS = 8_192
 
 
 def distinct_sketch(name: str) -> Column:
-    """Aggregate: a HyperLogLog sketch of a column's non-null values, which can be stored and merged."""
+    """Aggregate: a sketch of a column's distinct non-null values, which can be stored and merged."""
     # Hashing first admits every type, and also the empty string, which the sketch itself would skip.
-    return F.hll_sketch_agg(F.when(has(name), F.xxhash64(name)), SKETCH_LOG_REGISTERS)
+    return F.hll_sketch_agg(F.when(has(name), F.xxhash64(name)), DISTINCT_LOG_REGISTERS)
+
+
+def distinct_estimate(sketches: str) -> Column:
+    """Aggregate: the number of distinct values in all the sketches of a column."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+
+
+def quantile_sketch(name: str) -> Column:
+    """Aggregate: a sketch of the distribution of a column's non-null numbers, which can be merged."""
+    return F.kll_sketch_agg_double(F.col(name).cast("double"), QUANTILE_SKETCH_SIZE)
+
+
+def quantile_estimates(sketches: str, fractions: Sequence[float]) -> Column:
+    """Aggregate: an array of quantiles, each one of the sketched values; null if there were no values."""
+    merged = F.kll_merge_agg_double(sketches, QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_double(merged, F.lit(list(fractions)))
+    return F.when(F.kll_sketch_get_n_double(merged) > 0, quantiles)
+
+
+def merge_groups(df: DataFrame) -> GroupedData:
+    """Group a table's tasks, so that a summary of all of it is merged in two steps.
+
+    In one step a single task would receive a sketch from every task of the scan.
+    """
+    return df.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("_merge_group"))
 
 
 def percentiles(df: DataFrame, value: str) -> DataFrame:
-    """Percentiles 1 to 99 of a column as rows (pct, value_count, `value`); no rows if it has no values."""
-    fractions = [pct / 100 for pct in range(1, 100)]
-    summary = df.agg(
-        F.count(value).alias("value_count"), F.percentile_approx(value, fractions, PERCENTILE_ACCURACY).alias("cuts")
-    )
+    """Sketched percentiles 1 to 99 of a column as rows (pct, value_count, `value`); none if it has no values."""
+    parts = merge_groups(df).agg(F.count(value).alias("value_count"), quantile_sketch(value).alias("sketch"))
+    cuts = quantile_estimates("sketch", [pct / 100 for pct in range(1, 100)])
+    summary = parts.agg(F.sum("value_count").alias("value_count"), cuts.alias("cuts"))
     rows = summary.select("value_count", F.posexplode("cuts").alias("index", value))
     return rows.select((F.col("index") + 1).alias("pct"), "value_count", value)
 
@@ -30,15 +59,22 @@ def percentiles(df: DataFrame, value: str) -> DataFrame:
 def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     """The keys that hold at least `share` of the rows that have a key, with row_count and total_rows.
 
-    A frequent-items summary names at most 2 / share candidates and cannot miss a key this heavy. A second
-    pass counts only those, so the counts are exact and the long tail of keys is never shuffled.
+    A first pass counts rows per hash bucket. A heavy key makes its bucket heavy, so a second pass need
+    count only the keys of heavy buckets. The result is exact, and the long tail of keys is never shuffled.
     """
-    keyed = df.select(key).where(has(key))
-    candidates = keyed.freqItems([key], share / 2).select(F.explode(f"{key}_freqItems").alias("candidate"))
-    counts = (
-        keyed.join(F.broadcast(candidates), F.col(key) == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias(key))
+    keyed = df.where(has(key)).select(key, F.pmod(F.xxhash64(key), F.lit(HEAVY_HITTER_BUCKETS)).alias("_bucket"))
+    is_heavy = F.col("row_count") / F.col("total_rows") >= share
+    # At most 1 / share buckets can be heavy.
+    heavy_buckets = (
+        keyed.groupBy("_bucket")
         .agg(F.count("*").alias("row_count"))
         .withColumn("total_rows", F.sum("row_count").over(Window.partitionBy()))
+        .where(is_heavy)
+        .select("_bucket", "total_rows")
+    )
+    return (
+        keyed.join(F.broadcast(heavy_buckets), "_bucket")
+        .groupBy(key)
+        .agg(F.count("*").alias("row_count"), F.max("total_rows").alias("total_rows"))
+        .where(is_heavy)
     )
-    return counts.where(has(key) & (F.col("row_count") / F.col("total_rows") >= share))

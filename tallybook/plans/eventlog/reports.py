@@ -1,7 +1,6 @@
 """Landing, flattening, reshaping and auditing the web event log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybook.analytics import eventlog
 from tallybook.functions.params import PARAMS, SESSION_ENGAGED, SESSION_ID
@@ -88,7 +87,7 @@ def user_day_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_clock_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event on the local clock, stamped with the date of a report taken at the log's last instant."""
     events = read_events(spark, data_dir).select(USER, "event_name", "event_ts")
-    return eventlog.with_report_clock(events, "event_ts", REPORT_ZONE, now=events.agg(F.max("event_ts")).scalar())
+    return eventlog.with_report_clock(events, "event_ts", REPORT_ZONE, as_of_latest_row=True)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

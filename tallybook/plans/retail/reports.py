@@ -84,7 +84,7 @@ def retail_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_top_customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the card with the highest sales bought."""
-    return retail.top_customer_lines(_lines(spark, data_dir))
+    return retail.top_customer_lines(*_transactions_and_cards(spark, data_dir))
 
 
 def retail_store_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.sources.schemas import SCHEMAS
+from tallybook.sources.schemas import SCHEMAS, require_schema
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +20,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files from anywhere as table `name`, failing at once if a column is missing or mistyped."""
+    rows = spark.read.parquet(path)
+    require_schema(rows.schema, SCHEMAS[name])
+    return rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of its files, old and newly arriving."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -65,47 +65,56 @@ class UpsertTable:
     keys: Sequence[str]
     compact_after: int = 20
 
-    def has_applied(self, label: str) -> bool:
-        """Whether an upsert with this label has finished."""
-        return any(version.label == label for version in list_versions(self.spark, self.root))
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose keys occur in `matching`."""
-        versions = self._live_versions()
+    def read(self) -> DataFrame:
+        """The current rows."""
+        versions = self._live(list_versions(self.spark, self.root))
         if not versions:
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*(v.path for v in versions))
-        rows = rows.withColumn("_key", F.struct(*self.keys))
-        if matching is not None:
-            wanted = matching.select(*self.keys).distinct().select(F.struct(*self.keys).alias("_key"))
-            rows = rows.join(wanted, "_key", "left_semi")
-        if len(versions) > 1:
-            newest = F.max("version").over(Window.partitionBy("_key"))
-            rows = rows.withColumn("_is_newest", F.col("version") == newest).where("_is_newest")
-        return rows.select(*self.schema.names)
+        rows = self._scan(versions)
+        return (self._newest(rows) if len(versions) > 1 else rows).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Store `rows` in place of the earlier rows with their keys, all at once or not at all."""
+        if label == _COMPACTED:
+            raise ValueError(f"the label {label!r} is reserved")
         add_version(rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)), self.root, label)
-        if len(self._live_versions()) > self.compact_after:
+        if len(self._live(list_versions(self.spark, self.root))) > self.compact_after:
             self.compact()
 
-    def merge(self, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
-        """Fold `rows` into the table, once per label, and tell whether this call did it.
+    def merge(self, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold already aggregated `rows` into the table, unless rows with this label have been folded in before.
 
         `combine` receives `rows` together with the stored rows of their keys, and returns what to store.
         """
-        if self.has_applied(label):
-            return False
-        with cached(rows):
-            self.upsert(combine(self.read(matching=rows).unionByName(rows)), label)
-        return True
+        versions = list_versions(self.spark, self.root)
+        if not versions:
+            self.upsert(combine(rows), label)
+        elif all(version.label != label for version in versions):
+            with cached(rows):
+                # Counting fills the cache, so Spark knows when the keys are few enough to broadcast.
+                if rows.count() > 0:
+                    self.upsert(combine(self._with_stored_rows(rows, versions)), label)
 
     def compact(self) -> None:
         """Write the current rows as one version. Readers no longer open the data files of earlier ones."""
         add_version(self.read(), self.root, _COMPACTED)
 
-    def _live_versions(self) -> list[Version]:
-        versions = list_versions(self.spark, self.root)
+    @staticmethod
+    def _live(versions: list[Version]) -> list[Version]:
         first = max((version.number for version in versions if version.label == _COMPACTED), default=0)
         return [version for version in versions if version.number >= first]
+
+    def _scan(self, versions: list[Version]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
+        return reader.parquet(*(version.path for version in versions))
+
+    def _with_stored_rows(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
+        key, names = F.struct(*self.keys), self.schema.names
+        touched = rows.select(key.alias("_key"))
+        stored = self._scan(self._live(versions)).join(touched, key == F.col("_key"), "left_semi")
+        return self._newest(stored.select(*names, "version").unionByName(rows, allowMissingColumns=True)).select(*names)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows that a later version has replaced. Rows without a version stay."""
+        replaced = F.col("version") < F.max("version").over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_replaced", replaced).where(~F.col("_replaced").eqNullSafe(True))

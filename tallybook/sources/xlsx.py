@@ -22,6 +22,8 @@ ROW_SCHEMA = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 10_000
+# Control characters, which XML cannot hold, and the underscore that starts this form are written as _xHHHH_.
+_ESCAPED = re.compile("_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
 class MissingHeaders(ValueError):
@@ -39,9 +41,10 @@ def _first_sheet_and_strings(book: zipfile.ZipFile) -> tuple[str, list[str]]:
 
 
 def _text(item: ElementTree.Element) -> str:
-    text = "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
-    # Control characters, which XML cannot hold, and the underscore that starts this form are written as _xHHHH_.
-    return re.sub("_x(00[01][0-9A-Fa-f]|005[Ff])_", lambda code: chr(int(code[1], 16)), text)
+    # Formatted text comes in runs ("r"); phonetic hints ("rPh") are not part of it.
+    nodes = (node for child in item if not child.tag.endswith("}rPh") for node in child.iter())
+    text = "".join(node.text or "" for node in nodes if node.tag.endswith("}t"))
+    return _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text)
 
 
 def _column_number(address: str) -> int:
@@ -71,7 +74,9 @@ def _sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
         number = 0
         for _, element in ElementTree.iterparse(book.open(part)):
             if element.tag.endswith("}row"):
-                number = int(element.get("r", number + 1))
+                previous, number = number, int(element.get("r", number + 1))
+                if not previous < number < 2**31:
+                    raise ValueError(f"row {number} follows row {previous}")
                 yield number, _cells(element, element.tag.removesuffix("row"), strings)
                 element.clear()
 

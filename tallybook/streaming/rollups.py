@@ -27,11 +27,18 @@ def _running_totals(totals: DataFrame, root: str, keys: Sequence[str]) -> LiveTa
     return LiveTable(totals, table, table.upsert)
 
 
-def _distinct_totals(rows: DataFrame, root: str, keys: Sequence[str], summarize: Step, combine: Step) -> LiveTable:
-    """The stream's state holds the rows seen, and each batch adds the summary of its new ones to the table."""
+def _distinct_totals(rows: DataFrame, root: str, keys: Sequence[str], as_totals: Step, add_up: Step) -> LiveTable:
+    """The stream's state holds the rows seen, and each batch adds the totals of its new ones to the table.
+
+    `as_totals` gives rows the table's columns, and `add_up` reduces such rows to one per key.
+    """
     spark = rows.sparkSession
-    table = UpsertTable(spark, root, combine(summarize(no_rows(spark, rows.schema))).schema, keys)
-    return LiveTable(first_arrivals(rows), table, lambda batch, label: table.merge(summarize(batch), label, combine))
+    table = UpsertTable(spark, root, add_up(as_totals(no_rows(spark, rows.schema))).schema, keys)
+
+    def store(new_rows: DataFrame, label: str) -> None:
+        table.merge(add_up(as_totals(new_rows)), label, add_up)
+
+    return LiveTable(first_arrivals(rows), table, store)
 
 
 def hourly_funnel(events: DataFrame, root: str) -> LiveTable:
@@ -66,12 +73,12 @@ def buyer_totals(events: DataFrame, root: str) -> LiveTable:
     Events with the same buyer, instant and value are one purchase that was sent again.
     """
 
-    def summarize(purchases: DataFrame) -> DataFrame:
+    def as_totals(purchases: DataFrame) -> DataFrame:
         instant = F.col("event_ts")
         figures = {"purchases": F.lit(1), "revenue": F.col("event_value"), "first_ts": instant, "last_ts": instant}
-        return purchases.withColumns(figures).select(USER, *figures)
+        return purchases.withColumns(figures)
 
-    def combine(rows: DataFrame) -> DataFrame:
+    def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(USER).agg(
             F.sum("purchases").alias("purchases"),
             money_total("revenue").alias("revenue"),
@@ -80,20 +87,20 @@ def buyer_totals(events: DataFrame, root: str) -> LiveTable:
         )
 
     purchases = buyer_purchases(events).where(has("event_ts")).select(USER, "event_ts", "event_value")
-    return _distinct_totals(purchases, root, [USER], summarize, combine)
+    return _distinct_totals(purchases, root, [USER], as_totals, add_up)
 
 
 def segment_sales(transactions: DataFrame, cards: DataFrame, root: str) -> LiveTable:
     """Per life stage and spending tier: the distinct till lines and their sales. `cards` is a fixed table."""
     segments = cards.select(CARD, *SEGMENT_COLUMNS).where(has(CARD, *SEGMENT_COLUMNS)).distinct()
 
-    def summarize(lines: DataFrame) -> DataFrame:
+    def as_totals(lines: DataFrame) -> DataFrame:
         # One row per card enters the join, so a card with most of the lines cannot skew it.
-        return lines.groupBy(CARD).agg(*sales_measures()).join(segments, CARD).drop(CARD)
+        return lines.groupBy(CARD).agg(*sales_measures()).join(segments, CARD)
 
-    def combine(rows: DataFrame) -> DataFrame:
+    def add_up(rows: DataFrame) -> DataFrame:
         sums = [F.sum("line_count").alias("line_count"), money_total("total_sales").alias("total_sales")]
         return rows.groupBy(*SEGMENT_COLUMNS).agg(*sums)
 
     lines = transactions.where(has(CARD)).select(*TILL_COLUMNS)
-    return _distinct_totals(lines, root, SEGMENT_COLUMNS, summarize, combine)
+    return _distinct_totals(lines, root, SEGMENT_COLUMNS, as_totals, add_up)

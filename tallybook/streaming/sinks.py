@@ -16,6 +16,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,7 +43,7 @@ class LiveTable:
 
     changes: DataFrame
     table: UpsertTable
-    store: Callable[[DataFrame, str], object]
+    store: Callable[[DataFrame, str], None]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the stream: at an interval such as "1 minute", or else until it has read all there is."""

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from tallybook.session import build_session
+from tallybook.sources.events import flatten
+from tests.odd_tables import OddTables, arrow_table, write_tables
 from tests.support import settings
 
 
@@ -33,3 +35,35 @@ def as_if_large(spark):
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, large):
         yield spark
+
+
+@pytest.fixture(scope="session")
+def odd_tables():
+    return OddTables(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, odd_tables, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {}, files=1)
+
+
+@pytest.fixture(params=["large", "odd"])
+def large_or_odd_dir(request, data_root, odd_dir):
+    return str(data_root / "sf0.1") if request.param == "large" else odd_dir
+
+
+@pytest.fixture
+def table(spark):
+    """Makes a DataFrame with an input table's schema from records."""
+    return lambda name, records: spark.createDataFrame(arrow_table(name, records))
+
+
+@pytest.fixture
+def events_of(table):
+    """Makes the flat event frame of some rows of the nested log."""
+    return lambda records: flatten(table("web_events", records))

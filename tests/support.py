@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallybook.sources.schemas import SCHEMAS
 
@@ -25,6 +26,11 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+def failing(df):
+    """The same frame, but any job that computes it fails half-way."""
+    return df.where(F.assert_true(F.rand() > 1, "stopped on purpose").isNull())
+
+
 def run_sql(data_dir, sql) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
