@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.columns import ascending, has, or_zero
+from tallybook.functions.columns import has, or_zero
 from tallybook.functions.text import campaign_tag, percent_decode
 from tallybook.operators.joins import lookup_join, with_every_day
-from tallybook.operators.nesting import join_accumulated
-from tallybook.operators.ordering import accumulate
+from tallybook.operators.nesting import join_in_order
+from tallybook.operators.ordering import sort_into_ranges
 
 LINK = "url_parameters"
 METRICS = ("spend", "impressions", "reach", "clicks", "leads", "value")
@@ -110,11 +110,10 @@ def campaign_adsets(campaigns: DataFrame, ads: DataFrame, adsets: DataFrame, sep
         .select("campaign_id", "adset_id")
         .distinct()
         .join(adsets.where(has("adset_name")), "adset_id")
-        .select("campaign_id", "adset_name", F.lit(1).alias("names"))
+        .select("campaign_id", "adset_name")
         .distinct()
     )
-    ordered = accumulate(names, ascending("adset_name"), ["campaign_id"], sums=["names"])
-    lists = join_accumulated(ordered, ["campaign_id", "names_total"], F.col("adset_name"), separator, "adset_names")
+    lists = join_in_order(sort_into_ranges(names, names.columns), ["campaign_id"], F.col("adset_name"), separator)
     return campaigns.join(lists, "campaign_id", "left").select(
-        *campaigns.columns, or_zero("names_total").alias("name_count"), "adset_names"
+        *campaigns.columns, or_zero("texts").alias("name_count"), F.col("joined").alias("adset_names")
     )

@@ -8,7 +8,7 @@ from tallybook.functions.dates import utc_day
 from tallybook.functions.exact import percent
 from tallybook.operators.joins import with_totals
 from tallybook.operators.markov import removal_effects
-from tallybook.operators.nesting import join_accumulated
+from tallybook.operators.nesting import join_in_order
 from tallybook.operators.ordering import accumulate
 from tallybook.sources.events import (
     ADD_PAYMENT_INFO,
@@ -92,8 +92,8 @@ def paths_to_purchase(events: DataFrame, channel: str = "medium") -> DataFrame:
     Consecutive visits through one channel are one entry. Buyers with no earlier visit have a null path.
     """
     buyers = journeys(events, channel).where(F.col("purchases_total") > 0)
-    paths = join_accumulated(buyers, [USER], F.when(_changes_channel(), F.col("channel")), PATH_SEPARATOR, "path")
-    return paths.groupBy("path").agg(F.count("*").alias("buyers"))
+    paths = join_in_order(buyers, [USER], F.when(_changes_channel(), F.col("channel")), PATH_SEPARATOR)
+    return paths.groupBy(F.col("joined").alias("path")).agg(F.count("*").alias("buyers"))
 
 
 def channel_moves(events: DataFrame, channel: str = "medium") -> DataFrame:

@@ -40,7 +40,11 @@ def wall_clock(instant: ColumnOrName, zone: str) -> Column:
 
 def utc_time_of_day(instant: ColumnOrName) -> Column:
     """A timestamp's UTC time of day as text, to the microsecond."""
-    return F.date_format(wall_clock(instant, "UTC"), "HH:mm:ss.SSSSSS")
+    # date_format would pass through the session's zone, and shift the times that daylight saving skips there.
+    micros = F.pmod(F.unix_micros(instant), F.lit(MICROS_PER_DAY))
+    seconds = whole_quotient(micros, 1_000_000)
+    fields = [whole_quotient(seconds, 3600), whole_quotient(seconds, 60) % 60, seconds % 60, micros % 1_000_000]
+    return F.when(micros.isNotNull(), F.format_string("%02d:%02d:%02d.%06d", *fields))
 
 
 def whole_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:

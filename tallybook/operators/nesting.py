@@ -36,18 +36,18 @@ def nest_in_pages(df: DataFrame, by: Sequence[str], fields: Sequence[str], name:
     return nest(paged, [*by, "page"], ["entry_no", *fields], name)
 
 
-def join_accumulated(accumulated: DataFrame, by: Sequence[str], text: Column, separator: str, name: str) -> DataFrame:
-    """Join the non-null texts of each group in the order that `accumulate` gave them; null if there are none.
+def join_in_order(ranges: DataFrame, by: Sequence[str], text: Column, separator: str) -> DataFrame:
+    """Per group of `sort_into_ranges` rows: the number of non-null `texts`, and those `joined`; null if none.
 
     Each range joins its own part, so only a few finished strings of a large group meet in one task.
     """
 
     def joined(position: str, piece: Column) -> Column:
         entries = F.collect_list(F.when(piece.isNotNull(), F.struct(position, piece.alias("piece"))))
-        return F.when(F.count(piece) > 0, F.array_join(F.sort_array(entries)["piece"], separator)).alias(name)
+        return F.when(F.count(piece) > 0, F.array_join(F.sort_array(entries)["piece"], separator)).alias("joined")
 
-    parts = accumulated.groupBy(*by, RANGE).agg(joined(SEQUENCE, text))
-    return parts.groupBy(*by).agg(joined(RANGE, F.col(name)))
+    parts = ranges.groupBy(*by, RANGE).agg(F.count(text).alias("texts"), joined(SEQUENCE, text))
+    return parts.groupBy(*by).agg(F.sum("texts").alias("texts"), joined(RANGE, F.col("joined")))
 
 
 def explode_delimited(df: DataFrame, packed: str, separator: str, name: str) -> DataFrame:

@@ -14,7 +14,6 @@ from tallybook.functions.columns import has, or_zero
 from tallybook.functions.exact import whole_quotient
 from tallybook.sources.storage import materialize
 
-# A number that ascends with the order, and the range it lies in.
 SEQUENCE = "_sequence"
 RANGE = "_range"
 
@@ -34,9 +33,12 @@ def top_rows_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column]
     return df.withColumn("place", place).where(F.col("place") <= k)
 
 
-def _sorted_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    # The input partition as last key lets a long run of equal rows span several ranges. The result is
-    # stored because the boundaries are sampled anew, and differently, each time a plan runs.
+def sort_into_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add SEQUENCE, a number that ascends with `order`, and RANGE, which cuts that order into task-sized parts.
+
+    The result is stored, because the boundaries are sampled anew, and differently, each time a plan runs.
+    """
+    # The input partition as last key lets a long run of equal rows span several ranges.
     ranges = (
         df.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
@@ -48,7 +50,7 @@ def _sorted_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str, count: str | None = None) -> DataFrame:
     """Number all rows from 1 without gaps in `order`; optionally put their number in a column `count`."""
-    ranges = _sorted_ranges(df, order)
+    ranges = sort_into_ranges(df, order)
     earlier = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranges.groupBy(RANGE)
@@ -91,10 +93,10 @@ def accumulate(
 
     Each column X in `sums` adds X_before, its sum over the earlier rows, and X_total, its sum over the
     group. Each entry NEW: X in `carries` adds NEW, the nearest non-null X among the earlier rows.
-    The result also holds the columns SEQUENCE and RANGE.
+    The result also holds the columns of `sort_into_ranges`.
     """
     carries = carries or {}
-    rows = _sorted_ranges(df, [*by, *order])
+    rows = sort_into_ranges(df, [*by, *order])
     # A slice is the part of a group that lies in one range.
     whole_slice = Window.partitionBy(*by, RANGE)
     earlier = whole_slice.orderBy(SEQUENCE).rowsBetween(Window.unboundedPreceding, -1)

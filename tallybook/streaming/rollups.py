@@ -15,6 +15,7 @@ from tallybook.functions.dates import utc_hour
 from tallybook.functions.exact import money, money_total
 from tallybook.functions.params import ENGAGEMENT_TIME, int_param
 from tallybook.sources.events import PURCHASE, SESSION, USER, buyer_purchases, count_named
+from tallybook.sources.storage import cached
 from tallybook.sources.versions import UpsertTable, no_rows
 from tallybook.streaming.sinks import LiveTable, first_arrivals
 
@@ -36,7 +37,10 @@ def _distinct_totals(rows: DataFrame, root: str, keys: Sequence[str], as_totals:
     table = UpsertTable(spark, root, add_up(as_totals(no_rows(spark, rows.schema))).schema, keys)
 
     def store(new_rows: DataFrame, label: str) -> None:
-        table.merge(add_up(as_totals(new_rows)), label, add_up)
+        with cached(new_rows):
+            # Only computing the whole batch commits the rows seen, and a replayed batch is not merged again.
+            new_rows.count()
+            table.merge(add_up(as_totals(new_rows)), label, add_up)
 
     return LiveTable(first_arrivals(rows), table, store)
 

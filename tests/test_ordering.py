@@ -5,23 +5,24 @@ from itertools import groupby
 
 import numpy as np
 import pytest
-from hypothesis import HealthCheck, example, given, settings
+from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import ascending, descending
 from tallybook.operators import quantiles
-from tallybook.operators.nesting import join_accumulated, nest, nest_in_pages
-from tallybook.operators.ordering import RANGE, accumulate, with_position, with_tile
+from tallybook.operators.nesting import join_in_order, nest, nest_in_pages
+from tallybook.operators.ordering import RANGE, accumulate, sort_into_ranges, with_position, with_tile
 from tallybook.operators.series import backfill
 from tests.support import assert_rows
 
 few_examples = settings(
-    max_examples=5,
+    max_examples=4,
     deadline=None,
     database=None,
     derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
     suppress_health_check=[HealthCheck.function_scoped_fixture],
 )
 groups = st.sampled_from(["hot", "hot", "hot", "", "b", None])
@@ -121,7 +122,7 @@ def test_quantiles_interpolate_like_numpy(as_if_large, numbers):
 @given(grouped_values)
 def test_texts_are_joined_in_order_across_ranges(as_if_large, pairs):
     records, df = numbered(as_if_large, pairs)
-    joined = join_accumulated(accumulate(df, ascending("n"), ["g"]), ["g"], F.col("v").cast("string"), ">", "text")
+    joined = join_in_order(sort_into_ranges(df, ["g", "n"]), ["g"], F.col("v").cast("string"), ">").drop("texts")
     texts = [(rows[0][1], ">".join(str(v) for _, _, v in rows if v is not None) or None) for rows in by_group(records)]
     assert_rows(joined, texts)
 

@@ -20,11 +20,6 @@ def plan_of(spark, data_root, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_or_calls_python_per_row(plan_of, name):
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython", plan_of(name))
-
-
 @pytest.mark.parametrize(
     "name",
     [

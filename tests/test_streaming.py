@@ -62,3 +62,8 @@ def test_a_running_stream_keeps_its_state_on_disk_and_leaves_the_session_as_it_w
     assert any(name.startswith("rocksdb") for name in query.recentProgress[0].stateOperators[0].customMetrics)
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
     assert_matches_sql(live.table.read(), odd_dir, sql_definition("stream_hourly_funnel"))
+
+
+def test_lines_are_remembered_even_when_no_card_is_known(spark, odd_dir, empty_dir, tmp_path):
+    lines = stream_table(spark, odd_dir, "store_transactions", files_per_batch=2)
+    assert rollups.segment_sales(lines, read_table(spark, empty_dir, "loyalty_cards"), str(tmp_path)).catch_up().isEmpty()
