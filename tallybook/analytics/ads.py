@@ -18,23 +18,22 @@ METRICS = ("spend", "impressions", "reach", "clicks", "leads", "value")
 MISSING_TAG = "nan"
 
 
+def with_tag(ads: DataFrame) -> DataFrame:
+    """Replace each ad's link, which can be thousands of characters long, with its lower-case campaign `tag`."""
+    return ads.withColumn("tag", F.lower(campaign_tag(LINK))).drop(LINK)
+
+
 def with_names(ads: DataFrame, adsets: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Give ads that carry only ids their adset_name and campaign_name. Ads with an unknown id drop out."""
     return lookup_join(lookup_join(ads, campaigns, "campaign_id"), adsets, "adset_id")
 
 
 def unify_ads(sources: Sequence[DataFrame], distinct: bool = True) -> DataFrame:
-    """Several platforms' named ads as one table, with a lower-case `tag` and 0 for missing metrics.
+    """Several platforms' tagged and named ads as one table, with 0 for missing metrics.
 
     With `distinct`, rows that are then equal count once, within a source or across them.
     """
-    columns = [
-        "ad_date",
-        F.lower(campaign_tag(LINK)).alias("tag"),
-        "adset_name",
-        "campaign_name",
-        *(or_zero(metric).alias(metric) for metric in METRICS),
-    ]
+    columns = ["ad_date", "tag", "adset_name", "campaign_name", *(or_zero(name).alias(name) for name in METRICS)]
     ads = reduce(DataFrame.union, (source.select(*columns) for source in sources))
     if distinct:
         ads = ads.distinct()

@@ -1,6 +1,6 @@
 """A stored revenue ledger, kept current as payments are delivered."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,23 +11,33 @@ _STORED = "revenue_month date, user_id string, game_name string, revenue_type st
 
 
 def _table(spark: SparkSession, root: str) -> UpsertTable:
-    return UpsertTable(spark, root, StructType.fromDDL(_STORED), SUBSCRIPTION)
+    return UpsertTable(spark, root, StructType.fromDDL(_STORED), [*SUBSCRIPTION, "revenue_month"])
 
 
 def apply_delivery(payments: DataFrame, root: str, delivery: str) -> None:
     """Merge payments into the ledger at `root`, unless a delivery of this name has been merged before.
 
-    Each subscription in the delivery is restated as a whole from its stored MRR rows and the new payments,
-    so a late payment also takes away the churn or return that it makes untrue. Other subscriptions, and
-    all earlier payments, are left alone.
+    The months that the delivery can change are restated from the stored MRR rows and the new payments, so a
+    late payment also takes away the churn or return that it makes untrue. Earlier payments are not read
+    again, and no other month is written again.
     """
-    paid_months = monthly_revenue(payments).withColumn("revenue_type", F.lit(MRR))
-    _table(payments.sparkSession, root).merge(paid_months, delivery, _restate)
+    unclassified = monthly_revenue(payments).withColumn("revenue_type", F.lit(None).cast("string"))
+    _table(payments.sparkSession, root).merge(unclassified, delivery, _restate, by=SUBSCRIPTION)
 
 
 def _restate(rows: DataFrame) -> DataFrame:
-    paid_months = rows.where(F.col("revenue_type") == MRR)
-    return movements(paid_months.groupBy(*SUBSCRIPTION, "revenue_month").agg(F.sum("amount").alias("amount")))
+    """The movements of each month that is paid in this delivery, and of the next paid month, which follows from it.
+
+    Payments only ever add to a ledger, so a month that has rows is never left without any.
+    """
+    is_delivered = F.col("revenue_type").isNull()
+    months = (
+        rows.where(is_delivered | (F.col("revenue_type") == MRR))
+        .groupBy(*SUBSCRIPTION, "revenue_month")
+        .agg(F.sum("amount").alias("amount"), F.max(is_delivered).alias("delivered"))
+    )
+    follows_delivered = F.lag("delivered").over(Window.partitionBy(*SUBSCRIPTION).orderBy("revenue_month"))
+    return movements(months.withColumn("restated", F.col("delivered") | follows_delivered)).where("restated")
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:

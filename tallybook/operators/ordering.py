@@ -45,7 +45,7 @@ def sort_into_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         .sortWithinPartitions(*order)
         .select(*df.columns, F.monotonically_increasing_id().alias(SEQUENCE))
     )
-    return materialize(ranges, "sorted").withColumn(RANGE, F.shiftright(SEQUENCE, _ROW_BITS))
+    return materialize(ranges, "sorted").withColumn(RANGE, F.shiftright(SEQUENCE, _ROW_BITS).cast("int"))
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str, count: str | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str, count: str
             F.sum("count").over(Window.partitionBy()).alias("_count"),
         )
     )
-    position = F.col("_offset") + F.col(SEQUENCE) - F.shiftleft(RANGE, _ROW_BITS) + 1
+    position = F.col("_offset") + F.col(SEQUENCE) % 2**_ROW_BITS + 1
     counts = [F.col("_count").alias(count)] if count else []
     # `offsets` has one row per range.
     return ranges.join(F.broadcast(offsets), RANGE).select(*df.columns, position.alias(name), *counts)
@@ -112,10 +112,14 @@ def accumulate(
         in_slice[name] = F.last(source, ignorenulls=True).over(earlier)
         in_group[name] = F.coalesce(name, f"_{name}")
 
+    # Each range is one stored file. A table that fits in a single range has nothing to pass between ranges.
+    ranges = len(rows.inputFiles())
+    offsets = _slice_offsets(rows if ranges > 1 else rows.limit(0), by, sums, carries)
+    one_task_per_range = rows.repartitionById(ranges, RANGE) if ranges > 1 else rows.coalesce(1)
     # As a struct, a slice's key also matches where a group key is null.
     return (
-        rows.withColumns({**in_slice, "_slice": F.struct(*by, RANGE)})
-        .join(F.broadcast(_slice_offsets(rows, by, sums, carries)), "_slice", "left")
+        one_task_per_range.withColumns({**in_slice, "_slice": F.struct(*by, RANGE)})
+        .join(F.broadcast(offsets), "_slice", "left")
         .select(*rows.columns, *(figure.alias(name) for name, figure in in_group.items()))
     )
 

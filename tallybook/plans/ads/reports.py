@@ -17,7 +17,8 @@ def ad_performance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     social, adsets, campaigns, search = read_tables(
         spark, data_dir, "social_ads_daily", "social_adsets", "social_campaigns", "search_ads_daily"
     )
-    return ads.ad_performance(ads.unify_ads([ads.with_names(social, adsets, campaigns), search]))
+    sources = [ads.with_names(ads.with_tag(social), adsets, campaigns), ads.with_tag(search)]
+    return ads.ad_performance(ads.unify_ads(sources))
 
 
 def ad_campaign_tags_decoded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,10 +81,13 @@ class UpsertTable:
         if len(self._live(list_versions(self.spark, self.root))) > self.compact_after:
             self.compact()
 
-    def merge(self, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame], by: Sequence[str] | None = None
+    ) -> None:
         """Fold already aggregated `rows` into the table, unless rows with this label have been folded in before.
 
-        `combine` receives `rows` together with the stored rows of their keys, and returns what to store.
+        `combine` receives `rows` together with the stored rows of the same keys, and returns what to upsert.
+        With `by`, some of the keys, it receives all stored rows that agree with `rows` in just those.
         """
         versions = list_versions(self.spark, self.root)
         if not versions:
@@ -93,7 +96,7 @@ class UpsertTable:
             with cached(rows):
                 # Counting fills the cache, so Spark knows when the keys are few enough to broadcast.
                 if rows.count() > 0:
-                    self.upsert(combine(self._with_stored_rows(rows, versions)), label)
+                    self.upsert(combine(self._with_stored_rows(rows, versions, by or self.keys)), label)
 
     def compact(self) -> None:
         """Write the current rows as one version. Readers no longer open the data files of earlier ones."""
@@ -108,11 +111,12 @@ class UpsertTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
         return reader.parquet(*(version.path for version in versions))
 
-    def _with_stored_rows(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
-        key, names = F.struct(*self.keys), self.schema.names
-        touched = rows.select(key.alias("_key"))
-        stored = self._scan(self._live(versions)).join(touched, key == F.col("_key"), "left_semi")
-        return self._newest(stored.select(*names, "version").unionByName(rows, allowMissingColumns=True)).select(*names)
+    def _with_stored_rows(self, rows: DataFrame, versions: list[Version], by: Sequence[str]) -> DataFrame:
+        touched = rows.select(F.struct(*by).alias("_key"))
+        stored = self._scan(self._live(versions)).join(touched, F.struct(*by) == F.col("_key"), "left_semi")
+        both = stored.select(*self.schema.names, "version").unionByName(rows, allowMissingColumns=True)
+        # This one shuffle serves the choice of the newest rows and whatever `combine` groups by.
+        return self._newest(both.repartition(*by)).select(*self.schema.names)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """Drop the rows that a later version has replaced. Rows without a version stay."""

@@ -157,7 +157,7 @@ class TestAds:
     @pytest.mark.parametrize("distinct, spend", [(True, 20), (False, 40)])
     def test_a_nan_tag_becomes_null_only_after_repeats_are_merged(self, table, distinct, spend):
         source = table("search_ads_daily", [{"url_parameters": link, "spend": 10} for link in ("utm_campaign=NaN", None)])
-        performance = ads.ad_performance(ads.unify_ads([source, source], distinct), by=["tag"])
+        performance = ads.ad_performance(ads.unify_ads([ads.with_tag(source)] * 2, distinct), by=["tag"])
         assert_rows(performance.select("tag", "spend", "ctr", "romi"), [(None, spend, None, -1.0)])
 
 

@@ -83,7 +83,7 @@ class TestLedger:
         ledger.apply_delivery(table("game_payments", [self.payment("a", 2, 15)]), str(tmp_path), "late")
         assert_rows(changes(), [*ends, (2, "Expansion MRR", 5), (3, "Contraction MRR", -5)])
         rewritten = spark.read.parquet(list_versions(spark, str(tmp_path))[-1].path)
-        assert_rows(rewritten.select("user_id").distinct(), [("a",)])
+        assert_rows(rewritten.select("user_id", F.month("revenue_month")).distinct(), [("a", 2), ("a", 3), ("a", 4)])
 
     def test_any_cut_with_repeats_and_stops_gives_the_one_off_ledger(self, spark, odd_dir, tmp_path):
         payments, root = read_table(spark, odd_dir, "game_payments"), str(tmp_path)
