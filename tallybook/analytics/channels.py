@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.analytics.sessions import session_landings
 from tallybook.functions.columns import ascending, has, total
 from tallybook.functions.dates import utc_day
 from tallybook.functions.exact import percent
@@ -16,11 +17,12 @@ from tallybook.sources.events import (
     PURCHASE,
     SESSION_START,
     USER,
-    count_named,
+    counts_by_name,
     named,
 )
 from tallybook.sources.storage import materialize
 
+DAY_AND_CHANNEL = ("event_day", "source", "medium", "campaign")
 UNKNOWN_CHANNEL = "(unknown)"
 PATH_SEPARATOR = " > "
 
@@ -33,18 +35,14 @@ def channel_conversion(events: DataFrame, checkout_event: str = ADD_PAYMENT_INFO
 
     The rates set events against users, so they can pass 100.
     """
-    keys = ["event_day", "source", "medium", "campaign"]
     steps = {"cart_adds": ADD_TO_CART, "checkouts": checkout_event, "purchases": PURCHASE}
     # Sessions nest in users. Counting level by level avoids the copy of the log that each distinct count costs.
     per_user = (
         events.withColumn("event_day", utc_day("event_ts"))
-        .groupBy(*keys, USER)
-        .agg(
-            F.count_distinct("session_id").alias("sessions"),
-            *(count_named(event_name).alias(name) for name, event_name in steps.items()),
-        )
+        .groupBy(*DAY_AND_CHANNEL, USER)
+        .agg(F.count_distinct("session_id").alias("sessions"), *counts_by_name(steps))
     )
-    counts = per_user.groupBy(*keys).agg(
+    counts = per_user.groupBy(*DAY_AND_CHANNEL).agg(
         total(F.when(has(USER), F.col("sessions"))).alias("sessions"),
         F.count(USER).alias("users"),
         *(F.sum(name).alias(name) for name in steps),
@@ -53,6 +51,19 @@ def channel_conversion(events: DataFrame, checkout_event: str = ADD_PAYMENT_INFO
     return counts.withColumns({rate: percent(count, "users") for rate, count in rates.items()})
 
 
+def session_conversion(events: DataFrame, checkout_event: str = ADD_PAYMENT_INFO) -> DataFrame:
+    """Per day and channel on which sessions started: how many went on to a cart, a checkout and a purchase.
+
+    Unlike in `channel_conversion`, each session counts once, under its start, so no rate can pass 100.
+    """
+    steps = {"cart": ADD_TO_CART, "checkout": checkout_event, "purchase": PURCHASE}
+    sessions = session_landings(events.withColumn("event_day", utc_day("event_ts")), DAY_AND_CHANNEL, steps)
+    counts = sessions.groupBy(*DAY_AND_CHANNEL).agg(
+        F.count("*").alias("sessions"), *(F.count_if(F.col(step) > 0).alias(f"{step}_sessions") for step in steps)
+    )
+    return counts.withColumns({f"{step}_pct": percent(f"{step}_sessions", "sessions") for step in steps})
+
+
 def buyers_by_channel(events: DataFrame) -> DataFrame:
     """The distinct buyers of each medium, campaign and source. Someone who bought through several counts in each."""
     purchases = events.where(named(PURCHASE))

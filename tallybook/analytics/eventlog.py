@@ -5,13 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.columns import has
+from tallybook.functions.columns import has, total
 from tallybook.functions.dates import utc_day, wall_clock
 from tallybook.functions.params import float_param, has_param, int_param, string_param
 from tallybook.operators.joins import with_totals
 from tallybook.operators.nesting import nest, nest_in_pages
 from tallybook.operators.rows import with_empty_groups
-from tallybook.sources.events import PURCHASE, SESSION, USER, DayRange, count_named, item_count, named
+from tallybook.sources.events import PURCHASE, SESSION, USER, DayRange, counts_by_name, item_count, named
 from tallybook.sources.shards import SHARD_DATE
 
 
@@ -40,8 +40,7 @@ def event_counts(events: DataFrame, days: DayRange) -> DataFrame:
 
 def user_event_counts(events: DataFrame, counted: Mapping[str, str]) -> DataFrame:
     """One row per visitor, with a count column for each `column name: event name` in `counted`."""
-    counts = [count_named(event_name).alias(name) for name, event_name in counted.items()]
-    return events.where(has(USER)).groupBy(USER).agg(*counts)
+    return events.where(has(USER)).groupBy(USER).agg(*counts_by_name(counted))
 
 
 def reconcile_purchase_counts(events: DataFrame) -> DataFrame:
@@ -58,13 +57,13 @@ def reconcile_purchase_counts(events: DataFrame) -> DataFrame:
         F.count_if(has("revenue") & named(PURCHASE)).alias("purchases_with_revenue"),
     )
     methods = {
-        "event_value_in_usd": F.sum("valued"),
-        "ecommerce.purchase_revenue": F.sum("with_revenue"),
-        "ecommerce.purchase_revenue_event_purchase": F.sum("purchases_with_revenue"),
+        "event_value_in_usd": total("valued"),
+        "ecommerce.purchase_revenue": total("with_revenue"),
+        "ecommerce.purchase_revenue_event_purchase": total("purchases_with_revenue"),
         "user_ltv.revenue": F.count("session"),
     }
     rows = [
-        F.struct(F.lit(method).alias("method"), F.coalesce(count, F.lit(0)).alias("purchase_count"))
+        F.struct(F.lit(method).alias("method"), count.alias("purchase_count"))
         for method, count in methods.items()
     ]
     return pairs.agg(F.array(*rows).alias("methods")).select(F.inline("methods"))

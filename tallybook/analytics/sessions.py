@@ -1,6 +1,6 @@
 """Landing pages and engagement, per session. `events` is the flat event frame throughout."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,21 +10,26 @@ from tallybook.functions.exact import percent
 from tallybook.functions.params import ENGAGEMENT_TIME, PAGE_LOCATION, SESSION_ENGAGED, int_param, string_param
 from tallybook.functions.text import page_name, page_path
 from tallybook.operators.joins import with_totals
-from tallybook.sources.events import PURCHASE, SESSION, SESSION_START, count_named, named
+from tallybook.sources.events import PURCHASE, SESSION, SESSION_START, count_named, counts_by_name, named
 
+PURCHASES = {"purchases": PURCHASE}
 
-def session_landings(events: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """One row per session that has a start: the `attributes` of its earliest start, and its purchases.
 
-    Starts and purchases meet in one aggregation rather than a join, so a repeated start multiplies nothing.
+def session_landings(
+    events: DataFrame, attributes: Sequence[str], outcomes: Mapping[str, str] = PURCHASES
+) -> DataFrame:
+    """One row per session that has a start: the `attributes` of its earliest start, and a count per outcome.
+
+    `outcomes` maps column names to event names. Starts and outcomes meet in one aggregation rather than
+    a join, so a repeated start multiplies nothing.
     """
     start = F.when(named(SESSION_START), sort_key("event_ts", *attributes))
     return (
-        events.where(named(SESSION_START, PURCHASE) & has(*SESSION))
+        events.where(named(SESSION_START, *outcomes.values()) & has(*SESSION))
         .groupBy(*SESSION)
-        .agg(F.min(start).alias("start"), count_named(PURCHASE).alias("purchases"))
+        .agg(F.min(start).alias("start"), *counts_by_name(outcomes))
         .where(has("start"))
-        .select(*SESSION, *(F.col("start")[name].alias(name) for name in attributes), "purchases")
+        .select(*SESSION, *(F.col("start")[name].alias(name) for name in attributes), *outcomes)
     )
 
 

@@ -14,6 +14,7 @@ from tallybook.sources.events import (
     USER,
     VIEW_ITEM,
     count_named,
+    counts_by_name,
     named,
 )
 
@@ -25,11 +26,6 @@ FUNNEL_COUNTS = {
 }
 
 
-def funnel_counts() -> list[Column]:
-    """Aggregates: the number of events at each stage from visit to purchase."""
-    return [count_named(event_name).alias(name) for name, event_name in FUNNEL_COUNTS.items()]
-
-
 def purchase_cents(amount: str) -> Column:
     """An amount in cents on purchases, and null on all other events."""
     return F.when(named(PURCHASE), cents(amount))
@@ -47,7 +43,7 @@ def kpi_scorecard(events: DataFrame, period: str = "month", total_label: str = "
         .withColumns({"value": purchase_cents("event_value"), "spent": purchase_cents("ltv")})
         .groupBy(utc_period("event_ts", period).alias("start"), F.when(named(PURCHASE), F.col(USER)).alias("buyer"))
         .agg(
-            *funnel_counts(),
+            *counts_by_name(FUNNEL_COUNTS),
             F.sum("value").alias("value"),
             F.count("value").alias("values"),
             F.sum("spent").alias("ltv"),

@@ -1,6 +1,7 @@
 """Run a report or a job from the command line."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -76,7 +77,7 @@ def ingest_workbooks(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def ingest_cards(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the customer segments of CSV files."""
-    return retail.ingest_cards(spark, args.csv, args.folder, args.infer_types)["loyalty_cards"]
+    return retail.ingest_cards(spark, args.csv, args.folder, args.infer_types, not args.split_files)["loyalty_cards"]
 
 
 def clean_transactions(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -133,7 +134,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(sketch_users, "log", "table")
     command(apply_payments, "payments", "table").add_argument("--delivery", **delivery)
     command(ingest_workbooks, "workbooks", "folder")
-    command(ingest_cards, "csv", "folder").add_argument("--infer-types", action="store_true")
+    cards = command(ingest_cards, "csv", "folder")
+    cards.add_argument("--infer-types", action="store_true", help="infer the column types instead of declaring them")
+    cards.add_argument("--split-files", action="store_true", help="split large files; no field may hold a line break")
     command(clean_transactions, "lines", "cards", "folder")
     command(review_sales, "workbooks", "csv", "folder")
     streams = command(stream, "data_dir", "table", names=[*EVENT_STREAMS, TILL_STREAM])
@@ -146,6 +149,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = build_parser().parse_args(argv)
     if args.run:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger(__package__).setLevel(logging.INFO)
         args.run(build_session(), args).show(args.show, truncate=60)
         return
     for subject in catalog.SUBJECTS:

@@ -14,7 +14,9 @@ from tallybook.sources.versions import UpsertTable
 
 _KEYS = ("event_day", "event_name")
 # Each row lists the shards it has taken in, so totals and the record of what is loaded change in one write.
-_STORED = "event_day date, event_name string, event_count bigint, late_events bigint, revenue double, shards array<date>"
+_STORED = """
+    event_day date, event_name string, event_count bigint, late_events bigint, revenue double, shards array<date>
+"""
 
 
 def _table(spark: SparkSession, root: str) -> UpsertTable:

@@ -10,7 +10,7 @@ from tallybook.analytics.channels import buyers_by_channel
 from tallybook.analytics.funnels import item_flags
 from tallybook.operators.cohorts import cohort_index
 from tallybook.sources.events import USER, DayRange, flatten, within_days
-from tallybook.sources.storage import matching_paths, publish_missing, touch
+from tallybook.sources.storage import list_folder, publish_missing, touch
 from tallybook.sources.tables import read_checked
 
 
@@ -37,6 +37,6 @@ def refresh_dashboard(spark: SparkSession, log_path: str, folder: str, days: Day
 def _claim(spark: SparkSession, folder: str, days: DayRange) -> None:
     """Record the folder's date range, so that a restart with another one can't mix tables of both."""
     marker = f"_days_{days.first}_{days.last}"
-    if any(not path.endswith(marker) for path in matching_paths(spark, f"{folder}/_days_*")):
+    if any(name.startswith("_days_") and name != marker for name in list_folder(spark, folder)):
         raise ValueError(f"{folder} holds a refresh of other days than {days.first} to {days.last}")
     touch(spark, f"{folder}/{marker}")

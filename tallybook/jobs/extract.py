@@ -22,7 +22,9 @@ from tallybook.sources.storage import publish
 EXTRACT_EVENTS = (SESSION_START, VIEW_ITEM, ADD_TO_CART, ADD_SHIPPING_INFO, ADD_PAYMENT_INFO, PURCHASE)
 
 
-def publish_extract(log: DataFrame, path: str, days: DayRange, event_names: Sequence[str] = EXTRACT_EVENTS) -> DataFrame:
+def publish_extract(
+    log: DataFrame, path: str, days: DayRange, event_names: Sequence[str] = EXTRACT_EVENTS
+) -> DataFrame:
     """Publish the named events of some days with their session, place, device and channel, and return the table."""
     events = flatten(within_days(log, days)).where(named(*event_names))
     context = ["country", "device_category", "source", "medium", "campaign"]

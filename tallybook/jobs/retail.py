@@ -12,7 +12,7 @@ from tallybook.operators.profiling import describe
 from tallybook.operators.rows import COPIES
 from tallybook.sources.delimited import read_csv
 from tallybook.sources.schemas import SCHEMAS
-from tallybook.sources.storage import cached, publish_missing
+from tallybook.sources.storage import publish_missing
 from tallybook.sources.workbooks import SheetColumn, accepted_rows, read_sheets, rejected_files
 
 # The headers of a till workbook's first sheet.
@@ -29,39 +29,48 @@ Tables = dict[str, DataFrame]
 
 
 def ingest_workbooks(files: DataFrame, folder: str) -> Tables:
-    """Publish the typed "till_lines" of some workbook files, and the "rejected_files" with a reason for each."""
-    with cached(read_sheets(files, TILL_SHEET)) as sheets:
-        builders = {"till_lines": lambda: accepted_rows(sheets), "rejected_files": lambda: rejected_files(sheets)}
-        return publish_missing(files.sparkSession, folder, builders)
+    """Publish the typed "till_lines" of some workbook files, and the "rejected_files" with a reason for each.
+
+    Unpacking is by far the dearest step, so it is done once, into "sheet_rows", and a restart goes on from there.
+    """
+    spark = files.sparkSession
+    tables = publish_missing(spark, folder, {"sheet_rows": lambda: read_sheets(files, TILL_SHEET)})
+    sheets = tables["sheet_rows"]
+    builders = {"till_lines": lambda: accepted_rows(sheets), "rejected_files": lambda: rejected_files(sheets)}
+    return tables | publish_missing(spark, folder, builders)
 
 
-def ingest_cards(spark: SparkSession, csv_path: str, folder: str, infer_types: bool = False) -> Tables:
+def ingest_cards(
+    spark: SparkSession, csv_path: str, folder: str, infer_types: bool = False, line_breaks_in_fields: bool = True
+) -> Tables:
     """Publish the customer segments of CSV files as "loyalty_cards", with declared types or else inferred ones."""
     schema = None if infer_types else SCHEMAS["loyalty_cards"]
-    return publish_missing(spark, folder, {"loyalty_cards": lambda: read_csv(spark, csv_path, schema)})
+    builders = {"loyalty_cards": lambda: read_csv(spark, csv_path, schema, line_breaks_in_fields)}
+    return publish_missing(spark, folder, builders)
 
 
 def clean_transactions(transactions: DataFrame, cards: DataFrame, folder: str) -> Tables:
-    """Publish the "clean_lines" with real dates, and what cleaning did to them.
+    """Publish the "clean_lines", each with its real date and the number of `copies` that it stands for.
 
-    "cleaning_counts" holds the rows before the join, after it and after removing repeats, and
-    "repeated_lines" every line that came more than once, with its number of copies.
+    "cleaning_counts" holds the number of rows before the join, after it and after removing repeats.
     """
-    columns = ["date_serial", retail.sale_date(), *retail.TILL_COLUMNS[1:], *retail.SEGMENT_COLUMNS]
-    with cached(retail.counted_lines(transactions, cards)) as counted:
-        builders = {
-            "clean_lines": lambda: counted.select(*columns),
-            "repeated_lines": lambda: counted.where(F.col(COPIES) > 1),
-            "cleaning_counts": lambda: retail.cleaning_counts(transactions, counted),
-        }
-        return publish_missing(transactions.sparkSession, folder, builders)
+    spark = transactions.sparkSession
+
+    def clean_lines() -> DataFrame:
+        counted = retail.counted_lines(transactions, cards)
+        return counted.select("date_serial", retail.sale_date(), *counted.drop("date_serial").columns)
+
+    tables = publish_missing(spark, folder, {"clean_lines": clean_lines})
+    builders = {"cleaning_counts": lambda: retail.cleaning_counts(transactions, tables["clean_lines"])}
+    return tables | publish_missing(spark, folder, builders)
 
 
 def review_sales(files: DataFrame, csv_path: str, folder: str) -> Tables:
     """Run the three jobs above, and publish the study's own tables beside theirs.
 
-    These are the "numeric_profile" of the till lines, the "card_coverage" between both inputs, the "sales"
-    of every member of every dimension and of every day, and the "best_and_worst" of each dimension.
+    These are the "numeric_profile" of the till lines, the "card_coverage" between both inputs, the
+    "repeated_lines" that cleaning merged, the "sales" of every member of every dimension and of every day,
+    and the "best_and_worst" of each dimension.
     """
     spark = files.sparkSession
     tables = ingest_workbooks(files, folder) | ingest_cards(spark, csv_path, folder)
@@ -70,6 +79,7 @@ def review_sales(files: DataFrame, csv_path: str, folder: str) -> Tables:
     builders = {
         "numeric_profile": lambda: describe(transactions),
         "card_coverage": lambda: retail.card_coverage(transactions, cards),
+        "repeated_lines": lambda: tables["clean_lines"].where(F.col(COPIES) > 1),
         "sales": lambda: retail.sales_by_dimension(tables["clean_lines"]),
     }
     tables |= publish_missing(spark, folder, builders)

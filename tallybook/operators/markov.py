@@ -67,9 +67,10 @@ def _walk(moves: DataFrame, start: str, success: str) -> DataFrame:
     origin, at = F.col("origin"), F.col("at")
     needed = (origin == start) | (origin == at) | (at == success)
     walks = steps.select(at.alias("origin"), at, F.lit(1.0).alias("moving"), F.lit(1.0).alias("visits")).distinct()
-    while not walks.groupBy(origin).agg(F.sum("moving").alias("moving")).where(F.col("moving") > TOLERANCE).isEmpty():
-        arriving = F.col("moving") * F.col("chance")
-        moved = lookup_join(walks.where(F.col("moving") > 0), steps, "at").select(origin, "to_state", arriving, arriving)
+    moving = F.col("moving")
+    while not walks.groupBy(origin).agg(F.sum(moving).alias("moving")).where(moving > TOLERANCE).isEmpty():
+        arriving = moving * F.col("chance")
+        moved = lookup_join(walks.where(moving > 0), steps, "at").select(origin, "to_state", arriving, arriving)
         summed = (
             walks.where(needed)
             .withColumn("moving", F.lit(0.0))

@@ -1,9 +1,10 @@
-"""Counting copies of rows and making them again."""
+"""Whole rows: spreading them over tasks, counting their copies, repeating them and adding placeholders."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COPIES = "copies"
 
@@ -46,6 +47,11 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     return surplus_copies(count_copies(df))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so unions and joins with it cost nothing."""
+    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
 def with_empty_groups(df: DataFrame, *groups: Mapping[str, object]) -> DataFrame:
     """Add a row of nulls under each given key, so that a following groupBy reports it even without data."""
     keys = [F.struct(*(F.lit(value).alias(name) for name, value in group.items())) for group in groups]

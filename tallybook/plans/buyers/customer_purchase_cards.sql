@@ -1,6 +1,7 @@
 WITH details AS (
     SELECT user_pseudo_id, event_day AS purchase_date, strftime(event_ts, '%H:%M:%S.%f') AS purchase_time,
-           first_touch_ts::DATE AS first_touch_date, session_id, device_category, country, ltv, revenue, campaign, source
+           first_touch_ts::DATE AS first_touch_date, session_id, device_category, country, ltv, revenue, campaign,
+           source
     FROM {{flat_events}}
     WHERE is_purchase AND user_pseudo_id IS NOT NULL AND ltv <> 0
 ), numbered AS (

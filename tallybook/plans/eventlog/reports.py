@@ -1,5 +1,7 @@
 """Landing, flattening, reshaping and auditing the web event log."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.analytics import eventlog
@@ -9,8 +11,8 @@ from tallybook.jobs.daily_totals import merge_shards, read_daily_totals
 from tallybook.jobs.dashboard import refresh_dashboard
 from tallybook.jobs.extract import publish_extract
 from tallybook.operators.sketches import heavy_hitters
-from tallybook.plans.settings import FIRST_DAYS_OF_2021, HEAVY_VISITOR_SHARE, REPORT_ZONE, YEAR_2020, YEAR_2021
-from tallybook.sources.events import PAGE_VIEW, SESSION_START, USER, read_events, within_days
+from tallybook.plans import settings
+from tallybook.sources.events import PAGE_VIEW, SESSION_START, USER, DayRange, read_events, within_days
 from tallybook.sources.shards import load_shards, read_quarantine, read_shards
 from tallybook.sources.storage import scratch_folder
 from tallybook.sources.tables import read_table, table_path
@@ -31,25 +33,27 @@ def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def bi_event_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published extract of 2021's funnel events for reporting tools."""
     path = f"{scratch_folder(spark, 'extract')}/events"
-    return publish_extract(read_table(spark, data_dir, "web_events"), path, YEAR_2021)
+    return publish_extract(read_table(spark, data_dir, "web_events"), path, settings.YEAR_2021)
 
 
 def dashboard_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four dashboard tables for 2020, and count the rows of each."""
-    return refresh_dashboard(spark, table_path(data_dir, "web_events"), scratch_folder(spark, "dashboard"), YEAR_2020)
+    folder = scratch_folder(spark, "dashboard")
+    return refresh_dashboard(spark, table_path(data_dir, "web_events"), folder, settings.YEAR_2020)
 
 
 def late_event_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored daily totals per event name, after a backfill of 2020's shards and a run that picks up the rest."""
+    """Stored daily totals per event name, after a backfill in which each run is offered the log so far."""
     log, root = read_table(spark, data_dir, "web_events"), scratch_folder(spark, "daily-totals")
-    merge_shards(within_days(log, YEAR_2020), root)
+    for stop in settings.BACKFILL_STOPS:
+        merge_shards(within_days(log, DayRange(date.min, stop)), root)
     merge_shards(log, root)
     return read_daily_totals(spark, root)
 
 
 def event_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and distinct visitors per event name and in all, with the number of events in 2020."""
-    return eventlog.event_counts(read_events(spark, data_dir), YEAR_2020)
+    return eventlog.event_counts(read_events(spark, data_dir), settings.YEAR_2020)
 
 
 def user_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +80,7 @@ def events_missing_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_user_day_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per visitor and day with that day's events as an ordered list, for the first five shards of 2021."""
-    return eventlog.user_day_events(read_events(spark, data_dir, FIRST_DAYS_OF_2021))
+    return eventlog.user_day_events(read_events(spark, data_dir, settings.FIRST_DAYS_OF_2021))
 
 
 def user_day_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +91,7 @@ def user_day_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_clock_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event on the local clock, stamped with the date of a report taken at the log's last instant."""
     events = read_events(spark, data_dir).select(USER, "event_name", "event_ts")
-    return eventlog.with_report_clock(events, "event_ts", REPORT_ZONE, as_of_latest_row=True)
+    return eventlog.with_report_clock(events, "event_ts", settings.REPORT_ZONE, as_of_latest_row=True)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +103,5 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitors behind at least 1% of all events, such as kiosks and bots, who distort per-user figures."""
-    heavy = heavy_hitters(read_events(spark, data_dir), USER, HEAVY_VISITOR_SHARE)
+    heavy = heavy_hitters(read_events(spark, data_dir), USER, settings.HEAVY_VISITOR_SHARE)
     return heavy.withColumnsRenamed({"row_count": "event_count", "total_rows": "total_events"})

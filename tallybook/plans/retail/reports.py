@@ -7,7 +7,7 @@ from tallybook.analytics import retail
 from tallybook.jobs.retail import TILL_SHEET, clean_transactions, ingest_workbooks
 from tallybook.operators import profiling
 from tallybook.operators.comparisons import top_above_mean
-from tallybook.operators.rows import surplus_copies
+from tallybook.operators.rows import COPIES, surplus_copies
 from tallybook.sources.storage import scratch_folder
 from tallybook.sources.tables import read_table, read_tables
 from tallybook.sources.workbooks import read_sheets, rejected_files
@@ -34,7 +34,8 @@ def retail_rejected_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table of distinct till lines with their customer's segments and a real date."""
-    return clean_transactions(*_transactions_and_cards(spark, data_dir), scratch_folder(spark, "retail"))["clean_lines"]
+    tables = clean_transactions(*_transactions_and_cards(spark, data_dir), scratch_folder(spark, "retail"))
+    return tables["clean_lines"].drop(COPIES)
 
 
 def retail_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:

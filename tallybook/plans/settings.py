@@ -9,6 +9,9 @@ YEAR_2020 = DayRange(date(2020, 1, 1), date(2020, 12, 30))
 YEAR_2021 = DayRange(date(2021, 1, 1), date(2021, 12, 30))
 FIRST_DAYS_OF_2021 = DayRange(date(2021, 1, 1), date(2021, 1, 5))
 
+# A backfill of the daily totals runs up to each of these shards in turn, and then takes the rest.
+BACKFILL_STOPS = (date(2020, 11, 30), date(2020, 12, 31))
+
 # Models learn from the days before this month and are judged on it.
 HOLDOUT_MONTH = DayRange(date(2021, 1, 1), date(2021, 1, 31))
 

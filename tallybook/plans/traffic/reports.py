@@ -13,6 +13,11 @@ def channel_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.channel_conversion(read_events(spark, data_dir, YEAR_2021))
 
 
+def channel_session_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day and channel, the share of the sessions started there that reached cart, checkout and purchase."""
+    return channels.session_conversion(read_events(spark, data_dir))
+
+
 def buyers_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different people bought through each channel in 2020."""
     return channels.buyers_by_channel(read_events(spark, data_dir, YEAR_2020))

@@ -2,7 +2,8 @@
 WITH visitors AS (
     SELECT user_pseudo_id,
            min(event_ts) FILTER (is_purchase) AS first_purchase,
-           list({'at': event_ts, 'channel': coalesce(medium, '(unknown)')}) FILTER (event_name = 'session_start') AS starts
+           list({'at': event_ts, 'channel': coalesce(medium, '(unknown)')})
+               FILTER (event_name = 'session_start') AS starts
     FROM {{flat_events}}
     WHERE user_pseudo_id IS NOT NULL AND event_ts IS NOT NULL
     GROUP BY user_pseudo_id

@@ -1,5 +1,6 @@
 """The web event log, and the flat event frame that every event report starts from."""
 
+from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -95,6 +96,11 @@ def count_named(event_name: str) -> Column:
     return F.count_if(named(event_name))
 
 
+def counts_by_name(counted: Mapping[str, str]) -> list[Column]:
+    """Aggregates: a count of events for each `column name: event name`."""
+    return [count_named(event_name).alias(name) for name, event_name in counted.items()]
+
+
 def buyer_purchases(events: DataFrame) -> DataFrame:
     """The purchase events that belong to a known visitor."""
     return events.where(named(PURCHASE) & has(USER))

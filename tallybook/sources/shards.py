@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.functions.dates import compact_date
+from tallybook.operators.rows import no_rows
 from tallybook.sources.events import DayRange
 from tallybook.sources.schemas import SCHEMAS, require_schema
-from tallybook.sources.storage import exists, matching_paths
-from tallybook.sources.versions import add_version, list_versions, no_rows
+from tallybook.sources.storage import exists, list_folder
+from tallybook.sources.versions import add_version, list_versions
 
 SHARD_DATE = "shard_date"
 
@@ -32,15 +33,16 @@ def read_shards(spark: SparkSession, root: str, days: DayRange | None = None) ->
     """All stored days, or those of a range, as one nested log with a shard_date column."""
     newest = {}
     for version in list_versions(spark, root):
-        for folder in matching_paths(spark, f"{version.path}/status=accepted/{SHARD_DATE}=*"):
-            newest[date.fromisoformat(folder.rpartition("=")[2])] = folder
+        accepted = f"{version.path(root)}/status=accepted"
+        for name in list_folder(spark, accepted):
+            newest[date.fromisoformat(name.removeprefix(f"{SHARD_DATE}="))] = f"{accepted}/{name}"
     wanted = [folder for day, folder in newest.items() if days is None or days.first <= day <= days.last]
     return _read_folders(spark, root, wanted)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The rows that were set aside, with a null shard_date."""
-    newest = {version.label: f"{version.path}/status=quarantined" for version in list_versions(spark, root)}
+    newest = {version.label: f"{version.path(root)}/status=quarantined" for version in list_versions(spark, root)}
     return _read_folders(spark, root, [folder for folder in newest.values() if exists(spark, folder)])
 
 

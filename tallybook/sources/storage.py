@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system: listing, scratch space and all-or-nothing publishing."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -7,7 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 DONE_MARKER = "_SUCCESS"
@@ -24,10 +27,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern, in name order."""
-    file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, in order; none if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    # As one string, a long listing takes one call into the JVM instead of several per name.
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -72,11 +80,6 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def marked_writer(df: DataFrame) -> DataFrameWriter:
-    """A writer that ends with the done marker even on clusters that have turned such markers off."""
-    return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-
-
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether a finished table lies at `path`."""
     return exists(spark, f"{path}/{DONE_MARKER}")
@@ -94,9 +97,11 @@ def publish(df: DataFrame, path: str) -> DataFrame:
         raise FileExistsError(f"{path} already exists")
     parent = file_system.makeQualified(target).getParent().toString()
     draft = f"{parent}/_drafts/{target.getName()}-{uuid.uuid4().hex}"
-    marked_writer(df).parquet(draft)
+    # The done marker is wanted even on clusters that have turned such markers off.
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(draft)
     if file_system.exists(target) or not file_system.rename(_locate(spark, draft)[1], target):
         raise OSError(f"could not publish {draft} as {path}")
+    logger.info("published %s", path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -107,7 +112,10 @@ def publish_missing(
 
     def table(name: str) -> DataFrame:
         path = f"{folder}/{name}"
-        return spark.read.parquet(path) if is_published(spark, path) else publish(builders[name](), path)
+        if not is_published(spark, path):
+            return publish(builders[name](), path)
+        logger.info("keeping %s, which an earlier run finished", path)
+        return spark.read.parquet(path)
 
     with ThreadPoolExecutor(len(builders)) as pool:
         pending = {name: pool.submit(inheritable_thread_target(spark)(table), name) for name in builders}

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.sources.schemas import SCHEMAS, require_schema
 
+BYTES_PER_BATCH = 256 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table lies."""
@@ -28,10 +30,9 @@ def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of its files, old and newly arriving."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read a table as a stream of its files, old and newly arriving, in micro-batches of bounded size."""
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**bound)
     # A file stream accepts a single file only through a pattern; this one matches the table and nothing else.
     # By default it would also skip files whose modification time lags the newest by a week.
     return reader.option("maxFileAge", "36500d").parquet(table_path(data_dir, "{" + name + "}"))

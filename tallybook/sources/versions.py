@@ -1,10 +1,11 @@
 """Parquet tables that change by adding a folder, never by touching a stored file.
 
-Each change is written to `version=N/write=LABEL.ID` and counts once Spark has put its done marker there.
+Each change is written to a new folder under `version=N` and counts once an empty file in `_log` names it.
 A run that stops half-way leaves a folder that readers ignore, and a reader never sees a change in part.
-A table has one writer at a time.
+A table takes one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -15,39 +16,50 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybook.sources.storage import DONE_MARKER, cached, marked_writer, matching_paths
+from tallybook.operators.rows import no_rows
+from tallybook.sources.storage import cached, list_folder, touch
+
+logger = logging.getLogger(__name__)
 
-_LABEL = r"[A-Za-z0-9_-]+"
-_FINISHED = re.compile(rf"(?P<path>.*/version=(?P<number>\d+)/write=(?P<label>{_LABEL})\.\w+)/{DONE_MARKER}")
 _COMPACTED = "_compacted"
 
 
 class Version(NamedTuple):
-    """One finished change of a table."""
+    """One change of a table. `attempt` keeps its folder apart from those of attempts that never finished."""
 
     number: int
     label: str
-    path: str
+    attempt: str
+
+    def path(self, root: str) -> str:
+        """The folder that holds the change's rows."""
+        return f"{root}/version={self.number}/attempt={self.attempt}"
 
 
 def list_versions(spark: SparkSession, root: str) -> list[Version]:
     """The finished versions under `root`, oldest first."""
-    markers = map(_FINISHED.fullmatch, matching_paths(spark, f"{root}/version=*/write=*/{DONE_MARKER}"))
-    return sorted(Version(int(found["number"]), found["label"], found["path"]) for found in markers if found)
+    entries = (name.split(".") for name in list_folder(spark, f"{root}/_log"))
+    return sorted(Version(int(number), label, attempt) for number, label, attempt in entries)
 
 
-def add_version(rows: DataFrame, root: str, label: str, partition_by: Sequence[str] = ()) -> None:
-    """Write `rows` as the next version under `root`."""
-    if not re.fullmatch(_LABEL, label):
+def add_version(rows: DataFrame, root: str, label: str, partition_by: Sequence[str] = ()) -> list[Version]:
+    """Write `rows` as the next version under `root`, and return all versions."""
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
         raise ValueError(f"a label may hold only letters, digits, '_' and '-', not {label!r}")
-    number = max((version.number for version in list_versions(rows.sparkSession, root)), default=0) + 1
-    path = f"{root}/version={number}/write={label}.{uuid.uuid4().hex}"
-    marked_writer(rows).partitionBy(*partition_by).parquet(path)
+    spark = rows.sparkSession
+    earlier = list_versions(spark, root)
+    version = Version(earlier[-1].number + 1 if earlier else 1, label, f"id-{uuid.uuid4().hex}")
+    rows.write.partitionBy(*partition_by).parquet(version.path(root))
+    if list_versions(spark, root) != earlier:
+        raise RuntimeError(f"another writer changed {root} meanwhile, so {label} was not added")
+    touch(spark, f"{root}/_log/{version.number}.{label}.{version.attempt}")
+    logger.info("added %s to %s as version %d", label, root, version.number)
+    return [*earlier, version]
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty, so unions and joins with it cost nothing."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+def _since_compaction(versions: list[Version]) -> list[Version]:
+    first = max((version.number for version in versions if version.label == _COMPACTED), default=0)
+    return [version for version in versions if version.number >= first]
 
 
 @dataclass(frozen=True)
@@ -67,7 +79,7 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        versions = self._live(list_versions(self.spark, self.root))
+        versions = _since_compaction(list_versions(self.spark, self.root))
         if not versions:
             return no_rows(self.spark, self.schema)
         rows = self._scan(versions)
@@ -77,8 +89,8 @@ class UpsertTable:
         """Store `rows` in place of the earlier rows with their keys, all at once or not at all."""
         if label == _COMPACTED:
             raise ValueError(f"the label {label!r} is reserved")
-        add_version(rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)), self.root, label)
-        if len(self._live(list_versions(self.spark, self.root))) > self.compact_after:
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        if len(_since_compaction(add_version(typed, self.root, label))) > self.compact_after:
             self.compact()
 
     def merge(
@@ -90,30 +102,27 @@ class UpsertTable:
         With `by`, some of the keys, it receives all stored rows that agree with `rows` in just those.
         """
         versions = list_versions(self.spark, self.root)
-        if not versions:
+        if any(version.label == label for version in versions):
+            logger.info("%s already holds %s", self.root, label)
+        elif not versions:
             self.upsert(combine(rows), label)
-        elif all(version.label != label for version in versions):
+        else:
             with cached(rows):
                 # Counting fills the cache, so Spark knows when the keys are few enough to broadcast.
                 if rows.count() > 0:
                     self.upsert(combine(self._with_stored_rows(rows, versions, by or self.keys)), label)
 
     def compact(self) -> None:
-        """Write the current rows as one version. Readers no longer open the data files of earlier ones."""
+        """Write the current rows as one version. Readers no longer open the folders of earlier ones."""
         add_version(self.read(), self.root, _COMPACTED)
 
-    @staticmethod
-    def _live(versions: list[Version]) -> list[Version]:
-        first = max((version.number for version in versions if version.label == _COMPACTED), default=0)
-        return [version for version in versions if version.number >= first]
-
     def _scan(self, versions: list[Version]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(*(version.path for version in versions))
+        return reader.parquet(*(version.path(self.root) for version in _since_compaction(versions)))
 
     def _with_stored_rows(self, rows: DataFrame, versions: list[Version], by: Sequence[str]) -> DataFrame:
         touched = rows.select(F.struct(*by).alias("_key"))
-        stored = self._scan(self._live(versions)).join(touched, F.struct(*by) == F.col("_key"), "left_semi")
+        stored = self._scan(versions).join(touched, F.struct(*by) == F.col("_key"), "left_semi")
         both = stored.select(*self.schema.names, "version").unionByName(rows, allowMissingColumns=True)
         # This one shuffle serves the choice of the newest rows and whatever `combine` groups by.
         return self._newest(both.repartition(*by)).select(*self.schema.names)

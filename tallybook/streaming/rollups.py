@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.analytics.retail import CARD, SEGMENT_COLUMNS, TILL_COLUMNS, sales_measures
-from tallybook.analytics.shop import funnel_counts, purchase_cents
+from tallybook.analytics.shop import FUNNEL_COUNTS, purchase_cents
 from tallybook.functions.columns import has, total
 from tallybook.functions.dates import utc_hour
 from tallybook.functions.exact import money, money_total
 from tallybook.functions.params import ENGAGEMENT_TIME, int_param
-from tallybook.sources.events import PURCHASE, SESSION, USER, buyer_purchases, count_named
+from tallybook.operators.rows import no_rows
+from tallybook.sources.events import PURCHASE, SESSION, USER, buyer_purchases, count_named, counts_by_name
 from tallybook.sources.storage import cached
-from tallybook.sources.versions import UpsertTable, no_rows
+from tallybook.sources.versions import UpsertTable
 from tallybook.streaming.sinks import LiveTable, first_arrivals
 
 Step = Callable[[DataFrame], DataFrame]
@@ -50,7 +51,7 @@ def hourly_funnel(events: DataFrame, root: str) -> LiveTable:
     totals = (
         events.where(has("event_ts"))
         .groupBy(utc_hour("event_ts").alias("hour_start"))
-        .agg(*funnel_counts(), money(total(purchase_cents("event_value"))).alias("revenue"))
+        .agg(*counts_by_name(FUNNEL_COUNTS), money(total(purchase_cents("event_value"))).alias("revenue"))
     )
     return _running_totals(totals, root, ["hour_start"])
 

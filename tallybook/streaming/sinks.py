@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallybook.session import apply_defaults
 from tallybook.sources.versions import UpsertTable
 
 # A row counts however late it comes, so no watermark trims the state. RocksDB keeps it on disk, off the heap.
@@ -23,13 +24,11 @@ STATE_SETTINGS = {
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply STATE_SETTINGS, where the session has no choice of its own, to streams started in the block."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+    applied = apply_defaults(spark, STATE_SETTINGS)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 

@@ -18,7 +18,7 @@ from tallybook.sources.schemas import SCHEMAS
 from tests.workbook_maker import HEADERS, workbook
 
 AMOUNTS = [0.0, -0.0, 0.005, -0.005, 0.004, 1.005, 2.675, -2.675, 0.1, 0.2, 19.99, 40.0, 100.0, 100.001, 1e9 + 0.015]
-LABELS = ["", " ", "a", "A", "a ", "é", "é", "￿", "\U0001f388", 'x,"y"\n', "back\\slash", "null"]
+LABELS = ["", " ", "a", "A", "a ", "é", "e\u0301", "\uffff", "\U0001f388", 'x,"y"\n', "back\\slash", "null"]
 EVENT_NAMES = [
     *["session_start", "purchase"] * 4,
     *["page_view", "select_item", "view_item", "add_to_cart"] * 2,
@@ -39,8 +39,9 @@ ADDRESSES = [
     "",
 ]
 PREFIX = "utm_source=platform&utm_medium=cpc&"
-TAGS = ["Sale", "sale", "nan", "NaN", "ÉTÉ", "a+b%20%2541%zz", "cut_%D0", "late%FFpush", "%f0%9f%8e%88", "5%", "a$b", ""]
-LINKS = [f"{PREFIX}utm_campaign={tag}" for tag in TAGS] + [
+TAGS = ["Sale", "sale", "nan", "NaN", "ÉTÉ", "a$b", ""]
+ESCAPED_TAGS = ["a+b%20%2541%zz", "cut_%D0", "late%FFpush", "%f0%9f%8e%88", "5%"]
+LINKS = [f"{PREFIX}utm_campaign={tag}" for tag in TAGS + ESCAPED_TAGS] + [
     "",
     "UTM_CAMPAIGN=loud",
     "utm_campaign=&utm_campaign=second#top&x=1",
@@ -211,7 +212,11 @@ class OddTables:
         }
 
     def segment(self):
-        return {"lylty_card_nbr": self.card(), "lifestage": self.pick(LABELS), "premium_customer": self.pick(LABELS[:3])}
+        return {
+            "lylty_card_nbr": self.card(),
+            "lifestage": self.pick(LABELS),
+            "premium_customer": self.pick(LABELS[:3]),
+        }
 
     def listing(self, number):
         return {

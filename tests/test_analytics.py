@@ -9,8 +9,19 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
-from tallybook.analytics import ads, buyers, channels, eventlog, funnels, lifetime, listings, retail, revenue
-from tallybook.analytics import sessions, shop
+from tallybook.analytics import (
+    ads,
+    buyers,
+    channels,
+    eventlog,
+    funnels,
+    lifetime,
+    listings,
+    retail,
+    revenue,
+    sessions,
+    shop,
+)
 from tallybook.operators import cohorts, profiling
 from tallybook.operators.comparisons import top_above_mean, with_speed_verdicts
 from tallybook.plans.catalog import all_reports
@@ -24,7 +35,8 @@ DAY = "2021-01-04"
 
 
 def payment(month, amount, game="g"):
-    return {"user_id": "a", "game_name": game, "payment_date": date(2022, month, 9), "revenue_amount_usd": Decimal(amount)}
+    day = date(2022, month, 9)
+    return {"user_id": "a", "game_name": game, "payment_date": day, "revenue_amount_usd": Decimal(amount)}
 
 
 class TestRevenue:
@@ -60,7 +72,7 @@ class TestRevenue:
 
 class TestShop:
     def test_ids_that_collide_as_text_are_different_sessions(self, events_of):
-        visits = [event("1.1", "x", DAY, 23), event("1.12", "x", DAY, 3), event("1.1", "x", DAY), event(None, "x", DAY, 3)]
+        visits = [event(user, "x", DAY, n) for user, n in [("1.1", 23), ("1.12", 3), ("1.1", None), (None, 3)]]
         assert shop.segment_summary(events_of(visits)).first().sessions == 2
 
     def test_the_scorecard_total_weighs_each_period_the_same(self, events_of):
@@ -93,7 +105,8 @@ class TestShop:
         visits = enumerate(["cpc", "cpc", None, "cpc", "email"], 1)
         starts = [event("a", "session_start", f"2021-01-0{day}", medium=medium) for day, medium in visits]
         purchases = [event("a", "purchase", DAY), event("a", "purchase", "2021-01-09"), event("b", "purchase", DAY)]
-        assert_rows(channels.paths_to_purchase(events_of(starts + purchases)), [("cpc > (unknown) > cpc", 1), (None, 1)])
+        paths = channels.paths_to_purchase(events_of(starts + purchases))
+        assert_rows(paths, [("cpc > (unknown) > cpc", 1), (None, 1)])
 
     def test_the_report_clock_defaults_to_now(self, events_of):
         before = datetime.now(timezone.utc)
@@ -122,7 +135,8 @@ class TestBuyers:
         assert_rows(features, [("a", 1, 6, 9, 1.3, 1.25)])
 
     def test_the_card_and_history_of_one_named_buyer(self, events_of):
-        events = events_of([event(user, "purchase", f"2021-01-0{n}", amount=n - 1.0) for user in "ab" for n in (3, 1, 2)])
+        purchases = [event(user, "purchase", f"2021-01-0{n}", amount=n - 1.0) for user in "ab" for n in (3, 1, 2)]
+        events = events_of(purchases)
         [card] = buyers.customer_cards(events, ["b"]).collect()
         assert [(entry.entry_no, entry.ltv) for entry in card.purchases] == [(1, 1.0), (2, 2.0)]
         assert_rows(buyers.purchase_history(events, "b", k=2).select("place", "revenue"), [(1, 2.0), (2, 1.0)])
@@ -156,7 +170,7 @@ class TestAds:
 
     @pytest.mark.parametrize("distinct, spend", [(True, 20), (False, 40)])
     def test_a_nan_tag_becomes_null_only_after_repeats_are_merged(self, table, distinct, spend):
-        source = table("search_ads_daily", [{"url_parameters": link, "spend": 10} for link in ("utm_campaign=NaN", None)])
+        source = table("search_ads_daily", [{"url_parameters": "utm_campaign=NaN", "spend": 10}, {"spend": 10}])
         performance = ads.ad_performance(ads.unify_ads([ads.with_tag(source)] * 2, distinct), by=["tag"])
         assert_rows(performance.select("tag", "spend", "ctr", "romi"), [(None, spend, None, -1.0)])
 

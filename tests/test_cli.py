@@ -37,7 +37,7 @@ def test_the_list_describes_every_report(capsys):
         ("sketch-users {log} {out}", "week"),
         ("apply-payments {data}/game_payments.parquet {out} --delivery first", "2022-03-01"),
         ("ingest-workbooks {data}/books {out}", "till-3.xlsx"),
-        ("ingest-cards {data}/cards.csv {out} --infer-types", "SENIORS"),
+        ("ingest-cards {data}/cards.csv {out} --infer-types --split-files", "SENIORS"),
         ("clean-transactions {data}/store_transactions.parquet {data}/loyalty_cards.parquet {out}", "joined"),
         ("review-sales {data}/books {data}/cards.csv {out}", "Saver"),
         ("stream buyer-totals {data} {out}", "hot"),

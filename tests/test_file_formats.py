@@ -72,7 +72,7 @@ def test_bad_files_are_listed_and_give_no_rows(spark, tmp_path):
         "headers only.xlsx": workbook([HEADERS]),
         "cut.xlsx": good[:-40],
         "breaks off.xlsx": workbook([HEADERS, *[LINE] * 500], damage=lambda sheet: sheet[:-60]),
-        "row out of range.xlsx": workbook([HEADERS, LINE], damage=lambda sheet: sheet.replace('r="2"', 'r="9999999999"')),
+        "row out of range.xlsx": workbook([HEADERS, LINE], damage=lambda xml: xml.replace('r="2"', 'r="9999999999"')),
         "short.xlsx": workbook([HEADERS[:-1], LINE]),
         "late headers.xlsx": workbook([[], HEADERS, LINE]),
         "readme.txt": b"not a workbook",
@@ -95,7 +95,8 @@ def test_the_rejected_workbooks_report(spark, odd_dir):
 
 
 def test_every_text_survives_the_round_trip_through_csv(spark, tmp_path):
-    texts = [*LABELS, None, "\\", '\\"', '""', '"', "\\N", "#x", "\r", "\r\n", "\n", "\t", "\x00", "﻿", "LIFESTAGE"]
+    texts = [*LABELS, None, "\\", '\\"', '""', '"', "\\N", "#x"]
+    texts += ["\r", "\r\n", "\n", "\t", "\x00", "\ufeff", "LIFESTAGE"]
     records = [(card, first, second) for first in texts for card, second in zip([None, -(2**63), 1] * 9, texts)]
     cards = spark.createDataFrame(records * 2, CARDS)
     write_csv(cards, str(tmp_path / "csv"))
@@ -110,7 +111,8 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "content", ["LYLTY_CARD_NBR,PREMIUM_CUSTOMER,LIFESTAGE\n1,a,b\n", "LYLTY_CARD_NBR,LIFESTAGE,PREMIUM_CUSTOMER\nx,a,b\n"]
+    "content",
+    ["LYLTY_CARD_NBR,PREMIUM_CUSTOMER,LIFESTAGE\n1,a,b\n", "LYLTY_CARD_NBR,LIFESTAGE,PREMIUM_CUSTOMER\nx,a,b\n"],
 )
 def test_csv_that_disagrees_with_the_schema_stops_the_read(spark, tmp_path, content):
     (tmp_path / "cards.csv").write_text(content)

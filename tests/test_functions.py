@@ -59,7 +59,8 @@ def test_days_hours_and_clocks_ignore_the_session_zone(spark, evaluate, zone):
     skipped_in_los_angeles = utc(2021, 3, 14, 2, 30)
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         assert evaluate(dates.utc_day("a"), "a timestamp", instants) == [instant.date() for instant in instants]
-        assert evaluate(dates.utc_hour("a"), "a timestamp", instants[:2]) == [utc(1969, 12, 31, 23), utc(2020, 11, 1, 6)]
+        hours = evaluate(dates.utc_hour("a"), "a timestamp", instants[:2])
+        assert hours == [utc(1969, 12, 31, 23), utc(2020, 11, 1, 6)]
         twice = evaluate(dates.wall_clock("a", "America/Chicago"), "a timestamp", instants[1:])
         assert twice == [datetime(2020, 11, 1, 1, 30)] * 2
         assert evaluate(dates.utc_time_of_day("a"), "a timestamp", [skipped_in_los_angeles]) == ["02:30:00.000000"]
@@ -100,14 +101,16 @@ def test_serial_dates_cover_the_spreadsheet_range(evaluate):
 
 def test_percent_decoding_agrees_with_the_standard_library(evaluate):
     # Deliberately broken escapes, made up for the test.
-    parts = ["a", "é", "+", " ", "%", "%2", "%zz", "%25", "%41", "%2B", "%d0%AF", "%D0", "%FF", "%F0%9F%8E", "%-1", "$1"]
+    parts = ["a", "é", "+", " ", "%", "%2", "%zz", "%25", "%41", "%2B"]
+    parts += ["%d0%AF", "%D0", "%FF", "%F0%9F%8E", "%-1", "$1"]
     draw = random.Random(5)
     texts = ["", "a+b%20%2541%zz"] + ["".join(draw.choices(parts, k=5)) for _ in range(2000)]
     assert evaluate(text.percent_decode("a"), "a string", [*texts, None]) == [*map(unquote, texts), None]
 
 
 def test_page_names_and_paths(evaluate):
-    addresses = ["https://s.example", "https://s.example/a/b/", "http://s.example/a?x=/y", "https://s.example/a\n", "a/b"]
+    host = "https://shop.example"
+    addresses = [host, f"{host}/a/b/", "http://shop.example/a?x=/y", f"{host}/a\n", "a/b"]
     assert evaluate(text.page_name("a"), "a string", addresses) == [None, "b", "y", None, "b"]
     assert evaluate(text.page_path("a"), "a string", addresses) == ["/", "/a/b/", "/a", "/a\n", None]
 

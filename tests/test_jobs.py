@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallybook.analytics.revenue import revenue_ledger
 from tallybook.jobs import daily_totals, dashboard, extract, ledger, retail
+from tallybook.operators.rows import surplus_copies
 from tallybook.plans.catalog import sql_definition
 from tallybook.plans.settings import YEAR_2020, YEAR_2021
 from tallybook.sources.delimited import write_csv
@@ -82,7 +83,7 @@ class TestLedger:
 
         ledger.apply_delivery(table("game_payments", [self.payment("a", 2, 15)]), str(tmp_path), "late")
         assert_rows(changes(), [*ends, (2, "Expansion MRR", 5), (3, "Contraction MRR", -5)])
-        rewritten = spark.read.parquet(list_versions(spark, str(tmp_path))[-1].path)
+        rewritten = spark.read.parquet(list_versions(spark, str(tmp_path))[-1].path(str(tmp_path)))
         assert_rows(rewritten.select("user_id", F.month("revenue_month")).distinct(), [("a", 2), ("a", 3), ("a", 4)])
 
     def test_any_cut_with_repeats_and_stops_gives_the_one_off_ledger(self, spark, odd_dir, tmp_path):
@@ -103,16 +104,17 @@ def test_cleaning_reports_the_rows_of_each_stage(spark, odd_dir, tmp_path):
     repeats = run_sql(odd_dir, sql_definition("retail_duplicate_lines")).num_rows
     counts = [("raw", inputs[0].count()), ("joined", joined), ("distinct", joined - repeats)]
     assert_rows(tables["cleaning_counts"], counts)
-    assert_rows(tables["repeated_lines"].agg(F.sum(F.col("copies") - 1)), [(repeats,)])
 
 
-def test_the_sales_review_of_workbooks_equals_the_reports_on_the_same_lines(spark, table, odd_tables, odd_dir, tmp_path):
+def test_the_sales_review_equals_the_reports_on_the_same_lines(spark, table, odd_tables, odd_dir, tmp_path):
     lines = [list(line.values()) for line in odd_tables["store_transactions"]]
     files = [{"file_name": str(n), "content": workbook([HEADERS, *lines[n::3]])} for n in range(3)]
     write_csv(read_table(spark, odd_dir, "loyalty_cards"), str(tmp_path / "csv"))
     tables = retail.review_sales(table("store_workbooks", files), str(tmp_path / "csv"), str(tmp_path / "out"))
 
-    assert_matches_sql(tables["clean_lines"], odd_dir, sql_definition("retail_clean_transactions"))
+    assert_matches_sql(tables["clean_lines"].drop("copies"), odd_dir, sql_definition("retail_clean_transactions"))
+    repeats = surplus_copies(tables["repeated_lines"].drop("sale_date"))
+    assert_matches_sql(repeats, odd_dir, sql_definition("retail_duplicate_lines"))
     assert_matches_sql(tables["numeric_profile"], odd_dir, sql_definition("retail_numeric_profile"))
     assert_matches_sql(tables["card_coverage"], odd_dir, sql_definition("retail_key_coverage"))
 

@@ -2,7 +2,6 @@
 
 from bisect import bisect_left, bisect_right
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallybook.jobs.active_users import add_daily_sketches, read_active_users

@@ -3,16 +3,17 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.functions.columns import ascending
-from tallybook.sources import serial, shards, storage
+from tallybook.sources import serial, shards, storage, versions
 from tallybook.sources.events import DayRange
-from tallybook.sources.schemas import SCHEMAS, SchemaMismatch, require_schema
-from tallybook.sources.versions import UpsertTable, list_versions
+from tallybook.sources.schemas import SchemaMismatch, require_schema
+from tallybook.sources.versions import UpsertTable, Version, list_versions
 from tests.odd_tables import event
 from tests.support import assert_rows, failing
 
@@ -78,15 +79,22 @@ class TestUpsertTable:
         assert_rows(stored.read(), [(None, 5), *((label, 1) for label in "abcde")])
         assert len({Path(name).parent for name in stored.read().inputFiles()}) == 2
 
-    def test_files_without_a_done_marker_are_ignored(self, spark, stored, rows):
+    def test_rows_written_just_before_a_stop_are_ignored(self, spark, stored, rows, monkeypatch):
         stored.merge(rows(("a", 1)), "first", self.add_up)
-        unfinished = rows(("a", 100)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        unfinished.parquet(f"{stored.root}/version=2/write=second.0")
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(versions, "touch", Mock(side_effect=KeyboardInterrupt))
+            stored.merge(rows(("a", 2)), "second", self.add_up)
         assert_rows(stored.read(), [("a", 1)])
         stored.merge(rows(("a", 2)), "second", self.add_up)
         assert_rows(stored.read(), [("a", 3)])
         assert [version.label for version in list_versions(spark, stored.root)] == ["first", "second"]
 
+    def test_a_write_that_was_overtaken_by_another_is_not_added(self, spark, stored, rows, monkeypatch):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="another writer"):
+            patch.setattr(versions, "list_versions", Mock(side_effect=[[], [Version(1, "rival", "0")]]))
+            stored.upsert(rows(("a", 1)), "slow")
+        assert list_versions(spark, stored.root) == []
+
     @pytest.mark.parametrize("label", ["", "../up", "a b", "_compacted"])
     def test_unsafe_labels_are_refused(self, stored, rows, label):
         with pytest.raises(ValueError, match="label"):

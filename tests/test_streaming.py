@@ -66,4 +66,5 @@ def test_a_running_stream_keeps_its_state_on_disk_and_leaves_the_session_as_it_w
 
 def test_lines_are_remembered_even_when_no_card_is_known(spark, odd_dir, empty_dir, tmp_path):
     lines = stream_table(spark, odd_dir, "store_transactions", files_per_batch=2)
-    assert rollups.segment_sales(lines, read_table(spark, empty_dir, "loyalty_cards"), str(tmp_path)).catch_up().isEmpty()
+    cards = read_table(spark, empty_dir, "loyalty_cards")
+    assert rollups.segment_sales(lines, cards, str(tmp_path)).catch_up().isEmpty()
