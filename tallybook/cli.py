@@ -5,10 +5,12 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.analytics.eventlog import shard_summary
 from tallybook.analytics.revenue import mrr_bridge
+from tallybook.functions.columns import ascending
 from tallybook.jobs import active_users, daily_totals, dashboard, extract, ledger, retail
 from tallybook.plans import catalog
 from tallybook.session import build_session
@@ -32,7 +34,9 @@ TILL_STREAM = "segment-sales"
 def report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named report on a data folder, and show or publish its result."""
     result = catalog.all_reports()[args.name](spark, args.data_dir)
-    return publish(result, args.out) if args.out else result
+    if args.out:
+        return publish(result, args.out)
+    return result.orderBy(*ascending(*result.columns[:3]))
 
 
 def load_shards(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -145,15 +149,23 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    args = build_parser().parse_args(argv)
-    if args.run:
-        logging.basicConfig(format="%(asctime)s %(message)s")
-        logging.getLogger(__package__).setLevel(logging.INFO)
-        args.run(build_session(), args).show(args.show, truncate=60)
-        return
+def print_reports() -> None:
+    """List the named reports by subject."""
     for subject in catalog.SUBJECTS:
         print(subject)
         for name, function in catalog.subject_reports(subject).items():
             print(f"  {name}: {function.__doc__}")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    args = build_parser().parse_args(argv)
+    if args.run is None:
+        print_reports()
+        return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        args.run(build_session(), args).show(args.show, truncate=60)
+    except (AnalysisException, FileExistsError, ValueError) as error:
+        raise SystemExit(f"tallybook: {error}") from error

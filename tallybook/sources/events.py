@@ -1,8 +1,8 @@
 """The web event log, and the flat event frame that every event report starts from."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +27,17 @@ ADD_PAYMENT_INFO = "add_payment_info"
 PURCHASE = "purchase"
 
 
-class DayRange(NamedTuple):
+@dataclass(frozen=True)
+class DayRange:
     """The days from `first` to `last`, both included."""
 
     first: date
     last: date
 
+    def __post_init__(self) -> None:
+        if self.first > self.last:
+            raise ValueError(f"the range from {self.first} to {self.last} holds no days")
+
 
 def shard_name(day: date) -> str:
     """A day as the log writes it in event_date."""

@@ -50,3 +50,24 @@ def test_command(inputs, tmp_path, capsys, command, printed):
     main([word.format(data=inputs, log=inputs / "web_events.parquet", out=out) for word in command.split()])
     assert printed in capsys.readouterr().out
     assert list(out.rglob("*.parquet"))
+
+
+def test_a_printed_report_is_in_order(inputs, capsys):
+    main(["report", "monthly_kpi_scorecard", str(inputs)])
+    periods = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if "|" in line][1:]
+    assert periods == sorted(periods) and periods[-1] == "total"
+
+
+@pytest.mark.parametrize(
+    "command, complaint",
+    [
+        ("report country_summary {data}/nowhere", "PATH_NOT_FOUND"),
+        ("report country_summary {data} --out {data}", "already exists"),
+        ("extract-events {data}/web_events.parquet {data}/out --days 2021-01-05 2021-01-01", "holds no days"),
+        ("merge-shards {data}/game_payments.parquet {data}/out", "event_date is missing"),
+    ],
+)
+def test_a_mistake_ends_with_one_message(inputs, command, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        main([word.format(data=inputs) for word in command.split()])
+    assert not (inputs / "out").exists()
