@@ -11,7 +11,7 @@ from tallybook.functions.columns import has, total
 from tallybook.functions.dates import utc_day
 from tallybook.functions.params import ENGAGEMENT_TIME, int_param
 from tallybook.sources.events import PAGE_VIEW, PURCHASE, SESSION, VIEW_ITEM, count_named, named
-from tallybook.sources.storage import cached, materialize
+from tallybook.sources.storage import materialize
 
 # Just enough shrinkage to keep the weights finite when a feature separates the outcomes perfectly.
 REGULARIZATION = 1e-3
@@ -52,13 +52,12 @@ def fit_score(training: DataFrame) -> Column:
     """
     features, label = _features(), F.col("purchased").cast("double").alias("label")
     merged = training.groupBy(F.array(*features).alias("features"), label).agg(F.count("*").alias("sessions"))
-    with cached(merged.withColumn("features", array_to_vector(F.col("features")))) as examples:
-        sessions, buying = examples.agg(total("sessions"), total(F.col("sessions") * F.col("label"))).first()
-        if buying in (0, sessions):
-            return F.lit((buying + 1) / (sessions + 2))
-        model = GeneralizedLinearRegression(
-            family="binomial", weightCol="sessions", regParam=REGULARIZATION, tol=1e-3
-        ).fit(examples)
+    examples = materialize(merged, "examples").withColumn("features", array_to_vector(F.col("features")))
+    sessions, buying = examples.agg(total("sessions"), total(F.col("sessions") * F.col("label"))).first()
+    if buying in (0, sessions):
+        return F.lit((buying + 1) / (sessions + 2))
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="sessions", regParam=REGULARIZATION, tol=1e-3)
+    model = regression.fit(examples)
     log_odds = sum((float(weight) * x for weight, x in zip(model.coefficients, features)), F.lit(model.intercept))
     return 1 / (1 + F.exp(-log_odds))
 

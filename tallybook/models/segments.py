@@ -44,7 +44,8 @@ def value_segments(events: DataFrame, segments: int = 4, seed: int = 1) -> DataF
 
     scaled = [(x - mean) / spread if spread else F.lit(0.0) for x, mean, spread in zip(features, means, deviations)]
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points)
+    # The default block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row").fit(points)
     spends = [center[-1] for center in model.clusterCenters()]
     by_spend = sorted(range(len(spends)), key=lambda cluster: -spends[cluster])
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")
