@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import descending, has
-from tallybook.operators.rows import spread
+from tallybook.operators.partitioning import fits_broadcast, spread
 
 # Only this many of the heaviest keys are salted. Any other key holds less than 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -13,12 +13,6 @@ ROWS_PER_SALT = 100_000
 SAMPLED_PER_SALT = 100
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's estimate of the frame's size is within the session's broadcast threshold."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", raw_facts: DataFrame | None = None
 ) -> DataFrame:

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.columns import has, or_zero
 from tallybook.functions.exact import whole_quotient
+from tallybook.operators.partitioning import estimated_bytes, task_count
 from tallybook.sources.storage import materialize
 
 SEQUENCE = "_sequence"
 RANGE = "_range"
+SMALL_TABLE_BYTES = 4 * 2**20
 
 # monotonically_increasing_id puts the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -38,10 +40,12 @@ def sort_into_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     The result is stored, because the boundaries are sampled anew, and differently, each time a plan runs.
     """
+    # Adaptive execution merges ranges by compressed size, and would pack millions of equal rows into one task.
+    fixed_count = [task_count(df.sparkSession)] if estimated_bytes(df) > SMALL_TABLE_BYTES else []
     # The input partition as last key lets a long run of equal rows span several ranges.
     ranges = (
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*fixed_count, *order, "_origin")
         .sortWithinPartitions(*order)
         .select(*df.columns, F.monotonically_increasing_id().alias(SEQUENCE))
     )

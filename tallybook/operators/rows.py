@@ -1,4 +1,4 @@
-"""Whole rows: spreading them over tasks, counting their copies, repeating them and adding placeholders."""
+"""Whole rows: counting their copies, repeating them and adding placeholders."""
 
 from collections.abc import Mapping
 
@@ -6,17 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-COPIES = "copies"
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all shuffle partitions, ahead of a step that turns each into much more work.
+from tallybook.operators.partitioning import spread
 
-    The partition count is explicit because adaptive execution would merge these few bytes into one task.
-    """
-    spark = df.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartition(tasks, *keys)
+COPIES = "copies"
 
 
 def count_copies(df: DataFrame, name: str = COPIES) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.operators.rows import spread
+from tallybook.operators.partitioning import spread
 from tallybook.sources import xlsx
 
 # The cell reader travels with its tasks, so executors don't need this package installed.

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallybook.operators import joins
 from tallybook.operators.cohorts import cohort_index
+from tallybook.operators.ordering import RANGE, sort_into_ranges
+from tallybook.operators.partitioning import fits_broadcast
 from tallybook.operators.rows import duplicate_rows, repeat_rows
 from tests.support import assert_rows
 
@@ -48,8 +50,8 @@ def test_a_salted_join_refuses_kinds_that_replication_would_falsify(facts, looku
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
-    assert joins.fits_broadcast(spark.range(1000))
-    assert not joins.fits_broadcast(spark.range(10**9))
+    assert fits_broadcast(spark.range(1000))
+    assert not fits_broadcast(spark.range(10**9))
 
 
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
@@ -69,3 +71,8 @@ def test_the_cohort_index_of_a_single_user_is_spread_over_tasks(spark):
     index = cohort_index(activity, "user", "at", "month")
     assert_rows(index.groupBy("month_number").count(), [(0, 31 * 86_400), (1, 3_000_000 - 31 * 86_400)])
     assert largest_task_share(index) < 0.3
+
+
+def test_equal_rows_that_compress_to_nothing_still_fill_many_ranges(spark):
+    same = spark.range(800_000, numPartitions=16).select(F.least("id", F.lit(1)).alias("v"))
+    assert sort_into_ranges(same, ["v"]).groupBy(RANGE).count().agg(F.max("count")).first()[0] <= 200_000
