@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, in order; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
@@ -82,7 +88,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether a finished table lies at `path`."""
-    return exists(spark, f"{path}/{DONE_MARKER}")
+    return is_file(spark, f"{path}/{DONE_MARKER}")
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """The input tables of a data folder, where table NAME is the Parquet file or folder NAME.parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallybook.sources.schemas import SCHEMAS, require_schema
+from tallybook.sources.storage import is_file, list_folder
 
 BYTES_PER_BATCH = 256 * 2**30
 
@@ -24,15 +26,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet files from anywhere as table `name`, failing at once if a column is missing or mistyped."""
-    rows = spark.read.parquet(path)
-    require_schema(rows.schema, SCHEMAS[name])
-    return rows
+    # A column that names the table's folders has no stored type, so it takes the declared one.
+    in_folder_names = {entry.partition("=")[0] for entry in list_folder(spark, path) if "=" in entry}
+    declared = {field.name: field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in in_folder_names}
+    schema = StructType([declared.get(field.name, field) for field in spark.read.parquet(path).schema])
+    require_schema(schema, SCHEMAS[name])
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of its files, old and newly arriving, in micro-batches of bounded size."""
     bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**bound)
-    # A file stream accepts a single file only through a pattern; this one matches the table and nothing else.
-    # By default it would also skip files whose modification time lags the newest by a week.
-    return reader.option("maxFileAge", "36500d").parquet(table_path(data_dir, "{" + name + "}"))
+    # By default a file stream would skip files whose modification time lags the newest by a week.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**bound, maxFileAge="36500d")
+    path = table_path(data_dir, name)
+    # It accepts a single file only through a pattern; this one matches the table and nothing else.
+    return reader.parquet(table_path(data_dir, "{" + name + "}") if is_file(spark, path) else path)
