@@ -62,13 +62,14 @@ def item_spend(events: DataFrame) -> DataFrame:
     entries = buyer_purchases(events).select(
         USER, cents("revenue").alias("cents"), F.posexplode(items).alias("entry", "item")
     )
+    item_cents = F.sum(F.col("item.units") * cents("item.price"))
     buyers = entries.groupBy(USER).agg(
         F.sum("item.units").alias("quantity"),
-        F.sum(F.col("item.units") * cents("item.price")).alias("item_cents"),
+        item_cents.alias("item_cents"),
         F.sum(F.when(F.col("entry") == 0, F.col("cents"))).alias("event_cents"),
         F.sum("cents").alias("entry_cents"),
     )
-    return with_totals(buyers, buyers.agg(F.sum("item_cents").alias("all_item_cents"))).select(
+    return with_totals(buyers, entries.agg(item_cents.alias("all_item_cents"))).select(
         USER,
         "quantity",
         money("item_cents").alias("item_value"),

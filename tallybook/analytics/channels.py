@@ -20,7 +20,7 @@ from tallybook.sources.events import (
     counts_by_name,
     named,
 )
-from tallybook.sources.storage import materialize
+from tallybook.storage import materialize
 
 DAY_AND_CHANNEL = ("event_day", "source", "medium", "campaign")
 UNKNOWN_CHANNEL = "(unknown)"

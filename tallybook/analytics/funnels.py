@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import has
-from tallybook.functions.dates import utc_period
+from tallybook.functions.dates import day_of, period_start
 from tallybook.operators.rows import with_empty_groups
 from tallybook.sources.events import ADD_TO_CART, PURCHASE, SELECT_ITEM, USER, VIEW_ITEM, named
 
@@ -54,8 +54,9 @@ def closed_item_funnel(events: DataFrame, steps: Mapping[str, str] = ITEM_STEPS)
 
 
 def step_pivot(
-    activity: DataFrame, instant: str, step: str, steps: Sequence[str] = ONBOARDING_STEPS, period: str = "month"
+    activity: DataFrame, time: str, step: str, steps: Sequence[str] = ONBOARDING_STEPS, period: str = "month"
 ) -> DataFrame:
     """One row per period with any activity, and a column that counts the rows of each step."""
     counts = [F.count_if(F.col(step) == name).alias(name.replace("-", "_")) for name in steps]
-    return activity.where(has(instant)).groupBy(utc_period(instant, period).alias(f"event_{period}")).agg(*counts)
+    start = period_start(day_of(activity, time), period).alias(f"event_{period}")
+    return activity.where(has(time)).groupBy(start).agg(*counts)

@@ -16,9 +16,9 @@ from tallybook.plans import catalog
 from tallybook.session import build_session
 from tallybook.sources import shards
 from tallybook.sources.events import DayRange, flatten
-from tallybook.sources.storage import publish
 from tallybook.sources.tables import read_checked, read_table, stream_table
 from tallybook.sources.workbooks import read_workbook_files
+from tallybook.storage import publish
 from tallybook.streaming import rollups
 
 Arguments = argparse.Namespace

@@ -1,7 +1,8 @@
 """Calendar arithmetic in UTC, done on epoch numbers so that the session's time zone never matters."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tallybook.functions.columns import ColumnOrName, column
 from tallybook.functions.exact import whole_quotient
@@ -27,6 +28,11 @@ def utc_day(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def day_of(df: DataFrame, name: str) -> Column:
+    """The date of a column that holds timestamps, local times, dates or ISO date text."""
+    return utc_day(name) if isinstance(df.schema[name].dataType, TimestampType) else F.col(name).cast("date")
+
+
 def utc_hour(instant: ColumnOrName) -> Column:
     """The beginning of a timestamp's UTC hour."""
     return F.timestamp_micros(_floor_micros(instant, MICROS_PER_HOUR))

@@ -10,8 +10,8 @@ from tallybook.analytics.channels import buyers_by_channel
 from tallybook.analytics.funnels import item_flags
 from tallybook.operators.cohorts import cohort_index
 from tallybook.sources.events import USER, DayRange, flatten, within_days
-from tallybook.sources.storage import list_folder, publish_missing, touch
 from tallybook.sources.tables import read_checked
+from tallybook.storage import list_folder, publish_missing, touch
 
 
 def refresh_dashboard(spark: SparkSession, log_path: str, folder: str, days: DayRange) -> DataFrame:

@@ -17,7 +17,7 @@ from tallybook.sources.events import (
     named,
     within_days,
 )
-from tallybook.sources.storage import publish
+from tallybook.storage import publish
 
 EXTRACT_EVENTS = (SESSION_START, VIEW_ITEM, ADD_TO_CART, ADD_SHIPPING_INFO, ADD_PAYMENT_INFO, PURCHASE)
 

@@ -12,8 +12,8 @@ from tallybook.operators.profiling import describe
 from tallybook.operators.rows import COPIES
 from tallybook.sources.delimited import read_csv
 from tallybook.sources.schemas import SCHEMAS
-from tallybook.sources.storage import publish_missing
 from tallybook.sources.workbooks import SheetColumn, accepted_rows, read_sheets, rejected_files
+from tallybook.storage import publish_missing
 
 # The headers of a till workbook's first sheet.
 TILL_SHEET = (

@@ -11,7 +11,7 @@ from tallybook.functions.columns import has, total
 from tallybook.functions.dates import utc_day
 from tallybook.functions.params import ENGAGEMENT_TIME, int_param
 from tallybook.sources.events import PAGE_VIEW, PURCHASE, SESSION, VIEW_ITEM, count_named, named
-from tallybook.sources.storage import materialize
+from tallybook.storage import materialize
 
 # Just enough shrinkage to keep the weights finite when a feature separates the outcomes perfectly.
 REGULARIZATION = 1e-3

@@ -10,7 +10,7 @@ from tallybook.functions.columns import has
 from tallybook.functions.dates import utc_day
 from tallybook.functions.exact import money_total
 from tallybook.sources.events import USER, buyer_purchases
-from tallybook.sources.storage import materialize
+from tallybook.storage import materialize
 
 
 def recency_frequency_spend(events: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Cohorts and retention over any activity table.
 
-Columns are named after the period: with "week" they are active_week, first_week and week_number.
+`user` and `time` name its columns, and a time may be a timestamp or a date.
+Results are named after the period: with "week" they have active_week, first_week and week_number.
+
 Every function first reduces the activity to one row per user and period. What a window then sees of a
 user is bounded by the calendar, even if that user produced most of the rows.
 """
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import has
-from tallybook.functions.dates import period_start, periods_between, utc_period
+from tallybook.functions.dates import day_of, period_start, periods_between
 from tallybook.functions.exact import percent, scaled_ratio
 from tallybook.operators.rows import COPIES, repeat_rows
 
@@ -21,7 +23,7 @@ def _column_names(period: str) -> tuple[str, str, str]:
 
 
 def active_periods(
-    activity: DataFrame, user: str, instant: str, period: str, members: DataFrame | None = None
+    activity: DataFrame, user: str, time: str, period: str, members: DataFrame | None = None
 ) -> DataFrame:
     """One row per user and active period, with their first period and the number of periods since.
 
@@ -29,8 +31,8 @@ def active_periods(
     """
     active, first, number = _column_names(period)
     periods = (
-        activity.where(has(user, instant))
-        .groupBy(user, utc_period(instant, period).alias(active))
+        activity.where(has(user, time))
+        .groupBy(user, period_start(day_of(activity, time), period).alias(active))
         .agg(F.count("*").alias(COPIES))
     )
     if members is not None:
@@ -40,35 +42,35 @@ def active_periods(
 
 
 def cohort_index(
-    activity: DataFrame, user: str, instant: str, period: str, members: DataFrame | None = None
+    activity: DataFrame, user: str, time: str, period: str, members: DataFrame | None = None
 ) -> DataFrame:
     """One row per activity row, labelled with its period, its user's first period and the periods since.
 
     The labels are worked out once per user and period and then repeated, which avoids joining the
     whole activity table back on a skewed user key.
     """
-    return repeat_rows(active_periods(activity, user, instant, period, members))
+    return repeat_rows(active_periods(activity, user, time, period, members))
 
 
-def retention_matrix(activity: DataFrame, user: str, instant: str, period: str, periods: int) -> DataFrame:
+def retention_matrix(activity: DataFrame, user: str, time: str, period: str, periods: int) -> DataFrame:
     """One row per cohort, with its active users in each of its first `periods`, as w0, w1, ... for weeks."""
     _, first, number = _column_names(period)
     counts = [F.count_if(F.col(number) == offset).alias(f"{period[0]}{offset}") for offset in range(periods)]
-    return active_periods(activity, user, instant, period).groupBy(first).agg(*counts)
+    return active_periods(activity, user, time, period).groupBy(first).agg(*counts)
 
 
 def retention_triangle(
-    activity: DataFrame, user: str, instant: str, period: str, members: DataFrame | None = None
+    activity: DataFrame, user: str, time: str, period: str, members: DataFrame | None = None
 ) -> DataFrame:
     """One row per cohort and later period with activity: users, cohort_size and retention_pct."""
     _, first, number = _column_names(period)
-    periods = active_periods(activity, user, instant, period, members)
+    periods = active_periods(activity, user, time, period, members)
     cells = periods.groupBy(first, number).agg(F.count("*").alias("users"))
     sized = cells.withColumn("cohort_size", F.max("users").over(Window.partitionBy(first)))
     return sized.withColumn("retention_pct", percent("users", "cohort_size"))
 
 
-def cohort_retention(activity: DataFrame, user: str, instant: str, period: str, cohort_day: date) -> DataFrame:
+def cohort_retention(activity: DataFrame, user: str, time: str, period: str, cohort_day: date) -> DataFrame:
     """For everyone active in the period of `cohort_day`, new or not, the share active in each period.
 
     Earlier periods appear too. The rate has two places, so its text shows whole percents, as in "67.00%".
@@ -76,7 +78,7 @@ def cohort_retention(activity: DataFrame, user: str, instant: str, period: str,
     active, _, _ = _column_names(period)
     in_cohort_period = F.col(active) == period_start(F.lit(cohort_day), period)
     counts = (
-        active_periods(activity, user, instant, period)
+        active_periods(activity, user, time, period)
         .withColumn("in_cohort", F.max(in_cohort_period).over(Window.partitionBy(user)))
         .where("in_cohort")
         .groupBy(active)

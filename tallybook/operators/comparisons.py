@@ -7,7 +7,7 @@ from tallybook.functions.columns import descending, has
 from tallybook.functions.exact import cents, money, whole_quotient
 from tallybook.operators.joins import lookup_join, with_totals
 from tallybook.operators.ordering import top_rows_per_group
-from tallybook.sources.storage import materialize
+from tallybook.storage import materialize
 
 
 def with_speed_verdicts(runs: DataFrame, seconds: str, distance: float) -> DataFrame:

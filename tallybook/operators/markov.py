@@ -7,12 +7,13 @@ Those three figures per state therefore answer every removal at once.
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import total
 from tallybook.operators.joins import lookup_join, with_totals
-from tallybook.sources.storage import materialize
+from tallybook.storage import materialize
 
 # A chain within both limits is solved as one matrix of at most 32 MB. Larger ones are walked by joins.
 DENSE_STATES = 2_000
@@ -20,8 +21,6 @@ DENSE_MOVES = 200_000
 # Walking stops when no origin has more probability than this still under way.
 TOLERANCE = 1e-13
 
-_VISITS = "state string, from_start double, from_itself double, to_success double"
-
 
 def removal_effects(moves: DataFrame, start: str, success: str, dense_states: int = DENSE_STATES) -> DataFrame:
     """For each inner state: the base_probability of success, and removal_effect, its relative fall without it.
@@ -29,9 +28,9 @@ def removal_effects(moves: DataFrame, start: str, success: str, dense_states: in
     `moves` has one row per from_state and to_state, both text, with the number of `moves` that finished
     walks made between them. removal_effect is null if no walk succeeds.
     """
-    counts = moves.limit(DENSE_MOVES + 1).toPandas()
+    counts = moves.limit(DENSE_MOVES + 1).toArrow().to_pandas()
     if len(counts) <= DENSE_MOVES and counts["to_state"].nunique() <= dense_states:
-        visits = moves.sparkSession.createDataFrame(_solve(counts, start, success), _VISITS)
+        visits = moves.sparkSession.createDataFrame(_solve(counts, start, success))
     else:
         visits = _walk(moves, start, success)
     base = visits.where(F.col("state") == start).agg(total("to_success").alias("base_probability"))
@@ -41,7 +40,7 @@ def removal_effects(moves: DataFrame, start: str, success: str, dense_states: in
     )
 
 
-def _solve(counts: pd.DataFrame, start: str, success: str) -> pd.DataFrame:
+def _solve(counts: pd.DataFrame, start: str, success: str) -> pa.Table:
     """Expected visits as the inverse of I - P."""
     states = pd.Index(sorted({start, success, *counts["from_state"], *counts["to_state"]}))
     matrix = np.zeros((len(states), len(states)))
@@ -54,7 +53,7 @@ def _solve(counts: pd.DataFrame, start: str, success: str) -> pd.DataFrame:
         "from_itself": visits.diagonal(),
         "to_success": visits[:, states.get_loc(success)],
     }
-    return pd.DataFrame(figures)[leaving > 0]
+    return pa.table(figures).filter(leaving > 0)
 
 
 def _walk(moves: DataFrame, start: str, success: str) -> DataFrame:

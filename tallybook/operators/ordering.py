@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.columns import has, or_zero
 from tallybook.functions.exact import whole_quotient
 from tallybook.operators.partitioning import estimated_bytes, task_count
-from tallybook.sources.storage import materialize
+from tallybook.storage import materialize
 
 SEQUENCE = "_sequence"
 RANGE = "_range"

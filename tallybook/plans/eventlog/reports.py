@@ -14,8 +14,8 @@ from tallybook.operators.sketches import heavy_hitters
 from tallybook.plans import settings
 from tallybook.sources.events import PAGE_VIEW, SESSION_START, USER, DayRange, read_events, within_days
 from tallybook.sources.shards import load_shards, read_quarantine, read_shards
-from tallybook.sources.storage import scratch_folder
 from tallybook.sources.tables import read_table, table_path
+from tallybook.storage import scratch_folder
 
 
 def event_shard_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from tallybook.jobs.retail import TILL_SHEET, clean_transactions, ingest_workboo
 from tallybook.operators import profiling
 from tallybook.operators.comparisons import top_above_mean
 from tallybook.operators.rows import COPIES, surplus_copies
-from tallybook.sources.storage import scratch_folder
 from tallybook.sources.tables import read_table, read_tables
 from tallybook.sources.workbooks import read_sheets, rejected_files
+from tallybook.storage import scratch_folder
 
 
 def _transactions_and_cards(spark: SparkSession, data_dir: str) -> list[DataFrame]:

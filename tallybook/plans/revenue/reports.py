@@ -8,8 +8,8 @@ from tallybook.functions.columns import ascending, or_zero
 from tallybook.jobs.ledger import apply_delivery, read_ledger
 from tallybook.sources.schemas import SCHEMAS
 from tallybook.sources.serial import append_with_serial, create_table, drop_table
-from tallybook.sources.storage import scratch_folder
 from tallybook.sources.tables import read_table
+from tallybook.storage import scratch_folder
 
 PAYMENT_REGISTER = "tallybook_payment_register"
 BILLING_DAYS = ((1, 10), (11, 20), (21, 31))

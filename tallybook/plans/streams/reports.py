@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.sources.events import flatten
-from tallybook.sources.storage import scratch_folder
 from tallybook.sources.tables import read_table, stream_table
+from tallybook.storage import scratch_folder
 from tallybook.streaming import rollups
 
 

@@ -5,6 +5,8 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 _AD_METRICS = "spend bigint, impressions bigint, reach bigint, clicks bigint, leads bigint, value bigint"
 
 SCHEMAS = {
+    # The shop's event log. event_date is the yyyyMMdd of the daily shard that a row landed in, which for a late row
+    # is after the event. Times are epoch microseconds. The four money fields are filled in independently.
     "web_events": """
         event_date string,
         event_timestamp bigint,
@@ -21,22 +23,28 @@ SCHEMAS = {
         ecommerce struct<purchase_revenue: double, purchase_revenue_in_usd: double>,
         items array<struct<item_name: string, quantity: bigint, price: double>>
     """,
+    # One row per payment, where refunds are negative, and the profiles of the payers, who are also the members.
     "game_payments": "user_id string, game_name string, payment_date date, revenue_amount_usd decimal(18,2)",
     "game_paid_users": "user_id string, language string, has_older_device_model boolean, age int",
+    # Onboarding steps and later activity of accounts.
     "product_events": "user_id string, event string, event_timestamp timestamp",
+    # Daily results of ad sets on two platforms, and the social platform's lookups, which have one row per id.
     "social_ads_daily": f"ad_date date, url_parameters string, adset_id string, campaign_id string, {_AD_METRICS}",
     "search_ads_daily": f"ad_date date, url_parameters string, adset_name string, campaign_name string, {_AD_METRICS}",
     "social_adsets": "adset_id string, adset_name string",
     "social_campaigns": "campaign_id string, campaign_name string",
+    # Till lines, dated by spreadsheet serial number; more of them still in .xlsx files; and the customers' segments.
     "store_transactions": """
         date_serial int, store_nbr bigint, lylty_card_nbr bigint, prod_name string, prod_qty int, tot_sales double
     """,
     "store_workbooks": "file_name string, content binary",
     "loyalty_cards": "lylty_card_nbr bigint, lifestage string, premium_customer string",
+    # A directory in order of entry. categories is separated by semicolons, and weekly_visits by commas.
     "business_listings": """
         listing_id bigint, description string, rating double, categories string, review_count int,
         weekly_visits string
     """,
+    # Timed runs, where value is the seconds taken.
     "events": "event_id bigint, value double",
 }
 

@@ -10,8 +10,8 @@ from tallybook.functions.dates import compact_date
 from tallybook.operators.rows import no_rows
 from tallybook.sources.events import DayRange
 from tallybook.sources.schemas import SCHEMAS, require_schema
-from tallybook.sources.storage import exists, list_folder
 from tallybook.sources.versions import add_version, list_versions
+from tallybook.storage import exists, list_folder
 
 SHARD_DATE = "shard_date"
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallybook.sources.schemas import SCHEMAS, require_schema
-from tallybook.sources.storage import is_file, list_folder
+from tallybook.storage import is_file, list_folder
 
 BYTES_PER_BATCH = 256 * 2**30
 

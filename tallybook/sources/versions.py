@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.operators.rows import no_rows
-from tallybook.sources.storage import cached, list_folder, touch
+from tallybook.storage import cached, list_folder, touch
 
 logger = logging.getLogger(__name__)
 

@@ -16,8 +16,8 @@ from tallybook.functions.exact import money, money_total
 from tallybook.functions.params import ENGAGEMENT_TIME, int_param
 from tallybook.operators.rows import no_rows
 from tallybook.sources.events import PURCHASE, SESSION, USER, buyer_purchases, count_named, counts_by_name
-from tallybook.sources.storage import cached
 from tallybook.sources.versions import UpsertTable
+from tallybook.storage import cached
 from tallybook.streaming.sinks import LiveTable, first_arrivals
 
 Step = Callable[[DataFrame], DataFrame]

@@ -148,6 +148,12 @@ class TestBuyers:
         assert sum(row[1] for row in matrix) == events.dropna(subset=[USER, "event_ts"]).select(USER).distinct().count()
         assert all(row[1] == max(row[1:]) for row in matrix)
 
+    @pytest.mark.parametrize("kind", ["string", "date", "timestamp_ntz"])
+    def test_cohorts_of_activity_that_is_dated_without_a_zone(self, spark, kind):
+        visits = spark.createDataFrame([("a", "2023-02-28"), ("a", "2023-03-01")], ["user", "day"])
+        index = cohorts.cohort_index(visits.withColumn("day", F.col("day").cast(kind)), "user", "day", "month")
+        assert_rows(index.select("first_month", "month_number"), [(date(2023, 2, 1), 0), (date(2023, 2, 1), 1)])
+
 
 class TestAds:
     @pytest.fixture

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallybook import storage
 from tallybook.functions.columns import ascending
-from tallybook.sources import serial, shards, storage, versions
+from tallybook.sources import serial, shards, versions
 from tallybook.sources.events import DayRange
 from tallybook.sources.schemas import SchemaMismatch, require_schema
 from tallybook.sources.versions import UpsertTable, Version, list_versions

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.columns import ascending
 from tallybook.operators.joins import hot_keys, salted_join
 from tallybook.operators.ordering import with_position
-from tallybook.sources.storage import publish
+from tallybook.storage import publish
 from tests.support import assert_rows
 
 ROWS = 60_000
