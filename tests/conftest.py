@@ -6,7 +6,7 @@ import pytest
 from tallybook.session import build_session
 from tallybook.sources.events import flatten
 from tests.odd_tables import OddTables, arrow_table, write_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -34,9 +34,7 @@ def data_root():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small tables take the paths of large ones: no lookup is broadcast and no partitions are merged."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield spark
 
 

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tallybook.sources.schemas import SCHEMAS
 
+# Under these settings small tables take the paths of large ones: no lookup is broadcast and no partitions are merged.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @contextmanager
 def settings(spark, values):
@@ -92,9 +95,13 @@ def _shape(data_type):
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
-def assert_matches_sql(df, data_dir, sql):
-    """The frame has the columns, types and rows of the statement's result."""
-    actual, expected = df.toArrow(), run_sql(data_dir, sql)
+def assert_same_table(actual: pa.Table, expected: pa.Table):
+    """Both have the same columns, types and rows."""
     got, wanted = _shape(pa.struct(actual.schema)), _shape(pa.struct(expected.schema))
     assert got == wanted, f"{got} != {wanted}"
     assert_rows(actual, expected)
+
+
+def assert_matches_sql(df, data_dir, sql):
+    """The frame has the columns, types and rows of the statement's result."""
+    assert_same_table(df.toArrow(), run_sql(data_dir, sql))
