@@ -41,7 +41,7 @@ def report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def load_shards(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store a delivery of the event log as daily shards, and show what lies in the quarantine."""
-    shards.load_shards(read_checked(spark, args.log, "web_events"), args.table, args.delivery)
+    shards.load_shards(read_checked(spark, args.log, "web_events"), args.table, args.delivery, args.daily_files)
     return shard_summary(shards.read_quarantine(spark, args.table))
 
 
@@ -129,7 +129,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     reports = command(report, "data_dir", names=list(catalog.all_reports()))
     reports.add_argument("--out", help="publish the result as a new Parquet table here")
-    command(load_shards, "log", "table").add_argument("--delivery", **delivery)
+    loads = command(load_shards, "log", "table")
+    loads.add_argument("--delivery", **delivery)
+    loads.add_argument("--daily-files", action="store_true", help="each file holds about one day, so skip the shuffle")
     extracts = command(extract_events, "log", "table")
     extracts.add_argument("--days", **days)
     extracts.add_argument("--events", nargs="+", default=extract.EXTRACT_EVENTS, metavar="NAME")

@@ -16,17 +16,20 @@ from tallybook.storage import exists, list_folder
 SHARD_DATE = "shard_date"
 
 
-def load_shards(log: DataFrame, root: str, delivery: str) -> None:
+def load_shards(log: DataFrame, root: str, delivery: str, daily_files: bool = False) -> None:
     """Store a delivery of the nested log unchanged, in one pass and all at once.
 
     Every day it holds replaces that day as stored before, and other days stay. Its undatable rows go to
     the quarantine, where they replace those of an earlier delivery of the same name.
+    With `daily_files`, for input whose files each hold about one day, the rows are stored without a shuffle.
     """
     require_schema(log.schema, SCHEMAS["web_events"])
     dated = log.withColumn(SHARD_DATE, compact_date("event_date"))
     routed = dated.withColumn("status", F.when(F.col(SHARD_DATE).isNull(), "quarantined").otherwise("accepted"))
-    # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-    add_version(routed.hint("rebalance", SHARD_DATE), root, delivery, partition_by=["status", SHARD_DATE])
+    if not daily_files:
+        # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
+        routed = routed.hint("rebalance", SHARD_DATE)
+    add_version(routed, root, delivery, partition_by=["status", SHARD_DATE])
 
 
 def read_shards(spark: SparkSession, root: str, days: DayRange | None = None) -> DataFrame:

@@ -116,7 +116,7 @@ class TestShards:
         for _ in range(2):
             shards.load_shards(table("web_events", first), root, "first")
         second = [event("e", "x", "2021-01-02"), event("also undated", "x", "2021-01-02", event_date=None)]
-        shards.load_shards(table("web_events", second), root, "second")
+        shards.load_shards(table("web_events", second), root, "second", daily_files=True)
 
         def users(df):
             return sorted(row.user_pseudo_id for row in df.collect())
