@@ -52,9 +52,17 @@ def sort_into_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ranges, "sorted").withColumn(RANGE, F.shiftright(SEQUENCE, _ROW_BITS).cast("int"))
 
 
+def _range_count(ranges: DataFrame) -> int:
+    """Each range is stored as one file."""
+    return len(ranges.inputFiles())
+
+
 def with_position(df: DataFrame, order: Sequence[Column], name: str, count: str | None = None) -> DataFrame:
     """Number all rows from 1 without gaps in `order`; optionally put their number in a column `count`."""
     ranges = sort_into_ranges(df, order)
+    in_range = F.col(SEQUENCE) % 2**_ROW_BITS + 1
+    if count is None and _range_count(ranges) == 1:
+        return ranges.select(*df.columns, in_range.alias(name))
     earlier = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranges.groupBy(RANGE)
@@ -65,7 +73,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str, count: str
             F.sum("count").over(Window.partitionBy()).alias("_count"),
         )
     )
-    position = F.col("_offset") + F.col(SEQUENCE) % 2**_ROW_BITS + 1
+    position = F.col("_offset") + in_range
     counts = [F.col("_count").alias(count)] if count else []
     # `offsets` has one row per range.
     return ranges.join(F.broadcast(offsets), RANGE).select(*df.columns, position.alias(name), *counts)
@@ -116,8 +124,8 @@ def accumulate(
         in_slice[name] = F.last(source, ignorenulls=True).over(earlier)
         in_group[name] = F.coalesce(name, f"_{name}")
 
-    # Each range is one stored file. A table that fits in a single range has nothing to pass between ranges.
-    ranges = len(rows.inputFiles())
+    # A table that fits in a single range has nothing to pass between ranges.
+    ranges = _range_count(rows)
     offsets = _slice_offsets(rows if ranges > 1 else rows.limit(0), by, sums, carries)
     one_task_per_range = rows.repartitionById(ranges, RANGE) if ranges > 1 else rows.coalesce(1)
     # As a struct, a slice's key also matches where a group key is null.

@@ -1,4 +1,4 @@
-"""Tasks that die half-way and are run again change no result."""
+"""Tasks that die half-way, and shuffle files that are lost with their executor, change no result."""
 
 import pytest
 from pyspark import TaskContext
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.columns import ascending
 from tallybook.operators.joins import hot_keys, salted_join
-from tallybook.operators.ordering import with_position
+from tallybook.operators.ordering import accumulate, with_position
+from tallybook.operators.rows import count_copies, repeat_rows
 from tallybook.storage import publish
 from tests.support import assert_rows
 
@@ -41,3 +42,23 @@ def test_positions_have_no_gaps_and_are_the_same_whenever_they_are_read(flaky):
 
 def test_a_salted_join_matches_every_row_once(steady, flaky):
     assert_rows(salted_join(flaky, steady.distinct(), "k", hot_keys(steady, "k", rows_per_salt=1000)), steady)
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda df: salted_join(df, df.distinct(), "k", hot_keys(df, "k", rows_per_salt=1000)),
+        lambda df: repeat_rows(count_copies(df), run_length=500),
+        lambda df: accumulate(df, ascending("k"), sums=["k"]).select("k", "k_before"),
+    ],
+    ids=["salted join", "repeated rows", "running total"],
+)
+def test_results_are_whole_when_all_shuffle_files_are_lost_half_way(spark, steady, operator):
+    context, result = spark.sparkContext, operator(steady).rdd
+    first, *others = range(result.getNumPartitions())
+    before_the_loss = context.runJob(result, list, others)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    after_the_loss = context.runJob(result, list, [first])
+    assert before_the_loss and after_the_loss
+    assert_rows(before_the_loss + after_the_loss, operator(steady))
