@@ -14,6 +14,7 @@ from tallybook.functions.columns import has, total
 from tallybook.functions.dates import utc_hour
 from tallybook.functions.exact import money, money_total
 from tallybook.functions.params import ENGAGEMENT_TIME, int_param
+from tallybook.operators.partitioning import fits_broadcast
 from tallybook.operators.rows import no_rows
 from tallybook.sources.events import PURCHASE, SESSION, USER, buyer_purchases, count_named, counts_by_name
 from tallybook.sources.versions import UpsertTable
@@ -97,11 +98,14 @@ def buyer_totals(events: DataFrame, root: str) -> LiveTable:
 
 def segment_sales(transactions: DataFrame, cards: DataFrame, root: str) -> LiveTable:
     """Per life stage and spending tier: the distinct till lines and their sales. `cards` is a fixed table."""
-    segments = cards.select(CARD, *SEGMENT_COLUMNS).where(has(CARD, *SEGMENT_COLUMNS)).distinct()
+    segments = cards.select(CARD, *SEGMENT_COLUMNS).where(has(CARD, *SEGMENT_COLUMNS))
 
     def as_totals(lines: DataFrame) -> DataFrame:
+        # A small batch picks out its own cards first, which spares shuffling the whole customer table.
+        used = lines.select(CARD)
+        needed = segments.join(F.broadcast(used), CARD, "left_semi") if fits_broadcast(used) else segments
         # One row per card enters the join, so a card with most of the lines cannot skew it.
-        return lines.groupBy(CARD).agg(*sales_measures()).join(segments, CARD)
+        return lines.groupBy(CARD).agg(*sales_measures()).join(needed.distinct(), CARD)
 
     def add_up(rows: DataFrame) -> DataFrame:
         sums = [F.sum("line_count").alias("line_count"), money_total("total_sales").alias("total_sales")]
