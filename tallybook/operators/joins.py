@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tallybook.functions.columns import descending, has
 from tallybook.operators.partitioning import fits_broadcast, spread
@@ -47,15 +48,17 @@ def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> Dat
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
     """An inner or left join that deals the facts of each of the `hot_keys` over as many tasks as they need.
 
-    Only the lookup rows of hot keys are replicated. The salt comes from a row's input partition, never from
-    a random number, so a task that is run again sends its rows to the same place.
+    Only the lookup rows of hot keys are replicated. The salt comes from a row's values and input partition,
+    never from a random number, so a task that is run again sends its rows to the same place.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     hot = F.broadcast(hot.withColumnRenamed("salts", "_salts"))
     salts = F.coalesce("_salts", F.lit(1))
+    values = [facts[field.name] for field in facts.schema if isinstance(field.dataType, AtomicType)]
+    draw = F.hash(F.spark_partition_id(), *values)
     # Facts without a key match nothing, so they may go to any task.
-    salt = F.when(has(key), F.spark_partition_id() % salts).otherwise(F.spark_partition_id())
+    salt = F.when(~has(key), draw).when(salts > 1, F.pmod(draw, salts)).otherwise(0)
     dealt = facts.join(hot, key, "left").withColumn("_salt", salt)
     replicated = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts").join(replicated.drop("_salts"), [key, "_salt"], how).drop("_salt")

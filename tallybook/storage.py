@@ -1,7 +1,6 @@
 """Folders on the cluster's shared file system: listing, scratch space and all-or-nothing publishing."""
 
 import logging
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -13,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 DONE_MARKER = "_SUCCESS"
 
+# Computes a frame once into a table on the shared file system, and returns that table.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -51,18 +54,15 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallybook-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return configured or f"{spark.conf.get(WAREHOUSE_SETTING)}/tallybook-scratch"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder inside the cluster's checkpoint folder. It lasts until the application ends."""
+    """Make a new folder that lasts until the application ends.
+
+    It lies in the cluster's checkpoint folder or, where none is set, in its warehouse.
+    """
     path = f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -70,13 +70,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute `df` once into a scratch table, so that later steps see the same rows even if executors are lost."""
-    path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute `df` once into a scratch table, so that later steps see the same rows even if executors are lost."""
+    return _write_and_read(df, f"{scratch_folder(df.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A way to materialize the steps of a job. These tables, and only they, are removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors while a block uses it several times. Lost parts are computed again."""
