@@ -1,7 +1,7 @@
 """Running Python over Arrow batches in portions whose size doesn't depend on the partition."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +27,22 @@ def portions(values: pa.Array) -> Iterator[slice]:
     return map(slice, starts.tolist(), [*starts[1:].tolist(), len(values)])
 
 
-def map_texts(name: str, function: Callable[[list[str]], Sequence], result_type: str) -> Column:
-    """Apply a function from a list of texts to a list of results to the `whole_text` of a column."""
+def map_values(values: Column, function: Callable[[list], Sequence], result_type: str) -> Column:
+    """Apply a function from a list of values to a list of results to a text or binary column without nulls."""
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
     @F.arrow_udf(data_type)
-    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in portions(texts):
-                yield pa.array(function(texts[rows].to_pylist()), arrow_type)
+    def over_values(batch: pa.Array) -> pa.Array:
+        results = [pa.array(function(batch[rows].to_pylist()), arrow_type) for rows in portions(batch)]
+        return pa.concat_arrays(results or [pa.array([], arrow_type)])
+
+    return over_values(values)
+
 
-    return over_texts(whole_text(name))
+def map_texts(name: str, function: Callable[[list[str]], Sequence], result_type: str) -> Column:
+    """`map_values` over the `whole_text` of a column."""
+    return map_values(whole_text(name), function, result_type)
 
 
 def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -51,8 +55,20 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
                 yield from zip(*(column.to_pylist() for column in batch.slice(start, PORTION_ROWS).columns))
 
     def over_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(function(tuples(batches)))
-        while rows := list(islice(results, PORTION_ROWS)):
+        for rows in row_portions(function(tuples(batches))):
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
 
     return df.mapInArrow(over_rows, schema)
+
+
+def row_portions(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Gather rows into lists of at most PORTION_ROWS, or fewer once their last values hold PORTION_BYTES."""
+    portion, size = [], 0
+    for row in rows:
+        portion.append(row)
+        size += sys.getsizeof(row[-1])
+        if len(portion) == PORTION_ROWS or size >= PORTION_BYTES:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
