@@ -4,18 +4,104 @@ A data folder holds documents (doc_id, text, lang, source, n_chars), labels (doc
 pages (page_id, url, html) and embeddings (vec_id, embedding).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallybook.llm.approximate_search import build_graph_index, search_graph_index
+from tallybook.llm.credentials import summarize_secrets
+from tallybook.llm.exact_search import exact_top_k
+from tallybook.llm.language_id import fit_language_model, identify_language
+from tallybook.llm.main_text import main_text
 from tallybook.llm.minhash import Similarity
+from tallybook.llm.mixing import mixing_schedule
 from tallybook.llm.near_duplicates import near_duplicate_groups
+from tallybook.llm.repeated_passages import repeated_passages
+from tallybook.llm.tokenization import decode_tokens, encode_documents
+from tallybook.llm.toxicity import toxicity_score
+from tallybook.llm.toxicity_training import fit_toxicity_model
+from tallybook.llm.vocabulary import Vocabulary
 from tallybook.sources.tables import table_path
 
+VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, with its number of code points."""
+    texts = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language. A third are held out from learning, to judge the model on."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    guess = identify_language("text", fit_language_model(docs.where(~held_out)))
+    guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: their number by kind and by verdict, their spans and a digest of the base ones."""
+    summary = summarize_secrets(read_corpus_table(spark, data_dir, "documents"))
+    base = "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256")
+    return summary.select(*base, "spans", "n_owned", "n_live", "n_example")
+
+
 def document_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by an overlap of 80% in four-word shingles."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
+
+
+def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of 50 words or more that a document repeats, exactly or nearly, from an earlier one."""
+    return repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+
+
+def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the bytes they decode to."""
+    vocabulary = Vocabulary.from_file(VOCABULARY_FILE)
+    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(decode_tokens("token_ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def exact_embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth id, the five largest inner products among all embeddings, in steps of 1/256."""
+
+    def in_steps(component: Column) -> Column:
+        return F.when(F.abs(component) < float("inf"), F.floor(component.cast("double") * 256))
+
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", in_steps).alias("embedding"))
+    return exact_top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The draws of a training set as large as the corpus, in which the sources are more even."""
+    return mixing_schedule(read_corpus_table(spark, data_dir, "documents"))
+
+
+def approximate_embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the twenty nearest embeddings that an index of all of them finds."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return search_graph_index(build_graph_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic. A fifth are held out from learning, to judge the model on."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
