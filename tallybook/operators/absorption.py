@@ -1,0 +1,76 @@
+"""Expected visits in a sparse absorbing chain, as one task computes them for its share of the states."""
+
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+
+# A solution is accepted when its residual is this small beside its largest entry.
+TOLERANCE = 1e-14
+MAX_CYCLES = 1_000
+
+_STEPS_PER_CYCLE = 30
+_NUMBERS_AT_ONCE = 2**23
+
+
+def visit_figures(moves: pd.DataFrame, start: str, success: str, shares: int) -> pd.DataFrame:
+    """For every `shares`th state, from number `share` on: its visits from_start and from_itself, and to_success."""
+    states = pd.Index(sorted({start, success, *moves["from_state"], *moves["to_state"]}))
+    moves = moves.sort_values(["from_state", "to_state"])
+    sources, targets = states.get_indexer(moves["from_state"]), states.get_indexer(moves["to_state"])
+    inner, first_moves = np.unique(sources, return_index=True)
+    chances = moves["moves"].to_numpy() / np.bincount(sources, moves["moves"])[sources]
+
+    def less_one_step(values: np.ndarray) -> np.ndarray:
+        result = values.copy()
+        result[:, inner] -= np.add.reduceat(values.take(targets, axis=1) * chances, first_moves, axis=1)
+        return result
+
+    def visits_to(numbers: np.ndarray) -> np.ndarray:
+        return _solve(less_one_step, (numbers[:, None] == np.arange(len(states))).astype(float))
+
+    own = inner[moves["share"].iloc[0] :: shares]
+    at_once = max(_NUMBERS_AT_ONCE // (len(moves) + 2 * _STEPS_PER_CYCLE * len(states)), 1)
+    from_start, from_itself = np.zeros(len(own)), np.zeros(len(own))
+    for part in (slice(first, first + at_once) for first in range(0, len(own), at_once)):
+        visits = visits_to(own[part])
+        from_start[part], from_itself[part] = visits[:, states.get_loc(start)], visits[:, own[part]].diagonal()
+    [to_success] = visits_to(states.get_indexer([success]))
+    figures = {"from_start": from_start, "from_itself": from_itself, "to_success": to_success[own]}
+    return pd.DataFrame({"state": states[own], **figures})
+
+
+def _solve(apply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The rows that a linear map takes to those `wanted`.
+
+    Each cycle first minimises the residual over a Krylov space, which settles loops that walks rarely leave, and
+    then follows the chain step by step, which settles long one-way paths.
+    """
+    solution, residual = np.zeros_like(wanted), wanted.copy()
+
+    def unsettled() -> np.ndarray:
+        return np.abs(residual).max(axis=1, keepdims=True) > TOLERANCE * np.abs(solution).max(axis=1, keepdims=True)
+
+    def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", left, right)[:, None]
+
+    for _ in range(MAX_CYCLES):
+        basis, direction = [], residual
+        while len(basis) < _STEPS_PER_CYCLE and (direction := direction * unsettled()).any():
+            image = apply(direction)
+            noise = 1e-20 * dot(image, image)
+            for earlier_direction, earlier_image in basis:
+                overlap = dot(image, earlier_image)
+                direction, image = direction - overlap * earlier_direction, image - overlap * earlier_image
+            square = dot(image, image)
+            scale = np.where(square > noise, square, np.inf) ** -0.5
+            basis.append((direction * scale, direction := image * scale))
+            gain = dot(residual, direction)
+            solution, residual = solution + gain * basis[-1][0], residual - gain * direction
+        for _ in range(_STEPS_PER_CYCLE):
+            residual = wanted - apply(solution)
+            if not unsettled().any():
+                return solution
+            solution += residual
+        residual = wanted - apply(solution)
+    raise ArithmeticError(f"the chain's visits did not converge in {MAX_CYCLES} cycles; does every walk end?")

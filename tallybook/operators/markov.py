@@ -2,86 +2,47 @@
 
 Let V[a, b] be the expected visits to b of a walk from a. Sending all moves into state c to failure loses
 exactly the walks that reach c and then succeed, which has probability V[start, c] / V[c, c] * V[c, success].
-Those three figures per state therefore answer every removal at once.
+Those three figures per state therefore answer every removal. The states are shared among tasks, each of which
+iterates over the list of distinct moves, so no table or matrix holds all pairs of states.
 """
 
-import numpy as np
+from math import ceil
+
 import pandas as pd
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import total
-from tallybook.operators.joins import lookup_join, with_totals
+from tallybook.operators import absorption
+from tallybook.operators.absorption import visit_figures
+from tallybook.operators.joins import with_totals
+from tallybook.operators.partitioning import task_count
 from tallybook.storage import materialize
 
-# A chain within both limits is solved as one matrix of at most 32 MB. Larger ones are walked by joins.
-DENSE_STATES = 2_000
-DENSE_MOVES = 200_000
-# Walking stops when no origin has more probability than this still under way.
-TOLERANCE = 1e-13
+# The solver travels with its tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(absorption)
+
+STATES_PER_TASK = 256
 
 
-def removal_effects(moves: DataFrame, start: str, success: str, dense_states: int = DENSE_STATES) -> DataFrame:
+def removal_effects(moves: DataFrame, start: str, success: str) -> DataFrame:
     """For each inner state: the base_probability of success, and removal_effect, its relative fall without it.
 
     `moves` has one row per from_state and to_state, both text, with the number of `moves` that finished
-    walks made between them. removal_effect is null if no walk succeeds.
+    walks made between them. removal_effect is null if no walk succeeds. The job fails if the figures don't converge.
     """
-    counts = moves.limit(DENSE_MOVES + 1).toArrow().to_pandas()
-    if len(counts) <= DENSE_MOVES and counts["to_state"].nunique() <= dense_states:
-        visits = moves.sparkSession.createDataFrame(_solve(counts, start, success))
-    else:
-        visits = _walk(moves, start, success)
+    states = moves.select("from_state").distinct().count()
+    shares = min(ceil((states + 1) / STATES_PER_TASK), task_count(moves.sparkSession))
+
+    def solve(own: pd.DataFrame) -> pd.DataFrame:
+        return visit_figures(own, start, success, shares)
+
+    dealt = moves.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    schema = "state string, from_start double, from_itself double, to_success double"
+    visits = materialize(dealt.repartitionById(shares, "share").groupBy("share").applyInPandas(solve, schema), "visits")
     base = visits.where(F.col("state") == start).agg(total("to_success").alias("base_probability"))
     lost = F.col("from_start") / F.col("from_itself") * F.col("to_success")
     return with_totals(visits.where(F.col("state") != start), base).select(
         "state", "base_probability", F.try_divide(lost, "base_probability").alias("removal_effect")
     )
-
-
-def _solve(counts: pd.DataFrame, start: str, success: str) -> pa.Table:
-    """Expected visits as the inverse of I - P."""
-    states = pd.Index(sorted({start, success, *counts["from_state"], *counts["to_state"]}))
-    matrix = np.zeros((len(states), len(states)))
-    matrix[states.get_indexer(counts["from_state"]), states.get_indexer(counts["to_state"])] = counts["moves"]
-    leaving = matrix.sum(axis=1)
-    visits = np.linalg.inv(np.eye(len(states)) - matrix / np.maximum(leaving, 1)[:, None])
-    figures = {
-        "state": states,
-        "from_start": visits[states.get_loc(start)],
-        "from_itself": visits.diagonal(),
-        "to_success": visits[:, states.get_loc(success)],
-    }
-    return pa.table(figures).filter(leaving > 0)
-
-
-def _walk(moves: DataFrame, start: str, success: str) -> DataFrame:
-    """Expected visits as I + P + P^2 + ..., moving the probability of every origin one step per pass."""
-    leaving = moves.groupBy("from_state").agg(F.sum("moves").alias("leaving"))
-    chances = lookup_join(moves, leaving, "from_state").select(
-        F.col("from_state").alias("at"), "to_state", (F.col("moves") / F.col("leaving")).alias("chance")
-    )
-    steps = materialize(chances, "steps")
-    origin, at = F.col("origin"), F.col("at")
-    needed = (origin == start) | (origin == at) | (at == success)
-    walks = steps.select(at.alias("origin"), at, F.lit(1.0).alias("moving"), F.lit(1.0).alias("visits")).distinct()
-    moving = F.col("moving")
-    while not walks.groupBy(origin).agg(F.sum(moving).alias("moving")).where(moving > TOLERANCE).isEmpty():
-        arriving = moving * F.col("chance")
-        moved = lookup_join(walks.where(moving > 0), steps, "at").select(origin, "to_state", arriving, arriving)
-        summed = (
-            walks.where(needed)
-            .withColumn("moving", F.lit(0.0))
-            .union(moved)
-            .groupBy(origin, at)
-            .agg(F.sum("moving").alias("moving"), F.sum("visits").alias("visits"))
-        )
-        walks = materialize(summed, "walks")
-
-    from_start = walks.where(origin == start).select(at.alias("state"), F.col("visits").alias("from_start"))
-    onward = walks.groupBy(origin.alias("state")).agg(
-        total(F.when(at == origin, F.col("visits"))).alias("from_itself"),
-        total(F.when(at == success, F.col("visits"))).alias("to_success"),
-    )
-    return onward.join(from_start, "state", "left").fillna(0.0)
