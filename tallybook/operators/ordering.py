@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.columns import has, or_zero
 from tallybook.functions.exact import whole_quotient
-from tallybook.operators.partitioning import estimated_bytes, task_count
+from tallybook.operators.partitioning import task_count
 from tallybook.storage import materialize
 
 SEQUENCE = "_sequence"
 RANGE = "_range"
-SMALL_TABLE_BYTES = 4 * 2**20
 
 # monotonically_increasing_id puts the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -40,29 +39,21 @@ def sort_into_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     The result is stored, because the boundaries are sampled anew, and differently, each time a plan runs.
     """
-    # Adaptive execution merges ranges by compressed size, and would pack millions of equal rows into one task.
-    fixed_count = [task_count(df.sparkSession)] if estimated_bytes(df) > SMALL_TABLE_BYTES else []
+    # The count is explicit because adaptive execution merges by compressed size, which says little about rows.
     # The input partition as last key lets a long run of equal rows span several ranges.
     ranges = (
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*fixed_count, *order, "_origin")
+        .repartitionByRange(task_count(df.sparkSession), *order, "_origin")
         .sortWithinPartitions(*order)
         .select(*df.columns, F.monotonically_increasing_id().alias(SEQUENCE))
     )
     return materialize(ranges, "sorted").withColumn(RANGE, F.shiftright(SEQUENCE, _ROW_BITS).cast("int"))
 
 
-def _range_count(ranges: DataFrame) -> int:
-    """Each range is stored as one file."""
-    return len(ranges.inputFiles())
-
-
 def with_position(df: DataFrame, order: Sequence[Column], name: str, count: str | None = None) -> DataFrame:
     """Number all rows from 1 without gaps in `order`; optionally put their number in a column `count`."""
     ranges = sort_into_ranges(df, order)
     in_range = F.col(SEQUENCE) % 2**_ROW_BITS + 1
-    if count is None and _range_count(ranges) == 1:
-        return ranges.select(*df.columns, in_range.alias(name))
     earlier = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranges.groupBy(RANGE)
@@ -124,13 +115,11 @@ def accumulate(
         in_slice[name] = F.last(source, ignorenulls=True).over(earlier)
         in_group[name] = F.coalesce(name, f"_{name}")
 
-    # A table that fits in a single range has nothing to pass between ranges.
-    ranges = _range_count(rows)
-    offsets = _slice_offsets(rows if ranges > 1 else rows.limit(0), by, sums, carries)
-    one_task_per_range = rows.repartitionById(ranges, RANGE) if ranges > 1 else rows.coalesce(1)
+    offsets = _slice_offsets(rows, by, sums, carries)
     # As a struct, a slice's key also matches where a group key is null.
     return (
-        one_task_per_range.withColumns({**in_slice, "_slice": F.struct(*by, RANGE)})
+        rows.repartitionById(task_count(df.sparkSession), RANGE)
+        .withColumns({**in_slice, "_slice": F.struct(*by, RANGE)})
         .join(F.broadcast(offsets), "_slice", "left")
         .select(*rows.columns, *(figure.alias(name) for name, figure in in_group.items()))
     )
@@ -139,8 +128,12 @@ def accumulate(
 def _slice_offsets(rows: DataFrame, by: Sequence[str], sums: Sequence[str], carries: Mapping[str, str]) -> DataFrame:
     """What each slice inherits from the other slices of its group.
 
-    Only the first and last group of a range can have other slices, so there are at most two rows per range.
+    A group with several slices is the first of some range. Only such groups are summed up, which makes at most
+    two rows per range.
     """
+    if by:
+        leading = rows.where(F.col(SEQUENCE) % 2**_ROW_BITS == 0).select(F.struct(*by).alias("_leading"))
+        rows = rows.join(F.broadcast(leading), F.struct(*by) == F.col("_leading"), "left_semi")
     slices = rows.groupBy(*by, RANGE).agg(
         *(F.sum(name).alias(f"_{name}") for name in sums),
         *(F.max_by(source, F.when(has(source), F.col(SEQUENCE))).alias(f"_{name}") for name, source in carries.items()),
