@@ -59,4 +59,7 @@ def holder_of_max(holder: str, value: str) -> Column:
 
 def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
     """Aggregate: Pearson's r over the rows that have both values; null if either side is constant."""
-    return F.try_divide(F.regr_sxy(x, y), F.sqrt(F.regr_sxx(x, y) * F.regr_syy(x, y)))
+    # A constant side's variance is not exactly 0 once partial sums merge, so its extremes are compared instead.
+    paired = [F.when(column(other).isNotNull(), column(side)) for side, other in ((x, y), (y, x))]
+    both_vary = reduce(and_, (F.min(side) < F.max(side) for side in paired))
+    return F.when(both_vary, F.try_divide(F.regr_sxy(x, y), F.sqrt(F.regr_sxx(x, y) * F.regr_syy(x, y))))

@@ -143,6 +143,15 @@ def test_correlation_is_null_where_it_is_undefined(evaluate, pairs, expected):
     assert evaluate(columns.correlation("a", "b"), "a long, b long", pairs) == [expected]
 
 
+@pytest.mark.parametrize("rows", [392, 400, 800, 1500])
+def test_correlation_with_a_constant_side_is_null_however_partial_sums_merge(as_if_large, rows):
+    n = F.col("id")
+    sides = (n * 0 + 1000).alias("constant"), F.when(n > 0, n % 3).alias("varying"), F.least(n, F.lit(1)).alias("flag")
+    df = as_if_large.range(rows).select(n, *sides).repartition(8, n)
+    pairs = [("constant", "varying"), ("varying", "constant"), ("flag", "varying")]
+    assert df.agg(*(columns.correlation(*pair) for pair in pairs)).first() == (None, None, None)
+
+
 def test_a_tied_maximum_goes_to_the_smallest_holder(evaluate):
     holder = columns.holder_of_max("a", "b")
     assert evaluate(holder, "a string, b double", [(None, 2.0), ("z", 2.0), ("y", 2.0), ("a", None)]) == ["y"]
