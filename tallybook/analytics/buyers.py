@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import ascending, descending, has, holder_of_max
-from tallybook.functions.dates import utc_day, utc_time_of_day, whole_days_between
+from tallybook.functions.dates import utc_day, utc_minute, utc_time_of_day, whole_days_between
 from tallybook.functions.exact import cents, money, percent, rounded_ratio, scaled_ratio
 from tallybook.operators.joins import with_totals
 from tallybook.operators.nesting import nest_in_pages
 from tallybook.operators.ordering import top_rows
 from tallybook.operators.rows import with_empty_groups
 from tallybook.sources.events import PURCHASE, USER, buyer_purchases, count_named, named
+from tallybook.storage import materialize
 
 
 def top_buyers(events: DataFrame, by: str = "revenue", k: int = 20) -> DataFrame:
@@ -62,14 +63,14 @@ def item_spend(events: DataFrame) -> DataFrame:
     entries = buyer_purchases(events).select(
         USER, cents("revenue").alias("cents"), F.posexplode(items).alias("entry", "item")
     )
-    item_cents = F.sum(F.col("item.units") * cents("item.price"))
-    buyers = entries.groupBy(USER).agg(
+    sums = entries.groupBy(USER).agg(
         F.sum("item.units").alias("quantity"),
-        item_cents.alias("item_cents"),
+        F.sum(F.col("item.units") * cents("item.price")).alias("item_cents"),
         F.sum(F.when(F.col("entry") == 0, F.col("cents"))).alias("event_cents"),
         F.sum("cents").alias("entry_cents"),
     )
-    return with_totals(buyers, entries.agg(item_cents.alias("all_item_cents"))).select(
+    buyers = materialize(sums, "item-spend")
+    return with_totals(buyers, buyers.agg(F.sum("item_cents").alias("all_item_cents"))).select(
         USER,
         "quantity",
         money("item_cents").alias("item_value"),
@@ -158,4 +159,5 @@ def customer_cards(events: DataFrame, buyers: Sequence[str] | None = None, page_
         "first_touch_date": utc_day("first_touch_ts"),
     }
     details = ["session_id", "device_category", "country", "ltv", "revenue", "campaign", "source"]
-    return nest_in_pages(purchases.withColumns(days), [USER], [*days, *details], "purchases", page_size)
+    dated = purchases.withColumns(days)
+    return nest_in_pages(dated, [USER], [*days, *details], "purchases", utc_minute("event_ts"), page_size)

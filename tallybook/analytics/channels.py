@@ -7,7 +7,7 @@ from tallybook.analytics.sessions import session_landings
 from tallybook.functions.columns import ascending, has, total
 from tallybook.functions.dates import utc_day
 from tallybook.functions.exact import percent
-from tallybook.operators.joins import with_totals
+from tallybook.operators.joins import lookup_join, with_totals
 from tallybook.operators.markov import removal_effects
 from tallybook.operators.nesting import join_in_order
 from tallybook.operators.ordering import accumulate
@@ -17,6 +17,7 @@ from tallybook.sources.events import (
     PURCHASE,
     SESSION_START,
     USER,
+    buyer_purchases,
     counts_by_name,
     named,
 )
@@ -93,6 +94,13 @@ def journeys(events: DataFrame, channel: str = "medium") -> DataFrame:
     return ordered.where(F.col("purchases_before") == 0).withColumn("is_last", is_last)
 
 
+def until_first_purchase(events: DataFrame, channel: str = "medium") -> DataFrame:
+    """The session starts and purchases of buyers, up to the instant of their first purchase."""
+    firsts = buyer_purchases(events).groupBy(USER).agg(F.min("event_ts").alias("first_purchase"))
+    marks = events.where(named(SESSION_START, PURCHASE) & has(USER)).select(USER, "event_ts", "event_name", channel)
+    return lookup_join(marks, firsts, USER).where(F.col("event_ts") <= F.col("first_purchase"))
+
+
 def _changes_channel() -> Column:
     return ~F.col("channel").eqNullSafe(F.col("previous"))
 
@@ -102,7 +110,7 @@ def paths_to_purchase(events: DataFrame, channel: str = "medium") -> DataFrame:
 
     Consecutive visits through one channel are one entry. Buyers with no earlier visit have a null path.
     """
-    buyers = journeys(events, channel).where(F.col("purchases_total") > 0)
+    buyers = journeys(until_first_purchase(events, channel), channel)
     paths = join_in_order(buyers, [USER], F.when(_changes_channel(), F.col("channel")), PATH_SEPARATOR)
     return paths.groupBy(F.col("joined").alias("path")).agg(F.count("*").alias("buyers"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import has, total
-from tallybook.functions.dates import utc_day, wall_clock
+from tallybook.functions.dates import utc_day, utc_minute, wall_clock
 from tallybook.functions.params import float_param, has_param, int_param, string_param
 from tallybook.operators.joins import with_totals
 from tallybook.operators.nesting import nest, nest_in_pages
@@ -100,19 +100,19 @@ def shard_summary(shards: DataFrame) -> DataFrame:
 
 
 def user_day_events(
-    events: DataFrame, fields: Sequence[str] = ("event_ts", "event_name"), page_size: int | None = None
+    events: DataFrame, details: Sequence[str] = ("event_name",), page_size: int | None = None
 ) -> DataFrame:
-    """One row per UTC day and visitor, whose event_list holds that day's events in order.
+    """One row per UTC day and visitor, whose event_list holds the time and `details` of that day's events, in order.
 
     With `page_size`, a longer day continues on further rows, numbered by `page`. Use it where one
     visitor's day, such as a shared kiosk's, may not fit in a single row.
     """
     dated = events.where(has(USER, "event_ts")).withColumn("event_day", utc_day("event_ts"))
-    keys = ["event_day", USER]
+    keys, fields = ["event_day", USER], ["event_ts", *details]
     if page_size is None:
-        nested = nest(dated, keys, fields, "event_list")
+        nested = nest(dated, keys, fields, "event_list", utc_minute("event_ts"))
     else:
-        nested = nest_in_pages(dated, keys, fields, "event_list", page_size)
+        nested = nest_in_pages(dated, keys, fields, "event_list", utc_minute("event_ts"), page_size)
         keys.append("page")
     return nested.select(*keys, F.size("event_list").cast("long").alias("event_count"), "event_list")
 

@@ -7,7 +7,8 @@ from pyspark.sql.types import TimestampType
 from tallybook.functions.columns import ColumnOrName, column
 from tallybook.functions.exact import whole_quotient
 
-MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Spreadsheets count days from this date; the last serial is 9999-12-31.
@@ -38,6 +39,11 @@ def utc_hour(instant: ColumnOrName) -> Column:
     return F.timestamp_micros(_floor_micros(instant, MICROS_PER_HOUR))
 
 
+def utc_minute(instant: ColumnOrName) -> Column:
+    """The beginning of a timestamp's minute."""
+    return F.timestamp_micros(_floor_micros(instant, MICROS_PER_MINUTE))
+
+
 def wall_clock(instant: ColumnOrName, zone: str) -> Column:
     """What a clock in `zone` shows at a timestamp, daylight saving included, as a timestamp_ntz."""
     local_micros = F.unix_micros(F.from_utc_timestamp(instant, zone))

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.columns import ascending, sort_key
+from tallybook.functions.columns import ascending, or_zero, sort_key
 from tallybook.functions.exact import whole_quotient
 from tallybook.functions.text import pieces
-from tallybook.operators.ordering import RANGE, SEQUENCE, accumulate
+from tallybook.operators.ordering import RANGE, SEQUENCE
 
 
 def _ordered_list(fields: Sequence[str]) -> Column:
@@ -16,24 +16,41 @@ def _ordered_list(fields: Sequence[str]) -> Column:
     return F.arrays_zip(*(ordered[name].alias(name) for name in fields))
 
 
-def nest(df: DataFrame, by: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
-    """One row per group, with its rows as a list of structs that ascend by `fields`, nulls last.
+def sorted_parts(df: DataFrame, by: Sequence[str], fields: Sequence[str], part: Column) -> DataFrame:
+    """One row per group and `part`, whose `entries` are its rows as structs that ascend by `fields`, nulls last.
+
+    `part`, such as the minute of an event, must ascend with `fields`. It shares a large group among tasks.
+    """
+    return df.groupBy(*by, part.alias("part")).agg(_ordered_list(fields).alias("entries"))
+
+
+def nest(df: DataFrame, by: Sequence[str], fields: Sequence[str], name: str, part: Column) -> DataFrame:
+    """One row per group, with its `sorted_parts` put end to end.
 
     A whole group becomes one value. Use `nest_in_pages` where a group may be too large for that.
     """
-    return df.groupBy(*by).agg(_ordered_list(fields).alias(name))
+    in_order = F.sort_array(F.collect_list(F.struct(sort_key("part"), "entries")))
+    return sorted_parts(df, by, fields, part).groupBy(*by).agg(F.flatten(in_order["entries"]).alias(name))
 
 
-def nest_in_pages(df: DataFrame, by: Sequence[str], fields: Sequence[str], name: str, page_size: int) -> DataFrame:
+def nest_in_pages(
+    df: DataFrame, by: Sequence[str], fields: Sequence[str], name: str, part: Column, page_size: int
+) -> DataFrame:
     """Like `nest`, but a group takes as many rows, numbered by `page`, as its entries need.
 
-    Each entry starts with entry_no, its position in the whole group. No task or row holds a whole
-    large group, and nothing is left out.
+    Each entry starts with entry_no, its position in the whole group: that within its part, plus the sizes of the
+    parts before. No task or row holds a whole large group, and nothing is left out.
     """
-    counted = accumulate(df.select(*by, *fields, F.lit(1).alias("_rows")), ascending(*fields), by, sums=["_rows"])
-    before = F.col("_rows_before")
-    paged = counted.withColumns({"page": whole_quotient(before, page_size) + 1, "entry_no": before + 1})
-    return nest(paged, [*by, "page"], ["entry_no", *fields], name)
+    # As a struct, a part's key also matches where a group key is null.
+    rows = df.select(F.struct(F.struct(*by).alias("group"), part.alias("part")).alias("_key"), *fields)
+    earlier = Window.partitionBy("_key.group").orderBy(*ascending("_key.part"))
+    offset = or_zero(F.sum("count").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+    offsets = rows.groupBy("_key").count().select("_key", offset.alias("_offset"))
+    in_part = F.row_number().over(Window.partitionBy("_key").orderBy(*ascending(*fields)))
+    entry_no = (F.col("_offset") + in_part).alias("entry_no")
+    numbered = rows.join(offsets, "_key").select("_key.group.*", entry_no, *fields)
+    page = whole_quotient(F.col("entry_no") - 1, page_size) + 1
+    return numbered.groupBy(*by, page.alias("page")).agg(_ordered_list(["entry_no", *fields]).alias(name))
 
 
 def join_in_order(ranges: DataFrame, by: Sequence[str], text: Column, separator: str) -> DataFrame:

@@ -129,9 +129,10 @@ def test_texts_are_joined_in_order_across_ranges(as_if_large, pairs):
 
 def test_pages_put_together_give_the_whole_list(as_if_large):
     _, df = numbered(as_if_large, [("hot" if n % 4 else None, None if n % 7 == 0 else n % 5) for n in range(60)])
-    whole = {row.g: [entry.v for entry in row.entries] for row in nest(df, ["g"], ["v"], "entries").collect()}
+    part = F.floor(F.col("v") / 2)
+    whole = {row.g: [entry.v for entry in row.entries] for row in nest(df, ["g"], ["v"], "entries", part).collect()}
     paged = {}
-    for row in nest_in_pages(df, ["g"], ["v"], "entries", page_size=8).orderBy("page").collect():
+    for row in nest_in_pages(df, ["g"], ["v"], "entries", part, page_size=8).orderBy("page").collect():
         assert len(row.entries) <= 8
         paged.setdefault(row.g, []).extend(entry.v for entry in row.entries)
     assert paged == whole

@@ -83,3 +83,11 @@ def test_top_lists_are_cut_in_each_task(plan_of, name):
 @pytest.mark.parametrize("name", ["top_above_group_mean", "retail_product_rankings"])
 def test_top_lists_per_group_are_cut_before_the_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit .* Partial", plan_of(name))
+
+
+@pytest.mark.parametrize("name, most", [("nest_user_day_events", 2), ("user_day_event_pages", 5)])
+def test_nested_lists_take_few_shuffles_and_no_global_sort(as_if_large, plan_of, name, most):
+    """Two of a plan's shuffles move events. The others move one count per visitor and minute."""
+    plan = plan_of(name)
+    assert plan.count("Exchange") <= most and "rangepartitioning" not in plan
+    assert all("web_events" in scan for scan in re.findall("FileScan.*", plan))

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallybook.functions.dates import utc_minute
 from tallybook.operators import joins
 from tallybook.operators.cohorts import cohort_index
+from tallybook.operators.nesting import nest, sorted_parts
 from tallybook.operators.ordering import RANGE, sort_into_ranges
 from tallybook.operators.partitioning import fits_broadcast
 from tallybook.operators.rows import duplicate_rows, repeat_rows
@@ -38,6 +40,11 @@ def test_a_salted_join_equals_a_plain_join_but_is_balanced(facts, lookup, how):
     assert largest_task_share(salted) < 0.25
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_split_too(facts, lookup):
+    hot = joins.hot_keys(facts, "k", rows_per_salt=250)
+    assert largest_task_share(joins.salted_join(facts.repartition(2, "k"), lookup, "k", hot)) < 0.25
+
+
 def test_only_heavy_keys_are_salted(facts):
     [(key, salts)] = joins.hot_keys(facts, "k", rows_per_salt=1000).collect()
     assert key == 0 and 14 <= salts <= 18
@@ -76,3 +83,19 @@ def test_the_cohort_index_of_a_single_user_is_spread_over_tasks(spark):
 def test_equal_rows_that_compress_to_nothing_still_fill_many_ranges(spark):
     same = spark.range(800_000, numPartitions=16).select(F.least("id", F.lit(1)).alias("v"))
     assert sort_into_ranges(same, ["v"]).groupBy(RANGE).count().agg(F.max("count")).first()[0] <= 200_000
+
+
+def test_a_tiny_parquet_file_of_many_rows_fills_many_ranges(spark, tmp_path):
+    path = str(tmp_path / "runs")
+    spark.range(1_000_000, numPartitions=1).select(F.floor(F.col("id") / 10_000).alias("v")).write.parquet(path)
+    sizes = sort_into_ranges(spark.read.parquet(path), ["v"]).groupBy(RANGE).count()
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 50_000
+    assert sizes.agg(F.max("count")).first()[0] <= 250_000
+
+
+def test_the_sorting_of_a_hot_visitors_day_is_spread_over_tasks(as_if_large):
+    seconds = F.col("id") * 7 % 86_400
+    day = as_if_large.range(86_400).select(F.lit("kiosk").alias("user"), F.timestamp_seconds(seconds).alias("at"))
+    assert largest_task_share(sorted_parts(day, ["user"], ["at"], utc_minute("at")).select(F.explode("entries"))) < 0.2
+    [times] = nest(day, ["user"], ["at"], "day", utc_minute("at")).select(F.col("day.at").cast("array<long>")).first()
+    assert times == list(range(86_400))
