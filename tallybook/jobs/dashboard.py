@@ -11,7 +11,7 @@ from tallybook.analytics.funnels import item_flags
 from tallybook.operators.cohorts import cohort_index
 from tallybook.sources.events import USER, DayRange, flatten, within_days
 from tallybook.sources.tables import read_checked
-from tallybook.storage import list_folder, publish_missing, touch
+from tallybook.storage import claim_folder, publish_missing
 
 
 def refresh_dashboard(spark: SparkSession, log_path: str, folder: str, days: DayRange) -> DataFrame:
@@ -19,9 +19,10 @@ def refresh_dashboard(spark: SparkSession, log_path: str, folder: str, days: Day
 
     The item funnel and the buyers by channel cover `days`; the time lag and the cohorts use the whole log.
     A folder holds one refresh: running again completes the tables that are missing and leaves the others.
+    Running again on another log or other days is refused.
     """
     log = read_checked(spark, log_path, "web_events")
-    _claim(spark, folder, days)
+    claim_folder(spark, folder, events=log, days=days)
     events, in_range = flatten(log), flatten(within_days(log, days))
     builders = {
         "funnel_item_flags": lambda: item_flags(in_range),
@@ -32,11 +33,3 @@ def refresh_dashboard(spark: SparkSession, log_path: str, folder: str, days: Day
     tables = publish_missing(spark, folder, builders)
     counts = (table.agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name, table in tables.items())
     return reduce(DataFrame.union, counts)
-
-
-def _claim(spark: SparkSession, folder: str, days: DayRange) -> None:
-    """Record the folder's date range, so that a restart with another one can't mix tables of both."""
-    marker = f"_days_{days.first}_{days.last}"
-    if any(name.startswith("_days_") and name != marker for name in list_folder(spark, folder)):
-        raise ValueError(f"{folder} holds a refresh of other days than {days.first} to {days.last}")
-    touch(spark, f"{folder}/{marker}")

@@ -1,7 +1,7 @@
 """The retail study, from workbooks and a customer file to the best and worst of every dimension.
 
 Each job publishes named tables in an output folder and returns them as read back. A folder holds one run:
-running a job on it again completes the tables that are missing.
+running a job on it again completes the tables that are missing, and is refused if its input is not the same.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from tallybook.operators.rows import COPIES
 from tallybook.sources.delimited import read_csv
 from tallybook.sources.schemas import SCHEMAS
 from tallybook.sources.workbooks import SheetColumn, accepted_rows, read_sheets, rejected_files
-from tallybook.storage import publish_missing
+from tallybook.storage import claim_folder, publish_missing
 
 # The headers of a till workbook's first sheet.
 TILL_SHEET = (
@@ -34,6 +34,7 @@ def ingest_workbooks(files: DataFrame, folder: str) -> Tables:
     Unpacking is by far the dearest step, so it is done once, into "sheet_rows", and a restart goes on from there.
     """
     spark = files.sparkSession
+    claim_folder(spark, folder, workbooks=files)
     tables = publish_missing(spark, folder, {"sheet_rows": lambda: read_sheets(files, TILL_SHEET)})
     sheets = tables["sheet_rows"]
     builders = {"till_lines": lambda: accepted_rows(sheets), "rejected_files": lambda: rejected_files(sheets)}
@@ -45,6 +46,7 @@ def ingest_cards(
 ) -> Tables:
     """Publish the customer segments of CSV files as "loyalty_cards", with declared types or else inferred ones."""
     schema = None if infer_types else SCHEMAS["loyalty_cards"]
+    claim_folder(spark, folder, csv=spark.read.text(csv_path), options=(infer_types, line_breaks_in_fields))
     builders = {"loyalty_cards": lambda: read_csv(spark, csv_path, schema, line_breaks_in_fields)}
     return publish_missing(spark, folder, builders)
 
@@ -55,6 +57,7 @@ def clean_transactions(transactions: DataFrame, cards: DataFrame, folder: str) -
     "cleaning_counts" holds the number of rows before the join, after it and after removing repeats.
     """
     spark = transactions.sparkSession
+    claim_folder(spark, folder, lines=transactions, cards=cards)
 
     def clean_lines() -> DataFrame:
         counted = retail.counted_lines(transactions, cards)

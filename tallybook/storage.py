@@ -1,10 +1,12 @@
 """Folders on the cluster's shared file system: listing, scratch space and all-or-nothing publishing."""
 
+import hashlib
 import logging
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,27 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def copy_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a file to a path where there is none yet."""
+    delete_source = overwrite = False
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*_locate(spark, path), *_locate(spark, new_path), delete_source, overwrite, spark._jsc.hadoopConfiguration())
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     return configured or f"{spark.conf.get(WAREHOUSE_SETTING)}/tallybook-scratch"
@@ -100,6 +123,29 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def claim_folder(spark: SparkSession, folder: str, **inputs: object) -> None:
+    """Record what a folder's tables are made from, and refuse a folder that was begun from anything else.
+
+    A frame is known by the names and total size of its files, and any other input by its text.
+    """
+    markers = {f"_made_from_{name}_": _fingerprint(value) for name, value in inputs.items()}
+    present = list_folder(spark, folder)
+    for name, (prefix, digest) in zip(inputs, markers.items()):
+        if any(entry.startswith(prefix) and entry != prefix + digest for entry in present):
+            raise ValueError(f"{folder} holds tables made from other {name}; use a new folder")
+    for prefix, digest in markers.items():
+        touch(spark, f"{folder}/{prefix}{digest}")
+
+
+def _fingerprint(value: object) -> str:
+    if isinstance(value, DataFrame):
+        sources = value._jdf.queryExecution().analyzed().collectLeaves()
+        sizes = [str(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size())]
+        # A scratch folder has another name in every run.
+        value = sorted(re.sub("-[0-9a-f]{32}/", "/", name) for name in value.inputFiles()), sizes
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
+
+
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether a finished table lies at `path`."""
     return is_file(spark, f"{path}/{DONE_MARKER}")

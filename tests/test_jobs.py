@@ -46,6 +46,11 @@ class TestDashboard:
         with pytest.raises(ValueError, match="other days"):
             dashboard.refresh_dashboard(spark, log, folder, YEAR_2021)
 
+    def test_a_restart_on_another_log_is_refused(self, spark, odd_dir, empty_dir, tmp_path):
+        dashboard.refresh_dashboard(spark, table_path(empty_dir, "web_events"), str(tmp_path), YEAR_2020)
+        with pytest.raises(ValueError, match="other events"):
+            dashboard.refresh_dashboard(spark, table_path(odd_dir, "web_events"), str(tmp_path), YEAR_2020)
+
     def test_a_wrong_schema_is_refused_before_anything_is_written(self, spark, odd_dir, tmp_path):
         read_table(spark, odd_dir, "web_events").drop("items").write.parquet(str(tmp_path / "log"))
         with pytest.raises(SchemaMismatch, match="items is missing"):
@@ -106,6 +111,19 @@ def test_cleaning_reports_the_rows_of_each_stage(spark, odd_dir, tmp_path):
     assert_rows(tables["cleaning_counts"], counts)
 
 
+def test_a_retail_job_restarts_only_on_unchanged_input(spark, odd_dir, empty_dir, tmp_path):
+    out, csv, names = str(tmp_path / "out"), tmp_path / "cards.csv", ("store_transactions", "loyalty_cards")
+    csv.write_text("LYLTY_CARD_NBR,LIFESTAGE,PREMIUM_CUSTOMER\n1,SENIORS,Saver\n")
+    for _ in range(2):
+        retail.clean_transactions(*read_tables(spark, empty_dir, *names), out)
+        retail.ingest_cards(spark, str(csv), out)
+    with pytest.raises(ValueError, match="other lines"):
+        retail.clean_transactions(*read_tables(spark, odd_dir, *names), out)
+    csv.write_text(csv.read_text() + "2,SENIORS,Saver\n")
+    with pytest.raises(ValueError, match="other csv"):
+        retail.ingest_cards(spark, str(csv), out)
+
+
 def test_the_sales_review_equals_the_reports_on_the_same_lines(spark, table, odd_tables, odd_dir, tmp_path):
     lines = [list(line.values()) for line in odd_tables["store_transactions"]]
     files = [{"file_name": str(n), "content": workbook([HEADERS, *lines[n::3]])} for n in range(3)]
