@@ -4,16 +4,19 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.operators.partitioning import spread
 from tallybook.sources import xlsx
+from tallybook.storage import copy_file, list_folder, scratch_folder
 
 # The cell reader travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
+_COPY_PREFIX = "copy-of-"
 _UNPACKED = "file_name string, sheet_row int, texts array<string>, numbers array<string>, rejection string"
 
 
@@ -26,18 +29,35 @@ class SheetColumn(NamedTuple):
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every .xlsx file of a folder as a row of file_name and content."""
+    """Every entry of a folder as a row of file_name and content, which is null unless it is an .xlsx file with bytes.
+
+    Spark's readers pass over names that start with "_" or ".", so such workbooks are read from a scratch copy.
+    """
+    names = list_folder(spark, folder)
+    files = _read_files(spark, folder)
+    hidden = [name for name in names if name.startswith(("_", ".")) and name.lower().endswith(".xlsx")]
+    if hidden:
+        copies = scratch_folder(spark, "workbooks")
+        for name in hidden:
+            copy_file(spark, f"{folder}/{name}", f"{copies}/{_COPY_PREFIX}{name}")
+        files = files.union(_read_files(spark, copies, _COPY_PREFIX))
+    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    unread = listed.join(files.select("file_name"), "file_name", "left_anti")
+    return files.unionByName(unread, allowMissingColumns=True)
+
+
+def _read_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(folder)
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    return files.select(F.substring_index("path", f"/{prefix}", -1).alias("file_name"), "content")
 
 
-def read_sheets(files: DataFrame, columns: Sequence[SheetColumn]) -> DataFrame:
+def read_sheets(files: DataFrame, columns: Sequence[SheetColumn], rejections_only: bool = False) -> DataFrame:
     """The rows of each workbook's first listed sheet: file_name, sheet_row, the declared columns and rejection.
 
-    A cell of another type than declared is null, even text that looks like a number. A file that is
+    A cell of another type than declared is null, even text that looks like a number. A file that is empty,
     unreadable or lacks a header gives a single row whose rejection says why.
     """
-    unpack = partial(xlsx.unpack, headers=[column.header for column in columns])
+    unpack = partial(xlsx.unpack, headers=[column.header for column in columns], rejections_only=rejections_only)
     # Unpacking costs far more than moving the compressed bytes, so the files are dealt out evenly first.
     cells = spread(files.select("file_name", "content"), "file_name").mapInArrow(unpack, _UNPACKED)
     typed = [_typed(index, column.type).alias(column.name) for index, column in enumerate(columns)]

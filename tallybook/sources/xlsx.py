@@ -92,13 +92,18 @@ def read_columns(content: bytes, headers: Sequence[str]) -> list[tuple[int, list
     return [(n, [cells.get(column, (None, None)) for column in wanted]) for n, cells in rows if cells.keys() & wanted]
 
 
-def unpack(files: Iterator[pa.RecordBatch], headers: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def unpack(files: Iterator[pa.RecordBatch], headers: Sequence[str], rejections_only: bool) -> Iterator[pa.RecordBatch]:
     """Turn (file_name, content) into ROW_SCHEMA rows. A file that fails anywhere gives one rejection and no rows."""
     pending = []
     for batch in files:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+            if not (content := content.as_py()):
+                reason = "empty file" if content == b"" or name.lower().endswith(".xlsx") else "not an .xlsx file"
+                pending.append({"file_name": name, "rejection": reason})
+                continue
             try:
-                for number, cells in read_columns(content.as_py(), headers):
+                rows = read_columns(content, headers)
+                for number, cells in [] if rejections_only else rows:
                     texts, numbers = zip(*cells)
                     pending.append({"file_name": name, "sheet_row": number, "texts": texts, "numbers": numbers})
             except MissingHeaders as error:

@@ -76,14 +76,21 @@ def test_bad_files_are_listed_and_give_no_rows(spark, tmp_path):
         "short.xlsx": workbook([HEADERS[:-1], LINE]),
         "late headers.xlsx": workbook([[], HEADERS, LINE]),
         "readme.txt": b"not a workbook",
+        "zero.xlsx": b"",
+        "_jan.xlsx": good,
+        ".feb.xlsx": good,
+        "_zero.xlsx": b"",
     }
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for name, content in files.items():
         (inbox / name).write_bytes(content)
-    tables = ingest_workbooks(read_workbook_files(spark, str(inbox)), str(tmp_path / "out"))
-    assert_rows(tables["till_lines"], [("good one.xlsx", 2, *LINE), ("again.XLSX", 2, *LINE)])
+    for _ in range(2):
+        tables = ingest_workbooks(read_workbook_files(spark, str(inbox)), str(tmp_path / "out"))
+    assert_rows(tables["till_lines"], [(name, 2, *LINE) for name, content in files.items() if content == good])
     reasons = dict(tables["rejected_files"].collect())
+    assert reasons.pop("zero.xlsx") == reasons.pop("_zero.xlsx") == "empty file"
+    assert reasons.pop("readme.txt") == "not an .xlsx file"
     assert reasons.pop("short.xlsx") == "missing headers: TOT_SALES"
     assert reasons.pop("late headers.xlsx") == f"missing headers: {', '.join(HEADERS)}"
     assert set(reasons) == {"cut.xlsx", "breaks off.xlsx", "row out of range.xlsx"}
