@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.functions.dates import compact_date
+from tallybook.operators.joins import lookup_join
 from tallybook.operators.rows import no_rows
 from tallybook.sources.events import DayRange
 from tallybook.sources.schemas import SCHEMAS, require_schema
@@ -20,7 +21,7 @@ def load_shards(log: DataFrame, root: str, delivery: str, daily_files: bool = Fa
     """Store a delivery of the nested log unchanged, in one pass and all at once.
 
     Every day it holds replaces that day as stored before, and other days stay. Its undatable rows go to
-    the quarantine, where they replace those of an earlier delivery of the same name.
+    the quarantine, which never loses a row and knows those it has been sent before.
     With `daily_files`, for input whose files each hold about one day, the rows are stored without a shuffle.
     """
     require_schema(log.schema, SCHEMAS["web_events"])
@@ -44,13 +45,25 @@ def read_shards(spark: SparkSession, root: str, days: DayRange | None = None) ->
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """The rows that were set aside, with a null shard_date."""
-    newest = {version.label: f"{version.path(root)}/status=quarantined" for version in list_versions(spark, root)}
-    return _read_folders(spark, root, [folder for folder in newest.values() if exists(spark, folder)])
+    """The rows that were set aside, with a null shard_date.
+
+    Rows are recognised by their content, whatever their delivery was called. A row that came in several deliveries
+    is there as often as in the one that held it most often.
+    """
+    folders = (f"{version.path(root)}/status=quarantined" for version in list_versions(spark, root))
+    folders = [folder for folder in folders if exists(spark, folder)]
+    if len(folders) < 2:
+        return _read_folders(spark, root, folders)
+    sent = _read_folders(spark, root, folders, "version")
+    columns = sent.drop("version").columns
+    sent = sent.withColumn("content", F.sha2(F.to_json(F.struct(*columns)), 256))
+    copies = sent.groupBy("content", "version").count()
+    fullest = copies.groupBy("content").agg(F.max(F.struct("count", "version"))["version"].alias("fullest"))
+    return lookup_join(sent, fullest, "content").where(F.col("version") == F.col("fullest")).select(*columns)
 
 
-def _read_folders(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+def _read_folders(spark: SparkSession, root: str, folders: list[str], *from_paths: str) -> DataFrame:
     schema = StructType.fromDDL(f"{SCHEMAS['web_events']}, {SHARD_DATE} date")
     if not folders:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(*folders).select(*schema.names)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders).select(*schema.names, *from_paths)
