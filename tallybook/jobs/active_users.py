@@ -10,11 +10,11 @@ from tallybook.functions.columns import has
 from tallybook.functions.dates import period_start, utc_day
 from tallybook.operators.sketches import distinct_estimate, distinct_sketch
 from tallybook.sources.events import USER
-from tallybook.sources.versions import UpsertTable
+from tallybook.sources.upserts import UpsertTable
 
 
 def _table(spark: SparkSession, root: str) -> UpsertTable:
-    return UpsertTable(spark, root, StructType.fromDDL("day date, sketch binary"), ["day"])
+    return UpsertTable(spark, root, StructType.fromDDL("day date, sketch binary"), ["day"], buckets=1)
 
 
 def add_daily_sketches(events: DataFrame, root: str) -> None:

@@ -10,7 +10,7 @@ from tallybook.functions.columns import has
 from tallybook.functions.dates import utc_day
 from tallybook.functions.exact import money_total
 from tallybook.sources.events import flatten, shard_name
-from tallybook.sources.versions import UpsertTable
+from tallybook.sources.upserts import UpsertTable
 
 _KEYS = ("event_day", "event_name")
 # Each row lists the shards it has taken in, so totals and the record of what is loaded change in one write.
@@ -20,7 +20,7 @@ _STORED = """
 
 
 def _table(spark: SparkSession, root: str) -> UpsertTable:
-    return UpsertTable(spark, root, StructType.fromDDL(_STORED), _KEYS)
+    return UpsertTable(spark, root, StructType.fromDDL(_STORED), _KEYS, buckets=1)
 
 
 def merge_shards(log: DataFrame, root: str) -> None:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.analytics.revenue import MRR, SUBSCRIPTION, monthly_revenue, movements
-from tallybook.sources.versions import UpsertTable
+from tallybook.sources.upserts import UpsertTable
 
 _STORED = "revenue_month date, user_id string, game_name string, revenue_type string, amount decimal(28,2)"
 
 
 def _table(spark: SparkSession, root: str) -> UpsertTable:
-    return UpsertTable(spark, root, StructType.fromDDL(_STORED), [*SUBSCRIPTION, "revenue_month"])
+    return UpsertTable(spark, root, StructType.fromDDL(_STORED), [*SUBSCRIPTION, "revenue_month"], SUBSCRIPTION)
 
 
 def apply_delivery(payments: DataFrame, root: str, delivery: str) -> None:
@@ -22,7 +22,7 @@ def apply_delivery(payments: DataFrame, root: str, delivery: str) -> None:
     again, and no other month is written again.
     """
     unclassified = monthly_revenue(payments).withColumn("revenue_type", F.lit(None).cast("string"))
-    _table(payments.sparkSession, root).merge(unclassified, delivery, _restate, by=SUBSCRIPTION)
+    _table(payments.sparkSession, root).merge(unclassified, delivery, _restate)
 
 
 def _restate(rows: DataFrame) -> DataFrame:

@@ -1,0 +1,143 @@
+"""Keyed tables whose upkeep costs in proportion to what changes.
+
+Rows are hashed into buckets, and a version has a folder, or part, only for the buckets it changes. Its manifest
+lists the parts of every bucket that are still needed. When a bucket has gathered too many parts of one level, those
+alone are merged into one part of the next level, so a row is rewritten only a logarithmic number of times.
+"""
+
+import json
+import logging
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import chain, takewhile
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallybook.operators.rows import no_rows
+from tallybook.sources.versions import Version, add_version, list_versions
+from tallybook.storage import cached, list_folder, read_text, write_text
+
+logger = logging.getLogger(__name__)
+
+MOST_DEFAULT_BUCKETS = 1_024
+
+_BUCKET = "key_bucket"
+_COMPACTED = "_compacted"
+_MANIFEST = "_manifest.json"
+
+
+class Part(NamedTuple):
+    """A bucket's folder in one version, relative to the table, and how many times its rows have been merged."""
+
+    folder: str
+    level: int
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A stored table in which new rows replace all earlier rows with the same `keys`; null keys are equal.
+
+    `bucket_keys`, some of the keys and by default all, choose a row's bucket. The number of `buckets`, by default one
+    per core of the cluster, is fixed by the first write.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: StructType
+    keys: Sequence[str]
+    bucket_keys: Sequence[str] | None = None
+    buckets: int | None = None
+    compact_after: int = 8
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._manifest())
+
+    def upsert(self, rows: DataFrame, label: str) -> None:
+        """Store `rows` in place of the earlier rows with their keys, all at once or not at all."""
+        if label == _COMPACTED:
+            raise ValueError(f"the label {label!r} is reserved")
+        self._write(self._typed(rows), label, replaced={})
+        while crowded := self._crowded():
+            self._write(self._current(list(crowded.values())), _COMPACTED, replaced=crowded)
+
+    def merge(self, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold already aggregated `rows` into the table, unless rows with this label have been folded in before.
+
+        `combine` receives `rows` together with the stored rows of the same bucket keys, and returns what to upsert.
+        Only the buckets of `rows` are read.
+        """
+        versions = list_versions(self.spark, self.root)
+        if any(version.label == label for version in versions):
+            logger.info("%s already holds %s", self.root, label)
+        elif not versions:
+            self.upsert(combine(rows), label)
+        else:
+            manifest = self._manifest()
+            with cached(self._typed(rows)) as rows:
+                # This also fills the cache, so Spark knows when the keys are few enough to broadcast.
+                touched = rows.agg(F.collect_set(self._bucket(len(manifest)))).first()[0]
+                if touched:
+                    stored = self._scan(manifest[bucket] for bucket in touched)
+                    self.upsert(combine(self._with_stored_rows(rows, stored)), label)
+
+    def _manifest(self) -> list[list[Part]]:
+        """The parts of each bucket, oldest first."""
+        versions = list_versions(self.spark, self.root)
+        if not versions:
+            return [[]] * (self.buckets or min(self.spark.sparkContext.defaultParallelism, MOST_DEFAULT_BUCKETS))
+        listed = json.loads(read_text(self.spark, f"{versions[-1].path(self.root)}/{_MANIFEST}"))
+        return [[Part(*part) for part in parts] for parts in listed]
+
+    def _crowded(self) -> dict[int, list[Part]]:
+        """The buckets whose newest parts are too many of one level, each with those parts."""
+        newest = (list(takewhile(lambda part: part.level == own[-1].level, own[::-1])) for own in self._manifest())
+        return {bucket: parts for bucket, parts in enumerate(newest) if len(parts) > self.compact_after}
+
+    def _write(self, rows: DataFrame, label: str, replaced: Mapping[int, list[Part]]) -> None:
+        manifest = self._manifest()
+
+        def write_manifest(version: Version) -> None:
+            written = set(list_folder(self.spark, version.path(self.root)))
+            for bucket, parts in enumerate(manifest):
+                if (name := f"{_BUCKET}={bucket}") in written:
+                    merged = replaced.get(bucket, [])
+                    new = Part(f"{version.path('')}/{name}", merged[0].level + 1 if merged else 0)
+                    manifest[bucket] = [*parts[: len(parts) - len(merged)], new]
+            write_text(self.spark, f"{version.path(self.root)}/{_MANIFEST}", json.dumps(manifest))
+
+        bucketed = rows.withColumn(_BUCKET, self._bucket(len(manifest)))
+        if len(manifest) > 1:
+            bucketed = bucketed.hint("rebalance", _BUCKET)
+        add_version(bucketed, self.root, label, [_BUCKET], write_manifest)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*(self.bucket_keys or self.keys)), F.lit(count))
+
+    def _scan(self, buckets: Iterable[list[Part]]) -> DataFrame:
+        folders = [self.root + part.folder for part in chain.from_iterable(buckets)]
+        if not folders:
+            return no_rows(self.spark, self.schema).withColumn("version", F.lit(0))
+        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*folders)
+
+    def _current(self, buckets: Sequence[list[Part]]) -> DataFrame:
+        rows = self._scan(buckets)
+        return (self._newest(rows) if any(len(parts) > 1 for parts in buckets) else rows).select(*self.schema.names)
+
+    def _with_stored_rows(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        by = self.bucket_keys or self.keys
+        related = stored.join(rows.select(F.struct(*by).alias("_key")), F.struct(*by) == F.col("_key"), "left_semi")
+        both = related.select(*self.schema.names, "version").unionByName(rows, allowMissingColumns=True)
+        # This one shuffle serves the choice of the newest rows and whatever `combine` groups by.
+        return self._newest(both.repartition(*by)).select(*self.schema.names)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows that a later version has replaced. Rows without a version stay."""
+        replaced = F.col("version") < F.max("version").over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_replaced", replaced).where(~F.col("_replaced").eqNullSafe(True))

@@ -9,20 +9,14 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.operators.rows import no_rows
-from tallybook.storage import cached, list_folder, touch
+from tallybook.storage import list_folder, touch
 
 logger = logging.getLogger(__name__)
 
-_COMPACTED = "_compacted"
-
 
 class Version(NamedTuple):
     """One change of a table. `attempt` keeps its folder apart from those of attempts that never finished."""
@@ -42,92 +36,22 @@ def list_versions(spark: SparkSession, root: str) -> list[Version]:
     return sorted(Version(int(number), label, attempt) for number, label, attempt in entries)
 
 
-def add_version(rows: DataFrame, root: str, label: str, partition_by: Sequence[str] = ()) -> list[Version]:
-    """Write `rows` as the next version under `root`, and return all versions."""
+def add_version(
+    rows: DataFrame,
+    root: str,
+    label: str,
+    partition_by: Sequence[str] = (),
+    before_commit: Callable[[Version], None] = lambda version: None,
+) -> None:
+    """Write `rows` as the next version under `root`. `before_commit` may add files to its folder before it counts."""
     if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
         raise ValueError(f"a label may hold only letters, digits, '_' and '-', not {label!r}")
     spark = rows.sparkSession
     earlier = list_versions(spark, root)
     version = Version(earlier[-1].number + 1 if earlier else 1, label, f"id-{uuid.uuid4().hex}")
     rows.write.partitionBy(*partition_by).parquet(version.path(root))
+    before_commit(version)
     if list_versions(spark, root) != earlier:
         raise RuntimeError(f"another writer changed {root} meanwhile, so {label} was not added")
     touch(spark, f"{root}/_log/{version.number}.{label}.{version.attempt}")
     logger.info("added %s to %s as version %d", label, root, version.number)
-    return [*earlier, version]
-
-
-def _since_compaction(versions: list[Version]) -> list[Version]:
-    first = max((version.number for version in versions if version.label == _COMPACTED), default=0)
-    return [version for version in versions if version.number >= first]
-
-
-@dataclass(frozen=True)
-class UpsertTable:
-    """A stored table in which new rows replace all earlier rows with the same `keys`; null keys are equal.
-
-    An upsert writes only the changed rows, so its cost doesn't depend on the table's size. Reading
-    keeps each key's newest rows. After `compact_after` upserts the current rows are written out as
-    one version, which bounds the work of a read.
-    """
-
-    spark: SparkSession
-    root: str
-    schema: StructType
-    keys: Sequence[str]
-    compact_after: int = 20
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        versions = _since_compaction(list_versions(self.spark, self.root))
-        if not versions:
-            return no_rows(self.spark, self.schema)
-        rows = self._scan(versions)
-        return (self._newest(rows) if len(versions) > 1 else rows).select(*self.schema.names)
-
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Store `rows` in place of the earlier rows with their keys, all at once or not at all."""
-        if label == _COMPACTED:
-            raise ValueError(f"the label {label!r} is reserved")
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if len(_since_compaction(add_version(typed, self.root, label))) > self.compact_after:
-            self.compact()
-
-    def merge(
-        self, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame], by: Sequence[str] | None = None
-    ) -> None:
-        """Fold already aggregated `rows` into the table, unless rows with this label have been folded in before.
-
-        `combine` receives `rows` together with the stored rows of the same keys, and returns what to upsert.
-        With `by`, some of the keys, it receives all stored rows that agree with `rows` in just those.
-        """
-        versions = list_versions(self.spark, self.root)
-        if any(version.label == label for version in versions):
-            logger.info("%s already holds %s", self.root, label)
-        elif not versions:
-            self.upsert(combine(rows), label)
-        else:
-            with cached(rows):
-                # Counting fills the cache, so Spark knows when the keys are few enough to broadcast.
-                if rows.count() > 0:
-                    self.upsert(combine(self._with_stored_rows(rows, versions, by or self.keys)), label)
-
-    def compact(self) -> None:
-        """Write the current rows as one version. Readers no longer open the folders of earlier ones."""
-        add_version(self.read(), self.root, _COMPACTED)
-
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(*(version.path(self.root) for version in _since_compaction(versions)))
-
-    def _with_stored_rows(self, rows: DataFrame, versions: list[Version], by: Sequence[str]) -> DataFrame:
-        touched = rows.select(F.struct(*by).alias("_key"))
-        stored = self._scan(versions).join(touched, F.struct(*by) == F.col("_key"), "left_semi")
-        both = stored.select(*self.schema.names, "version").unionByName(rows, allowMissingColumns=True)
-        # This one shuffle serves the choice of the newest rows and whatever `combine` groups by.
-        return self._newest(both.repartition(*by)).select(*self.schema.names)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        """Drop the rows that a later version has replaced. Rows without a version stay."""
-        replaced = F.col("version") < F.max("version").over(Window.partitionBy(*self.keys))
-        return rows.withColumn("_replaced", replaced).where(~F.col("_replaced").eqNullSafe(True))

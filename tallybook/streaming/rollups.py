@@ -17,26 +17,28 @@ from tallybook.functions.params import ENGAGEMENT_TIME, int_param
 from tallybook.operators.partitioning import fits_broadcast
 from tallybook.operators.rows import no_rows
 from tallybook.sources.events import PURCHASE, SESSION, USER, buyer_purchases, count_named, counts_by_name
-from tallybook.sources.versions import UpsertTable
+from tallybook.sources.upserts import UpsertTable
 from tallybook.storage import cached
 from tallybook.streaming.sinks import LiveTable, first_arrivals
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def _running_totals(totals: DataFrame, root: str, keys: Sequence[str]) -> LiveTable:
+def _running_totals(totals: DataFrame, root: str, keys: Sequence[str], buckets: int | None = None) -> LiveTable:
     """The stream's state holds the totals, and each batch stores those that changed."""
-    table = UpsertTable(totals.sparkSession, root, totals.schema, keys)
+    table = UpsertTable(totals.sparkSession, root, totals.schema, keys, buckets=buckets)
     return LiveTable(totals, table, table.upsert)
 
 
-def _distinct_totals(rows: DataFrame, root: str, keys: Sequence[str], as_totals: Step, add_up: Step) -> LiveTable:
+def _distinct_totals(
+    rows: DataFrame, root: str, keys: Sequence[str], as_totals: Step, add_up: Step, buckets: int | None = None
+) -> LiveTable:
     """The stream's state holds the rows seen, and each batch adds the totals of its new ones to the table.
 
     `as_totals` gives rows the table's columns, and `add_up` reduces such rows to one per key.
     """
     spark = rows.sparkSession
-    table = UpsertTable(spark, root, add_up(as_totals(no_rows(spark, rows.schema))).schema, keys)
+    table = UpsertTable(spark, root, add_up(as_totals(no_rows(spark, rows.schema))).schema, keys, buckets=buckets)
 
     def store(new_rows: DataFrame, label: str) -> None:
         with cached(new_rows):
@@ -54,7 +56,7 @@ def hourly_funnel(events: DataFrame, root: str) -> LiveTable:
         .groupBy(utc_hour("event_ts").alias("hour_start"))
         .agg(*counts_by_name(FUNNEL_COUNTS), money(total(purchase_cents("event_value"))).alias("revenue"))
     )
-    return _running_totals(totals, root, ["hour_start"])
+    return _running_totals(totals, root, ["hour_start"], buckets=1)
 
 
 def session_rollup(events: DataFrame, root: str) -> LiveTable:
@@ -112,4 +114,4 @@ def segment_sales(transactions: DataFrame, cards: DataFrame, root: str) -> LiveT
         return rows.groupBy(*SEGMENT_COLUMNS).agg(*sums)
 
     lines = transactions.where(has(CARD)).select(*TILL_COLUMNS)
-    return _distinct_totals(lines, root, SEGMENT_COLUMNS, as_totals, add_up)
+    return _distinct_totals(lines, root, SEGMENT_COLUMNS, as_totals, add_up, buckets=1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.session import apply_defaults
-from tallybook.sources.versions import UpsertTable
+from tallybook.sources.upserts import UpsertTable
 
 # A row counts however late it comes, so no watermark trims the state. RocksDB keeps it on disk, off the heap.
 STATE_SETTINGS = {
@@ -19,6 +19,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+DEDUPLICATION_LANES = 256
 
 
 @contextmanager
@@ -67,9 +68,10 @@ class LiveTable:
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the micro-batch in which it first arrives.
 
-    dropDuplicates would send every copy of a row to the one task that holds its state. As an aggregation,
-    copies merge before the shuffle. The current time is fixed per micro-batch and the same on a replay, so
-    a row is new exactly when all its sightings share it.
+    Whether a row is new is decided by the stream's stored state alone. Copies first meet within one of several
+    lanes, so that a row which makes up much of the stream doesn't all go to the one task that holds its state.
     """
-    sightings = stream.withColumn("_seen", F.current_timestamp()).groupBy(*stream.columns)
-    return sightings.agg((F.min("_seen") == F.max("_seen")).alias("_new")).where("_new").drop("_new")
+    # State compares bytes, and adding zero turns -0.0 into 0.0.
+    signless = {name: F.col(name) + 0.0 for name, kind in stream.dtypes if kind == "double"}
+    in_lanes = stream.withColumns({**signless, "_lane": F.spark_partition_id() % DEDUPLICATION_LANES})
+    return in_lanes.dropDuplicates().drop("_lane").dropDuplicates()

@@ -1,8 +1,8 @@
 """Publishing, versioned tables, daily shards and serial ids."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
-from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook import storage
+from tallybook.analytics.eventlog import shard_summary
 from tallybook.functions.columns import ascending
 from tallybook.sources import serial, shards, versions
 from tallybook.sources.events import DayRange
 from tallybook.sources.schemas import SchemaMismatch, require_schema
-from tallybook.sources.versions import UpsertTable, Version, list_versions
+from tallybook.sources.upserts import UpsertTable
+from tallybook.sources.versions import Version, list_versions
 from tests.odd_tables import event
 from tests.support import assert_rows, failing
 
@@ -25,10 +27,18 @@ def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert folder != storage.scratch_folder(spark, "trial")
 
 
-def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
-        storage.scratch_folder(cluster, "trial")
+def test_without_a_checkpoint_folder_scratch_lies_in_the_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(storage, "CHECKPOINT_SETTING", "a.setting.that.is.not.set")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", Mock(side_effect=AssertionError))
+    assert storage.scratch_folder(spark, "trial").startswith(spark.conf.get(storage.WAREHOUSE_SETTING))
+
+
+def test_scratch_space_removes_its_own_tables_only(spark):
+    with storage.scratch_space(spark, "trial") as store:
+        step = store(spark.range(3, numPartitions=1))
+        [step_file], result = step.inputFiles(), storage.materialize(step, "trial")
+    assert not storage.exists(spark, step_file) and result.count() == 3
 
 
 def test_a_failed_publish_leaves_nothing_at_the_path(spark, tmp_path):
@@ -58,7 +68,8 @@ class TestUpsertTable:
 
     @pytest.fixture
     def stored(self, spark, tmp_path):
-        return UpsertTable(spark, str(tmp_path / "a table"), StructType.fromDDL(self.SCHEMA), ["k"], compact_after=3)
+        schema = StructType.fromDDL(self.SCHEMA)
+        return UpsertTable(spark, str(tmp_path / "a table"), schema, ["k"], buckets=1, compact_after=3)
 
     @pytest.fixture
     def rows(self, spark):
@@ -80,6 +91,30 @@ class TestUpsertTable:
         assert_rows(stored.read(), [(None, 5), *((label, 1) for label in "abcde")])
         assert len({Path(name).parent for name in stored.read().inputFiles()}) == 2
 
+    def test_a_change_reads_and_compacts_only_its_own_bucket(self, stored, rows):
+        replace(stored, buckets=4).upsert(rows(*((str(key), 1) for key in range(40))), "everyone")
+        stored.merge(rows(("7", 1)), "first", self.add_up)
+        [own] = {path.name for path in Path(stored.root).glob("version=2/*/key_bucket=*")}
+        others = [path for path in Path(stored.root).glob("version=1/*/*/*.parquet") if path.parent.name != own]
+        contents = [path.read_bytes() for path in others]
+        for path in others:
+            # Damaged on purpose: any read of another bucket would now fail.
+            path.write_bytes(b"damaged")
+        for label in ("second", "third", "fourth"):
+            stored.merge(rows(("7", 1)), label, self.add_up)
+        for path, content in zip(others, contents):
+            path.write_bytes(content)
+        assert len(others) == 3 and {path.name for path in Path(stored.root).glob("version=[2-9]/*/key*")} == {own}
+        assert len(stored.read().inputFiles()) == 3 + 2
+        assert_rows(stored.read(), [(str(key), 5 if key == 7 else 1) for key in range(40)])
+
+    def test_compaction_leaves_rows_that_are_already_merged_alone(self, spark, stored, rows):
+        for number in range(8):
+            stored.upsert(rows((str(number), number), ("same", number)), f"change-{number}")
+        compactions = [version for version in list_versions(spark, stored.root) if version.label == "_compacted"]
+        assert [spark.read.parquet(version.path(stored.root)).count() for version in compactions] == [5, 5]
+        assert_rows(stored.read(), [("same", 7), *((str(number), number) for number in range(8))])
+
     def test_rows_written_just_before_a_stop_are_ignored(self, spark, stored, rows, monkeypatch):
         stored.merge(rows(("a", 1)), "first", self.add_up)
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -127,6 +162,20 @@ class TestShards:
         assert users(in_range) == ["d", "e"] and len(in_range.inputFiles()) == 2
         assert users(shards.read_shards(spark, root, DayRange(date(2022, 1, 1), date(2022, 1, 1)))) == []
 
+    @pytest.mark.parametrize("delivery", ["history", "another-name"])
+    def test_loading_a_day_or_everything_again_changes_nothing(self, spark, table, tmp_path, delivery):
+        undated = [event(user, "x", "2021-01-01", event_date=day) for user, day in [("a", ""), ("a", ""), (None, None)]]
+        log = table("web_events", [event("a", "x", "2021-01-01"), event("b", "x", "2021-01-02"), *undated])
+        root = str(tmp_path)
+
+        def summary():
+            return shard_summary(shards.read_shards(spark, root).union(shards.read_quarantine(spark, root)))
+
+        shards.load_shards(log, root, "history")
+        for again in (log.where("event_date = '20210102'"), log, table("web_events", undated[:1])):
+            shards.load_shards(again, root, delivery)
+            assert_rows(summary().select(F.dayofmonth("shard_date"), "row_count"), [(None, 3), (1, 1), (2, 1)])
+
 
 class TestSerialTables:
     def test_ids_continue_and_earlier_rows_stay(self, spark, tmp_path):

@@ -11,7 +11,8 @@ from tallybook.sources.events import flatten
 from tallybook.sources.tables import read_table, stream_table, table_path
 from tallybook.streaming import rollups
 from tallybook.streaming.sinks import STATE_SETTINGS
-from tests.support import assert_matches_sql
+from tests.odd_tables import event, write_tables
+from tests.support import assert_matches_sql, assert_rows
 
 EVENT_ROLLUPS = {
     "stream_hourly_funnel": rollups.hourly_funnel,
@@ -68,3 +69,12 @@ def test_lines_are_remembered_even_when_no_card_is_known(spark, odd_dir, empty_d
     lines = stream_table(spark, odd_dir, "store_transactions", files_per_batch=2)
     cards = read_table(spark, empty_dir, "loyalty_cards")
     assert rollups.segment_sales(lines, cards, str(tmp_path)).catch_up().isEmpty()
+
+
+def test_repeats_are_known_from_state_and_not_from_the_clock(spark, tmp_path, capsys):
+    resent = [event("a", "purchase", "2021-01-01", amount=amount) for amount in (0.0, -0.0, None, 2.5) * 3]
+    stream = stream_table(spark, write_tables(tmp_path, {"web_events": resent}), "web_events", files_per_batch=1)
+    live = rollups.buyer_totals(flatten(stream), str(tmp_path / "totals"))
+    live.changes.explain(extended=True)
+    assert "current_" not in capsys.readouterr().out
+    assert_rows(live.catch_up().select("purchases", "revenue"), [(3, 2.5)])
