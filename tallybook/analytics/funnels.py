@@ -1,14 +1,18 @@
 """Funnels: from selecting an item to buying it, and through the steps of onboarding."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.columns import has
-from tallybook.functions.dates import day_of, period_start
+from tallybook.functions.columns import has, or_zero
+from tallybook.functions.dates import MICROS_PER_HOUR, day_of, period_start, utc_period
+from tallybook.operators.joins import lookup_join
+from tallybook.operators.quantiles import weighted_median
 from tallybook.operators.rows import with_empty_groups
 from tallybook.sources.events import ADD_TO_CART, PURCHASE, SELECT_ITEM, USER, VIEW_ITEM, named
+from tallybook.storage import materialize
 
 # The steps of each funnel in order. The item funnel maps the name of each count to its event.
 ITEM_STEPS = {"selected": SELECT_ITEM, "viewed": VIEW_ITEM, "carted": ADD_TO_CART, "purchased": PURCHASE}
@@ -22,25 +26,38 @@ ONBOARDING_STEPS = (
 )
 
 
-def item_flags(events: DataFrame, steps: Mapping[str, str] = ITEM_STEPS) -> DataFrame:
-    """One row per item of each funnel event, with a 0/1 column per step, for a funnel filterable by item_name."""
+def most_purchased_item(events: DataFrame) -> DataFrame:
+    """The item_name that purchases list most often, as one row or none. Ties go to the first name."""
+    entries = events.where(named(PURCHASE)).select(F.explode("items.item_name").alias("item_name")).dropna()
+    return entries.groupBy("item_name").count().orderBy(F.desc("count"), "item_name").limit(1).select("item_name")
+
+
+def item_flags(events: DataFrame, steps: Mapping[str, str] = ITEM_STEPS, item: Column | str | None = None) -> DataFrame:
+    """One row per item of each funnel event, or only for one `item`, with a 0/1 column per step."""
     flags = [named(step).cast("int").alias(step) for step in steps.values()]
-    return events.where(named(*steps.values())).select(
+    entries = events.where(named(*steps.values())).select(
         USER, F.explode("items.item_name").alias("item_name"), "event_name", *flags
     )
+    return entries if item is None else entries.where(F.col("item_name") == item)
 
 
-def closed_item_funnel(events: DataFrame, steps: Mapping[str, str] = ITEM_STEPS) -> DataFrame:
+def closed_item_funnel(
+    events: DataFrame, steps: Mapping[str, str] = ITEM_STEPS, item: Column | str | None = None
+) -> DataFrame:
     """The users who reach each step, which takes that step and all earlier ones, in any order in time.
 
     Scope "item" has a row per item, judged on the events that list it. In the one row of scope "all",
-    the steps may concern different items.
+    the steps may concern different items. With an `item`, no other counts in either scope.
     """
+    names = F.col("items.item_name")
+    if item is not None:
+        events, names = events.where(F.array_contains(names, item)), F.array(F.lit(item))
     # The null that is put before each event's item names stands for the whole shop.
-    scopes = F.concat(F.array(F.lit(None).cast("string")), F.col("items.item_name"))
+    scopes = F.concat(F.array(F.lit(None).cast("string")), names)
     entries = (
         events.where(named(*steps.values()) & has(USER) & (F.array_size("items.item_name") > 0))
-        .select(USER, "event_name", F.posexplode(scopes).alias("entry", "item_name"))
+        .withColumn("scopes", scopes)
+        .select(USER, "event_name", F.posexplode("scopes").alias("entry", "item_name"))
         .where((F.col("entry") == 0) | has("item_name"))
     )
     taken = entries.groupBy("item_name", USER).agg(*(F.max(named(step)).alias(name) for name, step in steps.items()))
@@ -60,3 +77,53 @@ def step_pivot(
     counts = [F.count_if(F.col(step) == name).alias(name.replace("-", "_")) for name in steps]
     start = period_start(day_of(activity, time), period).alias(f"event_{period}")
     return activity.where(has(time)).groupBy(start).agg(*counts)
+
+
+def step_arrivals(activity: DataFrame, steps: Sequence[str] = ONBOARDING_STEPS) -> DataFrame:
+    """Per user and step reached: cohort_month, step_no, when it was `reached`, and the `micros` since the step before.
+
+    A step is reached at its first event that doesn't precede the step before. Each step is one join and one
+    minimum, so no user's events have to meet in a task.
+    """
+    events = activity.where(F.col("event").isin(*steps) & has("user_id", "event_timestamp"))
+    events = materialize(events.select("user_id", "event", F.col("event_timestamp").alias("taken")), "step-events")
+    first = F.min("taken")
+    starts = events.where(F.col("event") == steps[0]).groupBy("user_id")
+    cohort = utc_period(first, "month").alias("cohort_month")
+    arrivals = [materialize(starts.agg(cohort, first.alias("reached"), F.lit(0).alias("micros")), "arrivals")]
+    for step in steps[1:]:
+        following = (
+            lookup_join(events.where(F.col("event") == step), arrivals[-1], "user_id")
+            .where(F.col("taken") >= F.col("reached"))
+            .groupBy("user_id", "cohort_month")
+            .agg(first.alias("reached"), F.min(F.unix_micros("taken") - F.unix_micros("reached")).alias("micros"))
+        )
+        arrivals.append(materialize(following, "arrivals"))
+    return reduce(DataFrame.union, (own.withColumn("step_no", F.lit(number)) for number, own in enumerate(arrivals, 1)))
+
+
+def journey_times(activity: DataFrame, steps: Sequence[str] = ONBOARDING_STEPS) -> DataFrame:
+    """Per monthly cohort and step: the users who reach it, and the median hours they took from the step before.
+
+    step_pct sets the users against those of the step before, and overall_pct against those of the first.
+    """
+    arrivals = step_arrivals(activity, steps).withColumn("users", F.lit(1))
+    medians = weighted_median(arrivals, "micros", "users", ["cohort_month", "step_no"])
+    by_step = F.map_from_entries(F.collect_list(F.struct("step_no", F.struct("total_weight", "median"))))
+    rows = (
+        medians.groupBy("cohort_month")
+        .agg(by_step.alias("by_step"))
+        .select("cohort_month", "by_step", F.posexplode(F.lit(list(steps))).alias("before", "step"))
+    )
+    before = F.col("before")
+    own, previous, first = (F.try_element_at("by_step", number) for number in (before + 1, before, F.lit(1)))
+    users = or_zero(own["total_weight"])
+    return rows.select(
+        "cohort_month",
+        (before + 1).alias("step_no"),
+        "step",
+        users.alias("users"),
+        (100 * users / previous["total_weight"]).alias("step_pct"),
+        (100 * users / first["total_weight"]).alias("overall_pct"),
+        F.when(before > 0, own["median"] / MICROS_PER_HOUR).alias("median_hours"),
+    )

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tallybook.functions.columns import ascending, descending, has, total
 from tallybook.functions.dates import serial_date
 from tallybook.functions.exact import cents, money, money_total
-from tallybook.operators.joins import lookup_join
+from tallybook.operators.joins import lookup_join, with_totals
 from tallybook.operators.ordering import top_rows, top_rows_per_group, with_position
 from tallybook.operators.profiling import key_coverage
 from tallybook.operators.rows import COPIES, count_copies
 from tallybook.operators.series import fill_short_gaps, trailing_days
+from tallybook.storage import materialize
 
 CARD = "lylty_card_nbr"
 TILL_COLUMNS = ("date_serial", "store_nbr", CARD, "prod_name", "prod_qty", "tot_sales")
@@ -87,6 +88,35 @@ def segment_sales(lines: DataFrame, segments: Mapping[str, str] = SEGMENTS) -> D
     return members.where(has("segment")).groupBy("dimension", "segment").agg(*sales_measures())
 
 
+def sales_drivers(lines: DataFrame) -> DataFrame:
+    """Each tier's, life stage's, product's and store's sales as customers times frequency, quantity and price.
+
+    Each of the three also comes as an index, where 1 is the whole chain. Lines need a quantity and an amount.
+    """
+    dimensions = {**SEGMENTS, "product": "prod_name", "store": "store_nbr"}
+    members = [F.col(name).cast("string").alias(dimension) for dimension, name in dimensions.items()]
+    sums = (
+        lines.where(has("prod_qty", "tot_sales"))
+        .withColumn("cents", cents("tot_sales"))
+        .unpivot([CARD, "prod_qty", "cents"], [*members, F.lit("").alias("chain")], "dimension", "member")
+        .where(has("member"))
+        .groupBy("dimension", "member")
+        .agg(
+            F.count_distinct(CARD).alias("customers"),
+            F.sum("prod_qty").alias("units"),
+            money(F.sum("cents")).alias("total_sales"),
+            (F.count("*") / F.count_distinct(CARD)).alias("lines_per_customer"),
+            (F.sum("prod_qty") / F.count("*")).alias("units_per_line"),
+            F.try_divide(money(F.sum("cents")), F.sum("prod_qty")).alias("price_per_unit"),
+        )
+    )
+    sums, is_chain = materialize(sums, "sales-drivers"), F.col("dimension") == "chain"
+    factors = {"frequency": "lines_per_customer", "quantity": "units_per_line", "price": "price_per_unit"}
+    chain = sums.where(is_chain).select(*(F.col(name).alias(factor) for factor, name in factors.items()))
+    indexes = (F.try_divide(name, factor).alias(f"{factor}_index") for factor, name in factors.items())
+    return with_totals(sums.where(~is_chain), chain).select(*sums.columns, *indexes)
+
+
 def largest_lines(lines: DataFrame, k: int = 15) -> DataFrame:
     """The `k` lines with the highest amounts, to inspect outliers. The other columns settle ties."""
     others = [name for name in lines.columns if name != "tot_sales"]

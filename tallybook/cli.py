@@ -33,7 +33,8 @@ TILL_STREAM = "segment-sales"
 
 def report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named report on a data folder, and show or publish its result."""
-    result = catalog.all_reports()[args.name](spark, args.data_dir)
+    chosen = {"days": args.days and DayRange(*args.days), "item": args.item, "buyer": args.buyer, "month": args.month}
+    result = catalog.run_report(spark, args.name, args.data_dir, **chosen)
     if args.out:
         return publish(result, args.out)
     return result.orderBy(*ascending(*result.columns[:3]))
@@ -108,6 +109,11 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     return live.table.read()
 
 
+def year_and_month(text: str) -> date:
+    """The first day of a month written as YYYY-MM."""
+    return date.fromisoformat(f"{text}-01")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The command line's grammar: one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tallybook", description=__doc__)
@@ -129,6 +135,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     reports = command(report, "data_dir", names=list(catalog.all_reports()))
     reports.add_argument("--out", help="publish the result as a new Parquet table here")
+    reports.add_argument("--days", **days | {"required": False}, help="the days to cover instead of the usual ones")
+    reports.add_argument("--item", help="the one item to follow through a funnel")
+    reports.add_argument("--buyer", help="the buyer whose history to show")
+    reports.add_argument("--month", type=year_and_month, metavar="YYYY-MM", help="the month whose cohort to follow")
     loads = command(load_shards, "log", "table")
     loads.add_argument("--delivery", **delivery)
     loads.add_argument("--daily-files", action="store_true", help="each file holds about one day, so skip the shuffle")
@@ -156,7 +166,8 @@ def print_reports() -> None:
     for subject in catalog.SUBJECTS:
         print(subject)
         for name, function in catalog.subject_reports(subject).items():
-            print(f"  {name}: {function.__doc__}")
+            options = "".join(f" [--{argument}]" for argument in catalog.report_arguments(function))
+            print(f"  {name}: {function.__doc__}{options}")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

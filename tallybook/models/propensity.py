@@ -2,20 +2,16 @@
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import has, total
 from tallybook.functions.dates import utc_day
 from tallybook.functions.params import ENGAGEMENT_TIME, int_param
+from tallybook.models.logistic import fit_chance, stepped_log
 from tallybook.sources.events import PAGE_VIEW, PURCHASE, SESSION, VIEW_ITEM, count_named, named
 from tallybook.storage import materialize
 
-# Just enough shrinkage to keep the weights finite when a feature separates the outcomes perfectly.
-REGULARIZATION = 1e-3
-
 
 def session_browsing(events: DataFrame, test_from: date) -> DataFrame:
     """Per session: page and item views, the time engaged on them, whether it purchased, and its fold.
@@ -36,33 +32,12 @@ def session_browsing(events: DataFrame, test_from: date) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    """Doing a thing at all says more than doing more of it, so each figure gives a flag and a logarithm.
-
-    The logarithms move in steps of 0.05, which lets any number of sessions merge into few training rows.
-    """
-    figures = [F.col("page_views"), F.col("item_views"), F.greatest("browse_msec", F.lit(0)) / 1000]
-    logarithms = [F.rint(F.log1p(figure) * 20) / 20 for figure in figures]
-    return logarithms + [(figure > 0).cast("double") for figure in figures]
-
-
-def fit_score(training: DataFrame) -> Column:
-    """Learn from `session_browsing` rows an expression for the chance of a purchase.
-
-    If the rows don't show both outcomes, the chance is their smoothed purchase rate.
-    """
-    features, label = _features(), F.col("purchased").cast("double").alias("label")
-    merged = training.groupBy(F.array(*features).alias("features"), label).agg(F.count("*").alias("sessions"))
-    examples = materialize(merged, "examples").withColumn("features", array_to_vector(F.col("features")))
-    sessions, buying = examples.agg(total("sessions"), total(F.col("sessions") * F.col("label"))).first()
-    if buying in (0, sessions):
-        return F.lit((buying + 1) / (sessions + 2))
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="sessions", regParam=REGULARIZATION, tol=1e-3)
-    model = regression.fit(examples)
-    log_odds = sum((float(weight) * x for weight, x in zip(model.coefficients, features)), F.lit(model.intercept))
-    return 1 / (1 + F.exp(-log_odds))
+    """Doing a thing at all says more than doing more of it, so each figure gives a flag and a logarithm."""
+    figures = [F.col("page_views"), F.col("item_views"), F.col("browse_msec") / 1000]
+    return [*map(stepped_log, figures), *(figure > 0 for figure in figures)]
 
 
 def purchase_propensity(events: DataFrame, test_from: date) -> DataFrame:
     """`session_browsing` with a `score` from 0 to 1 that is learned from the training fold alone."""
     sessions = materialize(session_browsing(events, test_from), "sessions")
-    return sessions.withColumn("score", fit_score(sessions.where(F.col("fold") == "train")))
+    return sessions.withColumn("score", fit_chance(sessions.where(F.col("fold") == "train"), _features(), "purchased"))

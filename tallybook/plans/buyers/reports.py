@@ -2,99 +2,103 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallybook.analytics import buyers, lifetime
 from tallybook.models.forecast import forecast_buyers
 from tallybook.models.segments import value_segments
 from tallybook.operators.sketches import percentiles
 from tallybook.plans.settings import HOLDOUT_MONTH
-from tallybook.sources.events import USER, read_events
+from tallybook.sources.events import USER, DayRange, read_events
 
 
-def top_users_by_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_users_by_purchases(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """The twenty visitors who purchased most often; those who never did take part with 0."""
-    return buyers.top_visitors_by_purchases(read_events(spark, data_dir))
+    return buyers.top_visitors_by_purchases(read_events(spark, data_dir, days))
 
 
-def top_buyers_by_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_buyers_by_purchases(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """The twenty buyers who purchased most often, with their revenue."""
-    return buyers.top_buyers(read_events(spark, data_dir), by="purchases")
+    return buyers.top_buyers(read_events(spark, data_dir, days), by="purchases")
 
 
-def top_buyers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_buyers_by_revenue(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """The twenty buyers with the highest revenue, with how often they purchased."""
-    return buyers.top_buyers(read_events(spark, data_dir), by="revenue")
+    return buyers.top_buyers(read_events(spark, data_dir, days), by="revenue")
 
 
-def top_buyer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty latest purchases, items included, of the buyer with the highest revenue."""
-    events = read_events(spark, data_dir)
-    return buyers.purchase_history(events, buyers.top_buyers(events, by="revenue", k=1).select(USER).scalar())
+def top_buyer_history(
+    spark: SparkSession, data_dir: str, days: DayRange | None = None, buyer: Column | str | None = None
+) -> DataFrame:
+    """The twenty latest purchases, items included, of one buyer: usually the one with the highest revenue."""
+    events = read_events(spark, data_dir, days)
+    if buyer is None:
+        buyer = buyers.top_buyers(events, by="revenue", k=1).select(USER).scalar()
+    return buyers.purchase_history(events, buyer)
 
 
-def customer_purchase_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_purchase_cards(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """A card for every customer that lists their purchases in order, with time, place, amount and channel."""
-    return buyers.customer_cards(read_events(spark, data_dir))
+    return buyers.customer_cards(read_events(spark, data_dir, days))
 
 
-def purchase_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_extremes(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """The record lifetime value and purchase with their holders, and the purchases on either side of 100."""
-    return buyers.purchase_extremes(read_events(spark, data_dir))
+    return buyers.purchase_extremes(read_events(spark, data_dir, days))
 
 
-def buyer_item_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_item_spend(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """How many units each buyer bought, what they were worth and what share of all item value that is."""
-    return buyers.item_spend(read_events(spark, data_dir))
+    return buyers.item_spend(read_events(spark, data_dir, days))
 
 
-def customer_activity_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_activity_comparison(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """How numerous and how active customers are next to visitors who have spent nothing so far."""
-    return buyers.customer_activity(read_events(spark, data_dir))
+    return buyers.customer_activity(read_events(spark, data_dir, days))
 
 
-def buyer_mix_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_mix_by_segment(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """How buyers and never-buyers divide over countries and over device categories."""
-    return buyers.buyer_mix(read_events(spark, data_dir), {"country": "country", "device": "device_category"})
+    return buyers.buyer_mix(read_events(spark, data_dir, days), {"country": "country", "device": "device_category"})
 
 
-def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_first_purchase(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """How many days each buyer took from first visit to first purchase, and the mean of all."""
-    return buyers.time_to_first_purchase(read_events(spark, data_dir))
+    return buyers.time_to_first_purchase(read_events(spark, data_dir, days))
 
 
-def ltv_forecast_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_forecast_inputs(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """What a lifetime-value model needs of each repeat buyer: frequency, recency, tenure and spend."""
-    return lifetime.ltv_features(read_events(spark, data_dir))
+    return lifetime.ltv_features(read_events(spark, data_dir, days))
 
 
-def ltv_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_distribution(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """The lifetime value of the top fifth of buyers and of the rest, with its mean and medians."""
-    return lifetime.ltv_distribution(read_events(spark, data_dir))
+    return lifetime.ltv_distribution(read_events(spark, data_dir, days))
 
 
-def buyer_ltv_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_ltv_tiles(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Each buyer's lifetime value and which of 100 equal tiles it puts them in, to pick audiences by value."""
-    return lifetime.ltv_tiles(read_events(spark, data_dir))
+    return lifetime.ltv_tiles(read_events(spark, data_dir, days))
 
 
-def pareto_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def pareto_revenue_share(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Whether the 80/20 rule holds: how much of the revenue the best fifth of buyers made."""
-    return lifetime.pareto_share(read_events(spark, data_dir))
+    return lifetime.pareto_share(read_events(spark, data_dir, days))
 
 
-def approx_ltv_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ltv_percentiles(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """The 99 percentiles of buyers' lifetime value, from a sketch instead of a sort."""
-    values = lifetime.buyer_ltv(read_events(spark, data_dir))
+    values = lifetime.buyer_ltv(read_events(spark, data_dir, days))
     return percentiles(values, "ltv").withColumnRenamed("value_count", "buyers")
 
 
-def buyer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_value_segments(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Every buyer's recency, frequency and spend, and which of four learned segments they belong to."""
-    return value_segments(read_events(spark, data_dir))
+    return value_segments(read_events(spark, data_dir, days))
 
 
-def ltv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_forecast(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """What each buyer of 2020 was expected to buy in January 2021, and what they did buy."""
     history_end = HOLDOUT_MONTH.first - timedelta(days=1)
-    return forecast_buyers(read_events(spark, data_dir), history_end, (HOLDOUT_MONTH.last - history_end).days)
+    return forecast_buyers(read_events(spark, data_dir, days), history_end, (HOLDOUT_MONTH.last - history_end).days)

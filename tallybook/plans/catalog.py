@@ -8,9 +8,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-Report = Callable[[SparkSession, str], DataFrame]
+# A function of a session and a data folder. Any further parameters have a usual value.
+Report = Callable[..., DataFrame]
 
-SUBJECTS = ("eventlog", "shop", "buyers", "traffic", "cohorts", "revenue", "ads", "retail", "listings", "streams")
+SUBJECTS = tuple("eventlog shop buyers traffic cohorts revenue ads retail listings streams requests".split())
 
 
 def subject_reports(subject: str) -> dict[str, Report]:
@@ -28,6 +29,22 @@ def all_reports() -> dict[str, Report]:
     return {name: report for subject in SUBJECTS for name, report in subject_reports(subject).items()}
 
 
+def report_arguments(report: Report) -> list[str]:
+    """What may be chosen for a report: any of days, item, buyer and month."""
+    return list(inspect.signature(report).parameters)[2:]
+
+
+def run_report(spark: SparkSession, name: str, data_dir: str, **arguments: object) -> DataFrame:
+    """Run a report by its name. An argument that is left out or None keeps the report's usual value."""
+    report = all_reports().get(name)
+    if report is None:
+        raise ValueError(f"there is no report named {name}")
+    chosen = {argument: value for argument, value in arguments.items() if value is not None}
+    if unknown := sorted(chosen.keys() - report_arguments(report)):
+        raise ValueError(f"{name} takes no {' or '.join(unknown)}")
+    return report(spark, data_dir, **chosen)
+
+
 def sql_definition(name: str) -> str | None:
     """A report's result stated independently in DuckDB SQL over the input tables; None if it has no such statement.
 

@@ -1,33 +1,35 @@
 """Cohorts, retention, onboarding and activity."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.analytics import activity, funnels, lifetime
 from tallybook.operators import cohorts
 from tallybook.plans.settings import RETENTION_WEEKS, TRACKED_COHORT_MONTH
-from tallybook.sources.events import USER, read_events
+from tallybook.sources.events import USER, DayRange, read_events
 from tallybook.sources.tables import read_table
 
 
-def weekly_cohort_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_cohort_index(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Every shop event with its week, its visitor's first week and the number of weeks between them."""
-    return cohorts.cohort_index(read_events(spark, data_dir), USER, "event_ts", "week")
+    return cohorts.cohort_index(read_events(spark, data_dir, days), USER, "event_ts", "week")
 
 
-def weekly_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_retention_matrix(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """How many of each week's new visitors were active in that week and in each of the next thirteen."""
-    return cohorts.retention_matrix(read_events(spark, data_dir), USER, "event_ts", "week", RETENTION_WEEKS)
+    return cohorts.retention_matrix(read_events(spark, data_dir, days), USER, "event_ts", "week", RETENTION_WEEKS)
 
 
-def cohort_ltv_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_ltv_weekly(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """The lifetime, revenue per buyer and lifetime value of each week's first-time buyers."""
-    return lifetime.cohort_ltv(read_events(spark, data_dir), "week")
+    return lifetime.cohort_ltv(read_events(spark, data_dir, days), "week")
 
 
-def single_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What share of the accounts active in March 2022 was active in every other month."""
+def single_cohort_retention(spark: SparkSession, data_dir: str, month: date = TRACKED_COHORT_MONTH) -> DataFrame:
+    """What share of the accounts active in one month, usually March 2022, was active in every other month."""
     events = read_table(spark, data_dir, "product_events")
-    return cohorts.cohort_retention(events, "user_id", "event_timestamp", "month", TRACKED_COHORT_MONTH)
+    return cohorts.cohort_retention(events, "user_id", "event_timestamp", "month", month)
 
 
 def monthly_cohort_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,11 @@ def onboarding_step_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.step_pivot(read_table(spark, data_dir, "product_events"), "event_timestamp", "event")
 
 
+def onboarding_journey_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each month's new accounts drop out of onboarding, and how long each step takes them."""
+    return funnels.journey_times(read_table(spark, data_dir, "product_events"))
+
+
 def rolling_post_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's daily posts, smoothed over three posting days and over three calendar days."""
     return activity.rolling_posts(read_table(spark, data_dir, "product_events"))

@@ -25,21 +25,21 @@ def event_shard_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return eventlog.shard_summary(read_shards(spark, root).union(read_quarantine(spark, root)))
 
 
-def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_events(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Every event as one flat row with real dates and timestamps, its session id and its number of items."""
-    return read_events(spark, data_dir).drop("items", PARAMS).withColumnRenamed(USER, "user_id")
+    return read_events(spark, data_dir, days).drop("items", PARAMS).withColumnRenamed(USER, "user_id")
 
 
-def bi_event_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def bi_event_extract(spark: SparkSession, data_dir: str, days: DayRange = settings.YEAR_2021) -> DataFrame:
     """The published extract of 2021's funnel events for reporting tools."""
     path = f"{scratch_folder(spark, 'extract')}/events"
-    return publish_extract(read_table(spark, data_dir, "web_events"), path, settings.YEAR_2021)
+    return publish_extract(read_table(spark, data_dir, "web_events"), path, days)
 
 
-def dashboard_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_tables_refresh(spark: SparkSession, data_dir: str, days: DayRange = settings.YEAR_2020) -> DataFrame:
     """Publish the four dashboard tables for 2020, and count the rows of each."""
     folder = scratch_folder(spark, "dashboard")
-    return refresh_dashboard(spark, table_path(data_dir, "web_events"), folder, settings.YEAR_2020)
+    return refresh_dashboard(spark, table_path(data_dir, "web_events"), folder, days)
 
 
 def late_event_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,25 +51,25 @@ def late_event_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_daily_totals(spark, root)
 
 
-def event_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_name_counts(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Events and distinct visitors per event name and in all, with the number of events in 2020."""
-    return eventlog.event_counts(read_events(spark, data_dir), settings.YEAR_2020)
+    return eventlog.event_counts(read_events(spark, data_dir, days), settings.YEAR_2020)
 
 
-def user_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_visit_counts(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """How many pages each visitor viewed and how many sessions they started."""
     counted = {"page_views": PAGE_VIEW, "session_starts": SESSION_START}
-    return eventlog.user_event_counts(read_events(spark, data_dir), counted)
+    return eventlog.user_event_counts(read_events(spark, data_dir, days), counted)
 
 
-def purchase_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_count_reconciliation(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Four counts of purchases, one per money field, which show how far those fields disagree."""
-    return eventlog.reconcile_purchase_counts(read_events(spark, data_dir))
+    return eventlog.reconcile_purchase_counts(read_events(spark, data_dir, days))
 
 
-def engaged_slot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def engaged_slot_audit(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Per session, whether the tracker sent the engagement flag as text, integer or floating point."""
-    return eventlog.flag_slot_audit(read_events(spark, data_dir), SESSION_ENGAGED)
+    return eventlog.flag_slot_audit(read_events(spark, data_dir, days), SESSION_ENGAGED)
 
 
 def events_missing_session(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,30 +78,30 @@ def events_missing_session(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.select("event_date", "event_timestamp", "event_name", USER, "cause")
 
 
-def nest_user_day_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def nest_user_day_events(spark: SparkSession, data_dir: str, days: DayRange = settings.FIRST_DAYS_OF_2021) -> DataFrame:
     """One row per visitor and day with that day's events as an ordered list, for the first five shards of 2021."""
-    return eventlog.user_day_events(read_events(spark, data_dir, settings.FIRST_DAYS_OF_2021))
+    return eventlog.user_day_events(read_events(spark, data_dir, days))
 
 
-def user_day_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_day_event_pages(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """The whole log nested by visitor and day in pages of 100 events, so that no row grows with a busy visitor."""
-    return eventlog.user_day_events(read_events(spark, data_dir), page_size=100)
+    return eventlog.user_day_events(read_events(spark, data_dir, days), page_size=100)
 
 
-def report_clock_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_clock_stamp(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Every event on the local clock, stamped with the date of a report taken at the log's last instant."""
-    events = read_events(spark, data_dir).select(USER, "event_name", "event_ts")
+    events = read_events(spark, data_dir, days).select(USER, "event_name", "event_ts")
     return eventlog.with_report_clock(events, "event_ts", settings.REPORT_ZONE, as_of_latest_row=True)
 
 
-def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Estimated active visitors per day, week, month and in all, from stored daily sketches."""
     root = scratch_folder(spark, "user-sketches")
-    add_daily_sketches(read_events(spark, data_dir), root)
+    add_daily_sketches(read_events(spark, data_dir, days), root)
     return read_active_users(spark, root)
 
 
-def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_users(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """The visitors behind at least 1% of all events, such as kiosks and bots, who distort per-user figures."""
-    heavy = heavy_hitters(read_events(spark, data_dir), USER, settings.HEAVY_VISITOR_SHARE)
+    heavy = heavy_hitters(read_events(spark, data_dir, days), USER, settings.HEAVY_VISITOR_SHARE)
     return heavy.withColumnsRenamed({"row_count": "event_count", "total_rows": "total_events"})

@@ -29,7 +29,7 @@ def retail_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_rejected_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks that stores must send again, and what is wrong with each."""
-    return rejected_files(read_sheets(read_table(spark, data_dir, "store_workbooks"), TILL_SHEET))
+    return rejected_files(read_sheets(read_table(spark, data_dir, "store_workbooks"), TILL_SHEET, rejections_only=True))
 
 
 def retail_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,11 @@ def retail_segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.segment_sales(_lines(spark, data_dir))
 
 
+def retail_sales_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a segment's, product's or store's sales come from customers, frequency, quantity or price."""
+    return retail.sales_drivers(_lines(spark, data_dir))
+
+
 def retail_product_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen products on the most lines, with the highest sales and with the lowest."""
     return retail.product_rankings(_lines(spark, data_dir))

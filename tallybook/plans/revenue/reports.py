@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tallybook.analytics import revenue
 from tallybook.functions.columns import ascending, or_zero
 from tallybook.jobs.ledger import apply_delivery, read_ledger
+from tallybook.models.churn import churn_risk
+from tallybook.plans.settings import FIRST_CHURN_TEST_MONTH
 from tallybook.sources.schemas import SCHEMAS
 from tallybook.sources.serial import append_with_serial, create_table, drop_table
 from tallybook.sources.tables import read_table
@@ -35,6 +37,12 @@ def revenue_churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.churn_by_segment(_payments(spark, data_dir), profiles, ["language", "has_older_device_model"])
 
 
+def payer_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer's monthly risk of not paying the next month, by a model of the months before October 2022."""
+    profiles = read_table(spark, data_dir, "game_paid_users")
+    return churn_risk(_payments(spark, data_dir), profiles, test_from=FIRST_CHURN_TEST_MONTH)
+
+
 def payer_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each payer has been paying, in days and in months and days."""
     return revenue.payer_spans(_payments(spark, data_dir))

@@ -8,16 +8,19 @@ from tallybook.sources.events import DayRange
 YEAR_2020 = DayRange(date(2020, 1, 1), date(2020, 12, 30))
 YEAR_2021 = DayRange(date(2021, 1, 1), date(2021, 12, 30))
 FIRST_DAYS_OF_2021 = DayRange(date(2021, 1, 1), date(2021, 1, 5))
+HOLIDAY_SEASON = DayRange(date(2020, 12, 15), date(2021, 1, 15))
 
 # A backfill of the daily totals runs up to each of these shards in turn, and then takes the rest.
 BACKFILL_STOPS = (date(2020, 11, 30), date(2020, 12, 31))
 
 # Models learn from the days before this month and are judged on it.
 HOLDOUT_MONTH = DayRange(date(2021, 1, 1), date(2021, 1, 31))
+FIRST_CHURN_TEST_MONTH = date(2022, 10, 1)
 
 REPORT_ZONE = "America/Chicago"
 RETENTION_WEEKS = 14
 TRACKED_COHORT_MONTH = date(2022, 3, 1)
+SUMMER_COHORT_MONTH = date(2022, 6, 1)
 
 # Where the campaign tag starts in an ad link that has the standard prefix.
 TAG_POSITION = 49

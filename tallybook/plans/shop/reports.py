@@ -1,47 +1,56 @@
 """The shop as a whole: scorecard, revenue, conversion and item funnels."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallybook.analytics import funnels, shop
+from tallybook.analytics import baskets, funnels, shop
 from tallybook.plans.settings import YEAR_2020
-from tallybook.sources.events import read_events
+from tallybook.sources.events import DayRange, read_events
 
 
-def monthly_kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_kpi_scorecard(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """The shop's headline figures for each month with a purchase, and a total row."""
-    return shop.kpi_scorecard(read_events(spark, data_dir), "month")
+    return shop.kpi_scorecard(read_events(spark, data_dir, days), "month")
 
 
-def weekly_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_conversion(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """How many purchases a hundred sessions led to, week by week."""
-    return shop.conversion_by_period(read_events(spark, data_dir), "week")
+    return shop.conversion_by_period(read_events(spark, data_dir, days), "week")
 
 
-def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_order_value(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Revenue, purchases and revenue per purchase over the whole log."""
-    return shop.average_order_value(read_events(spark, data_dir))
+    return shop.average_order_value(read_events(spark, data_dir, days))
 
 
-def weekly_revenue_and_aov(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_revenue_and_aov(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Each week's revenue and average order value, next to the overall average."""
-    return shop.revenue_by_period(read_events(spark, data_dir), "week")
+    return shop.revenue_by_period(read_events(spark, data_dir, days), "week")
 
 
-def weekly_item_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_item_activity(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Weekly visitors, purchases, revenue and units of the events that list items."""
-    return shop.item_activity(read_events(spark, data_dir), "week")
+    return shop.item_activity(read_events(spark, data_dir, days), "week")
 
 
-def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_summary(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """What each country brought in revenue, sessions and purchases."""
-    return shop.segment_summary(read_events(spark, data_dir), "country")
+    return shop.segment_summary(read_events(spark, data_dir, days), "country")
 
 
-def funnel_item_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_item_flags(
+    spark: SparkSession, data_dir: str, days: DayRange = YEAR_2020, item: Column | str | None = None
+) -> DataFrame:
     """The items of 2020's funnel events, each flagged with its step, for a dashboard with an item filter."""
-    return funnels.item_flags(read_events(spark, data_dir, YEAR_2020))
+    return funnels.item_flags(read_events(spark, data_dir, days), item=item)
 
 
-def closed_funnel_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def closed_funnel_by_item(
+    spark: SparkSession, data_dir: str, days: DayRange = YEAR_2020, item: Column | str | None = None
+) -> DataFrame:
     """How many visitors got from selecting to buying in 2020 without skipping a step, per item and overall."""
-    return funnels.closed_item_funnel(read_events(spark, data_dir, YEAR_2020))
+    return funnels.closed_item_funnel(read_events(spark, data_dir, days), item=item)
+
+
+def items_bought_together(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
+    """The pairs of items that share a purchase, and how much more often they do than chance would have it."""
+    return baskets.item_affinities(read_events(spark, data_dir, days))

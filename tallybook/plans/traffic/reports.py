@@ -5,49 +5,49 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.analytics import channels, sessions
 from tallybook.models.propensity import purchase_propensity
 from tallybook.plans.settings import HOLDOUT_MONTH, YEAR_2020, YEAR_2021
-from tallybook.sources.events import read_events
+from tallybook.sources.events import DayRange, read_events
 
 
-def channel_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_conversion_daily(spark: SparkSession, data_dir: str, days: DayRange = YEAR_2021) -> DataFrame:
     """For each day of 2021 and each channel, how often visitors went on to cart, checkout and purchase."""
-    return channels.channel_conversion(read_events(spark, data_dir, YEAR_2021))
+    return channels.channel_conversion(read_events(spark, data_dir, days))
 
 
-def channel_session_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_session_conversion(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """For each day and channel, the share of the sessions started there that reached cart, checkout and purchase."""
-    return channels.session_conversion(read_events(spark, data_dir))
+    return channels.session_conversion(read_events(spark, data_dir, days))
 
 
-def buyers_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyers_by_channel(spark: SparkSession, data_dir: str, days: DayRange = YEAR_2020) -> DataFrame:
     """How many different people bought through each channel in 2020."""
-    return channels.buyers_by_channel(read_events(spark, data_dir, YEAR_2020))
+    return channels.buyers_by_channel(read_events(spark, data_dir, days))
 
 
-def channel_paths_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_paths_to_purchase(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Each sequence of channels that led to a first purchase, with its number of buyers."""
-    return channels.paths_to_purchase(read_events(spark, data_dir))
+    return channels.paths_to_purchase(read_events(spark, data_dir, days))
 
 
-def channel_removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_removal_attribution(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """The buyers credited to each channel, in proportion to what would be lost without it."""
-    return channels.removal_attribution(read_events(spark, data_dir))
+    return channels.removal_attribution(read_events(spark, data_dir, days))
 
 
-def landing_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_page_conversion(spark: SparkSession, data_dir: str, days: DayRange = YEAR_2020) -> DataFrame:
     """Which landing pages started 2020's sessions, and how many purchases those sessions made."""
-    return sessions.landing_page_conversion(read_events(spark, data_dir, YEAR_2020))
+    return sessions.landing_page_conversion(read_events(spark, data_dir, days))
 
 
-def landing_path_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_path_conversion(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """The share of sessions that bought, by the full path they landed on and by device category."""
-    return sessions.landing_path_conversion(read_events(spark, data_dir))
+    return sessions.landing_path_conversion(read_events(spark, data_dir, days))
 
 
-def session_engagement_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_engagement_correlation(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Every session's engagement and purchases, and how closely the two go together."""
-    return sessions.engagement_correlation(read_events(spark, data_dir))
+    return sessions.engagement_correlation(read_events(spark, data_dir, days))
 
 
-def session_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_purchase_propensity(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """Every session's chance of a purchase, judged from its browsing by a model of the sessions before 2021."""
-    return purchase_propensity(read_events(spark, data_dir), test_from=HOLDOUT_MONTH.first)
+    return purchase_propensity(read_events(spark, data_dir, days), test_from=HOLDOUT_MONTH.first)

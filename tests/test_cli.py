@@ -1,12 +1,13 @@
 """Every command runs from its arguments to its printed result."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tallybook.cli import main
 from tallybook.plans.catalog import all_reports
-from tests.odd_tables import OddTables, write_tables
+from tests.odd_tables import OddTables, event, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -58,9 +59,42 @@ def test_a_printed_report_is_in_order(inputs, capsys):
     assert periods == sorted(periods) and periods[-1] == "total"
 
 
+@pytest.fixture(scope="module")
+def later_year(spark, tmp_path_factory):
+    cup, pen = [{"item_name": "cup"}], [{"item_name": "pen"}]
+    log = [
+        event("ann", "purchase", "2024-05-01", medium="mail", amount=9.0, items=cup),
+        event("bo", "purchase", "2024-05-02", medium="ads", amount=1.0, items=pen),
+        event("bo", "select_item", "2024-05-02", items=pen + cup),
+        event("cy", "select_item", "2024-05-03", items=cup),
+    ]
+    activity = [{"user_id": "ann", "event_timestamp": datetime(2024, month, 9)} for month in (5, 7)]
+    return write_tables(tmp_path_factory.mktemp("later"), {"web_events": log, "product_events": activity}, files=1)
+
+
+@pytest.mark.parametrize(
+    "request_words, expected",
+    [
+        ("buyers_by_channel", []),
+        ("buyers_by_channel --days 2024-05-02 2024-05-02", ["ads NULL NULL"]),
+        ("closed_funnel_by_item --days 2024-01-01 2024-12-31 --item pen", ["all NULL 1", "item pen 1"]),
+        ("funnel_item_flags --days 2024-01-01 2024-12-31 --item pen", ["bo pen purchase", "bo pen select_item"]),
+        ("top_buyer_history", ["1 ann 2024-05-01 00:00:00"]),
+        ("top_buyer_history --buyer bo", ["1 bo 2024-05-02 00:00:00"]),
+        ("single_cohort_retention --month 2024-07", ["2024-05-01 1 1.0", "2024-07-01 1 1.0"]),
+    ],
+)
+def test_a_report_takes_a_period_item_buyer_or_month(later_year, capsys, request_words, expected):
+    name, *options = request_words.split()
+    main(["report", name, later_year, *options])
+    rows = [line.split("|")[1:4] for line in capsys.readouterr().out.splitlines() if "|" in line][1:]
+    assert [" ".join(cell.strip() for cell in row) for row in rows] == expected
+
+
 @pytest.mark.parametrize(
     "command, complaint",
     [
+        ("report country_summary {data} --buyer ann", "takes no buyer"),
         ("report country_summary {data}/nowhere", "PATH_NOT_FOUND"),
         ("report country_summary {data} --out {data}", "already exists"),
         ("extract-events {data}/web_events.parquet {data}/out --days 2021-01-05 2021-01-01", "holds no days"),
