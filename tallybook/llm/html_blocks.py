@@ -3,17 +3,20 @@
 import re
 from collections import defaultdict
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # What the markup says a block belongs to, from least to most likely to be the main text.
 FURNITURE, PAGE, MAIN, ARTICLE = range(4)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-BLOCK_ELEMENTS = HEADINGS | frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form head header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th
-    thead tr ul""".split()
+# Block elements that structure a text, and those that lay out a page.
+TEXT_ELEMENTS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure hgroup hr li ol p pre ul".split())
+LAYOUT_ELEMENTS = frozenset(
+    """address article aside caption center details dialog div fieldset footer form header legend main menu nav section
+    summary table tbody td tfoot th thead tr""".split()
 )
+BLOCK_ELEMENTS = TEXT_ELEMENTS | LAYOUT_ELEMENTS | {"html", "head", "body"}
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends although their own end tag is missing. Any block also ends a paragraph.
 ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
@@ -49,17 +52,22 @@ _QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 
 
 class Block(NamedTuple):
-    """A stretch of text between block tags, and the share of it that lies inside links."""
+    """A stretch of text between block tags, and the share of it that lies inside links.
+
+    Blocks in the same layout element have the same `container`, which is 0 outside any.
+    """
 
     text: str
     link_density: float
     region: int
+    container: int
     is_heading: bool
 
 
 class _Element(NamedTuple):
     name: str
     region: int
+    container: int
     in_link: bool
     block_depth: int
 
@@ -108,7 +116,8 @@ class _BlockReader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open = [_Element("", PAGE, False, 0)]
+        self._open = [_Element("", PAGE, 0, False, 0)]
+        self._containers = count(1)
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_length = 0
@@ -124,8 +133,8 @@ class _BlockReader:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                block = self._open[self._open[-1].block_depth]
-                self.blocks.append(Block(text, self._link_length / len(text), block.region, block.name in HEADINGS))
+                name, region, container, *_ = self._open[self._open[-1].block_depth]
+                self.blocks.append(Block(text, self._link_length / len(text), region, container, name in HEADINGS))
             self._pieces, self._link_length = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -144,9 +153,10 @@ class _BlockReader:
         is_plain = not attributes and name not in FURNITURE_ELEMENTS and name not in ("article", "main")
         region = outer.region if is_plain else _region(name, attributes, outer.region)
         if is_block and region == FURNITURE != outer.region:
-            self.blocks.append(Block("", 0.0, FURNITURE, False))
+            self.blocks.append(Block("", 0.0, FURNITURE, 0, False))
         in_link = outer.in_link or (name == "a" and "href" in attributes.lower())
-        self._open.append(_Element(name, region, in_link, depth if is_block else outer.block_depth))
+        container = next(self._containers) if name in LAYOUT_ELEMENTS else outer.container
+        self._open.append(_Element(name, region, container, in_link, depth if is_block else outer.block_depth))
         self._depths[name].append(depth)
 
     def close(self, name: str) -> None:

@@ -1,11 +1,13 @@
 """The main text of web pages, by two passes of rules over their blocks (after Pomikálek, 2011).
 
 The first pass labels each block by its length, link density and stop-word density. The second gives the short and
-doubtful ones the label of their nearest decided neighbours. Where the markup names an article, only its blocks
-compete, and its edges count as good neighbours, so that its headline, verses and list items stay.
+doubtful ones the label of their nearest decided neighbours. The edges of the article count as good neighbours, so
+that its headline, verses and list items stay. Where the markup doesn't name the article, it is taken to be the
+element in which the first pass found most running text.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -14,6 +16,8 @@ from tallybook.llm.batches import map_texts
 from tallybook.llm.html_blocks import ARTICLE, MAIN, Block, page_blocks
 
 GOOD, DOUBTFUL, SHORT, BAD = range(4)
+# In looking for the article, long text without known stop words counts for this share of its length.
+_WITHOUT_STOP_WORDS = 0.25
 
 # The commonest function words of English, German, French and Spanish, a paragraph each.
 STOP_WORDS = frozenset(
@@ -53,20 +57,40 @@ def main_text(html_column: str, rules: BlockRules = BlockRules()) -> Column:
 
 def extract(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = page_blocks(html)
+    blocks = dict(enumerate(page_blocks(html)))
     for region in (ARTICLE, MAIN):
-        if marked := _good_text([block for block in blocks if block.region >= region], rules, in_article=True):
-            return marked
-    return _good_text(blocks, rules, in_article=False)
-
-
-def _good_text(blocks: Sequence[Block], rules: BlockRules, in_article: bool) -> str:
-    labels = [_classify(block, rules, in_article) for block in blocks]
+        marked = {number: block for number, block in blocks.items() if block.region >= region}
+        if kept := _good_blocks(marked, rules, in_article=True):
+            break
+    else:
+        kept = _good_unmarked_blocks(blocks, rules)
+    return " ".join(blocks[number].text for number in sorted(kept))
+
+
+def _good_unmarked_blocks(blocks: Mapping[int, Block], rules: BlockRules) -> set[int]:
+    """The good blocks of the likeliest article. Others stay if they are good by themselves or lie between such."""
+    labels = {number: _classify(block, rules, in_article=False) for number, block in blocks.items()}
+    running_text = Counter()
+    for number, block in blocks.items():
+        if labels[number] in (GOOD, DOUBTFUL):
+            running_text[block.container] += len(block.text)
+        elif len(block.text) >= rules.long_length and block.link_density <= rules.max_link_density:
+            running_text[block.container] += len(block.text) * _WITHOUT_STOP_WORDS
+    kept = _good_blocks(blocks, rules, in_article=False)
+    if not (container := max(running_text, key=running_text.get, default=0)):
+        return kept
+    article = {number: block for number, block in blocks.items() if block.container == container}
+    sure = _good_blocks(article, rules, in_article=True) | {number for number in labels if labels[number] == GOOD}
+    return sure | kept.intersection(range(min(sure, default=0), max(sure, default=0)))
+
+
+def _good_blocks(blocks: Mapping[int, Block], rules: BlockRules, in_article: bool) -> set[int]:
+    """Both passes over some numbered blocks."""
+    labels = [_classify(block, rules, in_article) for block in blocks.values()]
     edge = GOOD if in_article else BAD
     before, after = _nearest_decided(labels, edge), _nearest_decided(labels[::-1], edge)[::-1]
-    return " ".join(
-        block.text for block, *context in zip(blocks, labels, before, after) if _is_good(block, *context, in_article)
-    )
+    contexts = zip(blocks, labels, before, after)
+    return {number for number, *context in contexts if _is_good(blocks[number], *context, in_article)}
 
 
 def _classify(block: Block, rules: BlockRules, in_article: bool) -> int:

@@ -18,6 +18,7 @@ LONG = " ".join(["The river rose in the night, and by morning it was over the ba
 MEDIUM = "It was the third time in a year that the road to the mill had been closed."
 KEYWORDS = " ".join(["cheap boots wellies waders pumps"] * 8)
 MENU = "<div><a href=/a>Home</a> | <a href=/b>Weather</a> | <a href=/c>Sport</a></div>"
+SCRAPS = [*"<>/&;=\"' x", "<p>", "</p>", "<li>", "<tr>", "<nav", "</a>", "<a href", "<article>"]
 
 
 def paragraphs(*texts):
@@ -41,6 +42,11 @@ def test_unmarked_blocks_are_judged_by_their_figures_and_neighbours(blocks, kept
     assert extract(paragraphs(*blocks)) == " ".join(kept)
 
 
+def test_without_telling_markup_the_element_with_most_running_text_is_the_article():
+    page = f"{MENU}<div>{MEDIUM}</div><div>{paragraphs('Monday', LONG, KEYWORDS, 'The end.')}</div><div>Imprint</div>"
+    assert extract(page) == f"Monday {LONG} {KEYWORDS} The end."
+
+
 def test_an_article_keeps_its_short_and_odd_blocks_but_no_furniture():
     page = f"""<body class="has-sidebar comments-open"><header>{LONG}</header><div id=cookieNotice>{LONG}</div>
         <main><article><header><h1>Flood</h1></header><ul><li>one<li>two</ul><div class="inline-ad">{LONG}</div>
@@ -74,7 +80,7 @@ def test_hostile_markup_takes_linear_time(piece):
     assert time.process_time() - started < 5
 
 
-@given(st.lists(st.sampled_from([*"<>/&;=\"' x", "<p>", "</p>", "<li>", "<tr>", "<nav", "</a>", "<a href", "<article>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_text(pieces):
     text = extract("".join(pieces))
     assert text == " ".join(text.split())
