@@ -6,6 +6,7 @@ from pyspark.sql.types import AtomicType
 
 from tallybook.functions.columns import descending, has
 from tallybook.operators.partitioning import fits_broadcast, spread
+from tallybook.storage import cached, materialize
 
 # Only this many of the heaviest keys are salted. Any other key holds less than 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -29,7 +30,7 @@ def lookup_join(
 def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """The keys with too many rows for one task, each with the number of `salts` it needs.
 
-    The short list is computed at once, so that both sides of a join are sure to see the same one.
+    The short list is stored at once, so that both sides of a join are sure to see the same one.
     """
     fraction = min(1.0, SAMPLED_PER_SALT / rows_per_salt)
     heaviest = (
@@ -42,7 +43,8 @@ def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> Dat
         .orderBy(*descending("salts"))
         .limit(MAX_HOT_KEYS)
     )
-    return df.sparkSession.createDataFrame(heaviest.toArrow())
+    with cached(heaviest):
+        return heaviest.limit(0) if heaviest.isEmpty() else materialize(heaviest, "hot-keys")
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
