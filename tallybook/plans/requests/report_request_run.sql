@@ -20,7 +20,8 @@ WITH log AS (
 SELECT 'buyers_by_channel' AS report, medium AS label, campaign, source, count(DISTINCT user_pseudo_id) AS figure
 FROM log WHERE in_season AND is_purchase GROUP BY ALL
 UNION ALL
-SELECT 'closed_funnel_by_item', needed[-1], NULL, NULL, (SELECT count(*) FROM visitors WHERE list_has_all(taken, needed))
+SELECT 'closed_funnel_by_item', needed[-1], NULL, NULL,
+       (SELECT count(*) FROM visitors WHERE list_has_all(taken, needed))
 FROM steps
 UNION ALL
 (SELECT 'top_buyer_history', (row_number() OVER (ORDER BY event_ts DESC NULLS LAST))::VARCHAR AS place,

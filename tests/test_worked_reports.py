@@ -49,7 +49,8 @@ def test_customer_activity_comparison(report):
 def test_cohort_ltv_weekly(report):
     purchases = [("a", SATURDAY, 10.0), ("a", NEXT_SUNDAY, 20.0), ("b", SUNDAY, 5.0), ("c", NEXT_SUNDAY, 7.0)]
     log = [event(user, "purchase", day, amount=amount) for user, day, amount in purchases]
-    assert_rows(report("cohort_ltv_weekly", web_events=log), [(WEEK, 2, 0.5, 17.5, 8.75), (NEXT_WEEK, 1, 0.0, 7.0, 0.0)])
+    expected = [(WEEK, 2, 0.5, 17.5, 8.75), (NEXT_WEEK, 1, 0.0, 7.0, 0.0)]
+    assert_rows(report("cohort_ltv_weekly", web_events=log), expected)
 
 
 def test_channel_conversion_daily(report):
@@ -84,7 +85,7 @@ def test_weekly_revenue_and_aov(report):
 
 
 def test_purchase_count_reconciliation(report):
-    log = [event(user, name, SUNDAY, 1, amount=5.0) for user, name in [("a", "purchase"), ("b", "purchase"), ("c", "x")]]
+    log = [event(user, name, SUNDAY, 1, amount=5.0) for user, name in zip("abc", ["purchase", "purchase", "x"])]
     log.append(event("d", "add_to_cart", SUNDAY, 2, amount=0.0, ecommerce=None))
     counts = dict(report("purchase_count_reconciliation", web_events=log).collect())
     assert counts == {
@@ -98,8 +99,8 @@ def test_purchase_count_reconciliation(report):
 def test_revenue_churn_by_segment(report):
     paid = [("a", "chess", 1, 10), ("a", "go", 2, 4), ("b", "chess", 1, 30)]
     payments = [
-        {"user_id": user, "game_name": game, "payment_date": date(2022, month, 5), "revenue_amount_usd": Decimal(amount)}
-        for user, game, month, amount in paid
+        {"user_id": user, "game_name": game, "payment_date": date(2022, month, 5), "revenue_amount_usd": Decimal(usd)}
+        for user, game, month, usd in paid
     ]
     profiles = [{"user_id": user, "language": "uk", "has_older_device_model": False} for user in "aab"]
     expected = [
@@ -153,7 +154,8 @@ def test_retail_sales_drivers(report):
 
 def test_category_review_summary(report):
     listed = [("bar;cafe;bar", 2.0, 3), ("bar;", 5.0, 3), ("cafe", None, 9), ("inn", 4.0, -1)]
-    listings = [dict(zip(("listing_id", "categories", "rating", "review_count"), (n, *own))) for n, own in enumerate(listed)]
+    names = "listing_id", "categories", "rating", "review_count"
+    listings = [dict(zip(names, (n, *own))) for n, own in enumerate(listed)]
     expected = [("bar", 2, 6, 3.5), ("cafe", 2, 12, 2.0), ("inn", 1, 0, None)]
     assert_rows(report("category_review_summary", business_listings=listings), expected)
 
@@ -176,5 +178,6 @@ def test_onboarding_journey_times(report):
 
 def test_only_the_events_that_can_be_on_a_path_to_purchase_are_sorted(events_of):
     log = [event(user, "session_start", day) for user in "ab" for day in (SUNDAY, NEXT_SUNDAY)]
-    needed = until_first_purchase(events_of([*log, event("a", "purchase", SATURDAY), event("a", "purchase", NEXT_SUNDAY)]))
+    log += [event("a", "purchase", day) for day in (SATURDAY, NEXT_SUNDAY)]
+    needed = until_first_purchase(events_of(log))
     assert_rows(needed.select("user_pseudo_id", "event_name"), [("a", "session_start"), ("a", "purchase")])
