@@ -2,8 +2,13 @@
 
 Every stage takes (spark, docs, sf_dir), where sf_dir is the data folder, and all but the last return the columns of
 the documents table. Each result is written as Parquet and read back as the next stage's input.
+
+    spark-submit corpus_pipeline.py DATA_DIR FOLDER
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,8 @@ from tallybook.llm.tokenization import encode_documents
 from tallybook.llm.toxicity import drop_toxic
 from tallybook.llm.toxicity_training import fit_toxicity_model
 from tallybook.llm.vocabulary import Vocabulary
-from tallybook.storage import materialize
+from tallybook.session import build_session
+from tallybook.storage import claim_folder, publish_missing, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +63,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a data folder's documents."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to a data folder's documents, and return the last result.
+
+    Each stage's table is published under its name in `folder`, by default a scratch folder. A run that was stopped
+    goes on after the last finished stage, provided that its input is unchanged.
+    """
+    docs, folder = read_corpus_table(spark, sf_dir, "documents"), folder or scratch_folder(spark, "corpus")
+    claim_folder(spark, folder, documents=docs, labels=read_corpus_table(spark, sf_dir, "labels"))
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = publish_missing(spark, folder, {name: partial(stage, spark, docs, sf_dir)})[name]
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show the size of the training set."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training set.")
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("folder", help="where the table of each stage is published")
+    args = parser.parse_args()
+    encoded = run(build_session(), args.data_dir, args.folder)
+    encoded.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
