@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Up to this many ids are sent to every executor. Beyond it, both sides are shuffled.
-BROADCAST_IDS = 2_000_000
+BROADCAST_IDS = 1_000_000
 
 
 def _id_list(listed: DataFrame, key: str) -> DataFrame:
     ids = listed.select(key)
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids.distinct()
 
 
 def keep_ids(df: DataFrame, listed: DataFrame, key: str) -> DataFrame:
