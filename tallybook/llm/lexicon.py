@@ -132,7 +132,8 @@ class FuzzyLexicon:
         if state not in self._numbers:
             self._numbers[state] = len(self._states)
             self._states.append(state)
-            self._edits.append(min((edits for node, edits in state if edits <= self._endings.get(node, -1)), default=-1))
+            accepted = (edits for node, edits in state if edits <= self._endings.get(node, -1))
+            self._edits.append(min(accepted, default=-1))
             if len(self._states) > len(self._moves):
                 self._moves = np.vstack([self._moves, np.full_like(self._moves, _UNKNOWN)])
         return self._numbers[state]

@@ -23,7 +23,7 @@ def documents(spark, texts, sources=None, partitions: int = 3):
     pairs = [entry if isinstance(entry, tuple) else (number, entry) for number, entry in enumerate(texts)]
     pairs = [(doc_id, " ".join(text) if isinstance(text, list) else text) for doc_id, text in pairs]
     sources = sources or ["web"] * len(pairs)
-    records = [(doc_id, text, None, source, text and len(text) or None) for (doc_id, text), source in zip(pairs, sources)]
+    records = [(doc_id, text, None, source, len(text or "")) for (doc_id, text), source in zip(pairs, sources)]
     return spark.createDataFrame(records, DOCUMENTS).coalesce(partitions)
 
 

@@ -29,8 +29,8 @@ def plain_scan(text):
 
 
 def test_base_spans_equal_a_plain_scan_on_awkward_texts(as_if_large):
-    pieces = ["token", "PassWord", "api_key", "ſecret", "=", ": ", "'", " ", "\n", "abc", "\U0001f388", "é", "AKIA", "e"]
-    pieces += ["token=", ACCESS_KEY, HEX, HEX[:23]]
+    pieces = ["token", "PassWord", "api_key", "ſecret", "=", ": ", "'", " ", "\n", "abc", "\U0001f388", "é"]
+    pieces += ["AKIA", "e", "token=", ACCESS_KEY, HEX, HEX[:23]]
     generator = random.Random(0)
     texts = ["".join(generator.choices(pieces, k=generator.randrange(40))) for _ in range(300)]
     texts += ["token=token: abcdefgh", None, "", "é " * 500_000 + f"secret={HEX} " * 3_000]

@@ -52,7 +52,7 @@ def test_with_every_example_as_a_landmark_it_is_plain_kernel_ridge_regression(mo
 
 def test_odd_rows(spark, model):
     late_letters = "1 " * 1_500_000 + "діти надворі"
-    texts = [(1, None), (2, ""), (3, "12 + 3!"), (None, "they are outside"), (None, "they are outside"), (4, late_letters)]
+    texts = [(1, None), (2, ""), (3, "12 + 3!"), *[(None, "they are outside")] * 2, (4, late_letters)]
     guessed = with_clashes(documents(spark, texts)).select("doc_id", identify_language("text", model).alias("guess"))
     expected = [(1, "und", False), (2, "und", False), (3, "und", False), *[(None, "en", True)] * 2, (4, "uk", True)]
     assert model.languages == ("de", "en", "uk")

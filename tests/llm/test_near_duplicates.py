@@ -35,7 +35,8 @@ def brute_force(texts: dict, length: int):
         links += [(doc_id, other) for other, n in common.items() if 100 * n >= 80 * (len(own) + len(sets[other]) - n)]
         for shingle in own:
             holders[shingle].append(doc_id)
-    return [(doc_id, len(sets[doc_id]), first, doc_id == first) for doc_id, first in smallest_reachable(sets, links).items()]
+    firsts = smallest_reachable(sets, links)
+    return [(doc_id, len(sets[doc_id]), first, doc_id == first) for doc_id, first in firsts.items()]
 
 
 def assert_groups(docs, length=5, **options):
@@ -51,8 +52,8 @@ def test_the_sample_documents(spark, sample_dir):
 
 def test_odd_texts_and_pairs_on_either_side_of_the_threshold(spark):
     long, base = prose("long", 200_000), prose("base", 104)
-    texts = [None, "", " \n", None, "Two words", "two\x0bWORDS", "two\xa0words", "É", "é", long, edited(long, {9, 99_999})]
-    texts += [base, base[:84], base[21:], long[:100_000], ["again"] * 50, ["again"] * 7]
+    texts = [None, "", " \n", None, "Two words", "two\x0bWORDS", "two\xa0words", "É", "é", long]
+    texts += [edited(long, {9, 99_999}), base, base[:84], base[21:], long[:100_000], ["again"] * 50, ["again"] * 7]
     expected = assert_groups(with_clashes(documents(spark, [(n - 3, text) for n, text in enumerate(texts)])))
     assert [doc_id + 3 for doc_id, *_, kept in expected if not kept] == [5, 10, 12, 16]
 

@@ -1,6 +1,7 @@
 """The pipeline, stage by stage. Its planted insults and credentials are made up for the test."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,7 +12,7 @@ from tallybook.llm.tokenization import decode_tokens
 from tallybook.llm.vocabulary import Vocabulary
 from tallybook.storage import materialize
 from tests.llm.corpus import documents, edited, prose, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, failing
 
 
 def stage_results(spark, docs, data_dir):
@@ -60,6 +61,17 @@ def test_an_empty_table_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, sample_dir, large_dir, tmp_path, monkeypatch):
+    first = Mock(return_value=documents(spark, ["kept"]))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("last", lambda _, docs, __: failing(docs))])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    corpus_pipeline.STAGES[-1] = ("last", corpus_pipeline.tokenize)
+    assert ids(corpus_pipeline.run(spark, sample_dir, str(tmp_path))) == {0: 1} and first.call_count == 1
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run(spark, large_dir, str(tmp_path))
+
+
 def test_the_sample_corpus_loses_its_toxic_documents_and_keeps_most_others(spark, large_dir):
     kept = ids(corpus_pipeline.run(spark, large_dir).where("n_tokens > 0"))
     labels = spark.read.parquet(f"{large_dir}/labels.parquet").toPandas()

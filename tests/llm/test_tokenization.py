@@ -19,7 +19,8 @@ from tallybook.llm.vocabulary import Vocabulary
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import assert_rows
 
-PIECES = [*" \n\t\r'lsx1!é漢\x00\x1c\x85\xa0́ \U0001f388", "  ", "'ll", "'re", " the", "<|endoftext|>", "a" * 60]
+PIECES = [*" \n\t\r'lsx1!é漢\x00\x1c\x85\xa0\u0301\u2028\U0001f388"]
+PIECES += ["  ", "'ll", "'re", " the", "<|endoftext|>", "a" * 60]
 
 
 @pytest.fixture(scope="module")
@@ -84,5 +85,6 @@ def test_the_sample_documents(spark, sample_dir, expected_ids):
     expected = []
     for doc in pd.read_parquet(f"{sample_dir}/documents.parquet").itertuples():
         ids = expected_ids(doc.text)
-        expected.append((doc.doc_id, len(ids) // 4, *(hashlib.sha256(own).hexdigest() for own in (ids, doc.text.encode()))))
+        digests = (hashlib.sha256(own).hexdigest() for own in (ids, doc.text.encode()))
+        expected.append((doc.doc_id, len(ids) // 4, *digests))
     assert_rows(document_token_digests(spark, sample_dir), expected)

@@ -57,7 +57,8 @@ class TestExact:
 
     def test_odd_rows_and_fewer_candidates_than_asked_for(self, spark, tmp_path):
         usable = {0: [1.0, -0.001], 1: [0.0, 0.0], 2: [0.5, 2.0], 50: [1.0, 1.0, 1.0]}
-        frame(spark, [*usable.items(), *UNUSABLE, (2, [0.5, 2.0])], "float").write.parquet(f"{tmp_path}/embeddings.parquet")
+        df = frame(spark, [*usable.items(), *UNUSABLE, (2, [0.5, 2.0])], "float")
+        df.write.parquet(f"{tmp_path}/embeddings.parquet")
         assert_rows(exact_embedding_neighbours(spark, str(tmp_path)), [(0, 1, 2, 256 * 128 - 512), (0, 2, 1, 0)])
 
     def test_an_empty_table(self, spark):
@@ -79,7 +80,7 @@ class TestApproximate:
         expected = brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20)
         found = rows(approximate_embedding_neighbours(spark, large_dir))
         assert [hit[:2] for hit in found] == [hit[:2] for hit in sorted(expected)]
-        assert all(score == pytest.approx(vectors[query] @ vectors[other], abs=1e-14) for query, _, other, score in found)
+        assert all(abs(score - vectors[query] @ vectors[other]) < 1e-14 for query, _, other, score in found)
         assert len({hit[::2] for hit in found} & {hit[::2] for hit in expected}) > 0.98 * len(expected)
 
     def test_recall_with_uneven_lengths_a_hot_vector_and_a_tight_cluster(self, as_if_large, tmp_path):
