@@ -33,9 +33,12 @@ def map_values(values: Column, function: Callable[[list], Sequence], result_type
     arrow_type = to_arrow_type(data_type)
 
     @F.arrow_udf(data_type)
-    def over_values(batch: pa.Array) -> pa.Array:
-        results = [pa.array(function(batch[rows].to_pylist()), arrow_type) for rows in portions(batch)]
-        return pa.concat_arrays(results or [pa.array([], arrow_type)])
+    def over_values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for rows in portions(batch):
+                yield pa.array(function(batch[rows].to_pylist()), arrow_type)
+            # Workers outlive their tasks, and would otherwise hold on to their peak memory.
+            pa.default_memory_pool().release_unused()
 
     return over_values(values)
 
