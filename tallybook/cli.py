@@ -138,7 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
     reports.add_argument("--days", **days | {"required": False}, help="the days to cover instead of the usual ones")
     reports.add_argument("--item", help="the one item to follow through a funnel")
     reports.add_argument("--buyer", help="the buyer whose history to show")
-    reports.add_argument("--month", type=year_and_month, metavar="YYYY-MM", help="the month whose cohort to follow")
+    reports.add_argument("--month", type=year_and_month, metavar="YYYY-MM", help="a cohort, or the first test month")
     loads = command(load_shards, "log", "table")
     loads.add_argument("--delivery", **delivery)
     loads.add_argument("--daily-files", action="store_true", help="each file holds about one day, so skip the shuffle")

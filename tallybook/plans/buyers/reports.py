@@ -98,7 +98,7 @@ def buyer_value_segments(spark: SparkSession, data_dir: str, days: DayRange | No
     return value_segments(read_events(spark, data_dir, days))
 
 
-def ltv_forecast(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
-    """What each buyer of 2020 was expected to buy in January 2021, and what they did buy."""
-    history_end = HOLDOUT_MONTH.first - timedelta(days=1)
-    return forecast_buyers(read_events(spark, data_dir, days), history_end, (HOLDOUT_MONTH.last - history_end).days)
+def ltv_forecast(spark: SparkSession, data_dir: str, days: DayRange = HOLDOUT_MONTH) -> DataFrame:
+    """What each earlier buyer was expected to buy in a period, usually January 2021, and what they did buy."""
+    history_end = days.first - timedelta(days=1)
+    return forecast_buyers(read_events(spark, data_dir), history_end, (days.last - history_end).days)

@@ -31,13 +31,13 @@ def flatten_events(spark: SparkSession, data_dir: str, days: DayRange | None = N
 
 
 def bi_event_extract(spark: SparkSession, data_dir: str, days: DayRange = settings.YEAR_2021) -> DataFrame:
-    """The published extract of 2021's funnel events for reporting tools."""
+    """The published extract of funnel events for reporting tools, usually those of 2021."""
     path = f"{scratch_folder(spark, 'extract')}/events"
     return publish_extract(read_table(spark, data_dir, "web_events"), path, days)
 
 
 def dashboard_tables_refresh(spark: SparkSession, data_dir: str, days: DayRange = settings.YEAR_2020) -> DataFrame:
-    """Publish the four dashboard tables for 2020, and count the rows of each."""
+    """Publish the four dashboard tables, usually for 2020, and count the rows of each."""
     folder = scratch_folder(spark, "dashboard")
     return refresh_dashboard(spark, table_path(data_dir, "web_events"), folder, days)
 
@@ -51,9 +51,9 @@ def late_event_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_daily_totals(spark, root)
 
 
-def event_name_counts(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
-    """Events and distinct visitors per event name and in all, with the number of events in 2020."""
-    return eventlog.event_counts(read_events(spark, data_dir, days), settings.YEAR_2020)
+def event_name_counts(spark: SparkSession, data_dir: str, days: DayRange = settings.YEAR_2020) -> DataFrame:
+    """Events and distinct visitors per event name and in all, with the number of events in a period, usually 2020."""
+    return eventlog.event_counts(read_events(spark, data_dir), days)
 
 
 def user_visit_counts(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
@@ -72,14 +72,15 @@ def engaged_slot_audit(spark: SparkSession, data_dir: str, days: DayRange | None
     return eventlog.flag_slot_audit(read_events(spark, data_dir, days), SESSION_ENGAGED)
 
 
-def events_missing_session(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_missing_session(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
     """The events that session reports can't use for want of a session id, and why."""
-    missing = eventlog.missing_int_param(read_table(spark, data_dir, "web_events"), SESSION_ID)
+    log = read_table(spark, data_dir, "web_events")
+    missing = eventlog.missing_int_param(within_days(log, days) if days else log, SESSION_ID)
     return missing.select("event_date", "event_timestamp", "event_name", USER, "cause")
 
 
 def nest_user_day_events(spark: SparkSession, data_dir: str, days: DayRange = settings.FIRST_DAYS_OF_2021) -> DataFrame:
-    """One row per visitor and day with that day's events as an ordered list, for the first five shards of 2021."""
+    """One row per visitor and day with that day's events as an ordered list, usually for five shards of 2021."""
     return eventlog.user_day_events(read_events(spark, data_dir, days))
 
 

@@ -1,5 +1,7 @@
 """Payments and recurring revenue."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +39,10 @@ def revenue_churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.churn_by_segment(_payments(spark, data_dir), profiles, ["language", "has_older_device_model"])
 
 
-def payer_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payer's monthly risk of not paying the next month, by a model of the months before October 2022."""
+def payer_churn_risk(spark: SparkSession, data_dir: str, month: date = FIRST_CHURN_TEST_MONTH) -> DataFrame:
+    """Each payer's monthly risk of not paying again, by a model of the time before a month, usually October 2022."""
     profiles = read_table(spark, data_dir, "game_paid_users")
-    return churn_risk(_payments(spark, data_dir), profiles, test_from=FIRST_CHURN_TEST_MONTH)
+    return churn_risk(_payments(spark, data_dir), profiles, test_from=month)
 
 
 def payer_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,14 +40,14 @@ def country_summary(spark: SparkSession, data_dir: str, days: DayRange | None =
 def funnel_item_flags(
     spark: SparkSession, data_dir: str, days: DayRange = YEAR_2020, item: Column | str | None = None
 ) -> DataFrame:
-    """The items of 2020's funnel events, each flagged with its step, for a dashboard with an item filter."""
+    """The items of funnel events, usually those of 2020, each flagged with its step, for a dashboard."""
     return funnels.item_flags(read_events(spark, data_dir, days), item=item)
 
 
 def closed_funnel_by_item(
     spark: SparkSession, data_dir: str, days: DayRange = YEAR_2020, item: Column | str | None = None
 ) -> DataFrame:
-    """How many visitors got from selecting to buying in 2020 without skipping a step, per item and overall."""
+    """How many visitors got from selecting to buying without a gap, per item and overall, usually in 2020."""
     return funnels.closed_item_funnel(read_events(spark, data_dir, days), item=item)
 
 

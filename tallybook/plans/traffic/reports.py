@@ -1,5 +1,7 @@
 """Where visitors come from, where they land and how their sessions go."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.analytics import channels, sessions
@@ -9,7 +11,7 @@ from tallybook.sources.events import DayRange, read_events
 
 
 def channel_conversion_daily(spark: SparkSession, data_dir: str, days: DayRange = YEAR_2021) -> DataFrame:
-    """For each day of 2021 and each channel, how often visitors went on to cart, checkout and purchase."""
+    """For each channel and day, usually of 2021, how often visitors went on to cart, checkout and purchase."""
     return channels.channel_conversion(read_events(spark, data_dir, days))
 
 
@@ -19,7 +21,7 @@ def channel_session_conversion(spark: SparkSession, data_dir: str, days: DayRang
 
 
 def buyers_by_channel(spark: SparkSession, data_dir: str, days: DayRange = YEAR_2020) -> DataFrame:
-    """How many different people bought through each channel in 2020."""
+    """How many different people bought through each channel, usually in 2020."""
     return channels.buyers_by_channel(read_events(spark, data_dir, days))
 
 
@@ -34,7 +36,7 @@ def channel_removal_attribution(spark: SparkSession, data_dir: str, days: DayRan
 
 
 def landing_page_conversion(spark: SparkSession, data_dir: str, days: DayRange = YEAR_2020) -> DataFrame:
-    """Which landing pages started 2020's sessions, and how many purchases those sessions made."""
+    """Which landing pages started sessions, usually in 2020, and how many purchases those sessions made."""
     return sessions.landing_page_conversion(read_events(spark, data_dir, days))
 
 
@@ -48,6 +50,6 @@ def session_engagement_correlation(spark: SparkSession, data_dir: str, days: Day
     return sessions.engagement_correlation(read_events(spark, data_dir, days))
 
 
-def session_purchase_propensity(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
-    """Every session's chance of a purchase, judged from its browsing by a model of the sessions before 2021."""
-    return purchase_propensity(read_events(spark, data_dir, days), test_from=HOLDOUT_MONTH.first)
+def session_purchase_propensity(spark: SparkSession, data_dir: str, month: date = HOLDOUT_MONTH.first) -> DataFrame:
+    """Every session's chance of a purchase by a model of the browsing before a month, usually January 2021."""
+    return purchase_propensity(read_events(spark, data_dir), test_from=month)
