@@ -16,6 +16,8 @@ WORD = re.compile(rf"[^\W_]+(?:[{_DISGUISES}][^\W_]+)*")
 _SEPARATOR, _DISGUISE, _OTHER_LETTER = range(3)
 _DEAD, _START, _UNKNOWN = 0, 1, -1
 _ROOT = 0
+# Beyond these, the states found so far are dropped and found again as needed.
+_MOST_STATES, _MOST_MOVES = 2**17, 2**24
 
 
 def allowed_edits(term: str) -> int:
@@ -47,13 +49,12 @@ class FuzzyLexicon:
         self._letters: dict[str, int] = {}
         for term in terms:
             self._insert(term)
-        self._states = [(), ((_ROOT, 0),)]
-        self._numbers = {state: number for number, state in enumerate(self._states)}
-        self._edits = [-1, -1]
-        self._moves = np.full((2, _OTHER_LETTER + 1 + len(self._letters)), _UNKNOWN, np.int32)
+        self._forget_states()
 
     def scan(self, texts: Sequence[str]) -> tuple[list[Hit], np.ndarray]:
         """All hits in some lower-case texts, in order, and each text's number of words."""
+        if len(self._states) > _MOST_STATES or self._moves.size > _MOST_MOVES:
+            self._forget_states()
         symbols = self._symbol_table.take(np.frombuffer(f" {' '.join(texts)} ".encode("utf-32-le"), "<u4"))
         signs = np.flatnonzero(symbols == _DISGUISE)
         symbols[signs[(symbols[signs - 1] <= _DISGUISE) | (symbols[signs + 1] <= _DISGUISE)]] = _SEPARATOR
@@ -99,6 +100,12 @@ class FuzzyLexicon:
             self._budgets[node] = max(self._budgets[node], edits)
         self._endings[node] = edits
 
+    def _forget_states(self) -> None:
+        self._states = [(), ((_ROOT, 0),)]
+        self._numbers = {state: number for number, state in enumerate(self._states)}
+        self._edits = [-1, -1]
+        self._moves = np.full((2, _OTHER_LETTER + 1 + len(self._letters)), _UNKNOWN, np.int32)
+
     def _advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         width = self._moves.shape[1]
         moves = states * width + symbols

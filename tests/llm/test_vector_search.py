@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from tallybook.llm.approximate_search import DEGREE, build_graph_index, search_graph_index
 from tallybook.llm.ball_tree import build_ball, search_ball
