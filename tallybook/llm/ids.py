@@ -1,12 +1,17 @@
 """Choosing rows by id, without moving their texts while the ids are few."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Up to this many ids are sent to every executor. Beyond it, both sides are shuffled.
 BROADCAST_IDS = 1_000_000
 
 
+def hashed_fraction(name: str) -> Column:
+    """A number from 0 up to 1 that depends only on a column's value, for samples that a retried task draws alike."""
+    return F.pmod(F.xxhash64(name), F.lit(2**52)) / 2**52
+
+
 def _id_list(listed: DataFrame, key: str) -> DataFrame:
     ids = listed.select(key)
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids.distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.batches import map_rows, map_texts, row_portions, whole_text
+from tallybook.llm.ids import hashed_fraction
 from tallybook.operators.ordering import top_rows_per_group
 from tallybook.storage import scratch_space
 
@@ -113,7 +114,7 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
         F.lit([lang for lang, _ in counts]).cast("array<string>"),
         F.lit([per_language / count for _, count in counts]).cast("array<double>"),
     )
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52 < F.element_at(chances, F.col("lang")))
+    drawn = labelled.where(hashed_fraction("text") < F.element_at(chances, F.col("lang")))
     return drawn.where(F.col("text").rlike(r"\p{L}")).distinct()
 
 

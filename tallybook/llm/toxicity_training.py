@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.batches import map_texts, whole_text
-from tallybook.llm.ids import keep_ids
+from tallybook.llm.ids import hashed_fraction, keep_ids
 from tallybook.llm.lexicon import WORD, FuzzyLexicon
 from tallybook.llm.minhash import sketch
 from tallybook.llm.toxicity import DEFAULT_WEIGHTS, INSULTS, ToxicityModel, evidence, logistic
@@ -37,14 +37,15 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks as toxic (1) or clean (0); null labels and ids are ignored.
 
-    `max_examples` bounds the sample, which is drawn by a hash of the id, and `max_terms` the learned lexicon.
-    An id with conflicting labels counts as toxic. Without examples, the result is the default model.
+    `max_examples` bounds the sample: each id is drawn by its hash, with the chance that leaves this many on average.
+    `max_terms` bounds the learned lexicon. An id with conflicting labels counts as toxic. Without examples, the result
+    is the default model.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
     marks = labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).cast("boolean").alias("toxic")).dropna()
     with scratch_space(docs.sparkSession, "toxicity-model") as store:
-        marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        drawn = store(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+        drawn = marks.where(hashed_fraction("doc_id") * marks.count() < max_examples)
+        drawn = store(drawn.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         examples = _one_per_family(store(keep_ids(texts, drawn, "doc_id").distinct().join(drawn, "doc_id")), store)
 
         toxic = F.col("toxic")
