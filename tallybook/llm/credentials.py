@@ -117,7 +117,8 @@ def summarize_secrets(docs: DataFrame, scan: SecretScan = SecretScan()) -> DataF
     figures = [F.count_if(test).alias(name) for name, test in counts.items()] + [
         F.array_join(F.sort_array(F.collect_list(listed))["span"], ",").alias(name) for name, listed in lists.items()
     ]
-    found = find_secrets(docs, scan).groupBy("document").agg(*figures)
+    # Joined as a stored table, a row that repeats very often can be split among tasks by adaptive execution.
+    found = materialize(find_secrets(docs, scan).groupBy("document").agg(*figures), "secret-counts")
     summary = docs.select(scan.document()).join(found, "document", "left").select("document.doc_id", *counts, *lists)
     return summary.fillna({**dict.fromkeys(counts, 0), **dict.fromkeys(lists, "")})
 
