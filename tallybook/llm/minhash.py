@@ -13,6 +13,7 @@ from tallybook.llm.words import shingle_set
 # A token is a coordinate-value pair in one number: the coordinate in these bits, the winning shingle above them.
 COORDINATE_MASK = 0xFF
 _SHINGLES_AT_ONCE = 2**20
+_WIDESPREAD_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -103,19 +104,29 @@ def spanning_links(
     """Confirm `matched` pairs on their full sets, and yield just enough of them to join the groups they connect."""
     sets = [shingle_set(text, similarity.shingle_words) for text in texts]
     sizes = np.array([len(shingles) for shingles in sets])
-    distinct, numbered = np.unique(np.concatenate(sets), return_inverse=True)
-    sets = np.split(numbered, np.cumsum(sizes)[:-1])
     joined = np.unique(groups, return_inverse=True)[1]
-    present = np.zeros(len(distinct), bool)
-    for member, own in enumerate(sets):
-        partners = np.flatnonzero(matched[member] & (joined != joined[member]))
-        if not len(partners):
-            continue
-        present[own] = True
-        found = present[np.concatenate([sets[partner] for partner in partners.tolist()])]
-        present[own] = False
-        common = np.add.reduceat(found, np.cumsum(sizes[partners]) - sizes[partners], dtype=np.int64)
-        for partner in partners[similarity.holds(common, sizes[member], sizes[partners])].tolist():
+    for member, common in enumerate(_intersection_sizes(sets)):
+        near = matched[member] & (joined != joined[member]) & similarity.holds(common, sizes[member], sizes)
+        for partner in np.flatnonzero(near).tolist():
             if joined[partner] != joined[member]:
                 joined[joined == joined[partner]] = joined[member]
                 yield member, partner
+
+
+def _intersection_sizes(sets: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each set, how many shingles it has in common with every one of them.
+
+    Shingles that many sets hold are counted by a matrix product, and the others through their lists of holders.
+    """
+    count, sizes = len(sets), [len(shingles) for shingles in sets]
+    owners = np.repeat(np.arange(count, dtype=np.int32), sizes)
+    _, numbers, frequencies = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    widespread = frequencies > max(count * _WIDESPREAD_SHARE, 1)
+    held, in_matrix = np.zeros((count, widespread.sum()), np.float32), widespread[numbers]
+    held[owners[in_matrix], widespread.cumsum()[numbers[in_matrix]] - 1] = 1
+    holders, ends = owners[np.argsort(numbers)], frequencies.cumsum()
+    for common, own in zip(held @ held.T, np.split(numbers, np.cumsum(sizes)[:-1])):
+        rare = own[~widespread[own]]
+        lengths = frequencies[rare]
+        places = np.repeat(ends[rare] - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+        yield common.astype(np.int64) + np.bincount(holders[places], minlength=count)

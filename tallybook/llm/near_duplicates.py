@@ -6,7 +6,7 @@
    joined on; the long lists behind it are skipped, and looked up in the signatures to finish a count.
 3. Each document is first tried against one hub, the most typical member of its lists. That merges a family of near
    copies, however large, in linear work.
-4. Lists that still hold several groups are cut into tiles of bounded size, which skip the pairs already merged
+4. Lists that still hold an open pair are cut into tiles of bounded size, which skip the pairs already merged
    and count the collisions of all others. No list is capped, and pairs never become rows.
 5. Pairs with T matches are confirmed on their full shingle sets, and the links are closed into components.
 """
@@ -129,30 +129,39 @@ def _hub_links(suspects: DataFrame, texts: DataFrame, similarity: Similarity, st
 def _tiles(
     suspects: DataFrame, families: DataFrame, similarity: Similarity, block_documents: int, store: Store
 ) -> DataFrame:
-    """The members of every tile of the prefix lists that hold more than one group.
+    """The members of every tile of the prefix lists that still hold a pair to count.
 
-    Where a list's main group outgrows a block, it gets blocks of its own, and these never meet each other.
+    A list's members needn't meet if they are of one group, or if they have the same token before this one, in whose
+    list they meet. Where the largest such clique outgrows a block, it gets blocks of its own that never meet.
     """
     grouped = suspects.join(families, "doc_id", "left").withColumn("group", F.coalesce("other_id", "doc_id"))
     members = store(grouped.select("doc_id", "group", "n_shingles", "tokens"))
     load, capacity = F.greatest("n_shingles", F.lit(_USUAL_SHINGLES)), block_documents * _USUAL_SHINGLES
-    postings = _prefix_postings(members, similarity, "group", load.alias("load"))
-
+    postings = (
+        _prefix_postings(members, similarity, "group", load.alias("load"), "tokens")
+        .withColumn("cliques", F.array("group", F.get("tokens", F.col("place") - 1)))
+        .drop("tokens")
+    )
     main_load = F.when(F.col("main.load") > capacity, F.col("main.load")).otherwise(0)
     lists = (
-        postings.groupBy("token", "group")
+        postings.select("token", "load", F.posexplode("cliques").alias("kind", "clique"))
+        .dropna()
+        .groupBy("token", "kind", "clique")
         .agg(F.sum("load").alias("load"))
         .groupBy("token")
-        .agg(F.sum("load").alias("load"), F.max(F.struct("load", "group")).alias("main"))
+        .agg(
+            F.sum(F.when(F.col("kind") == 0, F.col("load"))).alias("load"),
+            F.max(F.struct("load", "kind", "clique")).alias("main"),
+        )
         .where(F.col("load") > F.col("main.load"))
         .select(
             "token",
-            F.when(main_load > 0, F.col("main.group")).alias("main_group"),
+            F.when(main_load > 0, F.col("main")).alias("main"),
             F.ceil(main_load / capacity).alias("main_blocks"),
             F.ceil((F.col("load") - main_load) / capacity).alias("mixed_blocks"),
         )
     )
-    in_main, draw = F.col("group") == F.col("main_group"), F.xxhash64("doc_id")
+    in_main, draw = F.get("cliques", "main.kind") == F.col("main.clique"), F.xxhash64("doc_id")
     mixed, main = F.col("mixed_blocks"), F.col("main_blocks")
     block = F.when(in_main, mixed + F.pmod(draw, main)).otherwise(F.pmod(draw, mixed))
     met = F.sequence(F.lit(0), F.when(in_main, mixed).otherwise(mixed + main) - 1)
