@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.batches import whole_text
 from tallybook.llm.ids import drop_ids, keep_ids
+from tallybook.llm.spans import gaps_between
 from tallybook.operators.joins import lookup_join
 from tallybook.storage import materialize, scratch_space
 
@@ -123,26 +124,22 @@ def summarize_secrets(docs: DataFrame, scan: SecretScan = SecretScan()) -> DataF
     return summary.fillna({**dict.fromkeys(counts, 0), **dict.fromkeys(lists, "")})
 
 
-def mask_secrets(docs: DataFrame, scan: SecretScan = SecretScan()) -> DataFrame:
+def mask_secrets(docs: DataFrame, scan: SecretScan = SecretScan(), live_only: bool = False) -> DataFrame:
     """All rows and columns of `docs`, with each span of `find_secrets` replaced by MASK; overlapping spans by one.
 
+    A key that has leaked far looks like an example, so examples and placeholders stay only with `live_only`.
     Texts without spans, null ones among them, stay exactly as they are.
     """
-    earlier = Window.partitionBy("document").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     spans = find_secrets(docs, scan)
-    gap = F.when(F.col("start") >= F.col("covered"), F.struct("covered", "start"))
-    gaps = (
-        spans.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-        .groupBy("document")
-        .agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("last_end"))
-    )
+    if live_only:
+        spans = spans.where(F.col("verdict") == "live")
     rows = docs.select(scan.document(), F.struct("*").alias("row"))
     text = F.col("text")
-    between = F.transform("gaps", lambda own: F.substr(text, own["covered"] + 1, own["start"] - own["covered"]))
+    between = F.transform("gaps", lambda gap: F.substr(text, gap["start"] + 1, gap["end"] - gap["start"]))
     masked = F.concat_ws(MASK, between, F.substr(text, F.col("last_end") + 1))
     changed = (
         keep_ids(rows, spans, "document")
-        .join(gaps, "document")
+        .join(gaps_between(spans, "document", "start", "end"), "document")
         .withColumn("text", F.make_valid_utf8(F.col("row")[scan.text_column]))
         .select(F.col("row").withField(scan.text_column, masked).alias("row"))
     )

@@ -52,6 +52,8 @@ def test_ownership_tells_examples_from_live_credentials(as_if_large):
         ("assign", 1, 1, "placeholder"),
     ]
     assert_rows(find_secrets(docs).select("kind", "repositories", "owners", "verdict").distinct(), expected)
+    left = [(tutorial,), (f"{MASK} {MASK}",), ("password: changeme",)]
+    assert_rows(mask_secrets(docs, live_only=True).select("text").distinct(), left)
     by_source = find_secrets(docs, SecretScan(repository_column="source"))
     assert_rows(by_source.where("kind = 'access'").select("repositories", "verdict").distinct(), [(6, "live")])
 
