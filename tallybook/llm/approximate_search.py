@@ -20,7 +20,6 @@ from tallybook.llm.vector_shards import (
     shard_count,
     usable_vectors,
 )
-from tallybook.operators.partitioning import spread
 from tallybook.storage import materialize
 
 SHARD_ROWS = 8_192
@@ -41,15 +40,15 @@ def build_graph_index(
     neighbours, a flat array of DEGREE node numbers for each layer that the node is in, the lowest first.
     """
     usable = materialize(_nonzero(vectors, id_column, vector_column), "vectors")
-    sharded = usable.withColumn("shard", home_shard(shard_count(usable.count(), shard_rows)))
+    shards = shard_count(usable.count(), shard_rows)
+    sharded = usable.withColumn("shard", home_shard(shards)).repartitionById(shards, "shard")
     vector_type = usable.schema["vector"].dataType.simpleString()
     schema = f"dimensions int, shard int, node int, vec_ids array<bigint>, vector {vector_type}, neighbours array<int>"
 
     def build(shard: pa.Table) -> pa.Table:
         return _build_shard(shard, max(beam, DEGREE))
 
-    keys = "dimensions", "shard"
-    return materialize(spread(sharded, *keys).groupBy(*keys).applyInArrow(build, schema), "graph-index")
+    return materialize(sharded.groupBy("dimensions", "shard").applyInArrow(build, schema), "graph-index")
 
 
 def search_graph_index(
