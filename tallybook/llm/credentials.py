@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.llm.batches import whole_text
-from tallybook.llm.ids import drop_ids, keep_ids
 from tallybook.llm.spans import gaps_between
 from tallybook.operators.joins import lookup_join
 from tallybook.storage import materialize, scratch_space
@@ -128,22 +127,24 @@ def mask_secrets(docs: DataFrame, scan: SecretScan = SecretScan(), live_only: bo
     """All rows and columns of `docs`, with each span of `find_secrets` replaced by MASK; overlapping spans by one.
 
     A key that has leaked far looks like an example, so examples and placeholders stay only with `live_only`.
-    Texts without spans, null ones among them, stay exactly as they are.
+    Texts without spans, null ones among them, stay exactly as they are. Only rows with a candidate are joined to the
+    spans, so the rest of the corpus is never shuffled, however many spans there are.
     """
     spans = find_secrets(docs, scan)
     if live_only:
         spans = spans.where(F.col("verdict") == "live")
-    rows = docs.select(scan.document(), F.struct("*").alias("row"))
-    text = F.col("text")
+    rows = docs.select(scan.document(), F.struct("*").alias("row"), whole_text(scan.text_column).alias("text"))
+    row, text, has_candidate = F.col("row"), F.col("text"), reduce(or_, map(_occurs, KINDS))
     between = F.transform("gaps", lambda gap: F.substr(text, gap["start"] + 1, gap["end"] - gap["start"]))
     masked = F.concat_ws(MASK, between, F.substr(text, F.col("last_end") + 1))
+    gaps = materialize(gaps_between(spans, "document", "start", "end"), "secret-gaps")
     changed = (
-        keep_ids(rows, spans, "document")
-        .join(gaps_between(spans, "document", "start", "end"), "document")
-        .withColumn("text", F.make_valid_utf8(F.col("row")[scan.text_column]))
-        .select(F.col("row").withField(scan.text_column, masked).alias("row"))
+        rows.where(has_candidate)
+        .join(gaps, "document", "left")
+        .withColumn("text", F.make_valid_utf8(row[scan.text_column]))
+        .select(F.when(F.isnull("gaps"), row).otherwise(row.withField(scan.text_column, masked)).alias("row"))
     )
-    return drop_ids(rows, spans, "document").select("row.*").union(changed.select("row.*"))
+    return rows.where(~has_candidate).select("row.*").union(changed.select("row.*"))
 
 
 def _kind_order() -> Column:

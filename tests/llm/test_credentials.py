@@ -72,6 +72,14 @@ def test_masking_covers_overlaps_and_leaves_everything_else(spark):
     assert_rows(masked.select("text", "row"), [(text, "extra") for text in cases.values()] * 2)
 
 
+def test_masking_does_not_shuffle_clean_rows(as_if_large):
+    texts = [f"plain text {number}" if number % 10 else f"key {HEX}" for number in range(60)]
+    docs = documents(as_if_large, texts, partitions=1)
+    masked = mask_secrets(docs).selectExpr("text", "spark_partition_id() AS task").collect()
+    assert len({task for text, task in masked if MASK not in text}) == 1
+    assert sorted(text for text, _ in masked) == sorted(text.replace(HEX, MASK) for text in texts)
+
+
 def test_an_empty_table(spark):
     assert summarize_secrets(documents(spark, [])).isEmpty() and mask_secrets(documents(spark, [])).isEmpty()
 
