@@ -1,7 +1,8 @@
 """Exact top-k search by inner product, with a ball tree per shard.
 
-Each query first searches one shard. Its kth score there is shared with all other shards as a floor, under which
-they neither open a node nor return a hit.
+Each query searches one shard, and then the others in ever larger waves. Its kth score so far is shared with the shards
+of the next wave as a floor, under which they neither open a node nor return a hit. As the floor rises from wave to
+wave, a query's hits grow only with the logarithm of the number of shards.
 """
 
 from functools import partial
@@ -28,6 +29,8 @@ from tallybook.llm.vector_shards import (
 from tallybook.storage import materialize
 
 SHARD_ROWS = 32_768
+# Each wave multiplies the number of shards that a query has searched by this.
+WAVE_GROWTH = 16
 _QUERIES_AT_ONCE = 2_048
 
 
@@ -39,6 +42,7 @@ def exact_top_k(
     vector_column: str = "embedding",
     shard_rows: int = SHARD_ROWS,
     block_queries: int = BLOCK_QUERIES,
+    wave_growth: int = WAVE_GROWTH,
 ) -> DataFrame:
     """query_id, rank, vec_id and score of each query's `k` largest inner products; all, if there are fewer.
 
@@ -46,8 +50,8 @@ def exact_top_k(
     Integer vectors on both sides give exact bigint scores, and stop the job if those could overflow; others give
     doubles. Only `usable_vectors` take part, and without any the result is empty.
     """
-    if k < 1:
-        raise ValueError(f"k must be positive, not {k}")
+    if k < 1 or wave_growth < 2:
+        raise ValueError(f"needs k >= 1 and wave_growth >= 2, not {k} and {wave_growth}")
     whole = all(isinstance(df.schema[vector_column].dataType.elementType, IntegralType) for df in (vectors, queries))
     number = "bigint" if whole else "double"
     index, asked = (
@@ -59,13 +63,19 @@ def exact_top_k(
     shards, blocks = shard_count(index.count(), shard_rows), ceil(asked.count() / block_queries)
     index, search = index.withColumn("shard", home_shard(shards)), partial(_search_shard, k=k)
 
-    at_home = asked.withColumns({"shard": home_shard(shards), "floor": F.lit(None).cast("double")})
-    first_hits = materialize(search_shards(index, at_home, ceil(blocks / shards), search, number), "first-hits")
-    kth_score = F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor")
-    floors = first_hits.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
-    visits = asked.join(floors, "vec_id", "left").withColumn("shard", every_shard(shards))
-    elsewhere = visits.where(F.col("shard") != home_shard(shards))
-    return best_hits(first_hits.union(search_shards(index, elsewhere, blocks, search, number)), k)
+    def wave(with_floors: DataFrame, start: int, end: int) -> DataFrame:
+        # Each query counts its steps from its own shard, so that every wave keeps all shards equally busy.
+        steps = with_floors.withColumn("step", every_shard(end - start))
+        visits = steps.withColumn("shard", (home_shard(shards) + start + F.col("step")) % shards).drop("step")
+        return search_shards(index, visits, ceil(blocks * (end - start) / shards), search, number)
+
+    hits, searched = wave(asked.withColumn("floor", F.lit(None).cast("double")), 0, 1), 1
+    while searched < shards:
+        best, reach = materialize(best_hits(hits, k), "best-hits"), min(searched * wave_growth, shards)
+        floors = best.where(F.col("rank") == k).select("query_id", F.col("score").cast("double"))
+        further = wave(asked.join(floors.toDF("vec_id", "floor"), "vec_id", "left"), searched, reach)
+        hits, searched = best.drop("rank").union(further), reach
+    return best_hits(hits, k)
 
 
 def _search_shard(shard: pa.Table, asked: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

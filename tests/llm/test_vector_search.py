@@ -2,12 +2,14 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
+from tallybook.llm import exact_search
 from tallybook.llm.approximate_search import DEGREE, build_graph_index, search_graph_index
 from tallybook.llm.ball_tree import build_ball, search_ball
 from tallybook.llm.exact_search import exact_top_k
 from tallybook.llm.queries import approximate_embedding_neighbours, exact_embedding_neighbours
-from tallybook.llm.vector_shards import recall
+from tallybook.llm.vector_shards import recall, search_shards
 from tests.llm.corpus import with_clashes
 from tests.support import assert_rows, rows
 
@@ -41,14 +43,30 @@ class TestExact:
         expected = brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 50 == 0], 5)
         assert_rows(exact_embedding_neighbours(spark, large_dir), expected)
 
-    def test_heavy_ties_and_a_hot_vector_over_many_shards_and_query_blocks(self, as_if_large):
+    @pytest.mark.parametrize("growth", [3, 16])
+    def test_heavy_ties_and_a_hot_vector_over_many_shards_waves_and_query_blocks(self, as_if_large, growth):
         matrix = np.random.default_rng(0).integers(-2, 3, (3_000, 4))
         matrix[::3] = [2, 1, 0, 0]
         vectors = dict(enumerate(matrix.tolist(), -500))
         df = frame(as_if_large, vectors.items(), "int")
-        found = exact_top_k(df, df.where("vec_id % 25 = 0"), 7, shard_rows=400, block_queries=50)
+        found = exact_top_k(df, df.where("vec_id % 25 = 0"), 7, shard_rows=400, block_queries=50, wave_growth=growth)
         assert_rows(found, brute_force(vectors, range(-500, 2_500, 25), 7))
 
+    def test_a_rising_floor_keeps_the_hits_of_later_waves_few(self, spark, monkeypatch):
+        waves = []
+
+        def recorded(*arguments):
+            waves.append(search_shards(*arguments))
+            return waves[-1]
+
+        monkeypatch.setattr(exact_search, "search_shards", recorded)
+        vectors = dict(enumerate(np.random.default_rng(0).integers(-99, 100, (3_200, 8)).tolist()))
+        df, query_ids, k = frame(spark, vectors.items(), "int"), range(0, 3_200, 50), 5
+        found = exact_top_k(df, df.where("vec_id % 50 = 0"), k, shard_rows=50, wave_growth=4)
+        assert_rows(found, brute_force(vectors, query_ids, k))
+        # With the floor of a single shard, each of the last wave's 48 shards would return about k hits a query.
+        assert len(waves) == 4 and waves[-1].count() < 5 * k * len(query_ids)
+
     def test_scores_beyond_the_precision_of_doubles_stay_exact(self, spark):
         vectors = {0: [2**30, 1], 1: [2**30, 2], 2: [2**30, 3]}
         df = frame(spark, vectors.items(), "bigint")
