@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Container
 from html import unescape
 from itertools import count
 from typing import NamedTuple
@@ -55,13 +56,17 @@ class Block(NamedTuple):
     """A stretch of text between block tags, and the share of it that lies inside links.
 
     Blocks in the same layout element have the same `container`, which is 0 outside any.
+    `heading` is a heading's level from 1 to 6, and 0 for any other block.
     """
 
     text: str
     link_density: float
     region: int
     container: int
-    is_heading: bool
+    heading: int
+
+
+FURNITURE_BLOCK = Block("", 0.0, FURNITURE, 0, 0)
 
 
 class _Element(NamedTuple):
@@ -70,11 +75,21 @@ class _Element(NamedTuple):
     container: int
     in_link: bool
     block_depth: int
+    number: int
 
 
 def page_blocks(html: str) -> list[Block]:
     """A page's blocks in order. Furniture shows as a block without text."""
-    reader, position = _BlockReader(), 0
+    return _read(html).blocks
+
+
+def unwrapped_blocks(html: str) -> list[Block]:
+    """The `page_blocks` if whatever encloses a top heading is no furniture just for its name or for being a form."""
+    return _read(html, wrappers=_read(html).around_headlines).blocks
+
+
+def _read(html: str, wrappers: Container[int] = ()) -> "_BlockReader":
+    reader, position = _BlockReader(wrappers), 0
     for markup in _MARKUP.finditer(html):
         reader.add_text(html[position : markup.start()])
         position = markup.end()
@@ -84,25 +99,25 @@ def page_blocks(html: str) -> list[Block]:
             reader.open(markup["name"].lower(), markup["attributes"])
     reader.add_text(html[position:])
     reader.end_block()
-    return reader.blocks
+    return reader
 
 
-def _region(name: str, attribute_text: str, outer: int) -> int:
+def _region(name: str, attribute_text: str, outer: int, is_wrapper: bool) -> int:
     """The region that an element inside region `outer` starts."""
     if name in ("html", "body"):
         return outer
     attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attribute_text)}
     naming = " ".join(attributes[key] for key in ("class", "id", "role", "itemprop") if key in attributes)
     names = set(_CAMEL_HUMP.sub("-", naming).lower().replace("_", "-").split())
-    words = {word for own in names if not own.startswith(_QUALIFIERS) for word in own.split("-")}
+    words = {word for own in names if not (is_wrapper or own.startswith(_QUALIFIERS)) for word in own.split("-")}
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     if hidden or _INVISIBLE_STYLE.search(attributes.get("style", "")):
         return FURNITURE
     # Some sites wrap the whole page in a form, or in a layout named after its sidebar.
     if name == "main" or attributes.get("role") == "main":
         return max(outer, MAIN)
-    is_own_header = name == "header" and outer == ARTICLE
-    if outer == FURNITURE or words & FURNITURE_WORDS or (name in FURNITURE_ELEMENTS and not is_own_header):
+    holds_content = (name == "header" and outer == ARTICLE) or (name == "form" and is_wrapper)
+    if outer == FURNITURE or words & FURNITURE_WORDS or (name in FURNITURE_ELEMENTS and not holds_content):
         return FURNITURE
     if name == "article" or names & ARTICLE_NAMES:
         return ARTICLE
@@ -112,12 +127,14 @@ def _region(name: str, attribute_text: str, outer: int) -> int:
 
 
 class _BlockReader:
-    """Follows the open elements, in constant time per tag however badly they nest."""
+    """Follows the open elements, in constant time per tag however badly they nest. They are numbered as they start."""
 
-    def __init__(self):
+    def __init__(self, wrappers: Container[int]):
         self.blocks: list[Block] = []
-        self._open = [_Element("", PAGE, 0, False, 0)]
-        self._containers = count(1)
+        self.around_headlines: set[int] = set()
+        self._wrappers = wrappers
+        self._open = [_Element("", PAGE, 0, False, 0, 0)]
+        self._numbers = count(1)
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_length = 0
@@ -134,7 +151,8 @@ class _BlockReader:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 name, region, container, *_ = self._open[self._open[-1].block_depth]
-                self.blocks.append(Block(text, self._link_length / len(text), region, container, name in HEADINGS))
+                heading = int(name[1]) if name in HEADINGS else 0
+                self.blocks.append(Block(text, self._link_length / len(text), region, container, heading))
             self._pieces, self._link_length = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -149,14 +167,16 @@ class _BlockReader:
             self.close("a")
         if name in VOID_ELEMENTS or (name == "svg" and attributes.endswith("/")):
             return
-        outer, depth = self._open[-1], len(self._open)
+        if name == "h1":
+            self._note_headline()
+        outer, depth, number = self._open[-1], len(self._open), next(self._numbers)
         is_plain = not attributes and name not in FURNITURE_ELEMENTS and name not in ("article", "main")
-        region = outer.region if is_plain else _region(name, attributes, outer.region)
+        region = outer.region if is_plain else _region(name, attributes, outer.region, number in self._wrappers)
         if is_block and region == FURNITURE != outer.region:
-            self.blocks.append(Block("", 0.0, FURNITURE, 0, False))
+            self.blocks.append(FURNITURE_BLOCK)
         in_link = outer.in_link or (name == "a" and "href" in attributes.lower())
-        container = next(self._containers) if name in LAYOUT_ELEMENTS else outer.container
-        self._open.append(_Element(name, region, container, in_link, depth if is_block else outer.block_depth))
+        container = number if name in LAYOUT_ELEMENTS else outer.container
+        self._open.append(_Element(name, region, container, in_link, depth if is_block else outer.block_depth, number))
         self._depths[name].append(depth)
 
     def close(self, name: str) -> None:
@@ -167,6 +187,12 @@ class _BlockReader:
         if depths and (name in BLOCK_ELEMENTS or name in FURNITURE_ELEMENTS or depths[-1] > self._open[-1].block_depth):
             self._close_from(depths[-1])
 
+    def _note_headline(self) -> None:
+        for element in reversed(self._open):
+            if element.number in self.around_headlines:
+                break
+            self.around_headlines.add(element.number)
+
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
             self._depths[self._open.pop().name].pop()

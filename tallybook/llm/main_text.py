@@ -3,17 +3,18 @@
 The first pass labels each block by its length, link density and stop-word density. The second gives the short and
 doubtful ones the label of their nearest decided neighbours. The edges of the article count as good neighbours, so
 that its headline, verses and list items stay. Where the markup doesn't name the article, it is taken to be the
-element in which the first pass found most running text.
+element in which the first pass found most running text. Reader comments are known by their markup or their heading.
 """
 
+import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 
 from tallybook.llm.batches import map_texts
-from tallybook.llm.html_blocks import ARTICLE, MAIN, Block, page_blocks
+from tallybook.llm.html_blocks import ARTICLE, FURNITURE_BLOCK, MAIN, Block, page_blocks, unwrapped_blocks
 
 GOOD, DOUBTFUL, SHORT, BAD = range(4)
 # In looking for the article, long text without known stop words counts for this share of its length.
@@ -32,6 +33,13 @@ STOP_WORDS = frozenset(
     al como con del el las lo los más no para pero por su sus una y""".split()
 )
 
+# Headings over reader comments, in the same languages. The bare word may also head a section of an article.
+_COMMENTS = "(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)"
+_COMMENTS_HEADING = re.compile(
+    rf"(?:(?P<bare>{_COMMENTS})|(?:\d+|reader) {_COMMENTS}|{_COMMENTS} \(\d+\)|leave a (?:comment|reply)):?",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -56,8 +64,25 @@ def main_text(html_column: str, rules: BlockRules = BlockRules()) -> Column:
 
 
 def extract(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The main text of one page."""
-    blocks = dict(enumerate(page_blocks(html)))
+    """The main text of one page. A page that seems all furniture may be wrapped in it, and is read again."""
+    return _good_text(page_blocks(html), rules) or _good_text(unwrapped_blocks(html), rules)
+
+
+def _without_comments(blocks: Sequence[Block], rules: BlockRules) -> Iterator[Block]:
+    """Turn into furniture what a heading after running text announces as comments, up to the next one as high."""
+    level, running_text = 0, None
+    for block in blocks:
+        if block.heading and (not level or block.heading <= level):
+            announced = running_text and block.heading > 1 and _COMMENTS_HEADING.fullmatch(block.text)
+            is_section = announced and announced["bare"] and block.container == running_text.container
+            level = block.heading if announced and not is_section else 0
+        if not level and len(block.text) >= rules.long_length:
+            running_text = block
+        yield FURNITURE_BLOCK if level else block
+
+
+def _good_text(page: Sequence[Block], rules: BlockRules) -> str:
+    blocks = dict(enumerate(_without_comments(page, rules)))
     for region in (ARTICLE, MAIN):
         marked = {number: block for number, block in blocks.items() if block.region >= region}
         if kept := _good_blocks(marked, rules, in_article=True):
@@ -124,6 +149,6 @@ def _is_good(block: Block, label: int, before: tuple[int, bool], after: tuple[in
         return label == GOOD
     if GOOD not in (before[0], after[0]):
         return False
-    if label == DOUBTFUL or in_article or (block.is_heading and after[0] == GOOD):
+    if label == DOUBTFUL or in_article or (block.heading and after[0] == GOOD):
         return True
     return all(decided == GOOD or shielded for decided, shielded in (before, after))

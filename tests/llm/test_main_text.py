@@ -57,6 +57,32 @@ def test_an_article_keeps_its_short_and_odd_blocks_but_no_furniture():
     assert extract(page) == f"Flood one two {KEYWORDS} See the map for more."
 
 
+@pytest.mark.parametrize(
+    "wrapper", ["<form id=page>", '<div class="layout sidebar-left"><div>', '<article class="post comments-open">']
+)
+def test_a_page_wrapped_in_what_looks_like_furniture_keeps_its_article(wrapper):
+    furniture = f"<div class=sidebar>{LONG}</div><form>{LONG}</form><footer>{LONG}</footer>"
+    assert extract(f"{wrapper}{MENU}<h1>Flood</h1>{paragraphs(LONG)}{furniture}") == f"Flood {LONG}"
+
+
+@pytest.mark.parametrize("start", ["<aside><h1>More</h1>", "<div hidden><h1>More</h1>", "<form>", "<div class=notice>"])
+def test_a_page_of_furniture_alone_stays_empty(start):
+    assert extract(start + paragraphs(LONG)) == ""
+
+
+@pytest.mark.parametrize("heading", ["Comments", "3 Responses", "Kommentare (12)", "Leave a reply:"])
+@pytest.mark.parametrize("element", ["div", "article"])
+def test_comments_without_telling_markup_are_known_by_their_heading(heading, element):
+    comments = f"<section><h2>{heading}</h2><h3>Kim</h3><{element}>I agree. {LONG} {LONG}</{element}></section>"
+    assert extract(f"<{element}><h1>Flood</h1>{paragraphs(LONG)}</{element}>{comments}") == f"Flood {LONG}"
+
+
+def test_sections_of_the_article_and_text_after_comments_stay():
+    assert extract(paragraphs(LONG, "<h2>Comments</h2>", LONG)) == f"{LONG} Comments {LONG}"
+    assert extract(f"<div><h3>2 comments</h3></div>{MENU}{paragraphs(LONG)}") == LONG
+    assert extract(paragraphs(LONG, "<h2>1 comment</h2>", MEDIUM, "<h2>Update</h2>", LONG)) == f"{LONG} Update {LONG}"
+
+
 @pytest.mark.parametrize(
     "inner, text",
     [
@@ -73,7 +99,7 @@ def test_markup_is_read_as_a_browser_would(inner, text):
     assert extract(f"<article>{inner}") == text
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b></i>", "<a x='", "<p><b>x", "<!--", "<", "<script"])
+@pytest.mark.parametrize("piece", ["<div>", "<b></i>", "<a x='", "<p><b>x", "<!--", "<", "<script", "<div><h1>"])
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     extract(piece * 100_000)
