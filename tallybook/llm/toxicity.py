@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 
 from tallybook.llm.batches import map_texts
 from tallybook.llm.lexicon import WORD, FuzzyLexicon
+from tallybook.llm.spelling import plain_spelling
 
 # Common English insults. Labelled examples add the terms of other languages, and withdraw any that prove harmless.
 INSULTS = tuple(
@@ -47,7 +48,7 @@ _PADDING_WORDS = 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Lower-case `terms`, `harmless` words that merely resemble them, and the logistic `weights`."""
+    """`terms` in their `plain_spelling`, `harmless` words that merely resemble them, and the logistic `weights`."""
 
     terms: tuple[str, ...] = INSULTS
     harmless: frozenset[str] = frozenset()
@@ -79,7 +80,7 @@ def logistic(values: np.ndarray) -> np.ndarray:
 
 def evidence(texts: Sequence[str], lexicon: FuzzyLexicon, harmless: frozenset[str]) -> np.ndarray:
     """One row per text with the figures that the model's weights apply to."""
-    texts = [text.lower() for text in texts]
+    texts = [plain_spelling(text) for text in texts]
     hits, word_counts = lexicon.scan(texts)
     masses = np.zeros((len(texts), 2))
     telling = (hit for hit in hits if texts[hit.text][hit.start : hit.end] not in harmless)

@@ -12,6 +12,7 @@ from tallybook.llm.batches import map_texts, whole_text
 from tallybook.llm.ids import hashed_fraction, keep_ids
 from tallybook.llm.lexicon import WORD, FuzzyLexicon
 from tallybook.llm.minhash import sketch
+from tallybook.llm.spelling import plain_spelling
 from tallybook.llm.toxicity import DEFAULT_WEIGHTS, INSULTS, ToxicityModel, evidence, logistic
 from tallybook.storage import Store, scratch_space
 
@@ -49,7 +50,7 @@ def fit_toxicity_model(
         examples = _one_per_family(store(keep_ids(texts, drawn, "doc_id").distinct().join(drawn, "doc_id")), store)
 
         toxic = F.col("toxic")
-        words = map_texts("text", lambda own: [list(set(WORD.findall(text.lower()))) for text in own], "array<string>")
+        words = map_texts("text", _distinct_words, "array<string>")
         uses = examples.select(toxic, F.explode(words).alias("word")).where(F.length("word") <= _LONGEST_TERM)
         counts = store(uses.groupBy("word").agg(F.count_if(toxic).alias("toxic"), F.count("*").alias("texts")))
 
@@ -60,6 +61,10 @@ def fit_toxicity_model(
         return ToxicityModel(terms, frozenset(margins), _fit_weights(examples, terms, vouched))
 
 
+def _distinct_words(texts: Sequence[str]) -> list[list[str]]:
+    return [list(set(WORD.findall(plain_spelling(text)))) for text in texts]
+
+
 def _one_per_family(examples: DataFrame, store: Store) -> DataFrame:
     """Thin out near copies, which would make every rare word of a much-copied toxic text look like a term."""
     tokens = map_texts("text", lambda texts: [own[2] for own in sketch(texts, 3, _FAMILY_COORDINATES)], "array<bigint>")

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tallybook.llm.lexicon import WORD, FuzzyLexicon, allowed_edits
 from tallybook.llm.queries import document_toxicity
+from tallybook.llm.spelling import plain_spelling
 from tallybook.llm.toxicity import INSULTS, ToxicityModel, drop_toxic, toxicity_score
 from tallybook.llm.toxicity_training import fit_toxicity_model
 from tests.llm.corpus import documents, edited, plain_distance, prose, with_clashes
@@ -47,6 +48,18 @@ def test_abuse_is_caught_even_misspelt_and_mentions_are_not(spark):
     assert {text for text, score in scored.items() if score >= 0.5} == set(abusive)
 
 
+def test_disguises_beyond_a_few_edits_score_like_the_plain_insult(spark):
+    disguised = ["1d10t", "a$$h0le", "$cum", "b!tch", "stuuuupid", "SCUUUUM", "\uff53\uff43um", "sc\u200bum"]
+    scored = scores(spark, [f"you {word}!" for word in ("idiot", "@idiot", *disguised)])
+    assert len(set(scored.values())) == 1 and scored["you idiot!"] > 0.5
+
+
+def test_plain_spelling_leaves_numbers_mentions_and_double_letters():
+    text = "@kim paid $1000 for 3 good books in 2017!!! ask @lee... été, 漢字"
+    assert plain_spelling(text) == text
+    assert plain_spelling("1" * 500_000 + " " + "a" * 500_000) == "1" * 500_000 + " a"
+
+
 def test_odd_rows(spark):
     long = " ".join(prose(0, 300_000))
     kept = [(1, None), (2, ""), (None, "fine"), (None, "fine"), (3, long)]
