@@ -4,6 +4,7 @@ import base64
 import heapq
 import os
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -103,16 +104,21 @@ class Vocabulary:
                 ranks[rows, left[rows]] = self._rank(ids[rows, left[rows]], ids[rows, left[rows] + 1])
         return finished
 
+    @cached_property
+    def _rank_by_pair(self) -> dict[int, int]:
+        """The merges for single lookups, which an index is slow at. Only tasks that meet a long piece build it."""
+        return dict(zip(self._pairs.tolist(), self._merged.tolist()))
+
     def _merge_long(self, piece: bytes) -> np.ndarray:
         """Merge over a linked list of parts. A heap entry counts only while both its parts are unchanged."""
         ids = self._byte_ids[np.frombuffer(piece, np.uint8)].tolist()
         before, after, heap = list(range(-1, len(ids))), list(range(1, len(ids) + 1)), []
+        rank_of, size = self._rank_by_pair.get, len(self._tokens)
 
         def offer(left: int) -> None:
             if left >= 0 and (right := after[left]) < len(ids):
-                pair = ids[left] * len(self._tokens) + ids[right]
-                if pair in self._pairs:
-                    rank = int(self._merged[self._pairs.get_loc(pair)])
+                rank = rank_of(ids[left] * size + ids[right])
+                if rank is not None:
                     heapq.heappush(heap, (rank, left, right, ids[left], ids[right]))
 
         for position in range(len(ids)):

@@ -53,6 +53,12 @@ def test_chunks_share_out_the_text_and_agree_with_it_when_in_step(text, overlap,
     assert not all(in_step) or sum(pieces, []) == chunking.split(text)
 
 
+def test_a_script_without_spaces_is_merged_in_long_pieces(vocabulary, expected_ids):
+    generator = random.Random(0)
+    text = "。".join("".join(generator.choices("日本語のこれはです中国人", k=length)) for length in range(1, 200))
+    assert vocabulary.encode(Chunking().split(text))[0].tobytes() == expected_ids(text)
+
+
 def test_ordinary_prose_always_resynchronises():
     text, chunking = " ".join(prose(0, 3_000)), Chunking(100, 60)
     assert all(chunking.own_pieces(text[at : at + 160], at == 0)[1] for at in range(0, len(text) - 160, 100))
