@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tallybook.llm.small_world import AT_ONCE, build_layers, search_layers
 from tallybook.llm.vector_shards import (
     BLOCK_QUERIES,
+    WAVE_GROWTH,
     as_matrix,
-    best_hits,
-    every_shard,
+    floors_of,
     home_shard,
+    search_in_waves,
     search_shards,
     shard_count,
     usable_vectors,
@@ -59,20 +60,24 @@ def search_graph_index(
     vector_column: str = "embedding",
     beam: int = 128,
     block_queries: int = BLOCK_QUERIES,
+    wave_growth: int = WAVE_GROWTH,
 ) -> DataFrame:
     """query_id, rank, vec_id and score of the `k` nearest vectors found for each query; all, if there are fewer.
 
     A wider `beam` finds more of the true neighbours. Scores are inner products of the original vectors in double
     precision, and ties go to the smaller vec_id. A query never finds the row with its own id, nor vectors of another
     length. Queries that couldn't be indexed get no rows, and neither do any on an empty index.
+    `wave_growth` decides how many hits are shuffled, never the result.
     """
-    if k < 1:
-        raise ValueError(f"k must be positive, not {k}")
     asked = materialize(_nonzero(queries, id_column, vector_column), "queries")
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    visits, blocks = asked.withColumn("shard", every_shard(shards)), ceil(asked.count() / block_queries)
-    search = partial(_search_shard, k=k, beam=max(beam, 2 * k + 2))
-    return best_hits(search_shards(index, visits, blocks, search, "double"), k)
+    blocks, search = ceil(asked.count() / block_queries), partial(_search_shard, k=k, beam=max(beam, 2 * k + 2))
+
+    def wave(visits: DataFrame, share: float) -> DataFrame:
+        return search_shards(index, visits, ceil(blocks * share), search, "double")
+
+    # A floor spares hits but doesn't shorten the walk, so a first wave of a single shard wouldn't pay.
+    return search_in_waves(asked, wave, k, shards, first_wave=wave_growth, wave_growth=wave_growth)
 
 
 def _nonzero(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -124,13 +129,15 @@ def _search_shard(nodes: pa.Table, asked: pa.Table, k: int, beam: int) -> tuple[
     graph_vectors, layers = _for_navigation(vectors), _layers(nodes)
     # Of the rows that share a vector, only the smallest ids can be returned; one more allows for the query's own.
     smallest_ids = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1)
-    hits = []
+    hits, floors = [], floors_of(asked)
     for start in range(0, len(queries), AT_ONCE):
         part, own_ids = queries[start : start + AT_ONCE], asked["vec_id"][start : start + AT_ONCE].to_numpy()
         found, rough = search_layers(graph_vectors, layers, _for_navigation(part, axis=1), beam)
         finalists = np.take_along_axis(found, np.argsort(-rough, axis=1, kind="stable")[:, : 2 * k + 2], axis=1)
         askers, finalists = np.nonzero(finalists >= 0)[0], finalists[finalists >= 0]
         scores = (vectors[finalists] * part[askers]).sum(axis=1)
+        reaching = ~(scores < floors[start + askers])
+        askers, finalists, scores = askers[reaching], finalists[reaching], scores[reaching]
 
         listed = smallest_ids.take(finalists)
         ids, copies = listed.flatten().to_numpy(), listed.value_lengths().to_numpy()

@@ -1,8 +1,7 @@
 """Exact top-k search by inner product, with a ball tree per shard.
 
 Each query searches one shard, and then the others in ever larger waves. Its kth score so far is shared with the shards
-of the next wave as a floor, under which they neither open a node nor return a hit. As the floor rises from wave to
-wave, a query's hits grow only with the logarithm of the number of shards.
+of the next wave as a floor, under which they neither open a node nor return a hit.
 """
 
 from functools import partial
@@ -18,10 +17,11 @@ from pyspark.sql.types import IntegralType
 from tallybook.llm.ball_tree import build_ball, search_ball
 from tallybook.llm.vector_shards import (
     BLOCK_QUERIES,
+    WAVE_GROWTH,
     as_matrix,
-    best_hits,
-    every_shard,
+    floors_of,
     home_shard,
+    search_in_waves,
     search_shards,
     shard_count,
     usable_vectors,
@@ -29,8 +29,6 @@ from tallybook.llm.vector_shards import (
 from tallybook.storage import materialize
 
 SHARD_ROWS = 32_768
-# Each wave multiplies the number of shards that a query has searched by this.
-WAVE_GROWTH = 16
 _QUERIES_AT_ONCE = 2_048
 
 
@@ -50,8 +48,6 @@ def exact_top_k(
     Integer vectors on both sides give exact bigint scores, and stop the job if those could overflow; others give
     doubles. Only `usable_vectors` take part, and without any the result is empty.
     """
-    if k < 1 or wave_growth < 2:
-        raise ValueError(f"needs k >= 1 and wave_growth >= 2, not {k} and {wave_growth}")
     whole = all(isinstance(df.schema[vector_column].dataType.elementType, IntegralType) for df in (vectors, queries))
     number = "bigint" if whole else "double"
     index, asked = (
@@ -63,19 +59,10 @@ def exact_top_k(
     shards, blocks = shard_count(index.count(), shard_rows), ceil(asked.count() / block_queries)
     index, search = index.withColumn("shard", home_shard(shards)), partial(_search_shard, k=k)
 
-    def wave(with_floors: DataFrame, start: int, end: int) -> DataFrame:
-        # Each query counts its steps from its own shard, so that every wave keeps all shards equally busy.
-        steps = with_floors.withColumn("step", every_shard(end - start))
-        visits = steps.withColumn("shard", (home_shard(shards) + start + F.col("step")) % shards).drop("step")
-        return search_shards(index, visits, ceil(blocks * (end - start) / shards), search, number)
+    def wave(visits: DataFrame, share: float) -> DataFrame:
+        return search_shards(index, visits, ceil(blocks * share), search, number)
 
-    hits, searched = wave(asked.withColumn("floor", F.lit(None).cast("double")), 0, 1), 1
-    while searched < shards:
-        best, reach = materialize(best_hits(hits, k), "best-hits"), min(searched * wave_growth, shards)
-        floors = best.where(F.col("rank") == k).select("query_id", F.col("score").cast("double"))
-        further = wave(asked.join(floors.toDF("vec_id", "floor"), "vec_id", "left"), searched, reach)
-        hits, searched = best.drop("rank").union(further), reach
-    return best_hits(hits, k)
+    return search_in_waves(asked, wave, k, shards, first_wave=1, wave_growth=wave_growth)
 
 
 def _search_shard(shard: pa.Table, asked: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,7 +77,7 @@ def _search_shard(shard: pa.Table, asked: pa.Table, k: int) -> tuple[np.ndarray,
         if largest < 2**52:
             # Doubles hold such sums exactly and multiply much faster.
             vectors, queries = vectors.astype(np.float64), queries.astype(np.float64)
-    floors = asked["floor"].fill_null(-np.inf).to_numpy()
+    floors = floors_of(asked)
     own_rows = pc.index_in(asked["vec_id"], shard["vec_id"].combine_chunks()).fill_null(-1).to_numpy()
     parts = (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(queries), _QUERIES_AT_ONCE))
     found = [search_ball(root, vectors, queries[part], k, floors[part], own_rows[part]) for part in parts]

@@ -13,13 +13,18 @@ from pyspark.sql.types import DataType
 from tallybook.llm.ids import one_row_per_id
 from tallybook.operators.ordering import top_rows_per_group
 from tallybook.operators.partitioning import spread
+from tallybook.storage import materialize
 
 # A task searches one shard for one block of about this many queries.
 BLOCK_QUERIES = 32_768
 MIN_SHARDS = 4
+# Each wave multiplies the number of shards that a query has searched by this.
+WAVE_GROWTH = 16
 
 # Searches one shard for a block of queries, and returns arrays of query ids, vector ids and scores.
 ShardSearch = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# Returns the hits of one wave, given its visits and the share of all shards that each query visits in it.
+WaveSearch = Callable[[DataFrame, float], DataFrame]
 
 
 def usable_vectors(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -69,6 +74,38 @@ def search_shards(index: DataFrame, visits: DataFrame, blocks: int, search: Shar
     return copies.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search_block, schema)
 
 
+def search_in_waves(
+    asked: DataFrame, search: WaveSearch, k: int, shards: int, first_wave: int, wave_growth: int
+) -> DataFrame:
+    """The `best_hits` of stored queries, which visit `first_wave` shards and then the others in ever larger waves.
+
+    A query's kth score so far goes with it as its `floor`, under which a shard returns nothing. As the floor rises
+    from wave to wave, a query's hits grow only with the logarithm of the number of shards.
+    """
+    if k < 1 or wave_growth < 2:
+        raise ValueError(f"needs k >= 1 and wave_growth >= 2, not {k} and {wave_growth}")
+
+    def wave(with_floors: DataFrame, start: int, end: int) -> DataFrame:
+        # Each query counts its steps from its own shard, so that every wave keeps all shards equally busy.
+        steps = with_floors.withColumn("step", every_shard(end - start))
+        visits = steps.withColumn("shard", (home_shard(shards) + start + F.col("step")) % shards).drop("step")
+        return search(visits, (end - start) / shards)
+
+    searched = min(first_wave, shards)
+    hits = wave(asked.withColumn("floor", F.lit(None).cast("double")), 0, searched)
+    while searched < shards:
+        best, reach = materialize(best_hits(hits, k), "best-hits"), min(searched * wave_growth, shards)
+        floors = best.where(F.col("rank") == k).select("query_id", F.col("score").cast("double"))
+        further = wave(asked.join(floors.toDF("vec_id", "floor"), "vec_id", "left"), searched, reach)
+        hits, searched = best.drop("rank").union(further), reach
+    return best_hits(hits, k)
+
+
+def floors_of(visits: pa.Table) -> np.ndarray:
+    """The score that each query's hits must reach."""
+    return visits["floor"].fill_null(-np.inf).to_numpy()
+
+
 def best_hits(hits: DataFrame, k: int) -> DataFrame:
     """query_id, rank, vec_id and score of each query's `k` highest scores, ties going to the smaller vec_id."""
     ranked = top_rows_per_group(hits, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallybook.llm import exact_search
+from tallybook.llm import approximate_search, exact_search
 from tallybook.llm.approximate_search import DEGREE, build_graph_index, search_graph_index
 from tallybook.llm.ball_tree import build_ball, search_ball
 from tallybook.llm.exact_search import exact_top_k
@@ -37,6 +37,18 @@ def sample_vectors(folder):
     return {vec_id: vector.astype(float) for vec_id, vector in zip(table.vec_id, table.embedding)}
 
 
+def recorded_waves(monkeypatch, module):
+    """A list that gains the hits of each wave that a search module runs."""
+    waves = []
+
+    def recorded(*arguments):
+        waves.append(search_shards(*arguments))
+        return waves[-1]
+
+    monkeypatch.setattr(module, "search_shards", recorded)
+    return waves
+
+
 class TestExact:
     def test_the_sample_embeddings(self, spark, large_dir):
         vectors = {vec_id: np.floor(256 * own).astype(int) for vec_id, own in sample_vectors(large_dir).items()}
@@ -53,13 +65,7 @@ class TestExact:
         assert_rows(found, brute_force(vectors, range(-500, 2_500, 25), 7))
 
     def test_a_rising_floor_keeps_the_hits_of_later_waves_few(self, spark, monkeypatch):
-        waves = []
-
-        def recorded(*arguments):
-            waves.append(search_shards(*arguments))
-            return waves[-1]
-
-        monkeypatch.setattr(exact_search, "search_shards", recorded)
+        waves = recorded_waves(monkeypatch, exact_search)
         vectors = dict(enumerate(np.random.default_rng(0).integers(-99, 100, (3_200, 8)).tolist()))
         df, query_ids, k = frame(spark, vectors.items(), "int"), range(0, 3_200, 50), 5
         found = exact_top_k(df, df.where("vec_id % 50 = 0"), k, shard_rows=50, wave_growth=4)
@@ -111,6 +117,15 @@ class TestApproximate:
         assert {row[0] for row in index.selectExpr("size(neighbours)").collect()} == {DEGREE, 2 * DEGREE, 3 * DEGREE}
         assert recall(search_graph_index(index, queries, 10, block_queries=200), exact_top_k(df, queries, 10)) > 0.95
 
+    def test_waves_spare_hits_and_leave_the_result_even_with_ties(self, spark, monkeypatch):
+        df = frame(spark, enumerate(np.random.default_rng(0).integers(-9, 10, (3_200, 6)).tolist()), "int")
+        index, queries = build_graph_index(df, shard_rows=200), df.where("vec_id % 50 = 0")
+        waves = recorded_waves(monkeypatch, approximate_search)
+        at_once = search_graph_index(index, queries, 5, wave_growth=16)
+        assert_rows(search_graph_index(index, queries, 5, wave_growth=2), at_once)
+        every_hit, *by_wave = (hits.count() for hits in waves)
+        assert len(by_wave) == 4 and sum(by_wave) < 0.4 * every_hit
+
     def test_odd_rows_ties_and_fewer_candidates_than_asked_for(self, spark):
         usable = {0: [1.0, -1.0], 1: [1e30, 1e-30], 2: [0.5, 2.0], 3: [0.5, 2.0], 4: [-1.0, 0.0], 5: [1.0, 1.0, 1.0]}
         df = frame(spark, [*usable.items(), *UNUSABLE, (6, [0.0, -0.0]), (2, [0.5, 2.0])])
