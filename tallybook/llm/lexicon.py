@@ -35,7 +35,7 @@ class Hit(NamedTuple):
 
 
 class FuzzyLexicon:
-    """Accepts the words that start like a term and lie within its `allowed_edits`.
+    """Accepts the words that lie within a term's `allowed_edits`.
 
     Intersecting a word's Levenshtein automaton with the trie leaves, after each character, a set of trie nodes
     with the edits spent to reach them. Each such set becomes a numbered state the first time it arises, so that
@@ -90,6 +90,7 @@ class FuzzyLexicon:
         if not WORD.fullmatch(term):
             raise ValueError(f"a term must be a single word, not {term!r}")
         node, edits = _ROOT, allowed_edits(term)
+        self._budgets[_ROOT] = max(self._budgets[_ROOT], edits)
         for letter in term:
             unused = _OTHER_LETTER + 1 + len(self._letters)
             symbol = _DISGUISE if letter in _DISGUISES else self._letters.setdefault(letter, unused)
@@ -101,7 +102,7 @@ class FuzzyLexicon:
         self._endings[node] = edits
 
     def _forget_states(self) -> None:
-        self._states = [(), ((_ROOT, 0),)]
+        self._states = [(), self._with_deletions([(_ROOT, 0)])]
         self._numbers = {state: number for number, state in enumerate(self._states)}
         self._edits = [-1, -1]
         self._moves = np.full((2, _OTHER_LETTER + 1 + len(self._letters)), _UNKNOWN, np.int32)
@@ -126,6 +127,10 @@ class FuzzyLexicon:
                 pending.append((self._children[node][symbol], edits))
             if edits < self._budgets[node]:
                 pending += [(other, edits + 1) for other in (node, *self._children[node].values())]
+        return self._with_deletions(pending)
+
+    def _with_deletions(self, pending: list[tuple[int, int]]) -> tuple:
+        """The state of some nodes with their edits, and of all nodes that skipping a term's letters leads to."""
         reached: dict[int, int] = {}
         while pending:
             node, edits = pending.pop()

@@ -28,13 +28,20 @@ def test_the_automaton_accepts_what_comparing_with_every_term_accepts(terms, tex
     expected = []
     for number, text in enumerate(texts):
         for word in WORD.finditer(text):
-            distances = {term: plain_distance(word[0], term) for term in terms if term[0] == word[0][0]}
+            distances = {term: plain_distance(word[0], term) for term in terms}
             if near := [edits for term, edits in distances.items() if edits <= allowed_edits(term)]:
                 expected.append((number, *word.span(), min(near)))
     hits, word_counts = FuzzyLexicon(terms).scan(texts)
     assert hits == expected and word_counts.tolist() == [len(WORD.findall(text)) for text in texts]
 
 
+def test_an_edit_at_the_first_letter_counts_like_any_other():
+    # These misspellings are made up for the test.
+    misspelt = ["ediot", "embecile", "kretin", "tupid", "amoron"]
+    hits, _ = FuzzyLexicon(INSULTS).scan([*misspelt, "swat"])
+    assert [(hit.text, hit.edits) for hit in hits] == [(number, 1) for number in range(len(misspelt))]
+
+
 def test_abuse_is_caught_even_misspelt_and_mentions_are_not(spark):
     abusive = ["You IDIOT!", "you are an idi0t", "what a m*ron you are", "you imbicille, you stupiid looser"]
     harmless = [
