@@ -151,24 +151,29 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return is_file(spark, f"{path}/{DONE_MARKER}")
 
 
-def publish(df: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as read back. Whatever is at `path` is never replaced.
+@contextmanager
+def draft_of(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden sibling of `path` for a block to write to, which becomes `path` when the block has finished.
 
-    The rows go to a hidden sibling folder that is renamed when complete, so a stopped run leaves
-    nothing at `path`.
+    A stopped run thus leaves nothing at `path`, and whatever is there already is never replaced.
     """
-    spark = df.sparkSession
     file_system, target = _locate(spark, path)
     if file_system.exists(target):
         raise FileExistsError(f"{path} already exists")
     parent = file_system.makeQualified(target).getParent().toString()
     draft = f"{parent}/_drafts/{target.getName()}-{uuid.uuid4().hex}"
-    # The done marker is wanted even on clusters that have turned such markers off.
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(draft)
+    yield draft
     if file_system.exists(target) or not file_system.rename(_locate(spark, draft)[1], target):
         raise OSError(f"could not publish {draft} as {path}")
     logger.info("published %s", path)
-    return spark.read.schema(df.schema).parquet(path)
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table, all at once or not at all, and return it as read back."""
+    with draft_of(df.sparkSession, path) as draft:
+        # The done marker is wanted even on clusters that have turned such markers off.
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(draft)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def publish_missing(
