@@ -48,7 +48,16 @@ def map_texts(name: str, function: Callable[[list[str]], Sequence], result_type:
     return map_values(whole_text(name), function, result_type)
 
 
-def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+def _last_value_bytes(row: tuple) -> int:
+    return sys.getsizeof(row[-1])
+
+
+def map_rows(
+    df: DataFrame,
+    function: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+    size: Callable[[tuple], int] = _last_value_bytes,
+) -> DataFrame:
     """Stream each partition's rows, as tuples and in their order, through a generator of result rows."""
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
@@ -58,20 +67,20 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
                 yield from zip(*(column.to_pylist() for column in batch.slice(start, PORTION_ROWS).columns))
 
     def over_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_portions(function(tuples(batches))):
+        for rows in row_portions(function(tuples(batches)), size):
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
 
     return df.mapInArrow(over_rows, schema)
 
 
-def row_portions(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
-    """Gather rows into lists of at most PORTION_ROWS, or fewer once their last values hold PORTION_BYTES."""
-    portion, size = [], 0
+def row_portions(rows: Iterable[tuple], size: Callable[[tuple], int] = _last_value_bytes) -> Iterator[list[tuple]]:
+    """Gather rows into lists of at most PORTION_ROWS, or fewer once their sizes add up to PORTION_BYTES."""
+    portion, held = [], 0
     for row in rows:
         portion.append(row)
-        size += sys.getsizeof(row[-1])
-        if len(portion) == PORTION_ROWS or size >= PORTION_BYTES:
+        held += size(row)
+        if len(portion) == PORTION_ROWS or held >= PORTION_BYTES:
             yield portion
-            portion, size = [], 0
+            portion, held = [], 0
     if portion:
         yield portion
