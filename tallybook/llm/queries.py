@@ -16,13 +16,17 @@ from tallybook.llm.minhash import Similarity
 from tallybook.llm.mixing import mixing_schedule
 from tallybook.llm.near_duplicates import near_duplicate_groups
 from tallybook.llm.repeated_passages import repeated_passages
+from tallybook.llm.text_encoder import TextEncoder
+from tallybook.llm.token_shards import read_documents, write_token_shards
 from tallybook.llm.tokenization import decode_tokens, encode_documents
 from tallybook.llm.toxicity import toxicity_score
 from tallybook.llm.toxicity_training import fit_toxicity_model
 from tallybook.llm.vocabulary import Vocabulary
 from tallybook.sources.tables import table_path
+from tallybook.storage import scratch_folder
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+SHARD_TOKENIZER_FILE, SHARD_END_ID = "word_bpe_49k.json", 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,3 +109,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_shard_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place, length and checksum, as read back from the token shards that the corpus is written to."""
+    path = f"{scratch_folder(spark, 'tokens')}/shards"
+    encoder = TextEncoder.from_file(SHARD_TOKENIZER_FILE, SHARD_END_ID)
+    write_token_shards(read_corpus_table(spark, data_dir, "documents"), path, encoder)
+    return read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
