@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -14,30 +16,38 @@ ROWS_PER_SALT = 100_000
 # Key frequencies are estimated from about this many rows per salt. They decide the balance, never the result.
 SAMPLED_PER_SALT = 100
 
+# The name of one column, or those of several.
+Key = str | Sequence[str]
+
+
+def key_columns(key: Key) -> list[str]:
+    """The names in a key."""
+    return [key] if isinstance(key, str) else list(key)
+
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", raw_facts: DataFrame | None = None
+    facts: DataFrame, lookup: DataFrame, key: Key, how: str = "inner", raw_facts: DataFrame | None = None
 ) -> DataFrame:
     """Join facts to a lookup: by broadcast while the lookup is small enough, else by a salted shuffle.
 
     Where `facts` is costly to compute, `raw_facts` names the table it comes from, to find the hot keys in.
     """
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), key, how)
+        return facts.join(F.broadcast(lookup), key_columns(key), how)
     return salted_join(facts, lookup, key, hot_keys(facts if raw_facts is None else raw_facts, key), how)
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def hot_keys(df: DataFrame, key: Key, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """The keys with too many rows for one task, each with the number of `salts` it needs.
 
     The short list is stored at once, so that both sides of a join are sure to see the same one.
     """
-    fraction = min(1.0, SAMPLED_PER_SALT / rows_per_salt)
+    names, fraction = key_columns(key), min(1.0, SAMPLED_PER_SALT / rows_per_salt)
     heaviest = (
-        df.select(key)
-        .where(has(key))
+        df.select(*names)
+        .where(has(*names))
         .sample(fraction, seed=0)
-        .groupBy(key)
+        .groupBy(*names)
         .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).cast("int").alias("salts"))
         .where(F.col("salts") > 1)
         .orderBy(*descending("salts"))
@@ -47,23 +57,69 @@ def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> Dat
         return heaviest.limit(0) if heaviest.isEmpty() else materialize(heaviest, "hot-keys")
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
+def split_off_hot(df: DataFrame, key: Key, rows_per_task: int = ROWS_PER_SALT) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that one task can take whole, and those of the `hot_keys`, or None if there are none."""
+    hot = hot_keys(df, key, rows_per_task)
+    if hot.isEmpty():
+        return df, None
+    ordinary, crowded = (df.join(F.broadcast(hot), key_columns(key), how) for how in ("left_anti", "left_semi"))
+    return ordinary.select(*df.columns), crowded.select(*df.columns)
+
+
+def _own_salt(df: DataFrame, names: Sequence[str], salts: Column) -> Column:
+    """A salt from a row's values and input partition, so a task that is run again sends its rows to the same place."""
+    values = [F.col(field.name) for field in df.schema if isinstance(field.dataType, AtomicType)]
+    draw = F.hash(F.spark_partition_id(), *values)
+    # Rows without a key match nothing, so they may go to any task.
+    return F.when(~has(*names), draw).when(salts > 1, F.pmod(draw, salts)).otherwise(0)
+
+
+def _every_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, key: Key, hot: DataFrame, how: str = "inner") -> DataFrame:
     """An inner or left join that deals the facts of each of the `hot_keys` over as many tasks as they need.
 
-    Only the lookup rows of hot keys are replicated. The salt comes from a row's values and input partition,
-    never from a random number, so a task that is run again sends its rows to the same place.
+    Only the lookup rows of hot keys are replicated. To keep the lookup's unmatched rows too, use `full_join`.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    hot = F.broadcast(hot.withColumnRenamed("salts", "_salts"))
+    names, hot = key_columns(key), F.broadcast(hot.withColumnRenamed("salts", "_salts"))
     salts = F.coalesce("_salts", F.lit(1))
-    values = [facts[field.name] for field in facts.schema if isinstance(field.dataType, AtomicType)]
-    draw = F.hash(F.spark_partition_id(), *values)
-    # Facts without a key match nothing, so they may go to any task.
-    salt = F.when(~has(key), draw).when(salts > 1, F.pmod(draw, salts)).otherwise(0)
-    dealt = facts.join(hot, key, "left").withColumn("_salt", salt)
-    replicated = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(replicated.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    dealt = facts.join(hot, names, "left").withColumn("_salt", _own_salt(facts, names, salts))
+    replicated = lookup.join(hot, names, "left").withColumn("_salt", _every_salt(salts))
+    return dealt.drop("_salts").join(replicated.drop("_salts"), [*names, "_salt"], how).drop("_salt")
+
+
+def full_join(left: DataFrame, right: DataFrame, key: Key, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """A full outer join, with the flags in_left and in_right, that splits keys which are hot on either side or both.
+
+    Spark can't split such a join by itself. Here a hot key gets a grid of tasks: each left row goes to all cells of one
+    line and each right row to all cells of one column, so every pair meets once. A row is replicated only where the
+    other side is known to hold its key, so a replica that finds its own cell empty is not an unmatched row.
+    Null keys match nothing and are spread over all tasks. Repeated rows stay on both sides.
+    """
+    names = key_columns(key)
+    lines = hot_keys(left, key, rows_per_salt).withColumnRenamed("salts", "_lines")
+    grid = lines.join(hot_keys(right, key, rows_per_salt).withColumnRenamed("salts", "_columns"), names, "full")
+
+    def dealt(side: DataFrame, own: str, other: str, mark: str) -> DataFrame:
+        own_salts, other_salts = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
+        return (
+            side.join(F.broadcast(grid), names, "left")
+            .withColumns({own: _own_salt(side, names, own_salts), mark: other_salts > 1})
+            .withColumn(other, _every_salt(other_salts))
+            .drop("_lines", "_columns")
+        )
+
+    sides = dealt(left, "_line", "_column", "_left_replica"), dealt(right, "_column", "_line", "_right_replica")
+    return (
+        DataFrame.join(*sides, [*names, "_line", "_column"], "full")
+        .where(has("_left_replica", "_right_replica") | ~F.coalesce("_left_replica", "_right_replica"))
+        .withColumns({"in_left": has("_left_replica"), "in_right": has("_right_replica")})
+        .drop("_line", "_column", "_left_replica", "_right_replica")
+    )
 
 
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Comparing results, whichever engine they come from."""
 
 import math
-from contextlib import contextmanager
+from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -17,14 +19,17 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive
 @contextmanager
 def settings(spark, values):
     """Session settings that last for a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def failing(df):
@@ -32,6 +37,19 @@ def failing(df):
     return df.where(F.assert_true(F.rand() > 1, "stopped on purpose").isNull())
 
 
+def largest_task_share(df):
+    """The share of a frame's rows that its fullest partition holds."""
+    sizes = Counter(df.select("*", F.spark_partition_id().alias("task")).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
+def physical_plan(df) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def run_sql(data_dir, sql) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -10,12 +10,7 @@ from tallybook.operators.nesting import nest, sorted_parts
 from tallybook.operators.ordering import RANGE, sort_into_ranges
 from tallybook.operators.partitioning import fits_broadcast
 from tallybook.operators.rows import duplicate_rows, repeat_rows
-from tests.support import assert_rows
-
-
-def largest_task_share(df):
-    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+from tests.support import assert_rows, largest_task_share
 
 
 @pytest.fixture
