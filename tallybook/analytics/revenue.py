@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import has, or_zero, sort_key
+from tallybook.functions.dates import periods_between
+from tallybook.operators.joins import with_totals
 from tallybook.operators.series import with_date_gaps
 
 SUBSCRIPTION = ("user_id", "game_name")
@@ -142,3 +144,35 @@ def payer_spans(payments: DataFrame) -> DataFrame:
         .agg(F.min("payment_date").alias("first_date"), F.max("payment_date").alias("last_date"))
     )
     return with_date_gaps(spans, "first_date", "last_date")
+
+
+def survival_curves(payments: DataFrame, by: Sequence[str] = ("game_name",)) -> DataFrame:
+    """Kaplan-Meier curves of spells, the runs of consecutive months that a user pays for, per group and month_no.
+
+    `spells` reached that month and paid `arppu` in it. Of those that go no further, `ended` stopped and `running` are
+    in the data's last month, so their fate is unknown and they don't count as churned. `survival` is the chance of
+    reaching the month, and expected_revenue what a new spell earns up to and including it.
+    """
+    months = monthly_revenue(payments, ["user_id", *by])
+    months = with_totals(months, months.agg(F.max("revenue_month").alias("last_month")))
+    history = Window.partitionBy("user_id", *by).orderBy("revenue_month")
+    month = F.col("revenue_month")
+    begins = ~F.lag(month).over(history).eqNullSafe(F.add_months(month, -1))
+    began = F.max(F.when(F.col("begins"), month)).over(history)
+    is_running = month == F.col("last_month")
+    reached = (
+        months.withColumns({"begins": begins, "lapses": _lapses(["user_id", *by])})
+        .withColumn("month_no", periods_between(began, month, "month") + 1)
+        .groupBy(*by, "month_no")
+        .agg(
+            F.count("*").alias("spells"),
+            F.count_if(F.col("lapses") & ~is_running).alias("ended"),
+            F.count_if(is_running).alias("running"),
+            (F.sum("amount").cast("double") / F.count("*")).alias("arppu"),
+        )
+    )
+    curve = Window.partitionBy(*by).orderBy("month_no")
+    renewal = 1 - F.try_divide("ended", F.col("spells") - F.col("running"))
+    survival = F.coalesce(F.product(renewal).over(curve.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))
+    earned = F.sum(F.col("survival") * F.col("arppu")).over(curve)
+    return reached.withColumn("survival", survival).withColumn("expected_revenue", earned)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.analytics import revenue
+from tallybook.analytics import payer_activity, revenue
 from tallybook.functions.columns import ascending, or_zero
 from tallybook.jobs.ledger import apply_delivery, read_ledger
 from tallybook.models.churn import churn_risk
@@ -50,6 +50,23 @@ def payer_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.payer_spans(_payments(spark, data_dir))
 
 
+def subscription_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each game's subscriptions last and what one earns, without counting those still running as churned."""
+    return revenue.survival_curves(_payments(spark, data_dir))
+
+
+def payment_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment with the payer's product activity in the week after it, beside the week before."""
+    activity = read_table(spark, data_dir, "product_events")
+    return payer_activity.activity_around_payments(_payments(spark, data_dir), activity)
+
+
+def payment_last_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment with the last thing that the payer did in the thirty days before it."""
+    activity = read_table(spark, data_dir, "product_events")
+    return payer_activity.last_event_before_payments(_payments(spark, data_dir), activity)
+
+
 def revenue_ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger after one delivery per third of the month, each of which restates published months."""
     payments, root = _payments(spark, data_dir), scratch_folder(spark, "ledger")

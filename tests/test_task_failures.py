@@ -5,7 +5,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import ascending
-from tallybook.operators.joins import hot_keys, salted_join
+from tallybook.operators.asof import asof_join
+from tallybook.operators.joins import full_join, hot_keys, salted_join
 from tallybook.operators.ordering import accumulate, with_position
 from tallybook.operators.rows import count_copies, repeat_rows
 from tallybook.storage import publish
@@ -50,8 +51,10 @@ def test_a_salted_join_matches_every_row_once(steady, flaky):
         lambda df: salted_join(df, df.distinct(), "k", hot_keys(df, "k", rows_per_salt=1000)),
         lambda df: repeat_rows(count_copies(df), run_length=500),
         lambda df: accumulate(df, ascending("k"), sums=["k"]).select("k", "k_before"),
+        lambda df: full_join(df, df.where("k % 2 = 0").distinct(), "k", rows_per_salt=1000),
+        lambda df: asof_join(df, df.where("k % 9000 = 0").toDF("earlier"), [], "k", "earlier"),
     ],
-    ids=["salted join", "repeated rows", "running total"],
+    ids=["salted join", "repeated rows", "running total", "full join", "as-of join"],
 )
 def test_results_are_whole_when_all_shuffle_files_are_lost_half_way(spark, steady, operator):
     context, result = spark.sparkContext, operator(steady).rdd
