@@ -1,6 +1,7 @@
-"""Landing pages and engagement, per session. `events` is the flat event frame throughout."""
+"""Landing pages, engagement and behaviour, per session. `events` is the flat event frame throughout."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,33 @@ from tallybook.functions.exact import percent
 from tallybook.functions.params import ENGAGEMENT_TIME, PAGE_LOCATION, SESSION_ENGAGED, int_param, string_param
 from tallybook.functions.text import page_name, page_path
 from tallybook.operators.joins import with_totals
-from tallybook.sources.events import PURCHASE, SESSION, SESSION_START, count_named, counts_by_name, named
+from tallybook.operators.sequences import match_sequences
+from tallybook.operators.sessionize import with_session_numbers
+from tallybook.sources.events import (
+    ADD_PAYMENT_INFO,
+    ADD_SHIPPING_INFO,
+    ADD_TO_CART,
+    BEGIN_CHECKOUT,
+    PURCHASE,
+    SESSION,
+    SESSION_START,
+    USER,
+    VIEW_ITEM,
+    count_named,
+    counts_by_name,
+    named,
+)
 
 PURCHASES = {"purchases": PURCHASE}
+# The letters that spell a session, in the order that events of one instant are taken to have.
+SHOPPING_LETTERS = {
+    "V": VIEW_ITEM,
+    "C": ADD_TO_CART,
+    "B": BEGIN_CHECKOUT,
+    "S": ADD_SHIPPING_INFO,
+    "Y": ADD_PAYMENT_INFO,
+    "P": PURCHASE,
+}
 
 
 def session_landings(
@@ -82,3 +107,29 @@ def engagement_correlation(events: DataFrame) -> DataFrame:
         F.round(correlation(engaged, bought), 3).alias("flag_corr"),
     )
     return with_totals(sessions, correlations)
+
+
+def infer_sessions(events: DataFrame, pause: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """One row per visitor and session_no, where only a longer `pause` ends a session, whatever the tracker says.
+
+    Beside its span, events and purchases, a session has the number of tracker_sessions that it meets, and of
+    untracked_events, which have no session id. Events without a visitor or a time are in no session.
+    """
+    timed = events.select(*SESSION, "event_ts", named(PURCHASE).alias("is_purchase"))
+    return (
+        with_session_numbers(timed, USER, "event_ts", pause)
+        .groupBy(USER, "session_no")
+        .agg(
+            F.min("event_ts").alias("start_ts"),
+            F.max("event_ts").alias("end_ts"),
+            F.count("*").alias("event_count"),
+            F.count_if("is_purchase").alias("purchases"),
+            F.count_distinct("session_id").alias("tracker_sessions"),
+            F.count_if(~has("session_id")).alias("untracked_events"),
+        )
+    )
+
+
+def shopping_sequences(events: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+    """Every match of the named patterns of SHOPPING_LETTERS in every session, such as {"lost_cart": "C[^P]*$"}."""
+    return match_sequences(events, SESSION, "event_ts", "event_name", SHOPPING_LETTERS, patterns)

@@ -30,7 +30,7 @@ def all_reports() -> dict[str, Report]:
 
 
 def report_arguments(report: Report) -> list[str]:
-    """What may be chosen for a report: any of days, item, buyer and month."""
+    """What may be chosen for a report: any of days, item, buyer, month and patterns."""
     return list(inspect.signature(report).parameters)[2:]
 
 

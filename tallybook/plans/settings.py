@@ -16,6 +16,8 @@ BACKFILL_STOPS = (date(2020, 11, 30), date(2020, 12, 31))
 # Models learn from the days before this month and are judged on it.
 HOLDOUT_MONTH = DayRange(date(2021, 1, 1), date(2021, 1, 31))
 FIRST_CHURN_TEST_MONTH = date(2022, 10, 1)
+SALES_FORECAST_MONTH = date(2022, 12, 1)
+FIRST_TILL_DAY = date(2021, 7, 1)
 
 REPORT_ZONE = "America/Chicago"
 RETENTION_WEEKS = 14
@@ -26,3 +28,6 @@ SUMMER_COHORT_MONTH = date(2022, 6, 1)
 TAG_POSITION = 49
 RUN_DISTANCE = 4000
 HEAVY_VISITOR_SHARE = 0.01
+
+# Patterns over the letters of view, cart, begin checkout, shipping, payment (Y) and purchase.
+SHOPPING_PATTERNS = {"full_path": "V+C[VC]*B+S+Y+P", "back_to_browsing": "C+V+", "left_checkout": "B[BSY]*$"}

@@ -1,12 +1,13 @@
 """Where visitors come from, where they land and how their sessions go."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.analytics import channels, sessions
 from tallybook.models.propensity import purchase_propensity
-from tallybook.plans.settings import HOLDOUT_MONTH, YEAR_2020, YEAR_2021
+from tallybook.plans.settings import HOLDOUT_MONTH, SHOPPING_PATTERNS, YEAR_2020, YEAR_2021
 from tallybook.sources.events import DayRange, read_events
 
 
@@ -53,3 +54,15 @@ def session_engagement_correlation(spark: SparkSession, data_dir: str, days: Day
 def session_purchase_propensity(spark: SparkSession, data_dir: str, month: date = HOLDOUT_MONTH.first) -> DataFrame:
     """Every session's chance of a purchase by a model of the browsing before a month, usually January 2021."""
     return purchase_propensity(read_events(spark, data_dir), test_from=month)
+
+
+def inferred_sessions(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> DataFrame:
+    """Every visitor's sessions as pauses of over 30 minutes divide them, beside what the tracker's ids say."""
+    return sessions.infer_sessions(read_events(spark, data_dir, days))
+
+
+def session_sequence_matches(
+    spark: SparkSession, data_dir: str, days: DayRange | None = None, patterns: Mapping[str, str] = SHOPPING_PATTERNS
+) -> DataFrame:
+    """Where sessions match patterns of events, usually the full path, a return to browsing and a checkout left."""
+    return sessions.shopping_sequences(read_events(spark, data_dir, days), patterns)
