@@ -6,14 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.columns import has, or_zero
+from tallybook.functions.columns import has, or_zero, total
 from tallybook.functions.text import campaign_tag, percent_decode
 from tallybook.operators.joins import lookup_join, with_every_day
+from tallybook.operators.membership import with_membership
 from tallybook.operators.nesting import join_in_order
 from tallybook.operators.ordering import sort_into_ranges
+from tallybook.storage import materialize
 
 LINK = "url_parameters"
 METRICS = ("spend", "impressions", "reach", "clicks", "leads", "value")
+PLACEMENT = ("ad_date", "campaign_name", "adset_name")
 # What the ad platforms' exports write for a missing tag.
 MISSING_TAG = "nan"
 
@@ -23,9 +26,9 @@ def with_tag(ads: DataFrame) -> DataFrame:
     return ads.withColumn("tag", F.lower(campaign_tag(LINK))).drop(LINK)
 
 
-def with_names(ads: DataFrame, adsets: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Give ads that carry only ids their adset_name and campaign_name. Ads with an unknown id drop out."""
-    return lookup_join(lookup_join(ads, campaigns, "campaign_id"), adsets, "adset_id")
+def with_names(ads: DataFrame, adsets: DataFrame, campaigns: DataFrame, how: str = "inner") -> DataFrame:
+    """Give ads that carry only ids their adset_name and campaign_name. Ads with an unknown id stay only in "left"."""
+    return lookup_join(lookup_join(ads, campaigns, "campaign_id", how), adsets, "adset_id", how)
 
 
 def unify_ads(sources: Sequence[DataFrame], distinct: bool = True) -> DataFrame:
@@ -58,6 +61,20 @@ def ad_performance(ads: DataFrame, by: Sequence[str] = ("ad_date", "campaign_nam
     )
 
 
+def platform_exclusives(platforms: Mapping[str, DataFrame]) -> DataFrame:
+    """Each platform's placements with their ad_rows and spend, and whether they are `exclusive` to it.
+
+    A null in a placement is a value that isn't known. So `exclusive` is false where another platform certainly has the
+    placement, true where none can have it, and null where missing values leave that open.
+    """
+    labelled = (ads.select(F.lit(name).alias("platform"), *PLACEMENT, "spend") for name, ads in platforms.items())
+    grouped = reduce(DataFrame.union, labelled).groupBy("platform", *PLACEMENT)
+    placements = materialize(grouped.agg(F.count("*").alias("ad_rows"), total("spend").alias("spend")), "placements")
+    rivals = F.explode(F.array_remove(F.lit(list(platforms)), F.col("platform")))
+    judged = with_membership(placements, placements.withColumn("platform", rivals), ["platform", *PLACEMENT], "shared")
+    return judged.withColumn("exclusive", ~F.col("shared")).drop("shared")
+
+
 def platform_links(platforms: Mapping[str, DataFrame]) -> DataFrame:
     """The date and link of every ad row of several platforms, labelled with the platform's name."""
     labelled = (ads.select(F.lit(name).alias("platform"), "ad_date", LINK) for name, ads in platforms.items())

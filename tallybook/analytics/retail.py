@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.columns import ascending, descending, has, total
 from tallybook.functions.dates import serial_date
 from tallybook.functions.exact import cents, money, money_total
-from tallybook.operators.joins import lookup_join, with_totals
+from tallybook.operators.joins import full_join, lookup_join, with_totals
 from tallybook.operators.ordering import top_rows, top_rows_per_group, with_position
 from tallybook.operators.profiling import key_coverage
 from tallybook.operators.rows import COPIES, count_copies
@@ -65,6 +65,22 @@ def card_coverage(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_cards(transactions: DataFrame, cards: DataFrame) -> DataFrame:
+    """Every till line with every record of its card, and once each the lines and records that have no partner.
+
+    `status` is "matched", "no_card" or "unknown_card" for a line, and "unused_card" for a record. Repeats stay.
+    """
+    status = (
+        F.when(~F.col("in_left"), "unused_card")
+        .when(F.col("in_right"), "matched")
+        .when(has(CARD), "unknown_card")
+        .otherwise("no_card")
+    )
+    lines = transactions.select(*TILL_COLUMNS)
+    joined = full_join(lines, cards.select(CARD, *SEGMENT_COLUMNS), CARD)
+    return joined.select(status.alias("status"), CARD, *lines.drop(CARD).columns, *SEGMENT_COLUMNS)
+
+
 def sale_date() -> Column:
     """A line's date; null if its serial number is missing or impossible."""
     return serial_date("date_serial").alias("sale_date")

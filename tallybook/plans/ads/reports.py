@@ -44,3 +44,11 @@ def campaign_calendar_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_adset_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad sets that each social campaign ran, as one string of names in order."""
     return ads.campaign_adsets(*read_tables(spark, data_dir, "social_campaigns", "social_ads_daily", "social_adsets"))
+
+
+def ad_platform_exclusives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which placements certainly ran on one platform only, which on both, and where missing values leave it open."""
+    social, adsets, campaigns, search = read_tables(
+        spark, data_dir, "social_ads_daily", "social_adsets", "social_campaigns", "search_ads_daily"
+    )
+    return ads.platform_exclusives({"social": ads.with_names(social, adsets, campaigns, "left"), "search": search})

@@ -1,16 +1,23 @@
 """The till lines and loyalty cards of a retail chain."""
 
+from calendar import monthrange
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.analytics import retail
 from tallybook.jobs.retail import TILL_SHEET, clean_transactions, ingest_workbooks
+from tallybook.models.store_sales import forecast_store_sales
 from tallybook.operators import profiling
+from tallybook.operators.bags import bag_difference
 from tallybook.operators.comparisons import top_above_mean
 from tallybook.operators.rows import COPIES, surplus_copies
+from tallybook.plans.settings import FIRST_TILL_DAY, SALES_FORECAST_MONTH
+from tallybook.sources.events import DayRange
 from tallybook.sources.tables import read_table, read_tables
 from tallybook.sources.workbooks import read_sheets, rejected_files
-from tallybook.storage import scratch_folder
+from tallybook.storage import materialize, scratch_folder
 
 
 def _transactions_and_cards(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -120,3 +127,21 @@ def retail_sales_dips_and_peaks(spark: SparkSession, data_dir: str) -> DataFrame
 def top_above_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest till lines of each store where more than three lines reach the store's mean."""
     return top_above_mean(read_table(spark, data_dir, "store_transactions"), "store_nbr", "tot_sales")
+
+
+def retail_card_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Till lines against customer records, row by row: matches, lines without a known card, and cards never used."""
+    return retail.reconcile_cards(*_transactions_and_cards(spark, data_dir))
+
+
+def retail_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The till lines of which cleaning adds or removes copies, found by comparing the two deliveries."""
+    raw = read_table(spark, data_dir, "store_transactions")
+    return bag_difference(raw, materialize(_lines(spark, data_dir).select(*raw.columns), "clean-delivery"))
+
+
+def retail_sales_forecast(spark: SparkSession, data_dir: str, month: date = SALES_FORECAST_MONTH) -> DataFrame:
+    """Every store's forecast daily sales for a month, usually December 2022, beside the real ones and last year's."""
+    horizon = DayRange(month.replace(day=1), month.replace(day=monthrange(month.year, month.month)[1]))
+    history = DayRange(FIRST_TILL_DAY, horizon.first - timedelta(days=1))
+    return forecast_store_sales(_lines(spark, data_dir), history, horizon)

@@ -181,3 +181,28 @@ def test_only_the_events_that_can_be_on_a_path_to_purchase_are_sorted(events_of)
     log += [event("a", "purchase", day) for day in (SATURDAY, NEXT_SUNDAY)]
     needed = until_first_purchase(events_of(log))
     assert_rows(needed.select("user_pseudo_id", "event_name"), [("a", "session_start"), ("a", "purchase")])
+
+
+def test_survival_leaves_running_spells_out_of_the_churn(report):
+    months = {"lapsed": [1], "returned": [1, 2, 4], "loyal": [2, 3, 4], "recent": [3, 4]}
+    paid = [(user, date(2022, month, 9)) for user, own in months.items() for month in own]
+    payments = [{"user_id": user, "payment_date": day, "revenue_amount_usd": Decimal(8)} for user, day in paid]
+    curve = [(1, 5, 1, 1, 8.0, 1.0, 8.0), (2, 3, 1, 1, 8.0, 0.75, 14.0), (3, 1, 0, 1, 8.0, 0.375, 17.0)]
+    assert_rows(report("subscription_survival", game_payments=payments).drop("game_name"), curve)
+
+
+def test_a_missing_name_leaves_a_placement_open_only_on_its_own_day(report):
+    def ads(*placements):
+        columns = "ad_date", "campaign_id", "campaign_name", "adset_id", "adset_name"
+        return [dict(zip(columns, (date(2021, 1, day), "c", "Sale", name, name))) for day, name in placements]
+
+    result = report(
+        "ad_platform_exclusives",
+        social_ads_daily=ads((1, "a"), (2, "unknown"), (3, "a")),
+        search_ads_daily=ads((1, "a"), (1, "b"), (2, "b")),
+        social_adsets=[{"adset_id": "a", "adset_name": "a"}],
+        social_campaigns=[{"campaign_id": "c", "campaign_name": "Sale"}],
+    )
+    social = [(1, "a", False), (2, None, None), (3, "a", True)]
+    search = [(1, "a", False), (1, "b", True), (2, "b", None)]
+    assert_rows(result.selectExpr("day(ad_date)", "adset_name", "exclusive"), social + search)
