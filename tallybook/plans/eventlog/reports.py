@@ -3,8 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallybook.analytics import eventlog
+from tallybook.analytics import eventlog, properties
 from tallybook.functions.params import PARAMS, SESSION_ENGAGED, SESSION_ID
 from tallybook.jobs.active_users import add_daily_sketches, read_active_users
 from tallybook.jobs.daily_totals import merge_shards, read_daily_totals
@@ -106,3 +107,11 @@ def approx_heavy_users(spark: SparkSession, data_dir: str, days: DayRange | None
     """The visitors behind at least 1% of all events, such as kiosks and bots, who distort per-user figures."""
     heavy = heavy_hitters(read_events(spark, data_dir, days), USER, settings.HEAVY_VISITOR_SHARE)
     return heavy.withColumnsRenamed({"row_count": "event_count", "total_rows": "total_events"})
+
+
+def event_property_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every property and type that each kind of event carries, in JSON payloads, broken ones too, and in parameters."""
+    payloads = properties.payload_properties(read_table(spark, data_dir, "events"), "event_type", "props")
+    parameters = properties.parameter_properties(read_table(spark, data_dir, "web_events"))
+    labelled = payloads.select(F.lit("events").alias("source_table"), "*")
+    return labelled.union(parameters.select(F.lit("web_events"), "*"))

@@ -44,8 +44,8 @@ SCHEMAS = {
         listing_id bigint, description string, rating double, categories string, review_count int,
         weekly_visits string
     """,
-    # Timed runs, where value is the seconds taken.
-    "events": "event_id bigint, value double",
+    # Timed runs, where value is the seconds taken and props a JSON payload.
+    "events": "event_id bigint, event_type string, value double, props string",
 }
 
 
