@@ -2,47 +2,72 @@
 
 Let V[a, b] be the expected visits to b of a walk from a. Sending all moves into state c to failure loses
 exactly the walks that reach c and then succeed, which has probability V[start, c] / V[c, c] * V[c, success].
-Those three figures per state therefore answer every removal. The states are shared among tasks, each of which
-iterates over the list of distinct moves, so no table or matrix holds all pairs of states.
+Those three figures per state therefore answer every removal. V is the inverse of I minus the chances of the moves.
+It is computed in tiles, so no task holds more than the moves between two bounded sets of states, and the result is
+exact however rarely walks leave a loop. The work grows with the square of the states, and their cube if all are linked.
 """
 
+from collections.abc import Iterator
 from math import ceil
 
+import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import total
-from tallybook.operators import absorption
-from tallybook.operators.absorption import visit_figures
-from tallybook.operators.joins import with_totals
-from tallybook.operators.partitioning import task_count
-from tallybook.storage import materialize
+from tallybook.operators.joins import lookup_join, with_totals
+from tallybook.operators.ordering import with_position
+from tallybook.operators.rows import with_empty_groups
+from tallybook.operators.tiles import identity_minus, invert
+from tallybook.storage import materialize, scratch_space
 
-# The solver travels with its tasks, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(absorption)
+TILE_STATES = 512
 
-STATES_PER_TASK = 256
+_START, _SUCCESS = 0, 1
+_FIGURES = ("from_start", "from_itself", "to_success")
 
 
-def removal_effects(moves: DataFrame, start: str, success: str) -> DataFrame:
+def removal_effects(moves: DataFrame, start: str, success: str, tile_states: int = TILE_STATES) -> DataFrame:
     """For each inner state: the base_probability of success, and removal_effect, its relative fall without it.
 
-    `moves` has one row per from_state and to_state, both text, with the number of `moves` that finished
-    walks made between them. removal_effect is null if no walk succeeds. The job fails if the figures don't converge.
+    `moves` has one row per from_state and to_state, both text, with the number of `moves` that finished walks made
+    between them. removal_effect is null if no walk succeeds. `tile_states`, at least 2, changes no result.
     """
-    states = moves.select("from_state").distinct().count()
-    shares = min(ceil((states + 1) / STATES_PER_TASK), task_count(moves.sparkSession))
-
-    def solve(own: pd.DataFrame) -> pd.DataFrame:
-        return visit_figures(own, start, success, shares)
-
-    dealt = moves.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    schema = "state string, from_start double, from_itself double, to_success double"
-    visits = materialize(dealt.repartitionById(shares, "share").groupBy("share").applyInPandas(solve, schema), "visits")
-    base = visits.where(F.col("state") == start).agg(total("to_success").alias("base_probability"))
+    state = F.col("state")
+    leaving = moves.select(F.col("from_state").alias("state"), "moves")
+    visited = with_empty_groups(leaving, {"state": start}, {"state": success}).groupBy("state")
+    # The busiest states are eliminated last, which keeps the tiles of the rare ones empty until then.
+    order = [state != start, state != success, F.desc("departures"), state]
+    with scratch_space(moves.sparkSession, "markov") as store:
+        ranked = with_position(visited.agg(F.sum("moves").alias("departures")), order, "number")
+        states = store(ranked.withColumn("number", F.col("number") - 1))
+        size = min(count := states.count(), tile_states)
+        sources = lookup_join(moves, states.toDF("from_state", "departures", "row"), "from_state")
+        chances = lookup_join(sources, states.select("state", "number").toDF("to_state", "column"), "to_state")
+        chances, across = chances.withColumn("value", F.col("moves") / F.col("departures")), ceil(count / size)
+        inverse = invert(store(identity_minus(chances, size, across)), size, across, store)
+        visits = materialize(_figures(inverse, size).join(states, "number"), "visits")
+    base = visits.where(F.col("number") == _START).agg(total("to_success").alias("base_probability"))
     lost = F.col("from_start") / F.col("from_itself") * F.col("to_success")
-    return with_totals(visits.where(F.col("state") != start), base).select(
+    return with_totals(visits.where(F.col("number") > _SUCCESS), base).select(
         "state", "base_probability", F.try_divide(lost, "base_probability").alias("removal_effect")
     )
+
+
+def _figures(inverse: DataFrame, size: int) -> DataFrame:
+    """Per state `number`, its entries in the start's row, the diagonal and the success's column."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i, j, numbers in batch.itertuples(index=False):
+                tile = np.frombuffer(numbers).reshape(size, size)
+                lines = (i == 0, j, tile[_START]), (i == j, i, tile.diagonal()), (j == 0, i, tile[:, _SUCCESS])
+                for figure, (is_here, block, values) in zip(_FIGURES, lines):
+                    if is_here:
+                        states = block * size + np.arange(size)
+                        yield pd.DataFrame({"number": states, "figure": figure, "value": values})
+
+    needed = inverse.where((F.col("i") == F.col("j")) | (F.least("i", "j") == 0))
+    picked = (total(F.when(F.col("figure") == name, F.col("value"))).alias(name) for name in _FIGURES)
+    return needed.mapInPandas(read, "number bigint, figure string, value double").groupBy("number").agg(*picked)
