@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tallybook.analytics.eventlog import shard_summary
 from tallybook.analytics.revenue import mrr_bridge
 from tallybook.functions.columns import ascending
 from tallybook.jobs import active_users, daily_totals, dashboard, extract, ledger, retail
+from tallybook.operators.bags import bag_difference
 from tallybook.plans import catalog
 from tallybook.session import build_session
 from tallybook.sources import shards
@@ -20,20 +22,30 @@ from tallybook.sources.tables import read_checked, read_table, stream_table
 from tallybook.sources.workbooks import read_workbook_files
 from tallybook.storage import publish
 from tallybook.streaming import rollups
+from tallybook.streaming.carts import abandoned_carts
+from tallybook.streaming.onboarding import stalled_onboardings
+from tallybook.streaming.sinks import LiveTable
 
 Arguments = argparse.Namespace
 
-EVENT_STREAMS = {
+EVENT_ROLLUPS = {
     "hourly-funnel": rollups.hourly_funnel,
     "sessions": rollups.session_rollup,
     "buyer-totals": rollups.buyer_totals,
 }
-TILL_STREAM = "segment-sales"
+ROLLUPS = (*EVENT_ROLLUPS, "segment-sales")
+WATCHES = ("abandoned-carts", "stalled-onboardings")
+JOB_TABLES = {
+    "daily-totals": daily_totals.totals_table,
+    "user-sketches": active_users.sketch_table,
+    "ledger": ledger.ledger_table,
+}
 
 
 def report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named report on a data folder, and show or publish its result."""
     chosen = {"days": args.days and DayRange(*args.days), "item": args.item, "buyer": args.buyer, "month": args.month}
+    chosen["patterns"] = args.patterns and dict(args.patterns)
     result = catalog.run_report(spark, args.name, args.data_dir, **chosen)
     if args.out:
         return publish(result, args.out)
@@ -97,16 +109,51 @@ def review_sales(spark: SparkSession, args: Arguments) -> DataFrame:
     return retail.review_sales(read_workbook_files(spark, args.workbooks), args.csv, args.folder)["best_and_worst"]
 
 
+def diff_deliveries(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish the rows that were added and removed between two Parquet tables with the same columns."""
+    return publish(bag_difference(spark.read.parquet(args.old), spark.read.parquet(args.new)), args.table)
+
+
+def _rollup(spark: SparkSession, args: Arguments) -> LiveTable:
+    if args.name in EVENT_ROLLUPS:
+        events = flatten(stream_table(spark, args.data_dir, "web_events", args.files_per_batch))
+        return EVENT_ROLLUPS[args.name](events, args.table)
+    lines = stream_table(spark, args.data_dir, "store_transactions", args.files_per_batch)
+    return rollups.segment_sales(lines, read_table(spark, args.data_dir, "loyalty_cards"), args.table)
+
+
 def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a table of totals current from the files arriving in a data folder."""
-    if args.name == TILL_STREAM:
-        lines = stream_table(spark, args.data_dir, "store_transactions", args.files_per_batch)
-        live = rollups.segment_sales(lines, read_table(spark, args.data_dir, "loyalty_cards"), args.table)
+    live = _rollup(spark, args)
+    if args.compact:
+        live.table.compact()
     else:
-        events = flatten(stream_table(spark, args.data_dir, "web_events", args.files_per_batch))
-        live = EVENT_STREAMS[args.name](events, args.table)
+        live.start(args.every).awaitTermination()
+    return live.read()
+
+
+def watch(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Log abandoned carts or stalled onboardings, from files that arrive in time order or from stored history."""
+    read = read_table if args.replay else partial(stream_table, files_per_batch=args.files_per_batch)
+    if args.name == "abandoned-carts":
+        live = abandoned_carts(flatten(read(spark, args.data_dir, "web_events")), args.table)
+    else:
+        live = stalled_onboardings(read(spark, args.data_dir, "product_events"), args.table)
     live.start(args.every).awaitTermination()
-    return live.table.read()
+    return live.read()
+
+
+def compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish a snapshot of a table that a job adds batches to, so that reading it starts from there."""
+    table = JOB_TABLES[args.name](spark, args.table)
+    table.compact()
+    return table.read()
+
+
+def named_pattern(text: str) -> tuple[str, str]:
+    """The two parts of NAME=PATTERN."""
+    name, pattern = text.split("=", 1)
+    return name, pattern
 
 
 def year_and_month(text: str) -> date:
@@ -139,6 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
     reports.add_argument("--item", help="the one item to follow through a funnel")
     reports.add_argument("--buyer", help="the buyer whose history to show")
     reports.add_argument("--month", type=year_and_month, metavar="YYYY-MM", help="a cohort, or the first test month")
+    reports.add_argument("--patterns", nargs="+", type=named_pattern, metavar="NAME=PATTERN", help="sequences to find")
     loads = command(load_shards, "log", "table")
     loads.add_argument("--delivery", **delivery)
     loads.add_argument("--daily-files", action="store_true", help="each file holds about one day, so skip the shuffle")
@@ -155,9 +203,18 @@ def build_parser() -> argparse.ArgumentParser:
     cards.add_argument("--split-files", action="store_true", help="split large files; no field may hold a line break")
     command(clean_transactions, "lines", "cards", "folder")
     command(review_sales, "workbooks", "csv", "folder")
-    streams = command(stream, "data_dir", "table", names=[*EVENT_STREAMS, TILL_STREAM])
-    streams.add_argument("--every", help='keep running at this interval, such as "1 minute"')
-    streams.add_argument("--files-per-batch", type=int)
+    command(diff_deliveries, "old", "new", "table")
+    command(compact, "table", names=list(JOB_TABLES))
+
+    def stream_command(run, names: Sequence[str], flag: str, meaning: str) -> None:
+        sub = command(run, "data_dir", "table", names=names)
+        sub.add_argument("--files-per-batch", type=int)
+        modes = sub.add_mutually_exclusive_group()
+        modes.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+        modes.add_argument(flag, action="store_true", help=meaning)
+
+    stream_command(stream, ROLLUPS, "--compact", "only publish a snapshot of the table; its stream may be running")
+    stream_command(watch, WATCHES, "--replay", "run all stored history through the stream, into a new and final table")
     return parser
 
 

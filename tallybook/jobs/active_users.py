@@ -1,7 +1,5 @@
 """Active users over any period, answered from one small stored sketch per day."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,12 +7,13 @@ from pyspark.sql.types import StructType
 from tallybook.functions.columns import has
 from tallybook.functions.dates import period_start, utc_day
 from tallybook.operators.sketches import distinct_estimate, distinct_sketch
+from tallybook.sources.batched import BatchedTable
 from tallybook.sources.events import USER
-from tallybook.sources.upserts import UpsertTable
 
 
-def _table(spark: SparkSession, root: str) -> UpsertTable:
-    return UpsertTable(spark, root, StructType.fromDDL("day date, sketch binary"), ["day"], buckets=1)
+def sketch_table(spark: SparkSession, root: str) -> BatchedTable:
+    """The stored sketches, which read as one per day."""
+    return BatchedTable(spark, root, StructType.fromDDL("day date, sketch binary"), _unite)
 
 
 def add_daily_sketches(events: DataFrame, root: str) -> None:
@@ -24,7 +23,7 @@ def add_daily_sketches(events: DataFrame, root: str) -> None:
         .groupBy(utc_day("event_ts").alias("day"))
         .agg(distinct_sketch(USER).alias("sketch"))
     )
-    _table(events.sparkSession, root).merge(sketches, f"run-{uuid.uuid4().hex}", _unite)
+    sketch_table(events.sparkSession, root).add(sketches, "sketches")
 
 
 def _unite(sketches: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def read_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct `users` per `grain` ("day", "week", "month" or "all") and period_start."""
     starts = [period_start("day", period).alias(period) for period in ("day", "week", "month")]
     return (
-        _table(spark, root)
+        sketch_table(spark, root)
         .read()
         .unpivot(["sketch"], [*starts, F.lit(None).cast("date").alias("all")], "grain", "period_start")
         .groupBy("grain", "period_start")

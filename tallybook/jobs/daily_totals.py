@@ -1,7 +1,5 @@
 """Daily event totals kept current shard by shard. A late event counts on the day on which it happened."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,8 +7,9 @@ from pyspark.sql.types import StructType
 from tallybook.functions.columns import has
 from tallybook.functions.dates import utc_day
 from tallybook.functions.exact import money_total
+from tallybook.sources.batched import BatchedTable
 from tallybook.sources.events import flatten, shard_name
-from tallybook.sources.upserts import UpsertTable
+from tallybook.storage import cached
 
 _KEYS = ("event_day", "event_name")
 # Each row lists the shards it has taken in, so totals and the record of what is loaded change in one write.
@@ -19,8 +18,9 @@ _STORED = """
 """
 
 
-def _table(spark: SparkSession, root: str) -> UpsertTable:
-    return UpsertTable(spark, root, StructType.fromDDL(_STORED), _KEYS, buckets=1)
+def totals_table(spark: SparkSession, root: str) -> BatchedTable:
+    """The stored totals, where each run's batch holds what its shards add."""
+    return BatchedTable(spark, root, StructType.fromDDL(_STORED), _add_up)
 
 
 def merge_shards(log: DataFrame, root: str) -> None:
@@ -28,7 +28,7 @@ def merge_shards(log: DataFrame, root: str) -> None:
 
     The loaded shards, at most one per calendar day, become a filter on the scan, so they aren't read again.
     """
-    table = _table(log.sparkSession, root)
+    table = totals_table(log.sparkSession, root)
     loaded = table.read().select(F.explode("shards").alias("shard")).agg(F.collect_set("shard")).first()[0]
     events = flatten(log.where(~F.col("event_date").isin([shard_name(day) for day in loaded])))
     contributions = (
@@ -39,7 +39,9 @@ def merge_shards(log: DataFrame, root: str) -> None:
         .withColumn("shards", F.array("event_date"))
         .drop("event_date")
     )
-    table.merge(contributions, f"run-{uuid.uuid4().hex}", _add_up)
+    with cached(_add_up(contributions)) as totals:
+        if not totals.isEmpty():
+            table.add(totals, "shards")
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
@@ -53,4 +55,4 @@ def _add_up(rows: DataFrame) -> DataFrame:
 
 def read_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per event_day and event_name: events, those that came late, revenue and the last shard that contributed."""
-    return _table(spark, root).read().withColumn("last_shard", F.array_max("shards")).drop("shards")
+    return totals_table(spark, root).read().withColumn("last_shard", F.array_max("shards")).drop("shards")

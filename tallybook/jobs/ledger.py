@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.analytics.revenue import MRR, SUBSCRIPTION, monthly_revenue, movements
-from tallybook.sources.upserts import UpsertTable
+from tallybook.sources.batched import BatchedTable, newest_rows
 
 _STORED = "revenue_month date, user_id string, game_name string, revenue_type string, amount decimal(28,2)"
 
 
-def _table(spark: SparkSession, root: str) -> UpsertTable:
-    return UpsertTable(spark, root, StructType.fromDDL(_STORED), [*SUBSCRIPTION, "revenue_month"], SUBSCRIPTION)
+def ledger_table(spark: SparkSession, root: str) -> BatchedTable:
+    """The stored ledger, where each delivery's batch holds the months that it restates."""
+    return BatchedTable(spark, root, StructType.fromDDL(_STORED), newest_rows(*SUBSCRIPTION, "revenue_month"))
 
 
 def apply_delivery(payments: DataFrame, root: str, delivery: str) -> None:
@@ -22,7 +23,16 @@ def apply_delivery(payments: DataFrame, root: str, delivery: str) -> None:
     again, and no other month is written again.
     """
     unclassified = monthly_revenue(payments).withColumn("revenue_type", F.lit(None).cast("string"))
-    _table(payments.sparkSession, root).merge(unclassified, delivery, _restate)
+    subscription = F.struct(*SUBSCRIPTION)
+
+    def delivered_subscriptions(stored: DataFrame) -> DataFrame:
+        delivered = unclassified.select(subscription.alias("delivered"))
+        paid = stored.where(F.col("revenue_type") == MRR)
+        return paid.join(delivered, subscription == F.col("delivered"), "left_semi")
+
+    table = ledger_table(payments.sparkSession, root)
+    if not table.holds(delivery):
+        table.add(_restate(table.read(delivered_subscriptions).unionByName(unclassified)), delivery)
 
 
 def _restate(rows: DataFrame) -> DataFrame:
@@ -42,4 +52,4 @@ def _restate(rows: DataFrame) -> DataFrame:
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The ledger as of the last finished delivery."""
-    return _table(spark, root).read()
+    return ledger_table(spark, root).read()

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.sources.events import flatten
+from tallybook.sources.events import flatten, read_events
 from tallybook.sources.tables import read_table, stream_table
 from tallybook.storage import scratch_folder
 from tallybook.streaming import rollups
+from tallybook.streaming.carts import abandoned_carts
+from tallybook.streaming.onboarding import stalled_onboardings
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +33,14 @@ def stream_retail_segment_sales(spark: SparkSession, data_dir: str) -> DataFrame
     """Sales per life stage and tier, kept current from a stream of till lines without counting a line twice."""
     lines, cards = stream_table(spark, data_dir, "store_transactions"), read_table(spark, data_dir, "loyalty_cards")
     return rollups.segment_sales(lines, cards, scratch_folder(spark, "segment-sales")).catch_up()
+
+
+def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item put in a cart and whether it was left unbought for a day, from a replay of the shards in date order."""
+    return abandoned_carts(read_events(spark, data_dir), scratch_folder(spark, "carts")).catch_up()
+
+
+def stream_stalled_onboardings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each time a user who hadn't paid made no progress for three days, from a replay of the events."""
+    activity = read_table(spark, data_dir, "product_events")
+    return stalled_onboardings(activity, scratch_folder(spark, "onboardings")).catch_up()

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from tallybook.functions.dates import compact_date
 from tallybook.operators.joins import lookup_join
 from tallybook.operators.rows import no_rows
+from tallybook.sources.batched import BATCH, add_batch, batch_path, list_batches
 from tallybook.sources.events import DayRange
 from tallybook.sources.schemas import SCHEMAS, require_schema
-from tallybook.sources.versions import add_version, list_versions
 from tallybook.storage import exists, list_folder
 
 SHARD_DATE = "shard_date"
@@ -30,14 +30,14 @@ def load_shards(log: DataFrame, root: str, delivery: str, daily_files: bool = Fa
     if not daily_files:
         # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
         routed = routed.hint("rebalance", SHARD_DATE)
-    add_version(routed, root, delivery, partition_by=["status", SHARD_DATE])
+    add_batch(routed, root, delivery, partition_by=["status", SHARD_DATE])
 
 
 def read_shards(spark: SparkSession, root: str, days: DayRange | None = None) -> DataFrame:
     """All stored days, or those of a range, as one nested log with a shard_date column."""
     newest = {}
-    for version in list_versions(spark, root):
-        accepted = f"{version.path(root)}/status=accepted"
+    for batch in list_batches(spark, root):
+        accepted = f"{batch_path(root, batch)}/status=accepted"
         for name in list_folder(spark, accepted):
             newest[date.fromisoformat(name.removeprefix(f"{SHARD_DATE}="))] = f"{accepted}/{name}"
     wanted = [folder for day, folder in newest.items() if days is None or days.first <= day <= days.last]
@@ -50,16 +50,16 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     Rows are recognised by their content, whatever their delivery was called. A row that came in several deliveries
     is there as often as in the one that held it most often.
     """
-    folders = (f"{version.path(root)}/status=quarantined" for version in list_versions(spark, root))
+    folders = (f"{batch_path(root, batch)}/status=quarantined" for batch in list_batches(spark, root))
     folders = [folder for folder in folders if exists(spark, folder)]
     if len(folders) < 2:
         return _read_folders(spark, root, folders)
-    sent = _read_folders(spark, root, folders, "version")
-    columns = sent.drop("version").columns
+    sent = _read_folders(spark, root, folders, BATCH)
+    columns = sent.drop(BATCH).columns
     sent = sent.withColumn("content", F.sha2(F.to_json(F.struct(*columns)), 256))
-    copies = sent.groupBy("content", "version").count()
-    fullest = copies.groupBy("content").agg(F.max(F.struct("count", "version"))["version"].alias("fullest"))
-    return lookup_join(sent, fullest, "content").where(F.col("version") == F.col("fullest")).select(*columns)
+    copies = sent.groupBy("content", BATCH).count()
+    fullest = copies.groupBy("content").agg(F.max(F.struct("count", BATCH))[BATCH].alias("fullest"))
+    return lookup_join(sent, fullest, "content").where(F.col(BATCH) == F.col("fullest")).select(*columns)
 
 
 def _read_folders(spark: SparkSession, root: str, folders: list[str], *from_paths: str) -> DataFrame:

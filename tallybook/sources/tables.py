@@ -34,11 +34,16 @@ def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of its files, old and newly arriving, in micro-batches of bounded size."""
+def stream_files(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None) -> DataFrame:
+    """Read Parquet files, old and newly arriving, as a stream in the order they were written, in bounded batches."""
     bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     # By default a file stream would skip files whose modification time lags the newest by a week.
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**bound, maxFileAge="36500d")
+    return spark.readStream.schema(schema).options(**bound, maxFileAge="36500d").parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read a table as a stream of its files."""
     path = table_path(data_dir, name)
-    # It accepts a single file only through a pattern; this one matches the table and nothing else.
-    return reader.parquet(table_path(data_dir, "{" + name + "}") if is_file(spark, path) else path)
+    # A file stream accepts a single file only through a pattern; this one matches the table and nothing else.
+    pattern = table_path(data_dir, "{" + name + "}") if is_file(spark, path) else path
+    return stream_files(spark, pattern, SCHEMAS[name], files_per_batch)

@@ -6,7 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -55,18 +55,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file."""
-    file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode())
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small file."""
-    file_system, location = _locate(spark, path)
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+def date_files_by_name(spark: SparkSession, folder: str) -> int:
+    """Make the data files of a scratch table seem written in the order of their names, and count them."""
+    names = [name for name in list_folder(spark, folder) if not name.startswith(("_", "."))]
+    for number, name in enumerate(names, 1):
+        file_system, location = _locate(spark, f"{folder}/{name}")
+        file_system.setTimes(location, number * 1000, -1)
+    return len(names)
 
 
 def copy_file(spark: SparkSession, path: str, new_path: str) -> None:

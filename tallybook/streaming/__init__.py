@@ -1 +1 @@
-"""Structured Streaming jobs that keep stored totals current."""
+"""Structured Streaming jobs that keep stored totals current and raise alerts."""

@@ -3,7 +3,7 @@
 Each function takes a streaming DataFrame and the folder of its table. `events` is the flat event frame.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,35 +16,37 @@ from tallybook.functions.exact import money, money_total
 from tallybook.functions.params import ENGAGEMENT_TIME, int_param
 from tallybook.operators.partitioning import fits_broadcast
 from tallybook.operators.rows import no_rows
+from tallybook.sources.batched import BatchedTable, Step, newest_rows
 from tallybook.sources.events import PURCHASE, SESSION, USER, buyer_purchases, count_named, counts_by_name
-from tallybook.sources.upserts import UpsertTable
 from tallybook.storage import cached
 from tallybook.streaming.sinks import LiveTable, first_arrivals
 
-Step = Callable[[DataFrame], DataFrame]
 
-
-def _running_totals(totals: DataFrame, root: str, keys: Sequence[str], buckets: int | None = None) -> LiveTable:
+def _running_totals(totals: DataFrame, root: str, keys: Sequence[str]) -> LiveTable:
     """The stream's state holds the totals, and each batch stores those that changed."""
-    table = UpsertTable(totals.sparkSession, root, totals.schema, keys, buckets=buckets)
-    return LiveTable(totals, table, table.upsert)
+    table = BatchedTable(totals.sparkSession, root, totals.schema, newest_rows(*keys))
+
+    def store(changed: DataFrame, number: int) -> None:
+        if not table.put(changed, number):
+            # Only computing the whole batch commits its state.
+            changed.write.format("noop").mode("append").save()
+
+    return LiveTable(totals, table, store)
 
 
-def _distinct_totals(
-    rows: DataFrame, root: str, keys: Sequence[str], as_totals: Step, add_up: Step, buckets: int | None = None
-) -> LiveTable:
-    """The stream's state holds the rows seen, and each batch adds the totals of its new ones to the table.
+def _distinct_totals(rows: DataFrame, root: str, as_totals: Step, add_up: Step) -> LiveTable:
+    """The stream's state holds the rows seen, and each batch stores the totals of its new ones, for readers to add.
 
     `as_totals` gives rows the table's columns, and `add_up` reduces such rows to one per key.
     """
     spark = rows.sparkSession
-    table = UpsertTable(spark, root, add_up(as_totals(no_rows(spark, rows.schema))).schema, keys, buckets=buckets)
+    table = BatchedTable(spark, root, add_up(as_totals(no_rows(spark, rows.schema))).schema, add_up)
 
-    def store(new_rows: DataFrame, label: str) -> None:
+    def store(new_rows: DataFrame, number: int) -> None:
         with cached(new_rows):
-            # Only computing the whole batch commits the rows seen, and a replayed batch is not merged again.
+            # Only computing the whole batch commits the rows seen.
             new_rows.count()
-            table.merge(add_up(as_totals(new_rows)), label, add_up)
+            table.put(add_up(as_totals(new_rows)), number)
 
     return LiveTable(first_arrivals(rows), table, store)
 
@@ -56,7 +58,7 @@ def hourly_funnel(events: DataFrame, root: str) -> LiveTable:
         .groupBy(utc_hour("event_ts").alias("hour_start"))
         .agg(*counts_by_name(FUNNEL_COUNTS), money(total(purchase_cents("event_value"))).alias("revenue"))
     )
-    return _running_totals(totals, root, ["hour_start"], buckets=1)
+    return _running_totals(totals, root, ["hour_start"])
 
 
 def session_rollup(events: DataFrame, root: str) -> LiveTable:
@@ -95,7 +97,7 @@ def buyer_totals(events: DataFrame, root: str) -> LiveTable:
         )
 
     purchases = buyer_purchases(events).where(has("event_ts")).select(USER, "event_ts", "event_value")
-    return _distinct_totals(purchases, root, [USER], as_totals, add_up)
+    return _distinct_totals(purchases, root, as_totals, add_up)
 
 
 def segment_sales(transactions: DataFrame, cards: DataFrame, root: str) -> LiveTable:
@@ -114,4 +116,4 @@ def segment_sales(transactions: DataFrame, cards: DataFrame, root: str) -> LiveT
         return rows.groupBy(*SEGMENT_COLUMNS).agg(*sums)
 
     lines = transactions.where(has(CARD)).select(*TILL_COLUMNS)
-    return _distinct_totals(lines, root, SEGMENT_COLUMNS, as_totals, add_up, buckets=1)
+    return _distinct_totals(lines, root, as_totals, add_up)

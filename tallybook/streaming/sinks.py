@@ -1,17 +1,19 @@
-"""Running a stream into an UpsertTable so that a restart neither loses nor doubles a row."""
+"""Running a stream into a stored table so that a restart neither loses nor doubles a row.
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+A stream's checkpoint lies inside its table's folder, so the two cannot drift apart.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallybook.session import apply_defaults
-from tallybook.sources.upserts import UpsertTable
+from tallybook.sources.batched import BatchedTable
 
-# A row counts however late it comes, so no watermark trims the state. RocksDB keeps it on disk, off the heap.
+# RocksDB keeps the state on disk, off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,12 +24,13 @@ STATE_SETTINGS = {
 DEDUPLICATION_LANES = 256
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply STATE_SETTINGS, where the session has no choice of its own, to streams started in the block."""
-    applied = apply_defaults(spark, STATE_SETTINGS)
+def _start(spark: SparkSession, writer: DataStreamWriter, root: str, every: str | None) -> StreamingQuery:
+    """Start a stream under STATE_SETTINGS and with a store per core, where the session has no choice of its own."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    applied = apply_defaults(spark, STATE_SETTINGS | per_core)
     try:
-        yield
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.option("checkpointLocation", f"{root}/_stream").start()
     finally:
         for name in applied:
             spark.conf.unset(name)
@@ -35,34 +38,50 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table together with the stream that keeps it current.
+    """A table of totals together with the stream that keeps it current.
 
-    `store` takes the changed rows of one micro-batch and a label that is the same if the batch is replayed.
-    The stream's checkpoint lies inside the table's folder, so the two cannot drift apart.
+    `store` takes the changed rows of one micro-batch and its number, which is the same if the batch is replayed.
     """
 
     changes: DataFrame
-    table: UpsertTable
-    store: Callable[[DataFrame, str], None]
+    table: BatchedTable
+    store: Callable[[DataFrame, int], None]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the stream: at an interval such as "1 minute", or else until it has read all there is."""
+        writer = self.changes.writeStream.outputMode("update").foreachBatch(self.store)
+        return _start(self.table.spark, writer, self.table.root, every)
 
-        def store_batch(batch: DataFrame, number: int) -> None:
-            self.store(batch, f"batch-{number}")
-
-        writer = (
-            self.changes.writeStream.outputMode("update")
-            .foreachBatch(store_batch)
-            .option("checkpointLocation", f"{self.table.root}/_stream")
-        )
-        with _state_on_disk(self.changes.sparkSession):
-            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    def read(self) -> DataFrame:
+        """The totals as of the last finished batch."""
+        return self.table.read()
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived since the last run, and return the stored table."""
         self.start().awaitTermination()
-        return self.table.read()
+        return self.read()
+
+
+@dataclass(frozen=True)
+class LiveLog:
+    """A stream of final rows, and the Parquet folder to which Spark's file sink appends each of them once."""
+
+    rows: DataFrame
+    root: str
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Start the stream: at an interval such as "1 minute", or else until it has read all there is."""
+        writer = self.rows.writeStream.format("parquet").option("path", self.root)
+        return _start(self.rows.sparkSession, writer, self.root, every)
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self.rows.sparkSession.read.schema(self.rows.schema).parquet(self.root)
+
+    def catch_up(self) -> DataFrame:
+        """Take in everything that has arrived since the last run, and return the stored rows."""
+        self.start().awaitTermination()
+        return self.read()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

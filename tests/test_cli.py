@@ -43,6 +43,10 @@ def test_the_list_describes_every_report(capsys):
         ("review-sales {data}/books {data}/cards.csv {out}", "Saver"),
         ("stream buyer-totals {data} {out}", "hot"),
         ("stream segment-sales {data} {out} --files-per-batch 1", "line_count"),
+        ("watch stalled-onboardings {data} {out}", "furthest_step"),
+        ("watch abandoned-carts {data} {out} --replay", "abandoned"),
+        ("report session_sequence_matches {data} --patterns bought=P+ --out {out}", "bought"),
+        ("diff-deliveries {data}/loyalty_cards.parquet {data}/loyalty_cards.parquet {out}", "removed"),
     ],
     ids=lambda value: value.split()[0],
 )
@@ -53,6 +57,13 @@ def test_command(inputs, tmp_path, capsys, command, printed):
     assert list(out.rglob("*.parquet"))
 
 
+def test_compacting_a_jobs_table(inputs, tmp_path):
+    for delivery in ("first", "second"):
+        main(["apply-payments", f"{inputs}/game_payments.parquet", str(tmp_path), "--delivery", delivery])
+    main(["compact", "ledger", str(tmp_path)])
+    assert list(tmp_path.glob("_snapshots/batch=*-second/*.parquet"))
+
+
 def test_a_printed_report_is_in_order(inputs, capsys):
     main(["report", "monthly_kpi_scorecard", str(inputs)])
     periods = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if "|" in line][1:]

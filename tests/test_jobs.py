@@ -11,11 +11,11 @@ from tallybook.jobs import daily_totals, dashboard, extract, ledger, retail
 from tallybook.operators.rows import surplus_copies
 from tallybook.plans.catalog import sql_definition
 from tallybook.plans.settings import YEAR_2020, YEAR_2021
+from tallybook.sources.batched import batch_path, list_batches
 from tallybook.sources.delimited import write_csv
 from tallybook.sources.events import DayRange
 from tallybook.sources.schemas import SchemaMismatch
 from tallybook.sources.tables import read_table, read_tables, table_path
-from tallybook.sources.versions import list_versions
 from tests.odd_tables import event
 from tests.support import assert_matches_sql, assert_rows, failing, run_sql
 from tests.workbook_maker import HEADERS, workbook
@@ -68,7 +68,7 @@ def test_daily_totals_do_not_depend_on_how_shards_are_divided_repeated_or_stoppe
     for _ in range(2):
         daily_totals.merge_shards(log, root)
     assert_matches_sql(daily_totals.read_daily_totals(spark, root), odd_dir, sql_definition("late_event_daily_merge"))
-    assert len(list_versions(spark, root)) == 3
+    assert len(list_batches(spark, root)) == 3
 
 
 class TestLedger:
@@ -88,7 +88,7 @@ class TestLedger:
 
         ledger.apply_delivery(table("game_payments", [self.payment("a", 2, 15)]), str(tmp_path), "late")
         assert_rows(changes(), [*ends, (2, "Expansion MRR", 5), (3, "Contraction MRR", -5)])
-        rewritten = spark.read.parquet(list_versions(spark, str(tmp_path))[-1].path(str(tmp_path)))
+        rewritten = spark.read.parquet(batch_path(str(tmp_path), list_batches(spark, str(tmp_path))[-1]))
         assert_rows(rewritten.select("user_id", F.month("revenue_month")).distinct(), [("a", 2), ("a", 3), ("a", 4)])
 
     def test_any_cut_with_repeats_and_stops_gives_the_one_off_ledger(self, spark, odd_dir, tmp_path):
@@ -99,6 +99,7 @@ class TestLedger:
             ledger.apply_delivery(failing(parts[0]), root, "part-0")
         for number in (0, 2, 1, 0):
             ledger.apply_delivery(parts[number], root, f"part-{number}")
+            ledger.ledger_table(spark, root).compact()
         assert_rows(ledger.read_ledger(spark, root), revenue_ledger(payments))
 
 

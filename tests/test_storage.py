@@ -1,4 +1,4 @@
-"""Publishing, versioned tables, daily shards and serial ids."""
+"""Publishing, batched tables, daily shards and serial ids."""
 
 from dataclasses import replace
 from datetime import date
@@ -12,11 +12,10 @@ from pyspark.sql.types import StructType
 from tallybook import storage
 from tallybook.analytics.eventlog import shard_summary
 from tallybook.functions.columns import ascending
-from tallybook.sources import serial, shards, versions
+from tallybook.sources import batched, serial, shards
+from tallybook.sources.batched import BatchedTable, list_batches, newest_rows
 from tallybook.sources.events import DayRange
 from tallybook.sources.schemas import SchemaMismatch, require_schema
-from tallybook.sources.upserts import UpsertTable
-from tallybook.sources.versions import Version, list_versions
 from tests.odd_tables import event
 from tests.support import assert_rows, failing
 
@@ -63,78 +62,65 @@ def test_a_schema_check_names_every_difference(spark):
         require_schema(found, "a bigint, b array<struct<c: int, d: int>>")
 
 
-class TestUpsertTable:
+class TestBatchedTable:
     SCHEMA = "k string, v bigint"
 
     @pytest.fixture
     def stored(self, spark, tmp_path):
-        schema = StructType.fromDDL(self.SCHEMA)
-        return UpsertTable(spark, str(tmp_path / "a table"), schema, ["k"], buckets=1, compact_after=3)
+        return BatchedTable(spark, str(tmp_path / "a table"), StructType.fromDDL(self.SCHEMA), newest_rows("k"))
+
+    @pytest.fixture
+    def summed(self, stored):
+        return replace(stored, fold=lambda rows: rows.groupBy("k").agg(F.sum("v").alias("v")))
 
     @pytest.fixture
     def rows(self, spark):
         return lambda *records: spark.createDataFrame(records, self.SCHEMA).coalesce(1)
 
-    @staticmethod
-    def add_up(rows):
-        return rows.groupBy("k").agg(F.sum("v").alias("v"))
-
-    def test_new_rows_replace_all_rows_of_their_key(self, stored, rows):
+    def test_new_rows_replace_all_rows_of_their_key(self, spark, stored, rows):
         assert_rows(stored.read(), [])
-        stored.upsert(rows(("a", 1), ("a", 2), (None, 3), ("b", 4)), "first")
-        stored.upsert(rows(("a", 5), (None, 6)), "second")
+        stored.add(rows(("a", 1), ("a", 2), (None, 3), ("b", 4)), "first")
+        stored.add(rows(("a", 5), (None, 6)), "and-second")
         assert_rows(stored.read(), [("a", 5), (None, 6), ("b", 4)])
-
-    def test_a_label_is_merged_once_even_after_compaction(self, stored, rows):
-        for label in ["a", "b", "a", "c", "d", "e", "b"]:
-            stored.merge(rows((None, 1), (label, 1)), label, self.add_up)
-        assert_rows(stored.read(), [(None, 5), *((label, 1) for label in "abcde")])
-        assert len({Path(name).parent for name in stored.read().inputFiles()}) == 2
-
-    def test_a_change_reads_and_compacts_only_its_own_bucket(self, stored, rows):
-        replace(stored, buckets=4).upsert(rows(*((str(key), 1) for key in range(40))), "everyone")
-        stored.merge(rows(("7", 1)), "first", self.add_up)
-        [own] = {path.name for path in Path(stored.root).glob("version=2/*/key_bucket=*")}
-        others = [path for path in Path(stored.root).glob("version=1/*/*/*.parquet") if path.parent.name != own]
-        contents = [path.read_bytes() for path in others]
-        for path in others:
-            # Damaged on purpose: any read of another bucket would now fail.
-            path.write_bytes(b"damaged")
-        for label in ("second", "third", "fourth"):
-            stored.merge(rows(("7", 1)), label, self.add_up)
-        for path, content in zip(others, contents):
-            path.write_bytes(content)
-        assert len(others) == 3 and {path.name for path in Path(stored.root).glob("version=[2-9]/*/key*")} == {own}
-        assert len(stored.read().inputFiles()) == 3 + 2
-        assert_rows(stored.read(), [(str(key), 5 if key == 7 else 1) for key in range(40)])
-
-    def test_compaction_leaves_rows_that_are_already_merged_alone(self, spark, stored, rows):
-        for number in range(8):
-            stored.upsert(rows((str(number), number), ("same", number)), f"change-{number}")
-        compactions = [version for version in list_versions(spark, stored.root) if version.label == "_compacted"]
-        assert [spark.read.parquet(version.path(stored.root)).count() for version in compactions] == [5, 5]
-        assert_rows(stored.read(), [("same", 7), *((str(number), number) for number in range(8))])
-
-    def test_rows_written_just_before_a_stop_are_ignored(self, spark, stored, rows, monkeypatch):
-        stored.merge(rows(("a", 1)), "first", self.add_up)
+        assert spark.read.parquet(stored.root).count() == 6
+
+    def test_reading_starts_from_the_newest_snapshot_and_names_are_remembered(self, summed, rows):
+        for name in "abcde":
+            summed.add(rows((None, 1), (name, 1)), name)
+            if name in "bd":
+                summed.compact()
+                summed.compact()
+        assert_rows(summed.read(), [(None, 5), *((name, 1) for name in "abcde")])
+        assert len({Path(name).parent for name in summed.read().inputFiles()}) == 2
+        assert summed.holds("a") and not summed.holds("f")
+
+    def test_a_streams_batch_is_stored_once_without_a_look_at_history(self, summed, rows, monkeypatch):
+        with monkeypatch.context() as patch:
+            patch.setattr(batched, "list_folder", Mock(side_effect=AssertionError))
+            assert [summed.put(rows(("a", number)), number) for number in (9, 10, 10)] == [True, True, False]
+        assert_rows(summed.read(), [("a", 19)])
+        assert_rows(replace(summed, fold=newest_rows("k")).read(), [("a", 10)])
+
+    def test_rows_written_just_before_a_stop_are_ignored(self, summed, rows, monkeypatch):
+        summed.add(rows(("a", 1)), "first")
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-            patch.setattr(versions, "touch", Mock(side_effect=KeyboardInterrupt))
-            stored.merge(rows(("a", 2)), "second", self.add_up)
-        assert_rows(stored.read(), [("a", 1)])
-        stored.merge(rows(("a", 2)), "second", self.add_up)
-        assert_rows(stored.read(), [("a", 3)])
-        assert [version.label for version in list_versions(spark, stored.root)] == ["first", "second"]
+            patch.setattr(batched, "list_batches", Mock(side_effect=[[], [], KeyboardInterrupt]))
+            summed.add(rows(("a", 2)), "second")
+        assert_rows(summed.read(), [("a", 1)])
+        assert not summed.holds("second")
+        summed.add(rows(("a", 2)), "second")
+        assert_rows(summed.read(), [("a", 3)])
 
     def test_a_write_that_was_overtaken_by_another_is_not_added(self, spark, stored, rows, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="another writer"):
-            patch.setattr(versions, "list_versions", Mock(side_effect=[[], [Version(1, "rival", "0")]]))
-            stored.upsert(rows(("a", 1)), "slow")
-        assert list_versions(spark, stored.root) == []
-
-    @pytest.mark.parametrize("label", ["", "../up", "a b", "_compacted"])
-    def test_unsafe_labels_are_refused(self, stored, rows, label):
-        with pytest.raises(ValueError, match="label"):
-            stored.upsert(rows(("a", 1)), label)
+            patch.setattr(batched, "list_batches", Mock(side_effect=[[], [], ["000000000001-rival"]]))
+            stored.add(rows(("a", 1)), "slow")
+        assert list_batches(spark, stored.root) == []
+
+    @pytest.mark.parametrize("name", ["", "../up", "a b"])
+    def test_unsafe_names_are_refused(self, stored, rows, name):
+        with pytest.raises(ValueError, match="name"):
+            stored.add(rows(("a", 1)), name)
 
 
 class TestShards:

@@ -36,8 +36,8 @@ def test_restarts_neither_lose_nor_double_rows(spark, odd_dir, tmp_path, name):
         return rollups.segment_sales(stream, read_table(spark, odd_dir, "loyalty_cards"), root)
 
     def run_until_stopped(after):
-        def store(batch, label):
-            after(batch, label)
+        def store(batch, number):
+            after(batch, number)
             raise RuntimeError("stopped on purpose")
 
         with pytest.raises(Exception, match="stopped on purpose"):
@@ -47,8 +47,9 @@ def test_restarts_neither_lose_nor_double_rows(spark, odd_dir, tmp_path, name):
     live().catch_up()
     shutil.copy(second, inbox)
     shutil.copy(third, inbox)
-    run_until_stopped(after=lambda batch, label: batch.count())
+    run_until_stopped(after=lambda batch, number: batch.count())
     run_until_stopped(after=live().store)
+    live().table.compact()
     live().catch_up()
     assert_matches_sql(live().catch_up(), odd_dir, sql_definition(name))
 
