@@ -23,20 +23,30 @@ VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param s
 ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 ENDED_BY["tr"] = ("td", "th", "tr")
 
-# Elements, and words in a class, id or role, that mark what surrounds an article.
+# Elements that surround an article, and those in which names only colour a listing.
 FURNITURE_ELEMENTS = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
 )
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer footer masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social
-    sponsor sponsored subscribe toolbar widget""".split()
+CODE_ELEMENTS = frozenset(("code", "pre"))
+# Words that make any class name one of furniture.
+UNMISTAKABLE_WORDS = frozenset(
+    """ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo footer masthead nav navbar newsletter pagination popup promo sidebar sponsored subscribe""".split()
+)
+# The others may also name a topic, as in "market-share". They mark furniture only alone or beside LAYOUT_WORDS.
+FURNITURE_WORDS = UNMISTAKABLE_WORDS | frozenset(
+    """advertising alert banner cookie cookies copyright dialog disclaimer menu modal navigation notice related replies
+    reply share sharing social sponsor toolbar widget""".split()
+)
+LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container content form icons inline inner item
+    left links list main panel post posts reader right section site stories text top user wrap wrapper""".split()
 )
 # Whole names in a class, id, role or itemprop that mark the article, or the part of the page that holds it.
 ARTICLE_NAMES = frozenset("article article-body article-content entry-content post-body post-content".split())
 MAIN_NAMES = frozenset("main main-content".split())
 
+_TELLING_ELEMENTS = FURNITURE_ELEMENTS | CODE_ELEMENTS | {"article", "main"}
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(?P<raw>iframe|noframes|noscript|script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)[^>]*>?|\Z)
@@ -46,32 +56,53 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_NAME_WORD = re.compile(r"[^\W\d_]+?(?=(?:area|box|list|wrap)?(?![^\W\d_]))")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 # Names that start so describe an element's layout or topic, not the element itself.
 _QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 
 
+class Setting(NamedTuple):
+    """What the markup says about a place in a page. Elements are named by their number, and 0 is none.
+
+    `article` is the nearest article, which `is_nested` if it stands in another. `suspect` is the outermost element
+    whose name might be that of furniture.
+    """
+
+    region: int = PAGE
+    article: int = 0
+    is_nested: bool = False
+    suspect: int = 0
+    is_code: bool = False
+
+
 class Block(NamedTuple):
-    """A stretch of text between block tags, and the share of it that lies inside links.
+    """A stretch of text between block tags, the share of it that lies inside links, and the name of its element.
 
     Blocks in the same layout element have the same `container`, which is 0 outside any.
-    `heading` is a heading's level from 1 to 6, and 0 for any other block.
     """
 
     text: str
     link_density: float
-    region: int
+    element: str
     container: int
-    heading: int
+    setting: Setting
+
+    @property
+    def heading(self) -> int:
+        """A heading's level from 1 to 6, and 0 for any other block."""
+        return int(self.element[1]) if self.element in HEADINGS else 0
 
 
-FURNITURE_BLOCK = Block("", 0.0, FURNITURE, 0, 0)
+FURNITURE_BLOCK = Block("", 0.0, "", 0, Setting(FURNITURE))
+# All parts that only their class marks as the article are one, under this number.
+_NAMED_ARTICLE = -1
 
 
 class _Element(NamedTuple):
     name: str
-    region: int
+    setting: Setting
     container: int
     in_link: bool
     block_depth: int
@@ -102,28 +133,47 @@ def _read(html: str, wrappers: Container[int] = ()) -> "_BlockReader":
     return reader
 
 
-def _region(name: str, attribute_text: str, outer: int, is_wrapper: bool) -> int:
-    """The region that an element inside region `outer` starts."""
+def _names(naming: str) -> set[str]:
+    return set(_CAMEL_HUMP.sub("-", naming).lower().replace("_", "-").split())
+
+
+def _words(names: set[str]) -> list[set[str]]:
+    return [set(_NAME_WORD.findall(name)) for name in names if not name.startswith(_QUALIFIERS)]
+
+
+def _setting(name: str, attribute_text: str, outer: Setting, number: int, is_wrapper: bool) -> Setting:
+    """The setting within element `number`, which stands in the setting `outer`."""
     if name in ("html", "body"):
         return outer
     attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attribute_text)}
-    naming = " ".join(attributes[key] for key in ("class", "id", "role", "itemprop") if key in attributes)
-    names = set(_CAMEL_HUMP.sub("-", naming).lower().replace("_", "-").split())
-    words = {word for own in names if not (is_wrapper or own.startswith(_QUALIFIERS)) for word in own.split("-")}
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     if hidden or _INVISIBLE_STYLE.search(attributes.get("style", "")):
-        return FURNITURE
+        return Setting(FURNITURE)
     # Some sites wrap the whole page in a form, or in a layout named after its sidebar.
     if name == "main" or attributes.get("role") == "main":
-        return max(outer, MAIN)
-    holds_content = (name == "header" and outer == ARTICLE) or (name == "form" and is_wrapper)
-    if outer == FURNITURE or words & FURNITURE_WORDS or (name in FURNITURE_ELEMENTS and not holds_content):
-        return FURNITURE
-    if name == "article" or names & ARTICLE_NAMES:
-        return ARTICLE
+        return outer._replace(region=max(outer.region, MAIN), suspect=0)
+    holds_content = (name == "header" and outer.region >= MAIN) or (name == "form" and is_wrapper)
+    if outer.region == FURNITURE or (name in FURNITURE_ELEMENTS and not holds_content):
+        return Setting(FURNITURE)
+    if outer.is_code or name in CODE_ELEMENTS:
+        return outer._replace(is_code=True)
+
+    classes = _names(" ".join(attributes.get(key, "") for key in ("class", "role", "itemprop")))
+    names = classes if name in HEADINGS else classes | _names(attributes.get("id", ""))
+    telling = [] if is_wrapper else [words for words in _words(names) if words & FURNITURE_WORDS]
+    is_unmistakable = telling and any(words & UNMISTAKABLE_WORDS for words in _words(classes))
+    is_advert = name == "ins" and any(key.startswith("data-ad") for key in attributes)
+    if is_unmistakable or is_advert or any(words - LAYOUT_WORDS <= FURNITURE_WORDS for words in telling):
+        return Setting(FURNITURE)
+    if name == "article":
+        return Setting(ARTICLE, number, is_nested=outer.article > 0)
+    if names & ARTICLE_NAMES:
+        return outer._replace(region=ARTICLE, article=outer.article or _NAMED_ARTICLE, suspect=0)
     if names & MAIN_NAMES:
-        return max(outer, MAIN)
-    return FURNITURE if "header" in words and outer == PAGE else outer
+        return outer._replace(region=max(outer.region, MAIN), suspect=0)
+    if outer.region == PAGE and not is_wrapper and any("header" in words for words in _words(names)):
+        return Setting(FURNITURE)
+    return outer._replace(suspect=outer.suspect or number) if telling else outer
 
 
 class _BlockReader:
@@ -133,14 +183,14 @@ class _BlockReader:
         self.blocks: list[Block] = []
         self.around_headlines: set[int] = set()
         self._wrappers = wrappers
-        self._open = [_Element("", PAGE, 0, False, 0, 0)]
+        self._open = [_Element("", Setting(), 0, False, 0, 0)]
         self._numbers = count(1)
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_length = 0
 
     def add_text(self, raw: str) -> None:
-        if raw and self._open[-1].region != FURNITURE:
+        if raw and self._open[-1].setting.region != FURNITURE:
             # A numeric reference of thousands of digits would exceed what Python converts to an integer.
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
             self._pieces.append(text)
@@ -150,9 +200,8 @@ class _BlockReader:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                name, region, container, *_ = self._open[self._open[-1].block_depth]
-                heading = int(name[1]) if name in HEADINGS else 0
-                self.blocks.append(Block(text, self._link_length / len(text), region, container, heading))
+                name, setting, container, *_ = self._open[self._open[-1].block_depth]
+                self.blocks.append(Block(text, self._link_length / len(text), name, container, setting))
             self._pieces, self._link_length = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -170,13 +219,14 @@ class _BlockReader:
         if name == "h1":
             self._note_headline()
         outer, depth, number = self._open[-1], len(self._open), next(self._numbers)
-        is_plain = not attributes and name not in FURNITURE_ELEMENTS and name not in ("article", "main")
-        region = outer.region if is_plain else _region(name, attributes, outer.region, number in self._wrappers)
-        if is_block and region == FURNITURE != outer.region:
+        is_plain = not attributes and name not in _TELLING_ELEMENTS
+        is_wrapper = number in self._wrappers
+        setting = outer.setting if is_plain else _setting(name, attributes, outer.setting, number, is_wrapper)
+        if is_block and setting.region == FURNITURE != outer.setting.region:
             self.blocks.append(FURNITURE_BLOCK)
         in_link = outer.in_link or (name == "a" and "href" in attributes.lower())
         container = number if name in LAYOUT_ELEMENTS else outer.container
-        self._open.append(_Element(name, region, container, in_link, depth if is_block else outer.block_depth, number))
+        self._open.append(_Element(name, setting, container, in_link, depth if is_block else outer.block_depth, number))
         self._depths[name].append(depth)
 
     def close(self, name: str) -> None:

@@ -1,20 +1,21 @@
 """The main text of web pages, by two passes of rules over their blocks (after Pomikálek, 2011).
 
 The first pass labels each block by its length, link density and stop-word density. The second gives the short and
-doubtful ones the label of their nearest decided neighbours. The edges of the article count as good neighbours, so
-that its headline, verses and list items stay. Where the markup doesn't name the article, it is taken to be the
-element in which the first pass found most running text. Reader comments are known by their markup or their heading.
+doubtful ones the label of their nearest decided neighbours. The first pass also chooses the page's one article: of the
+elements that the markup offers, that with the running text. Both passes then run within it, where paragraphs get the
+benefit of the doubt, so that verses, tables and other languages stay, and stray boxes don't.
 """
 
 import re
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column
 
 from tallybook.llm.batches import map_texts
-from tallybook.llm.html_blocks import ARTICLE, FURNITURE_BLOCK, MAIN, Block, page_blocks, unwrapped_blocks
+from tallybook.llm.html_blocks import FURNITURE_BLOCK, MAIN, TEXT_ELEMENTS, Block, page_blocks, unwrapped_blocks
 
 GOOD, DOUBTFUL, SHORT, BAD = range(4)
 # In looking for the article, long text without known stop words counts for this share of its length.
@@ -39,6 +40,11 @@ _COMMENTS_HEADING = re.compile(
     rf"(?:(?P<bare>{_COMMENTS})|(?:\d+|reader) {_COMMENTS}|{_COMMENTS} \(\d+\)|leave a (?:comment|reply)):?",
     re.IGNORECASE,
 )
+# What is written over an advert, in the same languages.
+ADVERT_LABELS = frozenset({"advertisement", "sponsored", "anzeige", "werbung", "publicité", "publicidad"})
+
+# Some of a page's blocks, by their number.
+Blocks = Mapping[int, Block]
 
 
 @dataclass(frozen=True)
@@ -58,7 +64,7 @@ def main_text(html_column: str, rules: BlockRules = BlockRules()) -> Column:
     """A page's good blocks in order, with references decoded and all white space as single spaces.
 
     Each row is read whole and by itself, in time linear in its length, so repeated rows get equal results.
-    A page that is null, empty or without good blocks gives the empty string.
+    A page that is null, empty or without good blocks gives the empty string, and an empty table no rows.
     """
     return map_texts(html_column, lambda pages: [extract(page, rules) for page in pages], "string")
 
@@ -81,47 +87,84 @@ def _without_comments(blocks: Sequence[Block], rules: BlockRules) -> Iterator[Bl
         yield FURNITURE_BLOCK if level else block
 
 
+def _without_adverts(blocks: Sequence[Block], rules: BlockRules) -> Iterator[Block]:
+    """Turn into furniture the label over an advert, and the box after it."""
+    is_announced = False
+    for block in blocks:
+        is_advert = is_announced and block.element not in TEXT_ELEMENTS and len(block.text) < rules.long_length
+        is_announced = not block.heading and block.text.strip(" -–—:").lower() in ADVERT_LABELS
+        yield FURNITURE_BLOCK if is_advert or is_announced else block
+
+
 def _good_text(page: Sequence[Block], rules: BlockRules) -> str:
-    blocks = dict(enumerate(_without_comments(page, rules)))
-    for region in (ARTICLE, MAIN):
-        marked = {number: block for number, block in blocks.items() if block.region >= region}
-        if kept := _good_blocks(marked, rules, in_article=True):
-            break
-    else:
-        kept = _good_unmarked_blocks(blocks, rules)
-    return " ".join(blocks[number].text for number in sorted(kept))
-
-
-def _good_unmarked_blocks(blocks: Mapping[int, Block], rules: BlockRules) -> set[int]:
-    """The good blocks of the likeliest article. Others stay if they are good by themselves or lie between such."""
-    labels = {number: _classify(block, rules, in_article=False) for number, block in blocks.items()}
-    running_text = Counter()
+    blocks = dict(enumerate(_without_adverts(list(_without_comments(page, rules)), rules)))
+    labels = {number: _classify(block, rules, rules.max_link_density) for number, block in blocks.items()}
+    article, is_marked = _likeliest_article(blocks, labels, rules)
+    kept = _good_in_article(article, labels, rules)
+    if not is_marked:
+        # Other blocks stay if they are good by themselves or lie between such.
+        kept |= {number for number in labels if labels[number] == GOOD}
+        span = range(min(kept, default=0), max(kept, default=0)) if article else blocks
+        kept |= _second_pass(blocks, labels, trusted=()).intersection(span)
+    return " ".join(blocks[number].text for number in sorted(_with_fitting_headings(kept, blocks)))
+
+
+def _likeliest_article(blocks: Blocks, labels: Mapping[int, int], rules: BlockRules) -> tuple[Blocks, bool]:
+    """The blocks of the page's article, and whether the markup names it as such."""
+
+    def running_text(part: Blocks) -> float:
+        amount = 0.0
+        for number, block in part.items():
+            if labels[number] in (GOOD, DOUBTFUL):
+                amount += len(block.text)
+            elif len(block.text) >= rules.long_length and block.link_density <= rules.max_link_density:
+                amount += len(block.text) * _WITHOUT_STOP_WORDS
+        return amount
+
+    def standing(part: Blocks) -> tuple:
+        has_headline, is_nested = any(own.heading == 1 for own in part.values()), part[min(part)].setting.is_nested
+        return (amount := running_text(part)) >= rules.long_length, has_headline, not is_nested, amount
+
+    articles, containers = defaultdict(dict), defaultdict(dict)
     for number, block in blocks.items():
-        if labels[number] in (GOOD, DOUBTFUL):
-            running_text[block.container] += len(block.text)
-        elif len(block.text) >= rules.long_length and block.link_density <= rules.max_link_density:
-            running_text[block.container] += len(block.text) * _WITHOUT_STOP_WORDS
-    kept = _good_blocks(blocks, rules, in_article=False)
-    if not (container := max(running_text, key=running_text.get, default=0)):
-        return kept
-    article = {number: block for number, block in blocks.items() if block.container == container}
-    sure = _good_blocks(article, rules, in_article=True) | {number for number in labels if labels[number] == GOOD}
-    return sure | kept.intersection(range(min(sure, default=0), max(sure, default=0)))
-
-
-def _good_blocks(blocks: Mapping[int, Block], rules: BlockRules, in_article: bool) -> set[int]:
-    """Both passes over some numbered blocks."""
-    labels = [_classify(block, rules, in_article) for block in blocks.values()]
-    edge = GOOD if in_article else BAD
-    before, after = _nearest_decided(labels, edge), _nearest_decided(labels[::-1], edge)[::-1]
-    contexts = zip(blocks, labels, before, after)
-    return {number for number, *context in contexts if _is_good(blocks[number], *context, in_article)}
-
-
-def _classify(block: Block, rules: BlockRules, in_article: bool) -> int:
+        if block.setting.article:
+            articles[block.setting.article][number] = block
+        elif block.container:
+            containers[block.container][number] = block
+    container = max(containers.values(), key=running_text, default={})
+    if articles:
+        article = max(articles.values(), key=standing)
+        is_long, has_headline, *_ = standing(article)
+        if is_long or has_headline or all(labels[number] != GOOD for number in container):
+            return article, True
+    if main := {number: block for number, block in blocks.items() if block.setting.region == MAIN}:
+        return main, True
+    return container if running_text(container) else {}, False
+
+
+def _good_in_article(article: Blocks, labels: Mapping[int, int], rules: BlockRules) -> set[int]:
+    """Both passes within the article. Stray blocks are held to the rules of the open page.
+
+    A block is stray in a bare box among paragraphs, or in an element with a suspect name and no text of its own.
+    """
+    running = [block for number, block in article.items() if labels[number] in (GOOD, DOUBTFUL)]
+    in_paragraphs = bool(running) and all(block.element != "div" for block in running)
+    paragraphs = [block for number, block in article.items() if block.element == "p" and labels[number] != BAD]
+    cleared = {0} | {block.setting.suspect for block in running + paragraphs}
+    own_labels, trusted = {number: labels[number] for number in article}, set()
+    for number, block in article.items():
+        if block.setting.suspect in cleared and not (in_paragraphs and block.element == "div"):
+            trusted.add(number)
+            if block.heading == 1:
+                own_labels[number] = GOOD
+            elif labels[number] == BAD and block.link_density <= rules.max_article_link_density:
+                own_labels[number] = min(_classify(block, rules, rules.max_article_link_density), DOUBTFUL)
+    return _second_pass(article, own_labels, trusted)
+
+
+def _classify(block: Block, rules: BlockRules, max_link_density: float) -> int:
     """First pass: a block's label by its own figures."""
-    most_links = rules.max_article_link_density if in_article else rules.max_link_density
-    if not block.text or block.link_density > most_links:
+    if not block.text or block.link_density > max_link_density:
         return BAD
     if len(block.text) < rules.short_length:
         return SHORT
@@ -129,13 +172,19 @@ def _classify(block: Block, rules: BlockRules, in_article: bool) -> int:
     stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return GOOD
-    # Inside an article, text without stop words is more often a table or another language than furniture.
-    return DOUBTFUL if in_article or stop_density >= rules.low_stop_density else BAD
+    return DOUBTFUL if stop_density >= rules.low_stop_density else BAD
+
 
+def _second_pass(blocks: Blocks, labels: Mapping[int, int], trusted: Container[int]) -> set[int]:
+    """The blocks that are good by their label or by their neighbours."""
+    listed = list(labels.values())
+    contexts = zip(blocks, listed, _nearest_decided(listed), _nearest_decided(listed[::-1])[::-1])
+    return {number for number, *context in contexts if _is_good(blocks[number], *context, number in trusted)}
 
-def _nearest_decided(labels: Sequence[int], edge: int) -> list[tuple[int, bool]]:
-    """For each block, the last GOOD or BAD label before it, and whether a doubtful block lies between."""
-    nearest, current = [], (edge, False)
+
+def _nearest_decided(labels: Sequence[int]) -> list[tuple[int | None, bool]]:
+    """For each block, the last GOOD or BAD label before it, if any, and whether a doubtful block lies between."""
+    nearest, current = [], (None, False)
     for label in labels:
         nearest.append(current)
         if label != SHORT:
@@ -143,12 +192,28 @@ def _nearest_decided(labels: Sequence[int], edge: int) -> list[tuple[int, bool]]
     return nearest
 
 
-def _is_good(block: Block, label: int, before: tuple[int, bool], after: tuple[int, bool], in_article: bool) -> bool:
-    """Second pass: a doubtful block needs one good neighbour. A short one must also not touch a bad one."""
+def _is_good(block: Block, label: int, before: tuple, after: tuple, is_trusted: bool) -> bool:
+    """A doubtful block needs one good neighbour, and a short one must also not touch a bad one or the edge.
+
+    A trusted block goes only between two bad neighbours.
+    """
     if label in (GOOD, BAD):
         return label == GOOD
+    if is_trusted:
+        return not before[0] == after[0] == BAD
     if GOOD not in (before[0], after[0]):
         return False
-    if label == DOUBTFUL or in_article or (block.heading and after[0] == GOOD):
+    if label == DOUBTFUL or (block.heading and after[0] == GOOD):
         return True
     return all(decided == GOOD or shielded for decided, shielded in (before, after))
+
+
+def _with_fitting_headings(kept: set[int], blocks: Blocks) -> set[int]:
+    """Add a headline that stands right over the article in the main part, and drop headings over nothing that stays."""
+    over = blocks.get(min(kept, default=0) - 1)
+    fitting = kept | {min(kept) - 1} if over and over.heading == 1 and over.setting.region == MAIN else set(kept)
+    for number, following in pairwise([*sorted(kept), len(blocks)]):
+        level, next_level = blocks[number].heading, blocks[following].heading if following in blocks else 1
+        if level > 1 and 0 < next_level <= level and following > number + 1:
+            fitting.remove(number)
+    return fitting

@@ -6,10 +6,10 @@ import time
 
 import pandas as pd
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallybook.llm.main_text import extract, main_text
+from tallybook.llm.main_text import STOP_WORDS, BlockRules, extract, main_text
 from tallybook.llm.queries import page_main_texts
 from tests.llm.corpus import with_clashes
 from tests.support import assert_rows
@@ -42,6 +42,69 @@ def test_unmarked_blocks_are_judged_by_their_figures_and_neighbours(blocks, kept
     assert extract(paragraphs(*blocks)) == " ".join(kept)
 
 
+def plain_passes(texts, is_link):
+    """Both passes as they are defined, looking up every block's neighbours anew."""
+
+    def label(text):
+        density = sum(word in STOP_WORDS for word in text.lower().split()) / len(text.split())
+        by_words = "good" if len(text) >= 200 and density >= 0.15 else "doubtful" if density >= 0.08 else "bad"
+        return "short" if len(text) < 70 else by_words
+
+    labels = ["bad" if link else label(text) for text, link in zip(texts, is_link)]
+    for at, (text, own) in enumerate(zip(texts, labels)):
+        sides = labels[:at][::-1], labels[at + 1 :]
+        decided = [next((other for other in side if other in ("good", "bad")), "bad") for side in sides]
+        touched = [next((other for other in side if other != "short"), "bad") for side in sides]
+        if own == "good" or ("good" in decided and (own == "doubtful" or (own == "short" and "bad" not in touched))):
+            yield text
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([LONG, MEDIUM, KEYWORDS, "Then rain."]), st.sampled_from([0, 0, 0, 1]))))
+def test_random_pages_give_what_the_plain_passes_give(blocks):
+    texts, is_link = [f"{text} {number}" for number, (text, _) in enumerate(blocks)], [link for _, link in blocks]
+    page = "".join(f"<p><a href=/x>{text}</a>" if link else f"<p>{text}" for text, link in zip(texts, is_link))
+    assert extract(page) == " ".join(plain_passes(texts, is_link))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([LONG, KEYWORDS, "Then rain."]), st.sampled_from([0, 0, 0, 1]))))
+def test_so_do_random_boxes_among_the_paragraphs_of_an_article(blocks):
+    texts, is_link = zip((LONG, 0), *blocks)
+    forms = {(LONG, 0): "<p>{}</p>", (KEYWORDS, 0): "<div>{}</div>", ("Then rain.", 0): "<div>{}</div>"}
+    page = "".join(forms.get(own, "<div><a href=/x>{}</a></div>").format(own[0]) for own in zip(texts, is_link))
+    assert extract(f"<article>{page}</article>") == " ".join(plain_passes(texts, is_link))
+
+
+def test_stop_words_choose_among_articles():
+    page = f"<article><p>{KEYWORDS} {KEYWORDS}</article><article><p>{LONG}</article>"
+    assert extract(page) == LONG != extract(page, BlockRules(stop_words=frozenset()))
+
+
+@pytest.mark.parametrize(
+    "markup, kept",
+    [
+        (f'<section id="market-share"><h2>Share</h2><p>{LONG}</section>', f" Share {LONG}"),
+        (f'<section id="related-work"><h2>Work</h2><p>{MEDIUM}<p>No more.</section>', f" Work {MEDIUM} No more."),
+        ('<h2 id="cookies">Cookies</h2><p>Bake them.', " Cookies Bake them."),
+        ('<pre><code>x = 1 <span class="token comment"># one</span></code></pre>', " x = 1 # one"),
+        (f"<div>Advertisement</div><ins>Buy boots</ins><p>{MEDIUM}<div>Advertisement</div>", f" {MEDIUM}"),
+        ('<ins class="adsbygoogle">Buy boots</ins><p>It <ins>did</ins> rain.', " It did rain."),
+        ("</article><article><h2>Boots</h2><p>Buy now, 50% off</article><article>More", ""),
+        (f'<ol class="commentlist"><li>{LONG} {LONG}</ol>', ""),
+        (f"<section><h2>Discussion</h2><article><p>{LONG} {LONG}</article></section>", ""),
+        (f'<div class="related-posts"><p>{LONG}</div><div class="share-on-networks"><h4>Tell a friend</h4></div>', ""),
+    ],
+)
+def test_sections_and_listings_stay_but_adverts_teasers_and_comments_go(markup, kept):
+    assert extract(f"{MENU}<article><h1>Flood</h1><p>{LONG}</p>{markup}</article>") == f"Flood {LONG}{kept}"
+
+
+@pytest.mark.parametrize("body", ["<p>{}", "<article><p>{}</article>", "<div><p>{}</div><article>Buy now</article>"])
+def test_the_headline_in_the_header_of_the_main_part_stays(body):
+    assert extract(f"<main><header><h1>Flood</h1></header>{body.format(LONG)}</main>") == f"Flood {LONG}"
+
+
 def test_without_telling_markup_the_element_with_most_running_text_is_the_article():
     page = f"{MENU}<div>{MEDIUM}</div><div>{paragraphs('Monday', LONG, KEYWORDS, 'The end.')}</div><div>Imprint</div>"
     assert extract(page) == f"Monday {LONG} {KEYWORDS} The end."
