@@ -35,7 +35,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def _in_fold(fold: int, folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    """Whether a document is held out. One without an id never is."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ is denied counts for little. A logistic model turns the weighed hits, and their
 
 import re
 from bisect import bisect
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import attrgetter
@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from tallybook.llm.batches import map_texts
-from tallybook.llm.lexicon import WORD, FuzzyLexicon
+from tallybook.llm.lexicon import WORD, FuzzyLexicon, Hit
 from tallybook.llm.spelling import plain_spelling
 
 # Common English insults. Labelled examples add the terms of other languages, and withdraw any that prove harmless.
@@ -23,6 +23,11 @@ INSULTS = tuple(
     """asshole bastard bitch cretin dickhead dumbass fucker idiot imbecile jackass loser moron motherfucker scum
     scumbag shithead slut stupid twat wanker whore""".split()
 )
+# Everyday English words that lie within a typing error of those insults. A corpus adds its own.
+LOOK_ALIKES = frozenset(
+    """banker batch birch boron botch chore closer ditch hitch idiom itch jackals laser loner lose loses lover lower
+    moon mormon pitch shore tanker tucker walker wander where whole whose witch wore""".split()
+)
 # Words near a term that aim it at the reader, that report it, and that deny it: English, German, French, Spanish.
 ADDRESSING = frozenset("you your yourself dein dich dir toi ton tu vous eres tú usted".split())
 REPORTING = frozenset(
@@ -35,10 +40,14 @@ DENYING = frozenset("aren isn never not wasn kein keine nicht jamais nunca".spli
 ADDRESSED, QUOTED, REPORTED, DENIED = 1.5, 0.2, 0.3, 0.4
 CONTEXT_WORDS = 5
 
-# Weights for a constant, the log of exact and of misspelt hits, and the root of their densities, before any learning.
-DEFAULT_WEIGHTS = (-4.0, 3.0, 2.5, 1.5, 1.2)
+# What a hit counts for with no, one and two edits. Labels can't teach this, for few labelled insults are misspelt.
+SPELLING_WEIGHTS = (1.0, 0.8, 0.5)
+
+# Weights for a constant, the log of the weighed hits and the root of their density, before any learning.
+DEFAULT_WEIGHTS = (-4.0, 3.0, 1.5)
 
-_QUOTATION = re.compile(r'"[^"\n]{1,300}"|[“„][^“”\n]{1,300}[”“]|«[^«»\n]{1,300}»|^>.*', re.MULTILINE)
+# No quotation holds its own opening mark, so marks that are never closed are passed in linear time.
+_QUOTATION = re.compile(r'"[^"\n]+"|[“„][^“”„\n]+[”“]|«[^«»\n]+»|^>.*', re.MULTILINE)
 _QUOTATION_MARKS = '"“„«>'
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 _CONTEXT_CHARACTERS = 16 * CONTEXT_WORDS
@@ -51,14 +60,15 @@ class ToxicityModel:
     """`terms` in their `plain_spelling`, `harmless` words that merely resemble them, and the logistic `weights`."""
 
     terms: tuple[str, ...] = INSULTS
-    harmless: frozenset[str] = frozenset()
+    harmless: frozenset[str] = LOOK_ALIKES
     weights: tuple[float, ...] = DEFAULT_WEIGHTS
 
 
 def toxicity_score(text_column: str, model: ToxicityModel) -> Column:
     """The probability that a whole text, however long, is toxic.
 
-    Null and empty texts get the score of a text without hits. Each row is scored by itself, so equal texts tie.
+    Null and empty texts get the score of a text without hits. Each row is scored by itself, so equal texts tie and an
+    empty table gives no rows. A quotation may have any length, but must be closed within its line.
     """
     lexicon, weights = FuzzyLexicon(model.terms), np.array(model.weights)
 
@@ -82,17 +92,22 @@ def evidence(texts: Sequence[str], lexicon: FuzzyLexicon, harmless: frozenset[st
     """One row per text with the figures that the model's weights apply to."""
     texts = [plain_spelling(text) for text in texts]
     hits, word_counts = lexicon.scan(texts)
-    masses = np.zeros((len(texts), 2))
+    masses = np.zeros(len(texts))
+    for hit, weight in hits_in_context(texts, hits, harmless):
+        masses[hit.text] += weight * SPELLING_WEIGHTS[hit.edits]
+    per_hundred_words = 100 * masses / (word_counts + _PADDING_WORDS)
+    return np.column_stack([np.ones(len(texts)), np.log1p(masses), np.sqrt(per_hundred_words)])
+
+
+def hits_in_context(texts: Sequence[str], hits: Sequence[Hit], harmless: frozenset[str]) -> Iterator[tuple[Hit, float]]:
+    """The hits that aren't harmless words, each with the weight that its context gives it."""
     telling = (hit for hit in hits if texts[hit.text][hit.start : hit.end] not in harmless)
     for number, own_hits in groupby(telling, attrgetter("text")):
         text = texts[number]
         quotations = _QUOTATION.finditer(text) if any(mark in text for mark in _QUOTATION_MARKS) else ()
         quotation_edges = [edge for quotation in quotations for edge in quotation.span()]
         for hit in own_hits:
-            weight = _context_weight(text, hit.start, hit.end, bisect(quotation_edges, hit.start) % 2 == 1)
-            masses[number, min(hit.edits, 1)] += weight / max(hit.edits, 1)
-    per_hundred_words = 100 * masses / (word_counts[:, None] + _PADDING_WORDS)
-    return np.hstack([np.ones((len(texts), 1)), np.log1p(masses), np.sqrt(per_hundred_words)])
+            yield hit, _context_weight(text, hit.start, hit.end, bisect(quotation_edges, hit.start) % 2 == 1)
 
 
 def _context_weight(text: str, start: int, end: int, quoted: bool) -> float:

@@ -13,7 +13,16 @@ from tallybook.llm.ids import hashed_fraction, keep_ids
 from tallybook.llm.lexicon import WORD, FuzzyLexicon
 from tallybook.llm.minhash import sketch
 from tallybook.llm.spelling import plain_spelling
-from tallybook.llm.toxicity import DEFAULT_WEIGHTS, INSULTS, ToxicityModel, evidence, logistic
+from tallybook.llm.toxicity import (
+    ADDRESSED,
+    DEFAULT_WEIGHTS,
+    INSULTS,
+    LOOK_ALIKES,
+    ToxicityModel,
+    evidence,
+    hits_in_context,
+    logistic,
+)
 from tallybook.storage import Store, scratch_space
 
 # A word is a term if this share of the texts that hold it are toxic, and chance explains few words that do as well.
@@ -21,8 +30,10 @@ MIN_PRECISION = 0.75
 FALSE_DISCOVERY_RATE = 0.1
 # An insult is withdrawn if it is in this many more clean texts than toxic ones. For a mere look-alike, one will do.
 CLEAN_MARGIN = 5
+# Without labels, a look-alike is an ordinary word if so many texts have it and most show no other sign of abuse.
+# It must also make up this share of all uses of look-alikes, so that the model holds a million such words at most.
+ORDINARY_TEXTS, ORDINARY_SHARE = 5, 1e-6
 
-_LONGEST_TERM = 40
 _FAMILY_COORDINATES = 4
 _NEWTON_STEPS = 30
 
@@ -31,7 +42,6 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    max_terms: int = 5_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -39,8 +49,8 @@ def fit_toxicity_model(
     """Learn from the documents that `labels` marks as toxic (1) or clean (0); null labels and ids are ignored.
 
     `max_examples` bounds the sample: each id is drawn by its hash, with the chance that leaves this many on average.
-    `max_terms` bounds the learned lexicon. An id with conflicting labels counts as toxic. Without examples, the result
-    is the default model.
+    An id with conflicting labels counts as toxic. All texts, labelled or not, show which look-alikes of the terms are
+    ordinary words. Without any text, the result is the default model.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
     marks = labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).cast("boolean").alias("toxic")).dropna()
@@ -51,14 +61,14 @@ def fit_toxicity_model(
 
         toxic = F.col("toxic")
         words = map_texts("text", _distinct_words, "array<string>")
-        uses = examples.select(toxic, F.explode(words).alias("word")).where(F.length("word") <= _LONGEST_TERM)
+        uses = examples.select(toxic, F.explode(words).alias("word"))
         counts = store(uses.groupBy("word").agg(F.count_if(toxic).alias("toxic"), F.count("*").alias("texts")))
 
-        terms = tuple(sorted({*INSULTS, *_telling_words(counts, max_terms)}))
-        margins = _clean_margins(counts, terms)
+        terms = tuple(sorted({*INSULTS, *_telling_words(counts)}))
+        margins, ordinary = _clean_margins(counts, terms), _ordinary_words(texts, terms, store)
         # While weights are learned, a text may not vouch for its own words: new texts won't have that help.
-        vouched = frozenset(word for word, margin in margins.items() if margin > 1)
-        return ToxicityModel(terms, frozenset(margins), _fit_weights(examples, terms, vouched))
+        vouched = ordinary.union(word for word, margin in margins.items() if margin > 1)
+        return ToxicityModel(terms, ordinary.union(margins), _fit_weights(examples, terms, vouched))
 
 
 def _distinct_words(texts: Sequence[str]) -> list[list[str]]:
@@ -84,7 +94,7 @@ def _chance_of_at_least(toxic: int, texts: int, rate: float) -> float:
     return exp(sum(count * log(chance * texts / count) for count, chance in outcomes if count))
 
 
-def _telling_words(counts: DataFrame, max_terms: int) -> list[str]:
+def _telling_words(counts: DataFrame) -> list[str]:
     """Among the words in equally many texts, those in more toxic ones than chance accounts for."""
     cells = counts.groupBy("texts", "toxic").count().collect()
     uses = sum(texts * words for texts, _, words in cells)
@@ -101,7 +111,7 @@ def _telling_words(counts: DataFrame, max_terms: int) -> list[str]:
         return []
     least_toxic = F.map_from_arrays(F.lit(list(needed)).cast("array<bigint>"), F.lit(list(needed.values())))
     telling = counts.where(F.col("toxic") >= F.try_element_at(least_toxic, F.col("texts")))
-    return [row.word for row in telling.orderBy(F.desc("toxic"), "word").limit(max_terms).collect()]
+    return [row.word for row in telling.collect()]
 
 
 def _clean_margins(counts: DataFrame, terms: Sequence[str]) -> dict[str, int]:
@@ -117,6 +127,26 @@ def _clean_margins(counts: DataFrame, terms: Sequence[str]) -> dict[str, int]:
     return dict(margins.where(map_texts("word", edits, "int") >= fewest_edits).collect())
 
 
+def _ordinary_words(texts: DataFrame, terms: Sequence[str], store: Store) -> frozenset[str]:
+    """The look-alikes that the corpus uses like any other word: neither aimed at the reader nor beside a real term."""
+    lexicon, known = FuzzyLexicon(terms), LOOK_ALIKES.difference(terms)
+
+    def look_alikes(texts: list[str]) -> list[list[tuple[str, bool]]]:
+        texts = [plain_spelling(text) for text in texts]
+        hits, found = lexicon.scan(texts)[0], [{} for _ in texts]
+        with_term = {hit.text for hit in hits if not hit.edits}
+        for (number, start, end, edits), weight in hits_in_context(texts, hits, known):
+            if edits and (word := texts[number][start:end]).isalpha():
+                found[number][word] = found[number].get(word) or number in with_term or weight == ADDRESSED
+        return [list(own.items()) for own in found]
+
+    uses = texts.select(F.inline(map_texts("text", look_alikes, "array<struct<word: string, abusive: boolean>>")))
+    counts = store(uses.groupBy("word").agg(F.count("*").alias("texts"), F.count_if("abusive").alias("abusive")))
+    least = max(ORDINARY_TEXTS, ORDINARY_SHARE * (counts.agg(F.sum("texts")).first()[0] or 0))
+    ordinary = counts.where((F.col("texts") >= least) & (F.col("abusive") < F.col("texts") / 2))
+    return known.union(row.word for row in ordinary.collect())
+
+
 def _fit_weights(examples: DataFrame, terms: Sequence[str], harmless: frozenset[str]) -> tuple[float, ...]:
     """Logistic regression, held to the default weights wherever the examples say nothing."""
     lexicon = FuzzyLexicon(terms)

@@ -1,15 +1,19 @@
 """Toxicity. The abusive sentences and the words of the unknown language are made up for the test."""
 
+import math
+import random
+import time
 import zlib
 
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallybook.llm.lexicon import WORD, FuzzyLexicon, allowed_edits
 from tallybook.llm.queries import document_toxicity
 from tallybook.llm.spelling import plain_spelling
-from tallybook.llm.toxicity import INSULTS, ToxicityModel, drop_toxic, toxicity_score
+from tallybook.llm.toxicity import INSULTS, ToxicityModel, drop_toxic, evidence, toxicity_score
 from tallybook.llm.toxicity_training import fit_toxicity_model
 from tests.llm.corpus import documents, edited, plain_distance, prose, with_clashes
 from tests.support import assert_rows
@@ -50,11 +54,47 @@ def test_abuse_is_caught_even_misspelt_and_mentions_are_not(spark):
         "You are not stupid.",
         "> you idiot\nPlease keep it civil.",
         "The classic scumble glaze is no Scunthorpe idea.",
+        "Where were you?",
+        "I read the whole book.",
     ]
     scored = scores(spark, abusive + harmless)
     assert {text for text, score in scored.items() if score >= 0.5} == set(abusive)
 
 
+def test_scores_equal_a_plain_sum_over_sentences(spark):
+    contexts = {"A {} came.": 1, "You {}!": 1.5, 'It read "{}" there.': 0.2, "Kim said {}.": 0.3, "Never {}.": 0.4}
+    spellings = {"imbecile": 1, "imbecil": 0.8, "imbicil": 0.5, "whole": 0, "umbrella": 0}
+    pick = random.Random(0).choice
+    drawn = [[(pick(list(contexts)), pick(list(spellings))) for _ in range(number % 7)] for number in range(100)]
+    expected = {}
+    for sentences in drawn:
+        text = " ".join(context.format(word) for context, word in sentences)
+        mass = sum(contexts[context] * spellings[word] for context, word in sentences)
+        odds = -4 + 3 * math.log(1 + mass) + 1.5 * math.sqrt(100 * mass / (len(text.split()) + 20))
+        expected[text] = 1 / (1 + math.exp(-odds))
+    assert scores(spark, list(expected)) == pytest.approx(expected)
+
+
+def test_a_long_quotation_counts_like_a_short_one_and_open_marks_take_linear_time():
+    texts = [f'"idiot {"and so on " * length}"' for length in (1, 50_000)] + ["„«" * 200_000 + " idiot"]
+    started = time.process_time()
+    short, long, unclosed = evidence(texts, FuzzyLexicon(INSULTS), frozenset())[:, 1]
+    assert short == long < unclosed and time.process_time() - started < 5
+
+
+def test_an_unlabelled_corpus_shows_which_look_alikes_are_ordinary_words(spark):
+    texts = [f"The Cretan coast, part {n}." for n in range(9)] + [f"You kretin number {n}!" for n in range(9)]
+    model = fit_toxicity_model(documents(spark, texts), spark.createDataFrame([], LABELS))
+    assert model.harmless - ToxicityModel().harmless == {"cretan"}
+
+
+def test_a_model_of_correctly_spelt_labels_still_flags_misspelt_insults(spark, large_dir):
+    abusive = ["you imbicille, you stupiid looser", "you ediot, you embecile, you kretin", "what a m*ron you are"]
+    model = fit_toxicity_model(*(spark.read.parquet(f"{large_dir}/{name}.parquet") for name in ("documents", "labels")))
+    scored = scores(spark, [*abusive, "Where were you?", "I read the whole book."], model)
+    assert {text for text, score in scored.items() if score >= 0.5} == set(abusive)
+
+
 def test_disguises_beyond_a_few_edits_score_like_the_plain_insult(spark):
     disguised = ["1d10t", "a$$h0le", "$cum", "b!tch", "stuuuupid", "SCUUUUM", "\uff53\uff43um", "sc\u200bum"]
     scored = scores(spark, [f"you {word}!" for word in ("idiot", "@idiot", *disguised)])
