@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.batches import map_rows, map_texts, row_portions, whole_text
 from tallybook.llm.ids import hashed_fraction
+from tallybook.operators.joins import lookup_join
 from tallybook.operators.ordering import top_rows_per_group
-from tallybook.storage import scratch_space
+from tallybook.storage import Store, scratch_space
 
 UNDETERMINED = "und"
-# The model holds 256 KB per language and is sent to every executor.
-MAX_LANGUAGES = 256
 
 _COLUMN_BITS = 16
 _TEXTS_AT_ONCE = 32
@@ -90,31 +89,26 @@ def fit_language_model(
     """Learn from the distinct texts that have a letter and a language.
 
     `examples_per_language` bounds the sample: each text is drawn by its hash, with the chance that leaves a language
-    this many on average. The `landmarks` are shared equally among the languages, with at least four each.
+    this many on average. The `landmarks` are shared equally among the languages, with at least one each.
+    There may be any number of languages; the model, which every executor gets, holds 256 KB for each.
     """
     labelled = examples.select(F.col(language_column).alias("lang"), whole_text(text_column).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull())
     with scratch_space(examples.sparkSession, "language-model") as store:
-        sample = store(_sample(labelled, examples_per_language))
+        sample = store(_sample(labelled, examples_per_language, store))
         languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
         weights = np.zeros((2**_COLUMN_BITS, len(languages)), np.float32)
         if languages:
-            columns, basis = _landmarks(sample, max(landmarks // len(languages), 4), longest_ngram)
+            columns, basis = _landmarks(sample, max(landmarks // len(languages), 1), longest_ngram)
             gram, targets = _normal_equations(sample, languages, columns, basis, longest_ngram)
             coefficients = np.linalg.lstsq(gram + ridge * (basis.T @ basis), targets, rcond=1e-11)[0]
             weights[columns] = basis @ coefficients.astype(np.float32)
     return LanguageModel(languages, weights, longest_ngram)
 
 
-def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"a model takes at most {MAX_LANGUAGES} languages")
-    chances = F.map_from_arrays(
-        F.lit([lang for lang, _ in counts]).cast("array<string>"),
-        F.lit([per_language / count for _, count in counts]).cast("array<double>"),
-    )
-    drawn = labelled.where(hashed_fraction("text") < F.element_at(chances, F.col("lang")))
+def _sample(labelled: DataFrame, per_language: int, store: Store) -> DataFrame:
+    counted = lookup_join(labelled, store(labelled.groupBy("lang").count()), "lang")
+    drawn = counted.where(hashed_fraction("text") < per_language / F.col("count")).drop("count")
     return drawn.where(F.col("text").rlike(r"\p{L}")).distinct()
 
 

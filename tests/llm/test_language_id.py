@@ -1,5 +1,6 @@
 """Language identification: the kernel, odd rows and held-out accuracy."""
 
+import random
 import zlib
 
 import numpy as np
@@ -77,3 +78,11 @@ def test_accuracy_on_held_out_documents_whose_labels_are_hidden(spark, large_dir
     result = docs.merge(document_languages(spark, str(tmp_path)).toPandas(), on="doc_id", validate="1:1")
     assert result.held_out.tolist() == held_out.tolist() and result.score.between(0, 1).all()
     assert (result.lang_pred == result.lang)[result.held_out].mean() > 0.99
+
+
+def test_three_hundred_languages(spark):
+    # Each made-up language has four letters of its own.
+    alphabets = {f"lang{number}": [chr(0x4E00 + 4 * number + at) for at in range(4)] for number in range(300)}
+    texts = [(lang, "".join(random.Random(n).choices(own, k=80))) for n in range(3) for lang, own in alphabets.items()]
+    model = fit_language_model(spark.createDataFrame(texts[300:], "lang string, text string"))
+    assert [lang for lang, _ in model.predict([text for _, text in texts[:300]])] == list(alphabets)

@@ -43,6 +43,18 @@ def test_weights_reach_the_target_entropy_and_draws_fill_each_quota(docs):
     assert first_half["hot"] / first_half.total() == pytest.approx(weights["hot"], abs=0.1)
 
 
+def test_the_draws_are_those_of_reading_each_permuted_source_until_its_quota(docs):
+    draws, expected = mixing_schedule(docs, Mixture(budget=1.5, block_tokens=100)).collect(), []
+    for source, weight in {row.source: row.weight for row in draws}.items():
+        epochs, room = divmod(round(weight * 1.5 * sum(LENGTHS)), TOKENS[source])
+        rank, key = F.xxhash64(F.lit(0), "doc_id"), F.lit("" if source is None else f"={source}")
+        block = F.xxhash64(F.lit(0), key, F.lit(epochs).cast("bigint"), F.pmod(rank, F.lit(-(-TOKENS[source] // 100))))
+        for *_, doc_id in sorted(docs.where(docs.source.eqNullSafe(source)).select(block, rank, "doc_id").collect()):
+            expected += [(doc_id, epoch) for epoch in range(epochs + (LENGTHS[doc_id] / 2 <= room))]
+            room -= LENGTHS[doc_id]
+    assert_rows([(row.doc_id, row.epoch) for row in draws], expected)
+
+
 def test_the_repetition_limit_prevails_over_the_entropy(docs):
     weights = dict(mixing_schedule(docs, Mixture(evenness=1, max_epochs=2)).select("source", "weight").collect())
     assert 1.999 < max(weight * sum(LENGTHS) / TOKENS[source] for source, weight in weights.items()) <= 2
