@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training set.
 
 Every stage takes (spark, docs, sf_dir), where sf_dir is the data folder, and all but the last return the columns of
-the documents table. Each result is written as Parquet and read back as the next stage's input.
+the documents table. Each result is written as Parquet and read back as the next stage's input. Every stage reads
+texts of any length whole, and turns an empty table into an empty table.
 
     spark-submit corpus_pipeline.py DATA_DIR FOLDER
 """
@@ -33,7 +34,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group linked by 80% of their five-word shingles.
 
-    Documents without words, and rows without an id, have no duplicates and stay.
+    Documents without words, and rows without an id, have no duplicates and stay. Rows with one id are one document,
+    of which the greatest text stays.
     """
     return drop_near_duplicates(docs)
 
