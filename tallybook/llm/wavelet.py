@@ -1,4 +1,4 @@
-"""A wavelet matrix (after Claude, Navarro and Ordóñez, 2015): a sequence of ids as one plane of bits per binary digit.
+"""The wavelet matrix (Information Systems 47, 2015): a sequence of ids as one plane of bits per binary digit.
 
 The first plane holds the highest digit of every id. Each later plane holds the next digit, after the ids have been
 moved, in order, so that those with a 0 in the plane above come first. Counting bits (rank) follows a position down
