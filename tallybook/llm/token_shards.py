@@ -25,8 +25,8 @@ from tallybook.operators.rows import no_rows
 from tallybook.storage import draft_of, materialize
 
 SHARD_BYTES = 2**25
-# A task's last shard is only partly filled, so tasks get enough input for several.
-TASK_BYTES = 2**27
+# A task's last shard is only partly filled, so a task gets at least the compressed input for about one.
+TASK_BYTES = 2**24
 
 _FILES = "shard bigint, tokens bigint, content binary"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
