@@ -1,7 +1,6 @@
 """What payers do in the product around their payments.
 
-`payments` has user_id and payment_date, and `activity` has user_id, event and event_timestamp. Every payment keeps
-its row and its columns, whatever it lacks.
+`payments` has user_id, payment_date and revenue_amount_usd, and `activity` has user_id, event and event_timestamp.
 """
 
 from datetime import timedelta
@@ -9,14 +8,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.analytics.revenue import monthly_revenue
 from tallybook.functions.columns import has
 from tallybook.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, utc_day
 from tallybook.operators.asof import asof_join
 from tallybook.operators.intervals import Span, with_overlap_totals
+from tallybook.operators.sessionize import with_session_numbers
+from tallybook.storage import materialize
 
 
 def activity_around_payments(payments: DataFrame, activity: DataFrame, days: int = 7) -> DataFrame:
-    """The payer's events in the UTC `days` before and after each payment; the day of the payment is in neither.
+    """Every payment, with the payer's events in the UTC `days` before and after it; its own day is in neither.
 
     Adds events_before, events_after, active_days_after, first_after_ts and last_after_ts. An event counts for every
     payment that it is near. Without any, the counts are 0 and the times null.
@@ -50,7 +52,7 @@ def activity_around_payments(payments: DataFrame, activity: DataFrame, days: int
 def last_event_before_payments(
     payments: DataFrame, activity: DataFrame, within: timedelta = timedelta(days=30)
 ) -> DataFrame:
-    """Add the payer's last_event before each payment's UTC day, its last_event_ts, and the hours_before that day.
+    """Every payment, with the payer's last_event before its UTC day, the last_event_ts, and the hours_before that day.
 
     Of events at one instant, the first by name is taken. All three are null where no event lies `within` that time.
     """
@@ -60,3 +62,26 @@ def last_event_before_payments(
     matched = asof_join(timed, events, "user_id", "_moment", "last_event_ts", tolerance=within, same_time=False)
     hours = (midnight - F.unix_micros("last_event_ts")) / MICROS_PER_HOUR
     return matched.drop("_moment").withColumn("hours_before", hours)
+
+
+def dormancy(payments: DataFrame, activity: DataFrame, pause: timedelta = timedelta(days=7)) -> DataFrame:
+    """Each payer's runs of paid months, paid_from to paid_to, with their `revenue` and how much of them was used.
+
+    A streak lasts from one active UTC day to another, while none is more than `pause` after the last. `streaks` counts
+    those that a run meets, engaged_days its days within them, and dormant_days the others, which were paid for in vain.
+    """
+
+    def merged(spans: DataFrame, gap: timedelta, *totals: Column) -> DataFrame:
+        runs = with_session_numbers(spans, "user_id", "first", gap, end="last").groupBy("user_id", "session_no")
+        return materialize(runs.agg(F.min("first").alias("first"), F.max("last").alias("last"), *totals), "runs")
+
+    months = monthly_revenue(payments, ["user_id"]).withColumnRenamed("revenue_month", "first")
+    paid = merged(months.withColumn("last", F.last_day("first")), timedelta(days=1), F.sum("amount").alias("revenue"))
+    paid = paid.drop("session_no").withColumnsRenamed({"first": "paid_from", "last": "paid_to"})
+    days = activity.select("user_id", *(utc_day("event_timestamp").alias(end) for end in ("first", "last")))
+
+    in_both = F.datediff(F.least("last", "paid_to"), F.greatest("first", "paid_from")) + 1
+    totals = [F.count("*").alias("streaks"), F.sum(in_both).alias("engaged_days")]
+    spans = Span("paid_from", "paid_to"), Span("first", "last")
+    used = with_overlap_totals(paid, merged(days, pause), "user_id", *spans, totals).fillna(0)
+    return used.withColumn("dormant_days", F.datediff("paid_to", "paid_from") + 1 - F.col("engaged_days"))

@@ -12,9 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.columns import has
 from tallybook.functions.timeline import Timeline
 from tallybook.operators.joins import Key, key_columns, lookup_join
 
+JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
+
 # A level is the number of low bits that its bins leave out. At the last, the bins are the two halves of all time.
 _LEVEL_STEP, _LAST_LEVEL = 2, 63
 
@@ -31,12 +34,44 @@ class Span(NamedTuple):
         return cls(name, name)
 
 
-def overlap_join(left: DataFrame, right: DataFrame, key: Key, left_span: Span, right_span: Span) -> DataFrame:
-    """Every pair of rows with equal keys whose spans share a moment. With `Span.point` on one side it is a range join.
+def overlap_join(
+    left: DataFrame, right: DataFrame, key: Key, left_span: Span, right_span: Span, how: str = "inner"
+) -> DataFrame:
+    """Join the rows with equal keys whose spans share a moment. With `Span.point` on one side it is a range join.
 
     Spans hold dates, timestamps or whole numbers. The key may have no columns, and all others need distinct names.
     A null in a key or a span matches nothing, and neither does a span that ends before it starts. Repeated rows stay.
+    `how` is one of JOIN_KINDS, as in DataFrame.join.
     """
+    if how not in JOIN_KINDS:
+        raise ValueError(f"how must be one of {JOIN_KINDS}, not {how!r}")
+    if how == "inner":
+        return _pairs(left, right, key, left_span, right_span)
+    distinct_spans = right.select(*_identity(key, right_span)).distinct()
+    counted = with_overlap_totals(left, distinct_spans, key, left_span, right_span, [F.count("*").alias("_partners")])
+    chosen = counted.where(has("_partners") == (how == "left_semi")).drop("_partners")
+    if how == "left":
+        return _pairs(left, right, key, left_span, right_span).unionByName(chosen, allowMissingColumns=True)
+    return chosen
+
+
+def with_overlap_totals(
+    left: DataFrame, right: DataFrame, key: Key, left_span: Span, right_span: Span, totals: Sequence[Column]
+) -> DataFrame:
+    """Every left row once, with aggregates over the right rows that overlap it, or nulls where none does.
+
+    The aggregates may also use the left's key and span. Left rows that agree in those are joined only once.
+    """
+    identity = _identity(key, left_span)
+    summed = _pairs(left.select(*identity).distinct(), right, key, left_span, right_span).groupBy(identity).agg(*totals)
+    return lookup_join(left, summed, identity, "left").select(*left.columns, *summed.columns[len(identity) :])
+
+
+def _identity(key: Key, span: Span) -> list[str]:
+    return list(dict.fromkeys([*key_columns(key), *span]))
+
+
+def _pairs(left: DataFrame, right: DataFrame, key: Key, left_span: Span, right_span: Span) -> DataFrame:
     line = Timeline.of(*((left, name) for name in left_span), *((right, name) for name in right_span))
     left, right = _measured(left, left_span, line, "_left"), _measured(right, right_span, line, "_right")
     left_levels, right_levels = _levels(left, left_span, "_left"), _levels(right, right_span, "_right")
@@ -51,19 +86,6 @@ def overlap_join(left: DataFrame, right: DataFrame, key: Key, left_span: Span, r
     )
 
 
-def with_overlap_totals(
-    left: DataFrame, right: DataFrame, key: Key, left_span: Span, right_span: Span, totals: Sequence[Column]
-) -> DataFrame:
-    """Every left row once, with aggregates over the right rows that overlap it, or nulls where none does.
-
-    The aggregates may also use the left's key and span. Left rows that agree in those are joined only once.
-    """
-    identity = list(dict.fromkeys([*key_columns(key), *left_span]))
-    pairs = overlap_join(left.select(*identity).distinct(), right, key, left_span, right_span)
-    summed = pairs.groupBy(*identity).agg(*totals)
-    return lookup_join(left, summed, identity, "left").select(*left.columns, *summed.columns[len(identity) :])
-
-
 def _measured(df: DataFrame, span: Span, line: Timeline, name: str) -> DataFrame:
     """The rows that have a span, with its first and last tick and its level in a struct."""
     first, last = map(line.ticks, span)
@@ -76,7 +98,7 @@ def _measured(df: DataFrame, span: Span, line: Timeline, name: str) -> DataFrame
 
 
 def _levels(df: DataFrame, span: Span, name: str) -> list[int]:
-    """The levels in use, of which there are 32 at most."""
+    """The levels in use, of which there are 33 at most."""
     return [0] if span.first == span.last else df.agg(F.collect_set(F.col(name)["level"])).first()[0]
 
 

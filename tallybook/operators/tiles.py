@@ -36,7 +36,7 @@ def identity_minus(entries: DataFrame, size: int, across: int) -> DataFrame:
 def invert(tiles: DataFrame, size: int, across: int, store: Store) -> DataFrame:
     """The inverse of a matrix that needs no pivoting, such as I - M for a Markov chain's moves.
 
-    It takes one round per tile of the diagonal, the last one first. A singular matrix fails the job.
+    It takes one step per tile of the diagonal, the last one first. A singular matrix fails the job.
     """
 
     def scaled(pivot: np.ndarray, own: np.ndarray | None = None) -> np.ndarray:

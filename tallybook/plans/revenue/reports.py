@@ -67,6 +67,11 @@ def payment_last_event(spark: SparkSession, data_dir: str) -> DataFrame:
     return payer_activity.last_event_before_payments(_payments(spark, data_dir), activity)
 
 
+def subscription_dormancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each run of months that a user paid for, the days on which they were engaged and those they were dormant."""
+    return payer_activity.dormancy(_payments(spark, data_dir), read_table(spark, data_dir, "product_events"))
+
+
 def revenue_ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger after one delivery per third of the month, each of which restates published months."""
     payments, root = _payments(spark, data_dir), scratch_folder(spark, "ledger")

@@ -42,6 +42,12 @@ class TestOverlapJoin:
         assert_rows(joined, [own + other[1:] for own, other in pairs if overlap(own, other)])
         assert not re.search("NestedLoop|Cartesian|Broadcast", physical_plan(joined))
 
+    @pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+    def test_the_other_kinds_equal_sparks_join_on_the_condition(self, sides, how):
+        left, right = sides
+        plain = left.join(right, (left.k == right.k) & F.expr("a <= d AND c <= b AND a <= b AND c <= d"), how)
+        assert_rows(overlap_join(left, right, "k", Span("a", "b"), Span("c", "d"), how), plain.drop(right.k))
+
     def test_points_in_ranges_without_a_key(self, sides):
         joined = overlap_join(sides[0].select("a"), sides[1], [], Span.point("a"), Span("c", "d"))
         assert_rows(joined, [(a, *other) for _, a, _ in spans(1) for other in spans(2) if overlap((None, a, a), other)])
