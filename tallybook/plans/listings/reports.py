@@ -50,4 +50,5 @@ def backfill_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def above_average_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timed run's speed, and whether it beats the average under either definition of that."""
-    return with_speed_verdicts(read_table(spark, data_dir, "events"), "value", RUN_DISTANCE).drop("value")
+    runs = read_table(spark, data_dir, "events").select("event_id", "value")
+    return with_speed_verdicts(runs, "value", RUN_DISTANCE).drop("value")

@@ -13,7 +13,7 @@ TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "nu
 # Broken on purpose for the test.
 MALFORMED = [
     *["", " ", "{", "[1,]", "{'a': 1}", "{a: 1}", "NaN", "-Infinity", "01", "1.", "+1", "True", '"\t"', '"\\x"'],
-    *["1 2", "1,2", "{} x", "1] x", "1} x", '1, "w": 2', "[] []", "1 // note", '[{"a": 1, "\\u0061": 2}]', "﻿1"],
+    *["1 2", "1,2", "{} x", "1] x", "1} x", '1, "w": 2', "[] []", "1 // note", '[{"a": 1, "\\u0061": 2}]', "\ufeff1"],
 ]
 UNUSUAL = [
     *[None, "null", " [ ] ", '"null"', "1e999", "-0", "1" * 60, '{"value": null}', '{"": {"": 1}}', '{"A": 1, "a": 2}'],
