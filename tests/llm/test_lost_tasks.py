@@ -3,22 +3,45 @@
 import pytest
 from pyspark import TaskContext
 
+from tallybook.llm.conversation_repair import repair_conversations, repaired_turns
 from tallybook.llm.credentials import mask_secrets
 from tallybook.llm.mixing import mixing_schedule
 from tallybook.llm.near_duplicates import near_duplicate_groups
+from tallybook.llm.queries import SHARD_TOKENIZER_FILE
+from tallybook.llm.text_encoder import TextEncoder
+from tallybook.llm.token_shards import read_documents, write_token_shards
+from tallybook.storage import scratch_folder
 from tests.llm.corpus import documents, edited, prose
 from tests.support import assert_rows
 
 
-@pytest.mark.parametrize("operator", [near_duplicate_groups, mask_secrets, mixing_schedule])
-def test_retried_tasks_change_no_result(spark, operator):
+def flaky(df):
     def die_once(batches):
         for batch in batches:
             yield batch
             if TaskContext.get().attemptNumber() == 0:
                 raise RuntimeError("task lost on purpose")
 
+    return df.mapInArrow(die_once, df.schema)
+
+
+def through_shards(docs):
+    path = f"{scratch_folder(docs.sparkSession, 'trial')}/shards"
+    write_token_shards(docs, path, TextEncoder.from_file(SHARD_TOKENIZER_FILE, end_id=1))
+    return read_documents(docs.sparkSession, path)
+
+
+@pytest.mark.parametrize("operator", [near_duplicate_groups, mask_secrets, mixing_schedule, through_shards])
+def test_retried_tasks_change_no_result(spark, operator):
     # The password is made up for the test.
     texts = [[*edited(prose(number % 9, 90), {number}), "password=k9Vq2xTz71"] for number in range(60)]
     docs = documents(spark, texts, ["large", "large", "small"] * 20)
-    assert_rows(operator(docs.mapInArrow(die_once, docs.schema)), operator(docs))
+    assert_rows(operator(flaky(docs)), operator(docs))
+
+
+def test_a_long_conversation_is_repaired_alike(spark):
+    # The chat turns are made up for the test.
+    records = [(1, turn, ["user", "assistant"][turn % 3 % 2], f"Line {turn % 50}.") for turn in range(70)]
+    log = spark.createDataFrame(records, "conv_id bigint, turn bigint, role string, text string").coalesce(2)
+    retried = repair_conversations(flaky(log), segment_turns=16)
+    assert_rows(repaired_turns(retried), repaired_turns(repair_conversations(log)))

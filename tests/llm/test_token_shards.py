@@ -22,7 +22,7 @@ from tallybook.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import assert_rows, failing
 
-SCRAPS = [*"aZéÉßİǅƓΣJ̌̇ \t\n\v\x1c\x85\xa0 .,!'s1漢\U0001f388\0", "the", "'ll", "<|endoftext|>"]
+SCRAPS = [*"aZéÉßİǅƓΣJ\u030c\u0307 \t\n\v\x1c\x85\xa0\u2003.,!'s1漢\U0001f388\0", "the", "'ll", "<|endoftext|>"]
 
 
 def library_ids(name=SHARD_TOKENIZER_FILE):
