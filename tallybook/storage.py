@@ -99,16 +99,23 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """A way to materialize the steps of a job. These tables, and only they, are removed when the block ends."""
+def block_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed when the block ends."""
     folder = scratch_folder(spark, purpose)
     try:
-        yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
+        yield folder
     finally:
         file_system, location = _locate(spark, folder)
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A way to materialize the steps of a job. These tables, and only they, are removed when the block ends."""
+    with block_folder(spark, purpose) as folder:
+        yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors while a block uses it several times. Lost parts are computed again."""
