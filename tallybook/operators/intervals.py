@@ -3,10 +3,12 @@
 Time is cut into bins at several levels, each four times as coarse as the last. A span belongs to the finest level
 whose bins are longer than it, so it touches two bins at most, be it a second or an open-ended contract. Two spans meet
 at the coarser of their levels, and their pair is kept only in the bin where their overlap starts, which makes it
-appear once. Because the bin is part of the join key, a hot key is spread along its time line.
+appear once. Because the bin is part of the join key, a hot key is spread along its time line. A bin that is still
+crowded, because a span is very long or many rows share a moment, is split over a grid of tasks.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.columns import has
 from tallybook.functions.timeline import Timeline
-from tallybook.operators.joins import Key, key_columns, lookup_join
+from tallybook.operators.joins import ROWS_PER_SALT, Key, grid_join, key_columns, lookup_join
 
-JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
+JOIN_KINDS = ("inner", "left", "right", "full", "left_semi", "left_anti")
 
 # A level is the number of low bits that its bins leave out. At the last, the bins are the two halves of all time.
 _LEVEL_STEP, _LAST_LEVEL = 2, 63
@@ -35,35 +37,50 @@ class Span(NamedTuple):
 
 
 def overlap_join(
-    left: DataFrame, right: DataFrame, key: Key, left_span: Span, right_span: Span, how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    key: Key,
+    left_span: Span,
+    right_span: Span,
+    how: str = "inner",
+    rows_per_task: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join the rows with equal keys whose spans share a moment. With `Span.point` on one side it is a range join.
 
     Spans hold dates, timestamps or whole numbers. The key may have no columns, and all others need distinct names.
     A null in a key or a span matches nothing, and neither does a span that ends before it starts. Repeated rows stay.
-    `how` is one of JOIN_KINDS, as in DataFrame.join.
+    `how` is one of JOIN_KINDS, as in DataFrame.join. `rows_per_task` says which bins are split, and changes no result.
     """
     if how not in JOIN_KINDS:
         raise ValueError(f"how must be one of {JOIN_KINDS}, not {how!r}")
-    if how == "inner":
-        return _pairs(left, right, key, left_span, right_span)
-    distinct_spans = right.select(*_identity(key, right_span)).distinct()
-    counted = with_overlap_totals(left, distinct_spans, key, left_span, right_span, [F.count("*").alias("_partners")])
-    chosen = counted.where(has("_partners") == (how == "left_semi")).drop("_partners")
-    if how == "left":
-        return _pairs(left, right, key, left_span, right_span).unionByName(chosen, allowMissingColumns=True)
-    return chosen
+    if how in ("left_semi", "left_anti"):
+        spans, partners = right.select(*_identity(key, right_span)).distinct(), [F.count("*").alias("_partners")]
+        counted = with_overlap_totals(left, spans, key, left_span, right_span, partners, rows_per_task)
+        return counted.where(has("_partners") == (how == "left_semi")).drop("_partners")
+    parts = [_pairs(left, right, key, left_span, right_span, rows_per_task)]
+    if how in ("left", "full"):
+        parts.append(overlap_join(left, right, key, left_span, right_span, "left_anti", rows_per_task))
+    if how in ("right", "full"):
+        parts.append(overlap_join(right, left, key, right_span, left_span, "left_anti", rows_per_task))
+    return reduce(lambda joined, part: joined.unionByName(part, allowMissingColumns=True), parts)
 
 
 def with_overlap_totals(
-    left: DataFrame, right: DataFrame, key: Key, left_span: Span, right_span: Span, totals: Sequence[Column]
+    left: DataFrame,
+    right: DataFrame,
+    key: Key,
+    left_span: Span,
+    right_span: Span,
+    totals: Sequence[Column],
+    rows_per_task: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Every left row once, with aggregates over the right rows that overlap it, or nulls where none does.
 
     The aggregates may also use the left's key and span. Left rows that agree in those are joined only once.
     """
     identity = _identity(key, left_span)
-    summed = _pairs(left.select(*identity).distinct(), right, key, left_span, right_span).groupBy(identity).agg(*totals)
+    pairs = _pairs(left.select(*identity).distinct(), right, key, left_span, right_span, rows_per_task)
+    summed = pairs.groupBy(identity).agg(*totals)
     return lookup_join(left, summed, identity, "left").select(*left.columns, *summed.columns[len(identity) :])
 
 
@@ -71,15 +88,17 @@ def _identity(key: Key, span: Span) -> list[str]:
     return list(dict.fromkeys([*key_columns(key), *span]))
 
 
-def _pairs(left: DataFrame, right: DataFrame, key: Key, left_span: Span, right_span: Span) -> DataFrame:
+def _pairs(
+    left: DataFrame, right: DataFrame, key: Key, left_span: Span, right_span: Span, rows_per_task: int
+) -> DataFrame:
     line = Timeline.of(*((left, name) for name in left_span), *((right, name) for name in right_span))
     left, right = _measured(left, left_span, line, "_left"), _measured(right, right_span, line, "_right")
     left_levels, right_levels = _levels(left, left_span, "_left"), _levels(right, right_span, "_right")
     own, other = F.col("_left"), F.col("_right")
     overlap_start = F.greatest(own["first"], other["first"])
+    sides = _binned(left, own, right_levels), _binned(right, other, left_levels)
     return (
-        _binned(left, own, right_levels)
-        .join(_binned(right, other, left_levels), [*key_columns(key), "_level", "_bin"])
+        grid_join(*sides, [*key_columns(key), "_level", "_bin"], rows_per_task)
         .where(overlap_start <= F.least(own["last"], other["last"]))
         .where((F.col("_level") == F.greatest(own["level"], other["level"])) & (F.col("_bin") == _bin(overlap_start)))
         .drop("_left", "_right", "_level", "_bin")

@@ -19,6 +19,8 @@ SAMPLED_PER_SALT = 100
 # The name of one column, or those of several.
 Key = str | Sequence[str]
 
+_REPLICA_MARKS = ("_left_replica", "_right_replica")
+
 
 def key_columns(key: Key) -> list[str]:
     """The names in a key."""
@@ -92,34 +94,53 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: Key, hot: DataFrame, h
     return dealt.drop("_salts").join(replicated.drop("_salts"), [*names, "_salt"], how).drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, key: Key, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """An inner join that splits keys which are hot on either side or both.
+
+    A hot key gets a grid of tasks: each left row goes to all cells of one line and each right row to all cells of one
+    column, so every pair meets once.
+    """
+    names, hot = key_columns(key), [hot_keys(side, key, rows_per_salt) for side in (left, right)]
+    if all(listed.isEmpty() for listed in hot):
+        return left.join(right, names)
+    return _joined_in_grid(left, right, names, *hot, "inner").drop(*_REPLICA_MARKS)
+
+
 def full_join(left: DataFrame, right: DataFrame, key: Key, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """A full outer join, with the flags in_left and in_right, that splits keys which are hot on either side or both.
+    """A full outer join, with the flags in_left and in_right, that splits hot keys as `grid_join` does.
 
-    Spark can't split such a join by itself. Here a hot key gets a grid of tasks: each left row goes to all cells of one
-    line and each right row to all cells of one column, so every pair meets once. A row is replicated only where the
-    other side is known to hold its key, so a replica that finds its own cell empty is not an unmatched row.
+    Spark can't split such a join by itself. Here a row is replicated only where the other side is known to hold its
+    key, so a replica that finds its own cell empty is not an unmatched row.
     Null keys match nothing and are spread over all tasks. Repeated rows stay on both sides.
     """
-    names = key_columns(key)
-    lines = hot_keys(left, key, rows_per_salt).withColumnRenamed("salts", "_lines")
-    grid = lines.join(hot_keys(right, key, rows_per_salt).withColumnRenamed("salts", "_columns"), names, "full")
+    hot = (hot_keys(side, key, rows_per_salt) for side in (left, right))
+    return (
+        _joined_in_grid(left, right, key_columns(key), *hot, "full")
+        .where(has(*_REPLICA_MARKS) | ~F.coalesce(*_REPLICA_MARKS))
+        .withColumns({flag: has(mark) for flag, mark in zip(("in_left", "in_right"), _REPLICA_MARKS)})
+        .drop(*_REPLICA_MARKS)
+    )
+
+
+def _joined_in_grid(
+    left: DataFrame, right: DataFrame, names: list[str], left_hot: DataFrame, right_hot: DataFrame, how: str
+) -> DataFrame:
+    """The join of both sides cell by cell. The _REPLICA_MARKS say whether other cells have a side's row too."""
+    lines, columns = left_hot.withColumnRenamed("salts", "_lines"), right_hot.withColumnRenamed("salts", "_columns")
+    grid = F.broadcast(lines.join(columns, names, "full"))
 
     def dealt(side: DataFrame, own: str, other: str, mark: str) -> DataFrame:
         own_salts, other_salts = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
         return (
-            side.join(F.broadcast(grid), names, "left")
+            side.join(grid, names, "left")
             .withColumns({own: _own_salt(side, names, own_salts), mark: other_salts > 1})
             .withColumn(other, _every_salt(other_salts))
             .drop("_lines", "_columns")
         )
 
-    sides = dealt(left, "_line", "_column", "_left_replica"), dealt(right, "_column", "_line", "_right_replica")
-    return (
-        DataFrame.join(*sides, [*names, "_line", "_column"], "full")
-        .where(has("_left_replica", "_right_replica") | ~F.coalesce("_left_replica", "_right_replica"))
-        .withColumns({"in_left": has("_left_replica"), "in_right": has("_right_replica")})
-        .drop("_line", "_column", "_left_replica", "_right_replica")
-    )
+    left_mark, right_mark = _REPLICA_MARKS
+    sides = dealt(left, "_line", "_column", left_mark), dealt(right, "_column", "_line", right_mark)
+    return DataFrame.join(*sides, [*names, "_line", "_column"], how).drop("_line", "_column")
 
 
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:

@@ -48,6 +48,12 @@ class TestOverlapJoin:
         plain = left.join(right, (left.k == right.k) & F.expr("a <= d AND c <= b AND a <= b AND c <= d"), how)
         assert_rows(overlap_join(left, right, "k", Span("a", "b"), Span("c", "d"), how), plain.drop(right.k))
 
+    def test_a_full_join_keeps_the_unmatched_rows_of_both_sides(self, sides):
+        left, right = sides
+        plain = left.join(right, (left.k == right.k) & F.expr("a <= d AND c <= b AND a <= b AND c <= d"), "full")
+        joined = overlap_join(left, right, "k", Span("a", "b"), Span("c", "d"), "full")
+        assert_rows(joined, plain.select(F.coalesce(left.k, right.k), *"abcd"))
+
     def test_points_in_ranges_without_a_key(self, sides):
         joined = overlap_join(sides[0].select("a"), sides[1], [], Span.point("a"), Span("c", "d"))
         assert_rows(joined, [(a, *other) for _, a, _ in spans(1) for other in spans(2) if overlap((None, a, a), other)])
@@ -66,6 +72,13 @@ class TestOverlapJoin:
         weeks = ticks.select("k", F.col("c").alias("a"), (F.col("c") + 6).alias("b"))
         assert largest_task_share(overlap_join(weeks, ticks, "k", Span("a", "b"), Span.point("c"))) < 0.2
 
+    def test_one_endless_span_does_not_draw_its_key_into_one_task(self, as_if_large):
+        ticks = as_if_large.range(8_000).select(F.lit("guest").alias("k"), F.col("id").alias("c"))
+        contract = as_if_large.range(1).selectExpr("'guest' AS k", "id AS a", f"id + {2**62} AS b")
+        joined = overlap_join(contract, ticks, "k", Span("a", "b"), Span.point("c"), rows_per_task=100)
+        assert_rows(joined, [("guest", 0, 2**62, tick) for tick in range(8_000)])
+        assert largest_task_share(joined) < 0.3
+
     def test_dates_are_not_compared_with_timestamps(self, spark):
         days, instants = spark.sql("SELECT current_date() AS a"), spark.sql("SELECT now() AS c")
         with pytest.raises(TypeError, match="all dates"):
