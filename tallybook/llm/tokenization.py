@@ -13,11 +13,11 @@ from itertools import chain, groupby, repeat
 from operator import itemgetter
 
 import numpy as np
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.batches import map_rows, map_texts, map_values, row_portions, whole_text
+from tallybook.llm.pre_tokens import pre_tokens
 from tallybook.llm.vocabulary import ID_TYPE, Vocabulary
 from tallybook.operators.partitioning import spread
 
@@ -45,7 +45,7 @@ class Chunking:
 
     def split(self, text: str) -> list[str]:
         """The pre-tokens of a text."""
-        return regex.findall(self.pattern, text, concurrent=False)
+        return pre_tokens(self.pattern, text)
 
     def own_pieces(self, chunk: str, is_first: bool) -> tuple[list[str], bool]:
         """The pre-tokens between a chunk's seams, and whether both seams are among its boundaries."""

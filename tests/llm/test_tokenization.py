@@ -20,7 +20,7 @@ from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import assert_rows
 
 PIECES = [*" \n\t\r'lsx1!é漢\x00\x1c\x85\xa0\u0301\u2028\U0001f388"]
-PIECES += ["  ", "'ll", "'re", " the", "<|endoftext|>", "a" * 60]
+PIECES += ["  ", "'ll", "'re", " the", "<|endoftext|>", "\ua7ce", "\U000323b0", "\U00011de0", "a" * 60]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,7 @@ def expected_ids():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(PIECES)).map("".join) | st.text(st.characters(codec="utf-8", max_codepoint=0x7FF)))
+@given(st.lists(st.sampled_from(PIECES)).map("".join) | st.text(st.characters(codec="utf-8")))
 def test_pieces_are_merged_by_rank_and_decode_to_their_bytes(vocabulary, expected_ids, text):
     ids, _ = vocabulary.encode(Chunking().split(text))
     assert ids.tobytes() == expected_ids(text) and vocabulary.decode(ids) == text.encode()
@@ -59,6 +59,16 @@ def test_a_script_without_spaces_is_merged_in_long_pieces(vocabulary, expected_i
     assert vocabulary.encode(Chunking().split(text))[0].tobytes() == expected_ids(text)
 
 
+@pytest.mark.parametrize("members", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_has_the_class_that_the_independent_encoder_gives_it(members):
+    characters = "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x110000)]))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    encoding = tiktoken.Encoding("test", pat_str=members, mergeable_ranks=ranks, special_tokens={})
+    pieces = Chunking(pattern=rf"(?s){members}\x00|.").split("\0".join(characters))
+    expected = set(bytes(encoding.encode_ordinary(characters)).decode())
+    assert {piece[0] for piece in pieces if len(piece) == 2} == expected
+
+
 def test_ordinary_prose_always_resynchronises():
     text, chunking = " ".join(prose(0, 3_000)), Chunking(100, 60)
     assert all(chunking.own_pieces(text[at : at + 160], at == 0)[1] for at in range(0, len(text) - 160, 100))
