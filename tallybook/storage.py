@@ -15,6 +15,7 @@ logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 DONE_MARKER = "_SUCCESS"
 
 # Computes a frame once into a table on the shared file system, and returns that table.
@@ -116,6 +117,21 @@ def scratch_space(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, have Spark free the shuffle files of each query of the session as soon as it has ended.
+
+    They otherwise stay until a garbage collection finds them unused, which can take half an hour. A job that stores
+    every step never reads them again, and so needs the local disk of its largest step instead of that of all.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors while a block uses it several times. Lost parts are computed again."""

@@ -1,5 +1,6 @@
 """Publishing, batched tables, daily shards and serial ids."""
 
+import time
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -26,6 +27,22 @@ def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert folder != storage.scratch_folder(spark, "trial")
 
 
+def test_shuffle_files_are_freed_once_their_step_is_stored(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before, setting = shuffle_files(), spark.conf.get(storage.SHUFFLE_CLEANUP_SETTING)
+    with storage.releasing_shuffles(spark):
+        stored = storage.materialize(spark.range(1_000).repartition(3, "id"), "trial")
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+    assert stored.count() == 1_000 and spark.conf.get(storage.SHUFFLE_CLEANUP_SETTING) == setting
+
+
 def test_without_a_checkpoint_folder_scratch_lies_in_the_warehouse(spark, monkeypatch):
     monkeypatch.setattr(storage, "CHECKPOINT_SETTING", "a.setting.that.is.not.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
