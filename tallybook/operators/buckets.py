@@ -21,7 +21,7 @@ def bucketed(df: DataFrame, key: str, purpose: str) -> Iterator[DataFrame]:
     buckets = min(task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     with block_folder(spark, purpose) as folder:
         writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(name, "parquet", path=f"{folder}/rows")
+        writer.saveAsTable(name, "parquet", path=f"{folder}/rows", compression="zstd")
         try:
             yield spark.table(name)
         finally:
