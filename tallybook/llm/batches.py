@@ -1,5 +1,6 @@
 """Running Python over Arrow batches in portions whose size doesn't depend on the partition."""
 
+import gc
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -13,6 +14,8 @@ from pyspark.sql.types import DataType
 
 PORTION_BYTES = 2**21
 PORTION_ROWS = 1024
+# More objects than an interpreter freezes by itself, and fewer than a worker's imports make.
+_IMPORTED_OBJECTS = 10_000
 
 
 def whole_text(name: str) -> Column:
@@ -48,6 +51,13 @@ def map_texts(name: str, function: Callable[[list[str]], Sequence], result_type:
     return map_values(whole_text(name), function, result_type)
 
 
+def _freeze_imports() -> None:
+    """Once per worker, hide its modules from the garbage collection that follows each task and outlasts a small one."""
+    if gc.get_freeze_count() < _IMPORTED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def _last_value_bytes(row: tuple) -> int:
     return sys.getsizeof(row[-1])
 
@@ -69,6 +79,7 @@ def map_rows(
     def over_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_portions(function(tuples(batches)), size):
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
+        _freeze_imports()
 
     return df.mapInArrow(over_rows, schema)
 
