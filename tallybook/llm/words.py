@@ -3,6 +3,8 @@
 A word is a run of characters other than ASCII white space, with A-Z read as a-z.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
@@ -10,6 +12,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # 2**64 divided by the golden ratio, an odd multiplier that spreads bits well.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+# Words of more bytes than this are hashed one by one.
+_LONG_WORD = 64
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -18,6 +23,32 @@ def word_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def batch_word_hashes(texts: Sequence[str]) -> list[np.ndarray]:
+    """Per text, one hash per word. All words are hashed together, eight bytes at a time, so unlike in `word_hashes`."""
+    encoded = [text.encode() for text in texts]
+    content = b" ".join([b"", *encoded, b" " * 8]).lower()
+    letters, eights = np.frombuffer(content, np.uint8), np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+    is_space = (letters == 0x20) | ((letters >= 0x09) & (letters <= 0x0D))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+
+    def absorb(words: np.ndarray | slice, offset: int) -> None:
+        mixed = hashes[words] ^ (eights[starts[words] + offset] & _FIRST_BYTES.take(sizes[words] - offset, mode="clip"))
+        for _ in range(2):
+            mixed *= _SPREAD
+            mixed ^= mixed >> np.uint64(32)
+        hashes[words] = mixed
+
+    hashes, longer = sizes.astype(np.uint64) * _SPREAD, np.flatnonzero(sizes > 8)
+    absorb(slice(None), 0)
+    for offset in range(8, _LONG_WORD, 8):
+        absorb(longer, offset)
+        longer = longer[sizes[longer] > offset + 8]
+    for word in longer.tolist():
+        hashes[word] = xxh3_64_intdigest(content[starts[word] : starts[word] + sizes[word]])
+    return np.split(hashes, np.searchsorted(starts, np.cumsum([len(own) + 1 for own in encoded])))[:-1]
+
+
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """One hash for each run of `length` consecutive entries; none if there are fewer."""
     count = max(len(words) - length + 1, 0)
