@@ -14,8 +14,8 @@ from pyspark.sql.types import DataType
 
 PORTION_BYTES = 2**21
 PORTION_ROWS = 1024
-# More objects than an interpreter freezes by itself, and fewer than a worker's imports make.
-_IMPORTED_OBJECTS = 10_000
+# Task code arrives anew with each task, so what a worker must remember is kept as an attribute of `sys`.
+_FROZEN_MARK = "_tallybook_imports_frozen"
 
 
 def whole_text(name: str) -> Column:
@@ -53,11 +53,22 @@ def map_texts(name: str, function: Callable[[list[str]], Sequence], result_type:
 
 def _freeze_imports() -> None:
     """Once per worker, hide its modules from the garbage collection that follows each task and outlasts a small one."""
-    if gc.get_freeze_count() < _IMPORTED_OBJECTS:
+    if not hasattr(sys, _FROZEN_MARK):
+        setattr(sys, _FROZEN_MARK, True)
         gc.collect()
         gc.freeze()
 
 
+def python_values(column: pa.Array) -> list:
+    """What `to_pylist` gives, but for integers, bytes and lists of them without an Arrow scalar for every value."""
+    if pa.types.is_list(column.type) and not column.null_count:
+        items, ends = python_values(column.flatten()), column.value_lengths().to_numpy().cumsum().tolist()
+        return [items[start:end] for start, end in zip([0, *ends], ends)]
+    if pa.types.is_binary(column.type) or (pa.types.is_integer(column.type) and not column.null_count):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def _last_value_bytes(row: tuple) -> int:
     return sys.getsizeof(row[-1])
 
@@ -74,7 +85,7 @@ def map_rows(
     def tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for start in range(0, batch.num_rows, PORTION_ROWS):
-                yield from zip(*(column.to_pylist() for column in batch.slice(start, PORTION_ROWS).columns))
+                yield from zip(*map(python_values, batch.slice(start, PORTION_ROWS).columns))
 
     def over_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_portions(function(tuples(batches)), size):
