@@ -48,6 +48,12 @@ class TestMembership:
         assert_rows(kept := not_in(own, others, columns), plain)
         assert "Broadcast" in physical_plan(plain) and not re.search("Broadcast|Cartesian", physical_plan(kept))
 
+    def test_rows_that_are_small_on_disk_are_not_collected_for_a_broadcast(self, spark):
+        rows = spark.range(20_000).select((F.col("id") % 100).alias("a"), F.expr("repeat(id div 100, 50)").alias("b"))
+        judged = with_membership(rows, rows.where("a < 25"), ["a", "b"], "is_in")
+        assert Counter(row.is_in for row in judged.collect()) == {True: 5_000, False: 15_000}
+        assert "Broadcast" not in physical_plan(judged)
+
 
 class TestFullJoin:
     @pytest.fixture
