@@ -1,12 +1,15 @@
 """Alerts on stalled onboardings, from a state per user and timeouts in event time.
 
-A user's state is the first time of each step, and how far their alerts are settled. A timeout wakes it when the
-watermark passes a deadline, so a user who sends nothing more is reported too. The state stays, as a step that is taken
-again later is no progress.
+A user's state is the first time of each step, how far their alerts are settled, and when to look again. A timeout wakes
+it when the watermark passes a deadline, so a user who sends nothing more is reported too. The state stays, as a step
+that is taken again later is no progress.
+
+Handing one key's state to Python costs far more than judging a user. So users are hashed into groups, and the states of
+a group are stored under one key and judged together as arrays.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 import numpy as np
@@ -26,15 +29,21 @@ from tallybook.streaming.sinks import LiveLog
 # The stream's clock stops in the year 2250, a little before the timestamps of pandas end.
 _LAST_CLOCK = 280 * 365 * MICROS_PER_DAY
 _NEVER = 2**63 - 1
+# A replay takes enough groups that each gets about this many step events at most.
+STEPS_PER_GROUP = 2**14
 
 
 @dataclass(frozen=True)
 class StallRules:
-    """A user without the last of the `steps` stalls after `patience` with no new one. Events are up to `delay` late."""
+    """A user without the last of the `steps` stalls after `patience` with no new one. Events are up to `delay` late.
+
+    The number of `groups` changes no alert. A few thousand users suit one, and a stream must keep it across restarts.
+    """
 
     steps: Sequence[str] = ONBOARDING_STEPS
     patience: timedelta = timedelta(hours=72)
     delay: timedelta = timedelta(days=1)
+    groups: int = 512
 
 
 def stalled_onboardings(activity: DataFrame, root: str, rules: StallRules = StallRules()) -> LiveLog:
@@ -47,8 +56,10 @@ def stalled_onboardings(activity: DataFrame, root: str, rules: StallRules = Stal
     events = activity.where(has("user_id", "event_timestamp")).select("user_id", "event", "event_timestamp")
     if events.isStreaming:
         return LiveLog(_alerts(events, rules), root)
-    latest = events.agg(F.unix_micros(F.max("event_timestamp"))).first()[0]
-    history = replay(events.where(F.col("event").isin(*rules.steps)), utc_day("event_timestamp"), "event_timestamp")
+    is_step = F.col("event").isin(*rules.steps)
+    latest, step_events = events.agg(F.unix_micros(F.max("event_timestamp")), F.count_if(is_step)).first()
+    rules = replace(rules, groups=max(rules.groups, step_events // STEPS_PER_GROUP))
+    history = replay(events.where(is_step), utc_day("event_timestamp"), "event_timestamp")
     return LiveLog(_alerts(history, rules).where(F.unix_micros("deadline") < F.lit(latest)), root)
 
 
@@ -77,32 +88,50 @@ def _first_steps(events: DataFrame, rules: StallRules) -> DataFrame:
     )
 
 
-def _alerts(events: DataFrame, rules: StallRules) -> DataFrame:
-    steps, patience = len(rules.steps), rules.patience // MICROSECOND
+def _stalls(reached: np.ndarray, settled: np.ndarray, now: int, patience: int) -> tuple[tuple, np.ndarray]:
+    """From a row of step times per user: the row, since, steps_done and step of each new alert, and next deadlines."""
+    times = np.sort(reached, axis=1)
+    since, progress = times[:, :-1], times[:, 1:]
+    is_waiting = (since < progress) & (since < reached[:, -1:])
+    deadlines = np.where(is_waiting, since, 0) + patience
+    is_stall = is_waiting & (settled[:, None] < deadlines) & (deadlines < progress)
+    rows, turns = np.nonzero(is_stall & (deadlines <= now))
+    done = reached[rows] <= since[rows, turns, None]
+    alerts = rows, since[rows, turns], turns + 1, (done * np.arange(reached.shape[1])).max(axis=1)
+    return alerts, deadlines.min(axis=1, where=is_stall & (deadlines > now), initial=_NEVER)
+
 
-    def watch(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        reached, settled = state.get if state.exists else ([_NEVER] * steps, -_NEVER)
-        reached = np.array(reached)
+def _alerts(events: DataFrame, rules: StallRules) -> DataFrame:
+    patience = rules.patience // MICROSECOND
+    layout = np.dtype([("reached", "<i8", (len(rules.steps),)), ("settled", "<i8"), ("wake_ms", "<i8")])
+
+    def watch(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user_ids, packed = state.get if state.exists else ([], b"")
+        numbers = {user_id: number for number, user_id in enumerate(user_ids)}
+        users, watermark = np.frombuffer(packed, layout), state.getCurrentWatermarkMs()
+        users, due = users.copy(), np.flatnonzero(users["wake_ms"] < watermark)
         for rows in arrivals:
             if not state.hasTimedOut:
-                np.minimum.at(reached, rows["step"].to_numpy(), rows["micros"].to_numpy())
-
-        now, alerts = state.getCurrentWatermarkMs() * 1000 or -_NEVER, []
-        times = np.unique(reached[reached <= reached[-1]]).tolist()
-        for since, progress in zip(times, times[1:]):
-            if settled < (deadline := since + patience) < progress:
-                if deadline > now:
-                    state.setTimeoutTimestamp(max(deadline // 1000, 1))
-                    break
-                done = np.flatnonzero(reached <= since)
-                alerts.append((*key, since, len(done), done[-1]))
-        state.update((reached.tolist(), now))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["user_id", "since", "steps_done", "step"])
-
-    schemas = "user_id string, since bigint, steps_done int, step int", "reached array<bigint>, settled bigint"
-    users = _first_steps(events, rules).groupBy("user_id")
-    return users.applyInPandasWithState(watch, *schemas, "append", GroupStateTimeout.EventTimeTimeout).select(
+                own = np.array([numbers.setdefault(user_id, len(numbers)) for user_id in rows["user_id"].tolist()], int)
+                newcomers = np.array([(_NEVER, -_NEVER, _NEVER)], layout).repeat(len(numbers) - len(users))
+                users, due = np.concatenate([users, newcomers]), np.union1d(due, own)
+                np.minimum.at(users["reached"], (own, rows["step"].to_numpy(int)), rows["micros"].to_numpy())
+
+        now = watermark * 1000 or -_NEVER
+        (stalled, *alerts), deadlines = _stalls(users["reached"][due], users["settled"][due], now, patience)
+        users["settled"][due] = now
+        users["wake_ms"][due] = np.where(deadlines < _NEVER, np.maximum(deadlines // 1000, 1), _NEVER)
+        state.update((user_ids := list(numbers), users.tobytes()))
+        if (wake_ms := int(users["wake_ms"].min())) < _NEVER:
+            state.setTimeoutTimestamp(wake_ms)
+        if len(stalled):
+            columns = [user_ids[number] for number in due[stalled].tolist()], *alerts
+            yield pd.DataFrame(dict(zip(["user_id", "since", "steps_done", "step"], columns)))
+
+    schemas = "user_id string, since bigint, steps_done int, step int", "user_ids array<string>, users binary"
+    group = F.pmod(F.xxhash64("user_id"), F.lit(rules.groups))
+    groups = _first_steps(events, rules).withColumn("group", group).groupBy("group")
+    return groups.applyInPandasWithState(watch, *schemas, "append", GroupStateTimeout.EventTimeTimeout).select(
         "user_id",
         F.timestamp_micros("since").alias("stalled_since"),
         F.timestamp_micros(F.col("since") + patience).alias("deadline"),

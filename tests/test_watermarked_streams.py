@@ -10,7 +10,7 @@ import pytest
 from tallybook.sources.events import flatten
 from tallybook.sources.tables import stream_table, table_path
 from tallybook.streaming.carts import abandoned_carts
-from tallybook.streaming.onboarding import stalled_onboardings
+from tallybook.streaming.onboarding import StallRules, stalled_onboardings
 from tests.odd_tables import arrow_table, event
 from tests.support import assert_rows, settings
 
@@ -108,6 +108,30 @@ def test_silent_users_are_reported_once_as_time_passes(spark, tmp_path):
     assert_rows(run(step("slow", "setup-completion", 120), step("other", "post", 999)), expected)
 
 
+def test_users_share_few_states_and_keep_their_own_deadlines(spark, tmp_path):
+    def run(*records):
+        deliver(tmp_path, "product_events", records)
+        events = stream_table(spark, str(tmp_path), "product_events")
+        live = stalled_onboardings(events, str(tmp_path / "alerts"))
+        (query := live.start()).awaitTermination()
+        return live.read(), json.loads(query.lastProgress.json)["stateOperators"][0]["numRowsTotal"]
+
+    starts = {f"user{number}": number % 20 for number in range(3_000)}
+    expected = [(user, hour(at), hour(at + 72), 1, "registration") for user, at in starts.items()]
+    stored, states = run(*(step(user, "registration", at) for user, at in starts.items()), step("other", "post", 105.5))
+    assert states < len(starts) / 5
+    assert_rows(stored, [alert for alert in expected if starts[alert[0]] < 10])
+
+    stored, _ = run(*(step(f"payer{number}", "first-payment", 500) for number in range(1_000)))
+    assert_rows(stored, expected)
+
+
+def test_a_silent_user_is_reported_while_others_of_the_group_are_active(table, tmp_path):
+    history = [step(f"user{number}", "registration", 100 * number) for number in range(9)]
+    live = stalled_onboardings(table("product_events", history), str(tmp_path), StallRules(groups=1))
+    assert_rows(live.catch_up().select("user_id"), [(f"user{number}",) for number in range(8)])
+
+
 def test_a_replay_reports_the_deadlines_strictly_before_its_latest_event(table, tmp_path):
     history = [step(user, "registration", at) for user, at in [("ancient", -900_000), ("just", -1e-9), ("not yet", 0)]]
     live = stalled_onboardings(table("product_events", [*history, step("other", None, 72)]), str(tmp_path))
